@@ -19,15 +19,20 @@ parsed string per column is much cheaper than a dozen calls from Python into the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+
+from ledgerhouse.functions.columns import quoted
 
 DAY_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_SHAPE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _INTEGER_SHAPE = "[+-]?[0-9]+(?:[.][0-9]*)?"
 _POINT_SHAPE = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
 _NUMBER_SHAPE = f"{_POINT_SHAPE}(?:[eE][+-]?[0-9]+)?"
-_DATE_SHAPE = DAY_SHAPE + "(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?)?"
-_TIMESTAMP_SHAPE = f"{DAY_SHAPE}(?: {CLOCK_SHAPE}(?:[.][0-9]+)?)?"
+_CALENDAR_DAY_SHAPE = f"(?!0000){DAY_SHAPE}"
+_LOOSE_TIME_SHAPE = "[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?(?:Z| ?[+-][0-9:]{2,5})?"
+_DATE_SHAPE = f"{_CALENDAR_DAY_SHAPE}(?:[ T]{_LOOSE_TIME_SHAPE})?"
+_TIMESTAMP_SHAPE = f"{_CALENDAR_DAY_SHAPE}(?: {CLOCK_SHAPE}(?:[.][0-9]+)?)?"
+_CASTS_PER_METHOD = 12
 
 
 def _has_shape(text: str, shape: str) -> str:
@@ -99,6 +104,23 @@ def typed_sql(text: str, data_type: str) -> str:
     return f"CAST({text} AS binary)" if data_type.lower() == "binary" else text
 
 
+def typed_columns_sql(column_types: Mapping[str, str]) -> list[str]:
+    """A select list that types the named text columns and keeps their names.
+
+    Spark fuses a stage into one generated method, and the JVM only interprets a method over 8 KB,
+    which a dozen casts nearly fill. A lambda function takes a longer list out of that method; it is
+    then compiled in small pieces and runs about three times as fast.
+    """
+    selected, casts = [], 0
+    for name, data_type in column_types.items():
+        value = typed_sql(quoted(name), data_type)
+        casts += can_fail(data_type)
+        if casts > _CASTS_PER_METHOD:
+            value, casts = f"transform(array({value}), value -> value)[0]", 0
+        selected.append(f"{value} AS {quoted(name)}")
+    return selected
+
+
 def unreadable_sql(text: str, type_column: str, data_types: Iterable[str]) -> str:
     """SQL that tells whether typing would turn the non-null ``text`` into null.
 

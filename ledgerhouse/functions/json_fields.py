@@ -2,51 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import as_column
 
-
-def parse_message(message: Column | str) -> Column:
-    """Parse a message that may be JSON. Keep the result in a column for :func:`whole_object`.
+def with_parsed_object(rows: DataFrame, message: str, name: str) -> DataFrame:
+    """Add a column for the field functions; it is null unless the message is one JSON object.
 
     Spark's parser stops after the first value and ignores the rest. The message is therefore parsed
     as the head of a list that ends in the message's own hash: only if that hash comes out as the
     second element did the message hold exactly one value.
     """
-    message = as_column(message)
-    sealed = F.concat(F.lit("["), message, F.lit(","), _seal(message), F.lit("]"))
-    return F.when(message.rlike(r"^\s*\{"), F.try_parse_json(sealed))
-
+    seal = F.xxhash64(message)
+    sealed = F.concat(F.lit("["), message, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.when(F.col(message).rlike(r"^\s*\{"), F.try_parse_json(sealed))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
+    # The generator keeps the optimizer from copying the parser into every later filter and field.
+    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
+        name, F.when(is_whole, F.col(name))
+    )
 
-def whole_object(parsed: Column | str, message: Column | str) -> Column:
-    """The message as a variant if it is one well-formed JSON object and nothing else."""
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == _seal(as_column(message))
-    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
+def text_field(parsed: str, name: str) -> Column:
+    return F.expr(_if_of_kind(parsed, f"$[0].{name}", "STRING"))
 
-def text_field(json_object: Column | str, name: str) -> Column:
-    return _if_of_kind(_field(json_object, name), "STRING")
 
+def integer_field(parsed: str, name: str) -> Column:
+    return F.expr(_if_of_kind(parsed, f"$[0].{name}", "BIGINT"))
 
-def integer_field(json_object: Column | str, name: str) -> Column:
-    return _if_of_kind(_field(json_object, name), "BIGINT")
 
-
-def text_list_field(json_object: Column | str, name: str) -> Column:
+def text_list_field(parsed: str, name: str) -> Column:
     """The text entries of a list field; entries of any other kind are left out."""
-    entries = F.try_variant_get(json_object, f"$.{name}", "array<variant>")
-    return F.array_compact(F.transform(entries, lambda entry: _if_of_kind(entry, "STRING")))
-
-
-def _seal(message: Column) -> Column:
-    return F.xxhash64(message).cast("string")
-
-
-def _field(json_object: Column | str, name: str) -> Column:
-    return F.try_variant_get(json_object, f"$.{name}", "variant")
+    entries = f"try_variant_get({parsed}, '$[0].{name}', 'array<variant>')"
+    text = _if_of_kind("entry", "$", "STRING")
+    return F.expr(f"array_compact(transform({entries}, entry -> {text}))")
 
 
-def _if_of_kind(value: Column, kind: str) -> Column:
-    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
+def _if_of_kind(variant: str, path: str, kind: str) -> str:
+    found_kind = f"schema_of_variant(try_variant_get({variant}, '{path}', 'variant'))"
+    return f"if({found_kind} = '{kind}', try_variant_get({variant}, '{path}', '{kind}'), NULL)"

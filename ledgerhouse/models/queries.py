@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhouse.ledger import REPORTING_PERIOD
 from ledgerhouse.models import anomalies, categories, failure_risk, segments, trends
 from ledgerhouse.monitoring.runs import assemble_runs
-from ledgerhouse.sources.tables import read_table, read_tables
+from ledgerhouse.sources.tables import read_job_log, read_table, read_tables
 
 CATEGORIES_TRAINED_BEFORE = datetime(2022, 2, 1)
 RISK_TRAINED_BEFORE = datetime(2022, 8, 22)
@@ -40,10 +40,10 @@ def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each job's run time depends on rows per worker."""
-    return trends.fit_run_durations(assemble_runs(read_table(spark, data_dir, "job_log")))
+    return trends.fit_run_durations(assemble_runs(read_job_log(spark, data_dir)))
 
 
 def run_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recent run, how likely it looked to fail when it started."""
-    runs = assemble_runs(read_table(spark, data_dir, "job_log"))
+    runs = assemble_runs(read_job_log(spark, data_dir))
     return failure_risk.predict_failure_risk(runs, RISK_TRAINED_BEFORE)

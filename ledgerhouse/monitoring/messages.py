@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.casting import CLOCK_SHAPE, DAY_SHAPE
 from ledgerhouse.functions.json_fields import (
     integer_field,
-    parse_message,
     text_field,
     text_list_field,
-    whole_object,
+    with_parsed_object,
 )
 
 JOB_LOG_SCHEMA = """
@@ -22,17 +21,9 @@ JOB_LOG_SCHEMA = """
 _LINE_HEAD = rf"^({DAY_SHAPE} {CLOCK_SHAPE},[0-9]{{3}}): ([A-Z]+): "
 
 
-def _with_json_object(job_log: DataFrame) -> DataFrame:
-    # Passing the object through a generator keeps the optimizer from copying the parser into every
-    # later filter and field, so each message is parsed once.
-    return job_log.withColumn("parsed", parse_message("message")).withColumn(
-        "object", F.explode(F.array(whole_object("parsed", "message")))
-    )
-
-
 def with_event_fields(job_log: DataFrame) -> DataFrame:
     """Every log row with the fields of its event, all null if it is none. Works on streams too."""
-    return _with_json_object(job_log).select(
+    return with_parsed_object(job_log, "message", "object").select(
         "log_id",
         "job_run_id",
         "job_name",
@@ -49,7 +40,7 @@ def parse_messages(job_log: DataFrame) -> DataFrame:
     stamp = F.translate(F.regexp_extract("message", _LINE_HEAD, 1), ",", ".")
     is_json, is_text = F.col("object").isNotNull(), F.col("written_at").isNotNull()
     return (
-        _with_json_object(job_log.select("log_id", "message").distinct())
+        with_parsed_object(job_log.select("log_id", "message").distinct(), "message", "object")
         .withColumn("written_at", F.when(stamp != "", stamp.try_cast("timestamp_ntz")))
         .select(
             "log_id",

@@ -7,20 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerhouse.monitoring import cost, lineage, messages, runs
 from ledgerhouse.sinks.warehouse import reload_table
 from ledgerhouse.sources.catalog import full_name, new_database
-from ledgerhouse.sources.tables import read_table
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "job_log")
+from ledgerhouse.sources.tables import read_job_log
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.assemble_runs(_log(spark, data_dir))
+    return runs.assemble_runs(read_job_log(spark, data_dir))
 
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON and plain-text messages as one table."""
-    return messages.parse_messages(_log(spark, data_dir))
+    return messages.parse_messages(read_job_log(spark, data_dir))
 
 
 def run_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +28,7 @@ def run_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run of every table, and whether its data has gone stale."""
-    return runs.latest_runs(_log(spark, data_dir))
+    return runs.latest_runs(read_job_log(spark, data_dir))
 
 
 def run_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +58,9 @@ def stale_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table that a change in another table reaches."""
-    return lineage.trace_impact(_log(spark, data_dir))
+    return lineage.trace_impact(read_job_log(spark, data_dir))
 
 
 def refresh_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tables in waves that can be rebuilt in parallel, with circular dependencies exposed."""
-    return lineage.order_in_waves(_log(spark, data_dir))
+    return lineage.order_in_waves(read_job_log(spark, data_dir))

@@ -11,7 +11,7 @@ from ledgerhouse.operators.changes import merge_rows
 from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.sinks.warehouse import (
     reload_table,
-    replace_table_partitions,
+    replace_table_months,
     require_months,
     with_warehouse_types,
 )
@@ -44,7 +44,7 @@ def publish_fact(
 
 def publish_fact_rows(rows: DataFrame, target_table: str, month_column: str) -> None:
     """Like :func:`publish_fact`, for rows that are known to have a month."""
-    replace_table_partitions(with_warehouse_types(rows), target_table, [month_column])
+    replace_table_months(with_warehouse_types(rows), target_table, month_column)
 
 
 def set_aside_incomplete_keys(rows: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:

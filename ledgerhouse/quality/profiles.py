@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
@@ -14,57 +16,53 @@ TEXT_WIDTHS = (256, 1024, 4096, 16384, 65535)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Each column's nulls, distinct values, weight of the commonest value, and numeric range."""
-    numeric = {
-        quoted(field.name)
-        for field in rows.schema
-        if isinstance(field.dataType, IntegralType | DecimalType)
-    }
-
-    def measures(column: str, _data_type: str) -> dict[str, str]:
-        low, high = (f"min({column})", f"max({column})") if column in numeric else ("NULL", "NULL")
-        return {
-            "null_count": f"count(*) - count({column})",
-            "min_number": f"CAST({low} AS decimal(38,2))",
-            "max_number": f"CAST({high} AS decimal(38,2))",
-        }
-
-    return (
-        measure_columns(rows, [], measures)
-        .join(_value_frequencies(rows), "column_name", "left")
-        .fillna(0, ["distinct_count", "top_count"])
-        .select(
-            "column_name", "null_count", "distinct_count", "top_count", "min_number", "max_number"
+    """Each column's nulls, distinct values, weight of the commonest value, and numeric range.
+
+    The table is read once. All its values are counted in one grouping, where a common value shrinks
+    to one row per task, and every measure is taken from those counts.
+    """
+    kinds = sorted({_kind_of(field) for field in rows.schema})
+    slots = {f"slot_{number}": kind for number, kind in enumerate(kinds)}
+    numbers = [slot for slot, kind in slots.items() if kind.startswith(("bigint", "decimal"))]
+    number = F.coalesce(*(F.expr(slot).cast("decimal(38,2)") for slot in [*numbers, "NULL"]))
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
+    measured = (
+        _cells(rows, slots)
+        .groupBy("position", *slots)
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.when(~is_null, F.col("count"))).alias("top_count"),
+            F.min(number).alias("min_number"),
+            F.max(number).alias("max_number"),
         )
     )
+    names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("position", "column_name")
+    return (
+        names.join(measured, "position", "left")
+        .drop("position")
+        .fillna(0, ["null_count", "distinct_count", "top_count"])
+    )
+
 
+def _kind_of(field: StructField) -> str:
+    return "bigint" if isinstance(field.dataType, IntegralType) else field.dataType.simpleString()
 
-def _value_frequencies(rows: DataFrame) -> DataFrame:
-    """Count all columns' values in one grouping, with one typed slot per kind of value."""
 
-    def slot_of(field: StructField) -> str:
-        is_integer = isinstance(field.dataType, IntegralType)
-        return "bigint" if is_integer else field.dataType.simpleString()
+def _cells(rows: DataFrame, slots: Mapping[str, str]) -> DataFrame:
+    """One row per cell: its column's ``position``, and its value in the slot of its kind."""
 
-    def cell(number: int, field: StructField) -> str:
+    def cell(position: int, field: StructField) -> str:
         values = (
-            f"CAST({quoted(field.name) if slot == slot_of(field) else 'NULL'} AS {slot})"
-            for slot in slots
+            f"CAST({quoted(field.name) if kind == _kind_of(field) else 'NULL'} AS {kind})"
+            for kind in slots.values()
         )
-        return f"{number}, {', '.join(values)}"
+        return f"{position}, {', '.join(values)}"
 
-    slots = sorted(set(map(slot_of, rows.schema)))
-    slot_names = [f"slot_{number}" for number in range(len(slots))]
-    cells = ", ".join(cell(number, field) for number, field in enumerate(rows.schema))
-    return (
-        rows.select(F.expr(f"stack({len(rows.columns)}, {cells})").alias("number", *slot_names))
-        .dropna(how="all", subset=slot_names)
-        .groupBy("number", *slot_names)
-        .count()
-        .groupBy("number")
-        .agg(F.count("*").alias("distinct_count"), F.max("count").alias("top_count"))
-        .withColumn("column_name", F.lit(rows.columns)[F.col("number")])
-    )
+    cells = ", ".join(cell(position, field) for position, field in enumerate(rows.schema))
+    return rows.select(F.expr(f"stack({len(rows.columns)}, {cells})").alias("position", *slots))
 
 
 def measure_text_widths(rows: DataFrame) -> DataFrame:

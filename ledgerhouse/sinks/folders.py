@@ -34,16 +34,17 @@ def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
     return observation.get["rows"]
 
 
-def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True
+) -> None:
     """Replace the partitions that occur in ``rows`` and leave the files of all others alone.
 
-    Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+    Rebalancing gathers a small partition into one file and spreads a large one over many tasks. It
+    costs a shuffle, which a write to only one or two partitions can do without.
     """
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, "overwrite", list(partition_by), COMPRESSION)
-    )
+    placed = rows.hint("rebalance", *partition_by) if rebalance else rows
+    writer = placed.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, "overwrite", list(partition_by), COMPRESSION)
 
 
 def read_like(written: DataFrame, folder: str) -> DataFrame:

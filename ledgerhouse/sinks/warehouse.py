@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, ShortType, StructF
 
 from ledgerhouse.errors import SchemaError, ValidationError
 from ledgerhouse.functions.columns import quoted
+from ledgerhouse.sources.catalog import is_partitioned_by, table_definition
+from ledgerhouse.workspace import distinct_values, materialize
 
 
 def with_warehouse_types(rows: DataFrame, decode_binary: bool = False) -> DataFrame:
@@ -47,15 +48,10 @@ def ensure_table(
 ) -> None:
     """Create the table if it is missing; if it exists, check that it is partitioned as required."""
     if not spark.catalog.tableExists(table):
-        layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-        columns = schema.toNullable().toDDL()
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout}")
-    elif partition_by:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {table_definition(schema, partition_by)}")
+    elif partition_by and not is_partitioned_by(spark, table, partition_by):
         # Overwriting a table that is partitioned otherwise would take away rows that should stay.
-        description = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-        actual = [name.lower() for name in description.get("partition_columns", [])]
-        if actual != [name.lower() for name in partition_by]:
-            raise SchemaError(table, [f"is partitioned by {actual}, not by {list(partition_by)}"])
+        raise SchemaError(table, [f"is not partitioned by {', '.join(partition_by)}"])
 
 
 def reload_table(rows: DataFrame, table: str) -> None:
@@ -73,6 +69,20 @@ def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence
     _overwrite(rows.hint("rebalance", *partition_by), table, "dynamic")
 
 
+def replace_table_months(rows: DataFrame, table: str, month_column: str) -> None:
+    """Replace the months that occur in ``rows``. A missing table is created partitioned by month.
+
+    A table that was laid out otherwise has to be rewritten whole; its new content is complete in
+    shared storage before the table is touched.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table) or is_partitioned_by(spark, table, [month_column]):
+        replace_table_partitions(rows, table, [month_column])
+    elif months := distinct_values(rows, month_column):
+        kept = spark.table(table).where(~F.col(month_column).isin(months).eqNullSafe(True))
+        reload_table(materialize(kept.unionByName(rows)), table)
+
+
 def delete_table_partitions(
     spark: SparkSession, table: str, partitions: Iterable[Mapping[str, int | None]]
 ) -> None:

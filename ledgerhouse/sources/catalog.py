@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
@@ -14,6 +16,7 @@ from ledgerhouse.workspace import control_rows, new_folder, unique_name
 
 # The catalog declares the result of the procedure behind table T as this prefix plus T.
 RESULT_PREFIX = "latest_"
+_FOLDER_PROPERTY = "ledgerhouse.folder"
 
 
 class DeclaredSchemas:
@@ -75,36 +78,56 @@ def register_folder(
     database: str,
     table: str,
     folder: str,
-    partition_columns: tuple[str, ...] = (),
+    partition_columns: Sequence[str] = (),
     schema: StructType | None = None,
 ) -> str:
     """Make a Parquet folder queryable by name, without copying it, and return the full name.
 
     Columns come from the files unless ``schema`` is given. An entry that exists is refreshed, or
-    written anew if the folder's columns have changed; the files are never touched.
+    written anew if its folder or columns have changed; the files are never touched.
     """
     name = full_name(database, table)
-    schema = (schema or spark.read.parquet(folder).schema).toNullable()
+    schema = schema or spark.read.parquet(folder).schema
     if not spark.catalog.databaseExists(quoted(database)):
         create_database(spark, database, new_folder(spark, "database"))
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ConfigurationError(f"{name} holds data of its own and cannot name a folder")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
-            spark.catalog.refreshTable(name)
-        else:
-            spark.sql(f"DROP TABLE {name}")
-    partitions = ", ".join(map(quoted, partition_columns))
-    layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+        _refresh_or_forget(spark, name, folder, schema)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {layout} "
-        f"LOCATION {text_literal(folder)}"
+        f"""CREATE TABLE IF NOT EXISTS {name} {table_definition(schema, partition_columns)}
+            LOCATION {text_literal(folder)}
+            TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {text_literal(folder)})"""
     )
     if partition_columns:
         refresh_partitions(spark, name)
     return name
 
 
+def _refresh_or_forget(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
+    entry = _describe(spark, table)
+    if entry["type"] != "EXTERNAL":
+        raise ConfigurationError(f"{table} holds data of its own and cannot name a folder")
+    is_same_folder = entry.get("table_properties", {}).get(_FOLDER_PROPERTY) == folder
+    if is_same_folder and spark.table(table).schema.simpleString() == schema.simpleString():
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+
+
+def table_definition(schema: StructType, partition_by: Sequence[str] = ()) -> str:
+    """The columns, format and partitioning of a Parquet table, as ``CREATE TABLE`` takes them."""
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    return f"({schema.toNullable().toDDL()}) USING parquet {layout}"
+
+
+def is_partitioned_by(spark: SparkSession, table: str, columns: Sequence[str]) -> bool:
+    actual = _describe(spark, table).get("partition_columns", [])
+    return [name.lower() for name in actual] == [name.lower() for name in columns]
+
+
 def refresh_partitions(spark: SparkSession, table: str) -> None:
     """Pick up partition folders and files that were written without the catalog's knowledge."""
     spark.catalog.recoverPartitions(table)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerhouse.functions.casting import typed_sql
 from ledgerhouse.functions.columns import quoted
+from ledgerhouse.operators.conform import cast_and_list_failures
 
 _MALFORMED = "_malformed_record"
 
@@ -59,23 +59,18 @@ def read_delimited(
         nullValue=uuid.uuid4().hex,
     )
     names = [quoted(name) for name in schema.names]
-    types = [field.dataType.simpleString() for field in schema]
-    typed = records.selectExpr(
-        *(f"{typed_sql(name, data_type)} AS {name}" for name, data_type in zip(names, types)),
-        f"struct({', '.join(names)}) AS _text",
-        _MALFORMED,
-        "_metadata.file_path AS file_name",
+    traced = records.selectExpr(
+        "*", f"struct({', '.join(names)}) AS _text", "_metadata.file_path AS file_name"
+    )
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    violations = F.when(F.col(_MALFORMED).isNull(), F.col("violations")).otherwise(
+        F.array_prepend("violations", "field_count")
     )
-    unreadable = [
-        F.when(F.expr(f"{quoted(name)} IS NULL AND _text.{quoted(name)} IS NOT NULL"), name)
-        for name in schema.names
-    ]
-    miscounted = F.when(F.col(_MALFORMED).isNotNull(), "field_count")
     record_text = F.coalesce(_MALFORMED, F.to_csv("_text", dialect.options()))
-    is_bad = F.size("violations") > 0
-    return typed.withColumn("violations", F.array_compact(F.array(miscounted, *unreadable))).select(
+    is_bad = F.size(violations) > 0
+    return cast_and_list_failures(traced, types, "violations").select(
         *names,
-        "violations",
+        violations.alias("violations"),
         F.when(is_bad, record_text).alias("record_text"),
         F.when(is_bad, F.col("file_name")).alias("file_name"),
     )

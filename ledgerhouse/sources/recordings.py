@@ -88,7 +88,7 @@ class Recording:
         )
 
     def text_rows(self, table_name: str, columns: Sequence[str]) -> DataFrame:
-        """``row_id``, ``run_id`` and the lower-case ``columns`` of all runs of a table, in one pass.
+        """The rows of all runs of a table, with the lower-case ``columns`` taken from their cells.
 
         Runs may order and spell their columns differently, so each run's positions are looked up
         once and travel to its rows. A repeated name counts where it first occurs, and an absent
@@ -99,13 +99,15 @@ class Recording:
             wanted -> int(array_position(transform(column_names, name -> lower(name)), wanted)) - 1
         ) AS positions"""
         layouts = self.of_tables(table_name).runs.selectExpr("run_id", positions)
-        cells = (f"get(cells, positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns))
-        return skew_safe_join(self.rows, layouts, ["run_id"]).selectExpr("row_id", "run_id", *cells)
+        return skew_safe_join(self.rows, layouts, ["run_id"]).selectExpr(
+            *self.rows.columns,
+            *(f"get(cells, positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)),
+        )
 
     def typed_rows(self, table_name: str) -> DataFrame:
         """:meth:`text_rows` for the declared columns, cast to their declared types."""
         types = self.schemas.result_types(table_name)
-        return cast_text_columns(self.text_rows(table_name, list(types)), types)
+        return cast_text_columns(self.text_rows(table_name, list(types)).drop("cells"), types)
 
     def calls(self) -> dict[str, list[ProcedureCall]]:
         """Each table's calls in the order they were made, ready to be played back."""

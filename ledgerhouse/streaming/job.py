@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.storage import Storage
@@ -52,16 +55,18 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/progress")
             .trigger(**trigger)
-            .foreachBatch(self._store_cached)
+            .foreachBatch(self.store)
             .start()
         )
 
-    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch that is used several times and is costly to compute, or comes from state."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 def replay(rows: DataFrame, job: StreamJob, pieces: int = 3, seed: int = 0) -> DataFrame:
@@ -71,7 +76,8 @@ def replay(rows: DataFrame, job: StreamJob, pieces: int = 3, seed: int = 0) -> D
     all occur. The job stops after each piece and resumes from its saved progress for the next.
     """
     outbox, inbox = new_folder(job.spark, "outbox"), new_folder(job.spark, "inbox")
-    replace_folder(rows.withColumn("piece", F.floor(F.rand(seed) * pieces)), outbox, ["piece"])
+    sent = rows.select(*StructType.fromDDL(job.input_schema).names)
+    replace_folder(sent.withColumn("piece", F.floor(F.rand(seed) * pieces)), outbox, ["piece"])
     storage = Storage(job.spark, inbox)
     storage.make_folder(inbox)
     for number, piece in enumerate(storage.glob(f"{outbox}/piece=*")):

@@ -25,7 +25,7 @@ from ledgerhouse.sinks.warehouse import (
 from ledgerhouse.sources.catalog import list_partitions
 from ledgerhouse.storage import Storage
 from ledgerhouse.streaming.job import StreamJob
-from ledgerhouse.streaming.tables import KeyedTable, append_unseen, read_or_empty
+from ledgerhouse.streaming.tables import CopyFreeFolder, KeyedTable, key_spans, read_or_empty
 from ledgerhouse.workspace import run_side_by_side
 
 
@@ -44,12 +44,14 @@ class MonthStaging(StreamJob):
         return with_month_folders(arrivals, "process_month")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where("year IS NOT NULL")
+        spans = key_spans(batch, MONTH_FOLDERS, "line_id")
+        stage = CopyFreeFolder(self.stage.folder, "line_id", MONTH_FOLDERS)
+        rejects = CopyFreeFolder(self.stage.rejected_folder, "line_id")
         rejected = batch.where("year IS NULL").drop(*MONTH_FOLDERS)
         run_side_by_side(
             self.spark,
-            lambda: append_unseen(valid, batch_id, self.stage.folder, "line_id", MONTH_FOLDERS),
-            lambda: append_unseen(rejected, batch_id, self.stage.rejected_folder, "line_id"),
+            lambda: stage.append(batch.where("year IS NOT NULL"), batch_id, spans),
+            lambda: rejects.append(rejected, batch_id, spans),
         )
 
     def read(self) -> DataFrame:
@@ -63,7 +65,10 @@ class FactTotals(StreamJob):
     reaches its month.
     """
 
-    input_schema = LEDGER_SCHEMA
+    input_schema = """
+        posted_at timestamp_ntz, process_month int, account_id bigint, account_version smallint,
+        transaction_type int, balance_currency_id bigint, amount_balance decimal(18,2)
+    """
     output_mode = "complete"
     totals_schema = """
         process_month int, account_code int, row_count bigint, amount_national decimal(38,6),

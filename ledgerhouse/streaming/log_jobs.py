@@ -11,8 +11,14 @@ from ledgerhouse.functions.timestamps import time_slot, timestamp_literal
 from ledgerhouse.monitoring.messages import JOB_LOG_SCHEMA, with_event_fields
 from ledgerhouse.operators.sessions import with_session_start
 from ledgerhouse.sinks.folders import replace_folder
-from ledgerhouse.streaming.job import StreamJob
-from ledgerhouse.streaming.tables import KeyedTable, append_unseen, read_or_empty, written_ahead
+from ledgerhouse.streaming.job import StreamJob, cached
+from ledgerhouse.streaming.tables import (
+    CopyFreeFolder,
+    KeyedTable,
+    key_spans,
+    read_or_empty,
+    written_ahead,
+)
 
 _SEGMENT_LENGTH = timedelta(days=7)
 
@@ -67,7 +73,8 @@ class FailureAlarms(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, batch_id)
+        with cached(batch):
+            self.table.merge(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -106,7 +113,8 @@ class RunTracking(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, batch_id)
+        with cached(batch):
+            self.table.merge(batch, batch_id)
 
     def read(self) -> DataFrame:
         """Each run's state, judged on reading: a run is lost by time passing, not by a new row."""
@@ -144,6 +152,7 @@ class FailureIncidents(StreamJob):
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, location)
         self.gap = gap
+        self.failures = CopyFreeFolder(f"{location}/failures", "log_id", ["week"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -154,10 +163,11 @@ class FailureIncidents(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.select(F.min("logged_at")).first()[0]
-        if earliest is None:
-            return
-        append_unseen(batch, batch_id, f"{self.location}/failures", "log_id", ["week"])
+        with cached(batch):
+            earliest = batch.select(F.min("logged_at")).first()[0]
+            if earliest is None:
+                return
+            self.failures.append(batch, batch_id, key_spans(batch, ["week"], "log_id"))
         incidents = written_ahead(
             self.spark,
             f"{self.location}/pending",
@@ -176,7 +186,7 @@ class FailureIncidents(StreamJob):
         stored = self.read()
         reopened_at = stored.where(is_reachable).select(F.min("opened_at")).first()[0]
         since = timestamp_literal(min(earliest, reopened_at or earliest))
-        recent = read_or_empty(self.spark, f"{self.location}/failures", self.failure_schema).where(
+        recent = read_or_empty(self.spark, self.failures.folder, self.failure_schema).where(
             (F.col("week") >= time_slot(since, _SEGMENT_LENGTH)) & (F.col("logged_at") >= since)
         )
         regrouped = (

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.casting import unreadable_sql
-from ledgerhouse.operators.conform import cast_text_columns
-from ledgerhouse.sinks.folders import replace_folder
+from ledgerhouse.operators.conform import cast_and_list_failures
+from ledgerhouse.operators.joins import skew_safe_join
+from ledgerhouse.sinks.folders import read_like, replace_partitions
 from ledgerhouse.sources.recordings import Recording, is_sound_run
 from ledgerhouse.storage import child_folder
 from ledgerhouse.streaming.job import StreamJob
 from ledgerhouse.streaming.tables import read_or_empty
-from ledgerhouse.workspace import control_frame, control_rows, run_side_by_side
+from ledgerhouse.workspace import control_rows, run_concurrently
 
 
 class RawIngest(StreamJob):
@@ -22,7 +23,11 @@ class RawIngest(StreamJob):
 
     A row is quarantined if typing would lose any of its cells, and discarded if its run is unknown,
     failed or without sound column names. Of ``recording``, only the runs and the catalog are used.
-    Every output has a ``batch_id`` folder per batch, so a repeated batch replaces itself.
+    Every output has a folder per batch, so a repeated batch replaces itself::
+
+        tables/<table>/destination=raw/batch_id=0/
+        tables/<table>/destination=quarantine/batch_id=0/    with cells and failed_columns
+        counts/batch_id=0/
     """
 
     input_schema = "row_id bigint, run_id bigint, cells array<string>"
@@ -33,48 +38,21 @@ class RawIngest(StreamJob):
     def __init__(self, spark: SparkSession, location: str, recording: Recording):
         super().__init__(spark, location)
         self.recording = recording
-        self.table_columns: dict[str, list[str]] = {}
-        seen = recording.sound().run_columns().groupBy("table_name", "column_name").min("position")
-        for table, column, _ in sorted(control_rows(seen.dropna(), "columns"), key=_by_position):
-            self.table_columns.setdefault(table, []).append(column)
-        self._runs = control_frame(self._run_checks(), "procedure runs")
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        is_lost = unreadable_sql(
-            "get(cells, check.position)", "check.data_type", self.recording.schemas.data_types()
-        )
-        failed_columns = f"coalesce(filter(checks, check -> {is_lost}).column_name, array())"
-        destination = (
-            F.when(F.size("failed_columns") > 0, "quarantine")
-            .when(F.col("is_sound"), "raw")
-            .otherwise("discarded")
-        )
-        return (
-            arrivals.join(self._runs, "run_id", "left")
-            .withColumn("failed_columns", F.expr(failed_columns))
-            .select(*arrivals.columns, "table_name", "failed_columns", destination.alias("destination"))
-        )
+        self.schemas = recording.schemas
+        self.table_columns = _columns_by_table(recording.sound())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def write(rows: DataFrame, folder: str) -> None:
-            replace_folder(rows, f"{folder}/batch_id={batch_id}")
-
-        def write_raw(table: str) -> None:
-            accepted = self.recording.with_rows(batch.where("destination = 'raw'"))
-            text = accepted.text_rows(table, self.table_columns[table])
-            typed = cast_text_columns(text, self.recording.schemas.result_types(table))
-            write(typed, child_folder(f"{self.location}/raw", table))
+        def ingest(table: str) -> DataFrame:
+            return self._ingest(table, batch, batch_id)
 
-        counts = batch.groupBy("run_id", "destination", "table_name").agg(
-            F.count("*").alias("row_count"), F.sum(F.size("failed_columns")).alias("failed_cells")
-        )
-        quarantined = batch.where("destination = 'quarantine'").drop("destination")
-        run_side_by_side(
-            self.spark,
-            partial(write, counts, f"{self.location}/counts"),
-            partial(write, quarantined, f"{self.location}/quarantine"),
-            *(partial(write_raw, table) for table in self.table_columns),
+        stored = run_concurrently(self.spark, ingest, self.table_columns)
+        counts = (
+            reduce(DataFrame.union, stored, self._discarded(batch))
+            .groupBy("run_id", "destination", "table_name")
+            .agg(F.count("*").alias("row_count"), F.sum("failed_cells").alias("failed_cells"))
+            .withColumn("batch_id", F.lit(batch_id))
         )
+        replace_partitions(counts, f"{self.location}/counts", ["batch_id"], rebalance=False)
 
     def read(self) -> DataFrame:
         return (
@@ -83,20 +61,48 @@ class RawIngest(StreamJob):
             .agg(*(F.sum(name).alias(name) for name in ("row_count", "failed_cells")))
         )
 
-    def _run_checks(self) -> DataFrame:
-        """Each run with whether it is sound and, if so, the position and type of its columns."""
-        checks = (
-            self.recording.sound()
-            .run_columns()
-            .join(self.recording.declared_columns(), ["table_name", "column_name"])
-            .groupBy("run_id")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "column_name", "data_type"))))
-            .toDF("run_id", "checks")
+    def table_folder(self, table: str) -> str:
+        return child_folder(f"{self.location}/tables", table)
+
+    def _ingest(self, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Type and store one table's rows in a single pass, and tell where each of them went."""
+        text = self.recording.sound().with_rows(batch).text_rows(table, self.table_columns[table])
+        typed = cast_and_list_failures(text, self.schemas.result_types(table), "failed_columns")
+        is_bad = F.size("failed_columns") > 0
+        routed = typed.withColumns(
+            {
+                "cells": F.when(is_bad, F.col("cells")),
+                "destination": F.when(is_bad, "quarantine").otherwise("raw"),
+                "batch_id": F.lit(batch_id),
+            }
+        )
+        folder = self.table_folder(table)
+        replace_partitions(routed, folder, ["destination", "batch_id"], rebalance=False)
+        return (
+            read_like(routed, folder)
+            .where(F.col("batch_id") == batch_id)
+            .select("run_id", "destination", F.lit(table), F.size("failed_columns"))
         )
+
+    def _discarded(self, batch: DataFrame) -> DataFrame:
         runs = self.recording.runs.select("run_id", "table_name", is_sound_run().alias("is_sound"))
-        return runs.join(checks, "run_id", "left")
+        return (
+            skew_safe_join(batch, runs, ["run_id"], "left")
+            .where("is_sound IS NOT TRUE")
+            .selectExpr("run_id", "'discarded' AS destination", "table_name", "0 AS failed_cells")
+        )
 
 
-def _by_position(column: tuple[str, str, int]) -> tuple[int, str]:
-    _, name, position = column
-    return position, name
+def _columns_by_table(recording: Recording) -> dict[str, list[str]]:
+    """Every column that some run of a table returns, in the order in which they first appear."""
+    seen = (
+        recording.run_columns()
+        .dropna()
+        .groupBy("table_name", "column_name")
+        .agg(F.min("position").alias("position"))
+        .select("table_name", "position", "column_name")
+    )
+    columns = defaultdict(list)
+    for table, _, column in sorted(control_rows(seen, "result columns")):
+        columns[table].append(column)
+    return dict(columns)
