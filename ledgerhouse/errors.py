@@ -6,18 +6,26 @@ from collections.abc import Iterable
 
 
 class LedgerhouseError(Exception):
-    """Base of every error raised on purpose. ``status`` is what the run log records for it."""
+    """Base of every error raised on purpose.
+
+    ``status`` is what the run log records for it, and ``exit_code`` what the command line returns.
+    """
 
     status = "failed"
+    exit_code = 1
 
 
 class ConfigurationError(LedgerhouseError):
     """A job was given settings that it cannot work with."""
 
+    exit_code = 2
+
 
 class SourceError(LedgerhouseError):
     """A call to the source failed, perhaps after some rows had arrived."""
 
+    exit_code = 3
+
     def __init__(self, message: str, rows_fetched: int = 0):
         super().__init__(message)
         self.rows_fetched = rows_fetched
@@ -27,6 +35,7 @@ class SchemaError(LedgerhouseError):
     """Columns differ from what was declared or from what a target can hold."""
 
     status = "schema_error"
+    exit_code = 4
 
     def __init__(self, subject: str, findings: Iterable[str]):
         self.findings = tuple(findings)
@@ -37,6 +46,7 @@ class ValidationError(LedgerhouseError):
     """Data failed the named checks and must not be published."""
 
     status = "refused"
+    exit_code = 5
 
     def __init__(self, subject: str, failed_checks: Iterable[str]):
         self.failed_checks = tuple(failed_checks)

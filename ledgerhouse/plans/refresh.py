@@ -92,6 +92,11 @@ class WarehouseLayout:
         default_factory=lambda: standard_outputs("fact_ledger", "dim_customer", "dim_product")
     )
 
+    def check(self) -> None:
+        for name, output in self.outputs.items():
+            if not output.inputs or not set(output.inputs) <= set(self.staged_tables):
+                raise ConfigurationError(f"the inputs of {name} must be staged tables")
+
     @property
     def staged_tables(self) -> list[str]:
         return [*self.monthly_tables, *self.whole_tables]
@@ -105,6 +110,9 @@ class WarehouseLayout:
     def table(self, layer: str, table: str) -> str:
         return full_name(self.database(layer), table)
 
+    def raw_layer(self, spark: SparkSession) -> RawLayer:
+        return RawLayer(spark, self.folder("raw"), keep_every_run=True)
+
 
 class WarehouseRefresh:
     """One refresh, identified by ``refresh_id``. Running it again continues where it stopped.
@@ -123,6 +131,7 @@ class WarehouseRefresh:
         calls: Mapping[str, Sequence[ProcedureCall]],
         schemas: DeclaredSchemas,
     ):
+        layout.check()
         self.spark = spark
         self.layout = layout
         self.refresh_id = refresh_id
@@ -130,7 +139,7 @@ class WarehouseRefresh:
         self.calls = {table: calls.get(table, ()) for table in layout.extracted_tables}
         self.schemas = schemas
         self.log = RunLog(spark, f"{layout.location}/logs")
-        self.raw = RawLayer(spark, layout.folder("raw"), keep_every_run=True)
+        self.raw = layout.raw_layer(spark)
 
     def run(self, through: str = LAYERS[-1]) -> None:
         """Bring all layers up to and including ``through`` up to date."""
@@ -192,7 +201,7 @@ class WarehouseRefresh:
         step.rows_written = replace_folder(rows, child_folder(self.layout.folder("stage"), table))
 
     def _stage_months(self, table: str) -> None:
-        """Apply this refresh's snapshots in order; the latest copy holds only the last run's months."""
+        """Apply this refresh's snapshots in order; the latest copy has only one run's months."""
         stage, opening = self._month_stage(table), self.opening_tables[table]
         month_column = self.layout.monthly_tables[table]
         openings = self.log.records_of("open").where("status = 'succeeded'")
