@@ -80,8 +80,8 @@ def current_contracts(listings: DataFrame) -> DataFrame:
 def build_contract_history(extracts: DataFrame, runs: DataFrame) -> DataFrame:
     """Each contract's versions, with the time for which the successive ``runs`` showed them.
 
-    ``extracts`` holds the runs' typed rows with ``run_id`` and ``row_id``; within a run the last row
-    of a key counts. ``ended_by`` is ``changed``, ``removed``, or null for a current version.
+    ``extracts`` holds the runs' typed rows with ``run_id`` and ``row_id``; within a run the last
+    row of a key counts. ``ended_by`` is ``changed``, ``removed``, or null for a current version.
     """
     ordered = sorted(control_rows(runs.select("started_at", "run_id"), "extraction runs"))
     timeline = small_frame(

@@ -78,7 +78,7 @@ class FactRules:
     # Codes valued at the rate of the month before, and codes kept in national currency anyway.
     prior_rate_codes: tuple[int, ...] = (1706, 2125, 3410)
     national_codes: tuple[int, ...] = (5201, 5207, 5209)
-    # After the cutoff month, only these codes and these (code, transaction type) pairs are reported.
+    # After the cutoff month, only these codes and (code, transaction type) pairs are reported.
     cutoff_month: int = 202201
     codes_after_cutoff: tuple[int, ...] = (2125, 3410, 5201, 5207, 5209)
     code_types_after_cutoff: tuple[tuple[int, int], ...] = ((1706, 6),)
@@ -96,7 +96,9 @@ class FactRules:
             survives |= (code == kept_code) & (F.col("transaction_type") == kept_type)
         return survives
 
-    def by_rate_basis(self, prior: Column | str, none: Column | str, current: Column | str) -> Column:
+    def by_rate_basis(
+        self, prior: Column | str, none: Column | str, current: Column | str
+    ) -> Column:
         """One of three values, depending on which rate the line's account is converted at."""
         code = F.col("account_code")
         return (

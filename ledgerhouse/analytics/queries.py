@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ledgerhouse.analytics import contracts, customers, rates, renewals
 from ledgerhouse.analytics.build import build_dimension, build_fact, write_output
 from ledgerhouse.analytics.fact import FactSources, convert_lines
+from ledgerhouse.ledger import CONTRACT_SCHEMA
 from ledgerhouse.operators.cleansing import cleanse
+from ledgerhouse.operators.conform import conform
 from ledgerhouse.operators.sql_steps import run_sql
 from ledgerhouse.sources.catalog import new_database, register_folder
 from ledgerhouse.sources.recordings import Recording
@@ -133,9 +135,9 @@ def missing_rate_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's versions across the good extracts of the contract list."""
     recording = Recording.read(spark, data_dir).of_tables("customer_data").sound()
-    return contracts.build_contract_history(
-        recording.typed_rows("customer_data"), recording.good().runs
-    )
+    typed = recording.typed_rows("customer_data")
+    extracts = conform(typed, f"row_id bigint, run_id bigint, {CONTRACT_SCHEMA}")
+    return contracts.build_contract_history(extracts, recording.good().runs)
 
 
 def contract_origin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ CURRENCY_MONTH = ["balance_currency_id", "process_month"]
 
 
 def usable_rates(rates: DataFrame) -> DataFrame:
-    """One ``rate`` per ``balance_currency_id`` and valid ``process_month``: the greatest above 0."""
+    """The greatest ``rate`` above 0 of each ``balance_currency_id`` and ``process_month``."""
     return (
         rates.where(is_valid_month("rate_month") & (F.col("exchange_rate") > 0))
         .groupBy("currency_id", "rate_month")

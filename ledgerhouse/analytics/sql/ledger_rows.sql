@@ -1,4 +1,4 @@
--- Every ledger row with whether its month is valid and the contract keys as lists, null if incomplete.
+-- Every ledger row with its month's validity and its contract keys as lists, null if incomplete.
 WITH keyed AS (
     SELECT *,
            [company_id, company_version, branch_id, branch_version, contract_number, contract_year]

@@ -24,8 +24,8 @@ def start_features(runs: DataFrame) -> DataFrame:
     """For each started and finished run, ``failed`` and what was known when it started.
 
     That is whether it is a retry, and the failure odds so far of its job, of its table, and of its
-    job on that day, which shows outages. Starts and outcomes are merged into one timeline per scope,
-    where an outcome counts only for starts strictly after it and never for its own run.
+    job on that day, which shows outages. Starts and outcomes are merged into one timeline per
+    scope, where an outcome counts only for starts strictly after it and never for its own run.
     """
     timeline = (
         runs.where("started_at IS NOT NULL AND status <> 'unfinished'")
@@ -71,7 +71,7 @@ def start_features(runs: DataFrame) -> DataFrame:
 
 
 def predict_failure_risk(runs: DataFrame, trained_before: datetime) -> DataFrame:
-    """Fit a logistic regression on the runs that ended before a moment, and score the later ones."""
+    """Fit a logistic regression on the runs that ended before a moment; score the later ones."""
     cutoff = timestamp_literal(trained_before)
     is_example = F.greatest("started_at", "finished_at") < cutoff
     features, seen = materialize_and_measure(

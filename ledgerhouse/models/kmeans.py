@@ -76,7 +76,8 @@ def _topped_up(
 def _grid_summary(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the row count of each occupied cell of a grid with at most ``GRID_CELLS``."""
     steps = int(GRID_CELLS ** (1 / len(features)))
-    lows, highs = rows.select(F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
+    extremes = (F.array(*map(extreme, features)) for extreme in (F.min, F.max))
+    lows, highs = rows.select(*extremes).first()
     cell = (
         F.floor((F.col(name) - low) / ((high - low) or 1.0) * (steps - 1))
         for name, low, high in zip(features, lows, highs)

@@ -16,7 +16,7 @@ _NO_SPREAD = 1e-12
 
 
 def customer_behaviour(ledger: DataFrame) -> DataFrame:
-    """How much each customer books, how large the amounts are (both in logs), and how many claims."""
+    """Each customer's number and size of lines, both in logarithms, and its share of claims."""
     return (
         distinct_lines(with_clean_customer_id(ledger), "customer_id", "amount_tech", "claim_number")
         .groupBy("customer_id")
@@ -42,7 +42,8 @@ def segment_customers(ledger: DataFrame, segments: int = 4, seed: int = 0) -> Da
     scores = {}
     for name in FEATURES:
         mean, spread = measured[f"mean_{name}"], measured[f"spread_{name}"]
-        scores[f"{name}_score"] = (F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        is_constant = spread <= _NO_SPREAD
+        scores[f"{name}_score"] = F.lit(0.0) if is_constant else (F.col(name) - mean) / spread
     standardised = customers.withColumns(scores)
     labels = cluster_labels(standardised, list(scores), segments, seed)
     return standardised.select(*customers.columns, labels.alias("segment"))

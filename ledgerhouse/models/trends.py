@@ -1,4 +1,4 @@
-"""Straight lines fitted per group. Least squares needs only sums, so each fit is one aggregation."""
+"""Straight lines fitted per group. Least squares needs only sums, so a fit is one aggregation."""
 
 from __future__ import annotations
 

@@ -16,9 +16,10 @@ def daily_cost(runs: DataFrame, minimum_billed_ms: int = 60_000) -> DataFrame:
     A start takes workers and a finish frees them. The workers in use are the running sum of those
     changes, netted per instant, so overlapping runs are never paired.
     """
+    billed = F.col("workers") * F.greatest("duration_ms", F.lit(minimum_billed_ms))
     changes = (
         runs.where("duration_ms > 0 AND workers > 0")
-        .withColumn("billed", F.col("workers") * F.greatest("duration_ms", F.lit(minimum_billed_ms)))
+        .withColumn("billed", billed)
         .selectExpr(
             "job_name",
             f"""stack(2,

@@ -66,15 +66,16 @@ def find_stale_inputs(runs: DataFrame, max_age: timedelta = timedelta(hours=24))
     )
     successes = runs.where("status = 'succeeded'")
     reads = successes.selectExpr(
-        "job_run_id", "explode(array_distinct(inputs)) AS input_table", "table_name", "started_at"
+        "job_run_id",
+        "explode(array_distinct(inputs)) AS input_table",
+        "table_name",
+        "started_at AS at",
     )
     written = runs.selectExpr("table_name AS input_table").distinct()
     refreshes = successes.selectExpr("table_name AS input_table", "finished_at AS at", "job_run_id")
     judged = skew_safe_join(reads, written, ["input_table"], "left_semi")
     return (
-        as_of_join(
-            judged.withColumnRenamed("started_at", "at"), refreshes, ["input_table"], "at", "refresh"
-        )
+        as_of_join(judged, refreshes, ["input_table"], "at", "refresh")
         .where(F.col("refresh").isNull() | (F.col("refresh.at") + max_age < F.col("at")))
         .selectExpr(
             "job_run_id",

@@ -83,8 +83,8 @@ def find_anomalous_runs(
 ) -> DataFrame:
     """Runs that failed, never finished, or are far off the row counts of the last successes.
 
-    Successes are numbered per table. Each lends its count to the next ``history`` numbers, and a run
-    looks up the number reached before it, so no table's runs pass through a single window.
+    Successes are numbered per table. Each lends its count to the next ``history`` numbers, and a
+    run looks up the number reached before it, so no table's runs pass through a single window.
     """
     is_sample = (F.col("status") == "succeeded") & F.col("row_count").isNotNull()
     numbered = with_running(

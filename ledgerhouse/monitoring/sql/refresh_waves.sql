@@ -5,7 +5,8 @@ blocked AS (
     SELECT DISTINCT downstream_table AS table_name
     FROM impact
     WHERE upstream_table IN (
-        SELECT reader FROM reads JOIN impact ON upstream_table = reader AND downstream_table = source
+        SELECT reader
+        FROM reads JOIN impact ON upstream_table = reader AND downstream_table = source
     )
 ),
 tables AS (

@@ -1,7 +1,7 @@
 -- Runs against the list of their table's earlier successes.
 WITH histories AS (
     SELECT *,
-           list_reverse(list(row_count) FILTER (status = 'succeeded' AND row_count IS NOT NULL) OVER (
+           list_reverse(list(row_count) FILTER (status = 'succeeded' AND row_count NOTNULL) OVER (
                PARTITION BY table_name ORDER BY first_seen_at, job_run_id
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ))[:7] AS history

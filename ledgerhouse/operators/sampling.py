@@ -21,7 +21,7 @@ def stratified_sample(
     Adds ``stratum_size`` and ``sample_size``. Each row holds a ticket hashed from its unique
     ``row_id`` and the seed, and the lowest tickets win, so neither row order nor a retried task
     changes the sample. Counting tickets in 4096 bands shows which bands hold winners. Only those
-    are ranked, each band on its own, so no task sees more than a sliver of even the largest stratum.
+    are ranked, each band on its own, so a task sees only a sliver of even the largest stratum.
     """
     ticketed = rows.withColumns(
         {"_stratum": F.struct(*strata), "_ticket": F.xxhash64(F.lit(seed), row_id)}

@@ -47,7 +47,8 @@ def gate_deliveries(
             step.details.update(measures.asDict())
             check_delivery(measures)
             rows = deliveries.where(F.col("delivery_id") == delivery_id).drop("delivery_id")
-            step.rows_written = replace_folder(rows, f"{validated_folder}/delivery_id={delivery_id}")
+            folder = f"{validated_folder}/delivery_id={delivery_id}"
+            step.rows_written = replace_folder(rows, folder)
 
     measured = control_rows(measure_deliveries(ledger, deliveries), "deliveries")
     run_concurrently(log.spark, decide, measured)

@@ -194,7 +194,7 @@ def dimension_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse fact after the ledger and then every later delivery were built and published."""
+    """The warehouse fact after the ledger and then every later delivery were published to it."""
     sources = FactSources.from_folder(spark, data_dir)
     reloads = read_table(spark, data_dir, "transaction_reloads")
     delivered = ledger_fact(replace(sources, ledger=reloads), apart_by=["delivery_id"])
@@ -263,7 +263,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load journal of a drill: the last good delivery is stopped after its delete, then resumed."""
+    """The load journal of a drill that stops the last good delivery halfway and resumes it."""
     ledger, reloads = read_tables(spark, data_dir, "transaction_data", "transaction_reloads")
     table = _new_warehouse_table(spark, "ledger")
     replace_table_partitions(ledger.where("process_month IS NOT NULL"), table, ["process_month"])

@@ -1,4 +1,4 @@
--- The fact of a ledger in which each month comes from the last delivery that yields fact rows for it.
+-- The fact with each month taken from the last delivery that yields fact rows for it.
 WITH winners AS MATERIALIZED (
     WITH transaction_data AS (FROM transaction_reloads)
     SELECT process_month, max(delivery_id) AS delivery_id FROM ${valued_rows} GROUP BY ALL

@@ -7,7 +7,8 @@ WITH deliveries AS (
 ),
 loads AS (
     SELECT delivery_id, count(*) AS inserted,
-           lag(count(*)) OVER (PARTITION BY process_month ORDER BY delivery_id NULLS FIRST) AS deleted
+           lag(count(*)) OVER (PARTITION BY process_month ORDER BY delivery_id NULLS FIRST)
+               AS deleted
     FROM (FROM transaction_reloads UNION ALL BY NAME FROM transaction_data)
     ANTI JOIN (FROM deliveries WHERE status = 'refused') USING (delivery_id)
     GROUP BY delivery_id, process_month

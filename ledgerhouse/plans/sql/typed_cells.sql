@@ -16,9 +16,9 @@ SELECT row_id, run_id, table_name, status, column_name, data_type, cell,
            WHEN 'decimal(18,2)' THEN TRY_CAST(
                regexp_extract(text, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DECIMAL(18, 2)
            )::VARCHAR
-           WHEN 'date' THEN TRY_CAST(
-               regexp_extract(text, '^(\d{4}-\d\d-\d\d)([ T]\d\d?:\d\d(:\d\d(\.\d+)?)?)?$', 1) AS DATE
-           )::VARCHAR
+           WHEN 'date' THEN TRY_CAST(regexp_extract(
+               text, '^(\d{4}-\d\d-\d\d)([ T]\d\d?:\d\d(:\d\d(\.\d+)?)?(Z| ?[+-][\d:]{2,5})?)?$', 1
+           ) AS DATE)::VARCHAR
            WHEN 'timestamp' THEN TRY_CAST(
                regexp_extract(text, '^\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?$')
                AS TIMESTAMP

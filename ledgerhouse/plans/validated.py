@@ -87,7 +87,7 @@ class ValidatedLoad:
             step.rows_written = replace_folder(cleansed, self._folder("transformed", run_id))
 
     def validate(self, run_id: int) -> None:
-        """Quarantine the run's bad rows. Refuse the run if they are too many or rows went astray."""
+        """Quarantine bad rows. Refuse the run if they are too many or if rows went astray."""
         with self.log.step("validate", self.target_table, run_id) as step:
             rules = {
                 **required_values(self.policy.required),
@@ -109,7 +109,7 @@ class ValidatedLoad:
                 raise ValidationError(f"run {run_id}", ["bad_row_share"])
 
     def publish(self, run_id: int) -> None:
-        """Replace the months that the run's valid rows hold, provided its last validation passed."""
+        """Replace the months that the run's valid rows hold, if its last validation passed."""
         with self.log.step("publish", self.target_table, run_id):
             validations = self.log.records_of("validate").where(F.col("run_id") == run_id)
             if validations.select(F.max_by("status", "finished_at")).first()[0] != "succeeded":

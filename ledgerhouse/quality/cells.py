@@ -68,7 +68,7 @@ def infer_types(recording: Recording, required_percent: int = 95) -> DataFrame:
 
 
 def count_cast_failures(recording: Recording) -> DataFrame:
-    """Per good run and typed column, the cells that arrived null and those that typing made null."""
+    """Per good run and typed column, the cells that arrived null and those lost in typing."""
     data_types = sorted(filter(can_fail, recording.schemas.data_types()))
     columns = control_frame(
         recording.sound()

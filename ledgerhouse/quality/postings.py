@@ -27,7 +27,7 @@ ALIKE_COLUMNS = (
 
 
 def find_double_postings(ledger: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Lines that follow an alike line of another transaction ``within`` a time, with the first such.
+    """Lines with the first alike line of another transaction posted ``within`` a time before.
 
     No pairs of lines are formed. Look at the first alike line from the start of a line's time span:
     either it belongs to another transaction and is the answer, or the answer is the line at which

@@ -18,7 +18,7 @@ _LINE_KEY = ("process_month", "line_id")
 
 
 def diff_reloaded_months(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The lines that each month's newest delivery adds, removes or changes, and in which columns."""
+    """The lines that each month's newest delivery adds, removes or changes, and the columns."""
     newest = newest_deliveries(deliveries)
     old = ledger.where(F.col("process_month").isin(list(newest)))
     new = rows_of_deliveries(deliveries, newest).select(*ledger.columns)
@@ -60,10 +60,11 @@ def fingerprint_months(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     high, low = row_digest(ledger.columns)
     fingerprint = F.format_string("%016x%016x", F.bit_xor("high"), F.bit_xor("low"))
     by_delivery = Window.partitionBy("process_month").orderBy(F.asc_nulls_first("delivery_id"))
+    previous = F.lag("fingerprint").over(by_delivery)
     return (
         versions.select("delivery_id", "process_month", high.alias("high"), low.alias("low"))
         .distinct()
         .groupBy("delivery_id", "process_month")
         .agg(F.count("*").alias("line_count"), fingerprint.alias("fingerprint"))
-        .withColumn("same_as_previous", F.lag("fingerprint").over(by_delivery) == F.col("fingerprint"))
+        .withColumn("same_as_previous", previous == F.col("fingerprint"))
     )

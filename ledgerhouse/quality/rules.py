@@ -1,4 +1,4 @@
-"""Named row-level rules. A rule is broken only where its condition is true, not where it is null."""
+"""Named row-level rules. A rule is broken where its condition is true, not where it is null."""
 
 from __future__ import annotations
 

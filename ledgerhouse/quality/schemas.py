@@ -54,7 +54,7 @@ def compare_schemas(
 
 
 def result_column_drift(recording: Recording) -> DataFrame:
-    """The columns of each run that are duplicate, extra, missing or moved, and the rows affected."""
+    """Each run's duplicate, extra, missing and moved columns, and the rows affected."""
     runs = recording.counted_runs().where("size(column_names) > 0")
     returned = (
         recording.run_columns()

@@ -75,7 +75,7 @@ def find_heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 
     return (
         measure_columns(rows.select(*columns), [], measures)
-        .select("column_name", "all_rows", F.inline("frequent").alias("key_value", "estimated_rows"))
+        .selectExpr("column_name", "all_rows", "inline(frequent) AS (key_value, estimated_rows)")
         .where(F.col("estimated_rows") >= F.col("all_rows") * reported_share)
         .where("key_value IS NOT NULL")
         .drop("all_rows")

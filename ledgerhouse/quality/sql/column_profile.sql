@@ -8,4 +8,5 @@ FROM (
     FROM ${ledger_cells}
     GROUP BY column_name, text, type
 )
+RIGHT JOIN (DESCRIBE transaction_data) USING (column_name)
 GROUP BY column_name

@@ -6,7 +6,9 @@ WITH listings AS (
     FROM ${listed_contracts}
     GROUP BY ALL
 ),
-partners AS (SELECT * EXCLUDE (partner_id), count(*) AS partner_rows FROM partner_info GROUP BY ALL),
+partners AS (
+    SELECT * EXCLUDE (partner_id), count(*) AS partner_rows FROM partner_info GROUP BY ALL
+),
 matches AS (
     SELECT company_id, company_version, branch_id, branch_version,
            contract_num AS contract_number, contract_year, count(*) AS match_count

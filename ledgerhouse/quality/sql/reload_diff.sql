@@ -17,7 +17,8 @@ pairs AS (
            coalesce(delivered.amount_balance, 0)::DECIMAL(38, 2)
                - coalesce(stored.amount_balance, 0) AS balance_change
     FROM (FROM lines WHERE delivery_id IS NULL AND newest IS NOT NULL) stored
-    FULL JOIN (FROM lines WHERE delivery_id = newest) delivered USING (process_month, line_id, newest)
+    FULL JOIN (FROM lines WHERE delivery_id = newest) delivered
+        USING (process_month, line_id, newest)
 )
 SELECT process_month, line_id, delivery_id, change_kind,
        if(change_kind = 'changed', array_to_string(differing, ','), NULL) AS changed_columns,

@@ -1,4 +1,4 @@
--- The widths of every text column.
+-- The widths of every text column. The outer joins keep the columns of an empty table.
 SELECT table_name, column_name, coalesce(max(length(text)), 0)::INTEGER AS max_chars,
        coalesce(max(strlen(text)), 0)::INTEGER AS max_bytes,
        count(*) FILTER (strlen(text) > 256) AS rows_over_default,
@@ -11,12 +11,13 @@ FROM (
     SELECT 'transaction_data' AS table_name,
            unnest(['transaction_nature', 'payment_method', 'customer_id', 'memo']) AS column_name,
            unnest([transaction_nature, payment_method, customer_id, memo]) AS text
-    FROM transaction_data
+    FROM (SELECT 1) LEFT JOIN transaction_data ON true
     UNION ALL
     SELECT 'customer_data', unnest(['customer_id', 'customer_name']),
            unnest([customer_id, customer_name])
-    FROM customer_data
+    FROM (SELECT 1) LEFT JOIN customer_data ON true
     UNION ALL
-    SELECT 'product_info', 'product_name', product_name FROM product_info
+    SELECT 'product_info', 'product_name', product_name
+    FROM (SELECT 1) LEFT JOIN product_info ON true
 )
 GROUP BY table_name, column_name

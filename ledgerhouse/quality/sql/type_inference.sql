@@ -7,7 +7,9 @@ WITH counted AS (
             count(*) FILTER (regexp_full_match(text, '\d{4}-\d\d-\d\d')),
             count(*) FILTER (regexp_full_match(text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?'))
            ] AS fitting
-    FROM (SELECT *, nullif(trim(cell, ' '), '') AS text FROM ${typed_cells} WHERE status = 'written')
+    FROM (
+        SELECT *, nullif(trim(cell, ' '), '') AS text FROM ${typed_cells} WHERE status = 'written'
+    )
     GROUP BY ALL
 )
 SELECT table_name, column_name,

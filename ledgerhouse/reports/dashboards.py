@@ -50,7 +50,8 @@ def roll_up(fact: DataFrame) -> DataFrame:
             (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
             *(F.sum(name).alias(name) for name in ("fact_rows", "debit", "credit")),
         )
-        .selectExpr("depth", *ROLLUP_LEVELS, "fact_rows", "debit", "credit", "debit + credit AS net")
+        .select("depth", *ROLLUP_LEVELS, "fact_rows", "debit", "credit")
+        .withColumn("net", F.col("debit") + F.col("credit"))
     )
 
 

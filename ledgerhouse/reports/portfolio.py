@@ -59,7 +59,7 @@ def count_contracts_in_force(
 
 
 def measure_posting_lag(ledger: DataFrame) -> DataFrame:
-    """Per accounting month and months of delay: the lines, and the share that had arrived by then."""
+    """Per accounting month and months of delay: the lines, and the share in by then."""
     lag = month_index(month_of_date("posted_at")) - month_index("process_month")
     month = Window.partitionBy("process_month")
     arrived = F.sum("line_count").over(month.orderBy("lag_months"))

@@ -93,21 +93,23 @@ class MonthStage:
         )
 
     def read(self, schema: StructType) -> DataFrame:
-        """The staged rows, whose own columns are ``schema``, with ``year`` and two-digit ``month``."""
+        """The staged rows: the columns of ``schema``, then ``year`` and two-digit ``month``."""
         folders = [StructField("year", IntegerType()), StructField("month", StringType())]
         return self.spark.read.schema(StructType([*schema, *folders])).parquet(self.folder)
 
     def register(self, database: str, schema: StructType) -> str:
-        """Register or refresh the stage as a catalog table; ``schema`` serves if it has no files."""
+        """Register or refresh the stage as a catalog table; ``schema`` serves while it is empty."""
         has_files = Storage(self.spark, self.folder).glob(f"{self.folder}/year=*")
         declared = None if has_files else self.read(schema).schema
-        return register_folder(self.spark, database, self.name, self.folder, MONTH_FOLDERS, declared)
+        return register_folder(
+            self.spark, database, self.name, self.folder, MONTH_FOLDERS, declared
+        )
 
     def read_rejected(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.rejected_folder)
 
     def read_by_folder(self, schema: StructType) -> DataFrame:
-        """Staged and rejected rows, with a ``folder`` like ``year=2021/month=03`` or ``rejected``."""
+        """All rows, each with a ``folder`` like ``year=2021/month=03`` or ``rejected``."""
         month_folder = F.concat(F.lit("year="), "year", F.lit("/month="), "month")
         staged = self.read(schema).select(month_folder.alias("folder"), *schema.names)
         return staged.union(self.read_rejected(schema).select(F.lit("rejected"), *schema.names))
@@ -124,7 +126,7 @@ class Split:
 def write_split(rows: DataFrame, location: str, good_name: str = "validated") -> Split:
     """Part rows by their list of ``violations`` in a single pass, replacing both outputs.
 
-    The folders are ``<location>/destination=<good_name>`` and ``<location>/destination=quarantine``.
+    The folders under ``location`` are ``destination=<good_name>`` and ``destination=quarantine``.
     """
     destination = F.when(F.size("violations") > 0, "quarantine").otherwise(good_name)
     routed = rows.withColumn("destination", destination)

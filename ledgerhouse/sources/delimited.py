@@ -21,7 +21,7 @@ _MALFORMED = "_malformed_record"
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a sender writes its files. Naming the line end keeps other line breaks in fields intact."""
+    """How a sender writes its files. A named line end keeps line breaks in fields intact."""
 
     separator: str = ","
     line_end: str = "\n"
@@ -42,10 +42,10 @@ def read_delimited(
 ) -> DataFrame:
     """Every record of the files, typed by ``schema``, with a list of its ``violations``.
 
-    That list names the columns whose text does not fit their type, or ``field_count``. Such a record
-    also carries its ``record_text`` and ``file_name``. Fields are read as text and typed by the
-    library's rules, since Spark's CSV reader would take ``12,50`` for 1250. A header that differs
-    from the schema fails the read.
+    That list names the columns whose text does not fit their type, or ``field_count``. Such a
+    record also carries its ``record_text`` and ``file_name``. Fields are read as text and typed by
+    the library's rules, since Spark's CSV reader would take ``12,50`` for 1250. A header that
+    differs from the schema fails the read.
     """
     text_schema = StructType([StructField(name, StringType()) for name in schema.names])
     records = spark.read.options(**dialect.options()).csv(

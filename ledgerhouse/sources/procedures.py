@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(procedure_client)
 
 @dataclass(frozen=True)
 class ProcedureResult:
-    """A complete result: ``rows`` has a ``row_id`` rising in fetch order and a list of ``cells``."""
+    """A complete result: ``rows`` has a ``row_id`` rising in fetch order, and ``cells``."""
 
     column_names: Sequence[str]
     rows: DataFrame

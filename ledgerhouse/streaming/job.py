@@ -1,4 +1,4 @@
-"""What all streaming jobs share: reading an inbox, saving progress, and replaying a stored table."""
+"""What all streaming jobs share: reading an inbox, saving progress, and replaying a table."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, interval: str | None = None, max_files_per_batch: int = 10_000
     ) -> StreamingQuery:
-        """Resume from saved progress: every ``interval``, or without one until the inbox is done."""
+        """Resume from saved progress: every ``interval``, or else until the inbox is done."""
         arrivals = self.spark.readStream.schema(self.input_schema).options(
             maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True
         )

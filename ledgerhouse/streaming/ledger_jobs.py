@@ -137,8 +137,8 @@ class MonthPublishing(StreamJob):
     """Keeps each month of a warehouse table at its newest delivery, which may arrive in pieces.
 
     The table is partitioned by month, delivery and batch. A piece of the newest delivery becomes a
-    partition of its own and outdated partitions are dropped, so no stored row is ever rewritten, and
-    a repeated batch replaces itself.
+    partition of its own and outdated partitions are dropped, so no stored row is ever rewritten,
+    and a repeated batch replaces itself.
     """
 
     input_schema = DELIVERY_SCHEMA

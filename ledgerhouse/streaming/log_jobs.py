@@ -74,6 +74,8 @@ class FailureAlarms(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Spark saves its state only if the batch is computed, which a repeated merge skips.
+            batch.count()
             self.table.merge(batch, batch_id)
 
     def read(self) -> DataFrame:
@@ -81,7 +83,7 @@ class FailureAlarms(StreamJob):
 
 
 class RunTracking(StreamJob):
-    """Pairs starts and finishes in whatever order they arrive, to spot runs that overrun or vanish."""
+    """Pairs starts and finishes that arrive in any order, to spot runs that overrun or vanish."""
 
     input_schema = JOB_LOG_SCHEMA
 

@@ -75,9 +75,9 @@ class CopyFreeFolder:
 class KeyedTable:
     """A table with one row per key, of which a merge rewrites only the segments it touches.
 
-    ``segment`` is an integer without nulls, such as a month, that places a new key; a key then stays
-    in its segment. ``combine`` aggregates all rows of a key to a struct of the other columns. It
-    must not depend on their order or repeats.
+    ``segment`` is an integer without nulls, such as a month, that places a new key; a key then
+    stays in its segment. ``combine`` aggregates all rows of a key to a struct of the other columns.
+    It must not depend on their order or repeats.
     """
 
     spark: SparkSession
@@ -108,7 +108,8 @@ class KeyedTable:
     def _merged_segments(self, batch: DataFrame) -> DataFrame:
         stored, incoming = self._stored(), batch.withColumn("new_segment", self.segment)
         spans = key_spans(incoming, ["new_segment"], self.keys[0])
-        matched = stored.where(_within(spans, self.keys[0])).join(batch, list(self.keys), "left_semi")
+        nearby = stored.where(_within(spans, self.keys[0]))
+        matched = nearby.join(batch, list(self.keys), "left_semi")
         touched = {*distinct_values(matched, "segment"), *(span.new_segment for span in spans)}
         return (
             stored.where(F.col("segment").isin(list(touched)))

@@ -24,6 +24,11 @@ def run_statement(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    with open_tables(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_table(result.toArrow(), run_statement(data_dir, sql))
 
