@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructField
+from pyspark.sql.types import IntegralType, StructField
 
 from ledgerhouse.functions.columns import quoted
 from ledgerhouse.operators.per_column import measure_columns

@@ -55,4 +55,5 @@ def test_queries_are_listed_and_run_by_name(spark, folder, small_dir, capsys):
 
     run(f"query --name rule_check --data-dir {small_dir} --output {folder}")
     assert_matches_sql(spark.read.parquet(folder), small_dir, statement("rule_check"))
-    assert main(f"query --name other --data-dir {small_dir}".split()) == ConfigurationError.exit_code
+    unknown = f"query --name other --data-dir {small_dir}"
+    assert main(unknown.split()) == ConfigurationError.exit_code
