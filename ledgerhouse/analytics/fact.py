@@ -52,14 +52,8 @@ FACT_GRAIN = (
     "claim_number",
     "partner_id",
 )
-FACT_COLUMNS = (
-    *FACT_GRAIN,
-    "amount_tech",
-    "amount_national",
-    "contract_type",
-    "start_date",
-    "end_date",
-)
+FACT_VALUES = ("amount_tech", "amount_national", "contract_type", "start_date", "end_date")
+FACT_COLUMNS = (*FACT_GRAIN, *FACT_VALUES)
 FACT_TABLES = (
     "transaction_data",
     "account_info",
@@ -165,14 +159,14 @@ def convert_lines(
 
 
 def fact_groups(
-    sources: FactSources, rules: FactRules = FactRules(), apart_by: Sequence[str] = ()
+    sources: FactSources, rules: FactRules = FactRules(), grain: Sequence[str] = FACT_GRAIN
 ) -> DataFrame:
     """The converted lines summed at the fact's grain, before they meet the contract list."""
     lines = convert_lines(sources.ledger, sources.accounts, sources.rates, rules)
     return (
         with_effective_key(lines, rules.own_contract_natures)
         .withColumn("transaction_customer_id", F.trim("customer_id"))
-        .groupBy(*apart_by, *FACT_GRAIN)
+        .groupBy(*grain)
         .agg(
             F.sum("amount_tech").cast("decimal(38,2)").alias("amount_tech"),
             F.sum("amount_national").cast("decimal(38,6)").alias("amount_national"),
@@ -181,15 +175,15 @@ def fact_groups(
 
 
 def ledger_fact(
-    sources: FactSources, rules: FactRules = FactRules(), apart_by: Sequence[str] = ()
+    sources: FactSources, rules: FactRules = FactRules(), grain: Sequence[str] = FACT_GRAIN
 ) -> DataFrame:
     """The fact: each group once per listing and partner of its contract, or once if unlisted.
 
-    ``apart_by`` names further ledger columns to group by, which builds the facts of several
-    deliveries in one pass.
+    Any ``grain`` that includes the contract key gives the same sums. A coarser one spares a report
+    most of the shuffle, and a finer one can build the facts of several deliveries in one pass.
     """
     terms = contracts_with_partners(
         sources.regular_contracts, sources.special_contracts, sources.partners
     ).select(*CONTRACT_KEY, F.col("customer_type").alias("contract_type"), "start_date", "end_date")
-    groups = fact_groups(sources, rules, apart_by)
-    return skew_safe_join(groups, terms, CONTRACT_KEY, "left").select(*FACT_COLUMNS, *apart_by)
+    groups = fact_groups(sources, rules, grain)
+    return skew_safe_join(groups, terms, CONTRACT_KEY, "left").select(*grain, *FACT_VALUES)

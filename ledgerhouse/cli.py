@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -22,7 +23,6 @@ from ledgerhouse.registry import all_queries
 from ledgerhouse.runlog import RunLog
 from ledgerhouse.session import build_session
 from ledgerhouse.settings import Settings
-from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.sources.catalog import register_folder
 
 
@@ -106,13 +106,13 @@ def status(spark: SparkSession, *, logs: str, show: int = 100) -> None:
 def query(
     spark: SparkSession, *, name: str, data_dir: str, output: str | None = None, show: int = 20
 ) -> None:
-    """Run a ready-made query, and write its result to a folder or show its first rows."""
+    """Run a ready-made query, and write its result to a new folder or show its first rows."""
     queries = all_queries()
     if name not in queries:
         raise ConfigurationError(f"there is no query {name}; see the list command")
     result = queries[name](spark, data_dir)
     if output:
-        replace_folder(result, output)
+        result.write.parquet(output)
     else:
         result.show(show)
 
@@ -163,6 +163,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if job is None:
         print("\n".join(f"{name:27}{_summary(run)}" for name, run in sorted(all_queries().items())))
         return 0
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         job(build_session(f"ledgerhouse {job.__name__}"), **options)
     except LedgerhouseError as error:

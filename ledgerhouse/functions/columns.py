@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,12 @@ def none_null(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The list of those names whose condition is true, in the given order."""
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(F.lit(""), *names), "")
+
+
 def key_text(columns: Iterable[Column | str]) -> Column:
     """A composite key for people to read, such as ``3|1|104``."""
     return F.concat_ws("|", *(as_column(column).cast("string") for column in columns))

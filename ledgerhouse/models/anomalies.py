@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.fact import ACCOUNT_KEY
+from ledgerhouse.functions.columns import row_digest
 from ledgerhouse.functions.months import is_valid_month, month_index, month_of_date
 from ledgerhouse.ledger import CONTRACT_KEY, distinct_lines, with_effective_key
 from ledgerhouse.operators.joins import skew_safe_join
@@ -38,7 +39,7 @@ def score_postings(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
             lines.groupBy(*peers, trait)
             .count()
             .select(
-                F.struct(*peers, trait).alias("case"),
+                _case_id(aspect).alias("case"),
                 F.log(commonest / F.col("count")).alias(aspect),
             )
             .where(F.col(aspect) > 0)
@@ -46,24 +47,28 @@ def score_postings(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
     scored = lines
     learned = run_concurrently(ledger.sparkSession, learn, ASPECTS)
-    for (trait, peers), surprises in zip(ASPECTS.values(), learned):
-        keyed = scored.withColumn("case", F.struct(*peers, trait))
+    for aspect, surprises in zip(ASPECTS, learned):
+        keyed = scored.withColumn("case", _case_id(aspect))
         scored = skew_safe_join(keyed, surprises, ["case"], "left")
 
-    strongest = F.greatest(
-        *(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("aspect")) for name in ASPECTS)
-    )
+    strongest = (F.when(F.col(aspect) == F.greatest(*ASPECTS), aspect) for aspect in ASPECTS)
     scores = scored.select(
         "line_id",
         "account_code",
         "transaction_type",
         "amount_tech",
         sum(map(F.zeroifnull, ASPECTS)).alias("anomaly_score"),
-        F.when(strongest["surprise"] > 0, strongest["aspect"]).alias("main_reason"),
+        F.coalesce(*strongest).alias("main_reason"),
     )
     return with_row_numbers(scores, [F.desc("anomaly_score"), "line_id"], "review_rank")
 
 
+def _case_id(aspect: str) -> Column:
+    """One number for a line's peers and trait, so that null traits can be joined on as well."""
+    trait, peers = ASPECTS[aspect]
+    return row_digest([*peers, trait])[0]
+
+
 def _traits(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     codes = accounts.groupBy(*ACCOUNT_KEY).agg(F.min("account_code").alias("account_code"))
     signed_digits = F.signum("amount_tech") * F.ceil(F.log10(F.abs("amount_tech") + 1))

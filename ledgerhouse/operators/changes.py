@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 def pair_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either side, with the other columns as the structs ``old`` and ``new``.
 
-    Keys must be unique and without nulls on both sides. A struct is null if its side lacks the key.
+    A struct is null if its side lacks the key. Rows of one side that share a key must be copies;
+    they collapse before the only shuffle.
     """
     values = F.struct(*(name for name in old.columns if name not in keys))
-    return old.select(*keys, values.alias("old")).join(
-        new.select(*keys, values.alias("new")), list(keys), "full"
+    return (
+        old.select(*keys, values.alias("old"))
+        .unionByName(new.select(*keys, values.alias("new")), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(F.any_value(side, ignoreNulls=True).alias(side) for side in ("old", "new")))
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import as_column
-from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.workspace import control_rows, materialize
 
 _SLICE = "_slice"
@@ -116,21 +115,6 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str)
     return sliced.withColumn(name, slice_start + F.col(name)).drop(_SLICE)
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Every group's exact ``median`` and ``group_size``, for keys and values without nulls.
-
-    Of two middle values the lower one is taken, so the median is a value that occurs.
-    """
-    counts = rows.groupBy(*keys, column).count()
-    ranked = with_running(counts, keys, [column], reached=running_sum("count"))
-    sizes = ranked.groupBy(*keys).agg(F.sum("count").alias("group_size"))
-    return (
-        skew_safe_join(ranked, sizes, keys)
-        .where("(group_size + 1) div 2 BETWEEN reached - `count` + 1 AND reached")
-        .select(*keys, F.col(column).alias("median"), "group_size")
-    )
-
-
 def as_of_join(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.errors import ValidationError
 from ledgerhouse.quality.completeness import measure_deliveries
 from ledgerhouse.runlog import RunLog, StepRecord
-from ledgerhouse.sinks.folders import replace_folder
+from ledgerhouse.sinks.folders import replace_and_count
 from ledgerhouse.sinks.warehouse import delete_table_partitions, replace_table_partitions
 from ledgerhouse.workspace import control_rows, run_concurrently
 
@@ -48,7 +48,7 @@ def gate_deliveries(
             check_delivery(measures)
             rows = deliveries.where(F.col("delivery_id") == delivery_id).drop("delivery_id")
             folder = f"{validated_folder}/delivery_id={delivery_id}"
-            step.rows_written = replace_folder(rows, folder)
+            step.rows_written = replace_and_count(rows, folder)
 
     measured = control_rows(measure_deliveries(ledger, deliveries), "deliveries")
     run_concurrently(log.spark, decide, measured)

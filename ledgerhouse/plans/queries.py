@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.contracts import current_contracts
-from ledgerhouse.analytics.fact import FACT_COLUMNS, FactSources, ledger_fact
+from ledgerhouse.analytics.fact import FACT_COLUMNS, FACT_GRAIN, FactSources, ledger_fact
 from ledgerhouse.ledger import (
     CONTRACT_KEY,
     CONTRACT_SCHEMA,
@@ -29,7 +29,8 @@ from ledgerhouse.plans.refresh import WarehouseLayout, WarehouseRefresh
 from ledgerhouse.plans.validated import ValidatedLoad
 from ledgerhouse.runlog import RunLog
 from ledgerhouse.sinks.ddl import create_table_statements
-from ledgerhouse.sinks.folders import MonthStage, read_like, replace_folder
+from ledgerhouse.sinks.folders import read_like, replace_folder
+from ledgerhouse.sinks.month_stage import MonthStage
 from ledgerhouse.sinks.raw_layer import RawLayer
 from ledgerhouse.sinks.remote import RemoteWarehouse, embedded_warehouse
 from ledgerhouse.sinks.warehouse import reload_table, replace_table_partitions
@@ -197,7 +198,7 @@ def fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse fact after the ledger and then every later delivery were published to it."""
     sources = FactSources.from_folder(spark, data_dir)
     reloads = read_table(spark, data_dir, "transaction_reloads")
-    delivered = ledger_fact(replace(sources, ledger=reloads), apart_by=["delivery_id"])
+    delivered = ledger_fact(replace(sources, ledger=reloads), grain=[*FACT_GRAIN, "delivery_id"])
     target, folder = _new_warehouse_table(spark, "fact_ledger"), new_folder(spark, "analytics")
     run_side_by_side(
         spark,

@@ -16,8 +16,10 @@ from ledgerhouse.operators.sql_steps import run_sql
 from ledgerhouse.plans.extract import extract_procedures
 from ledgerhouse.plans.publish import publish_dimension, publish_fact
 from ledgerhouse.runlog import RunLog, StepRecord
-from ledgerhouse.sinks.folders import MonthStage, replace_folder
+from ledgerhouse.sinks.folders import replace_and_count
+from ledgerhouse.sinks.month_stage import MonthStage
 from ledgerhouse.sinks.raw_layer import RawLayer
+from ledgerhouse.sinks.remote import RemoteWarehouse
 from ledgerhouse.sources.catalog import (
     RESULT_PREFIX,
     DeclaredSchemas,
@@ -73,7 +75,8 @@ def standard_outputs(*names: str) -> dict[str, Output]:
 class WarehouseLayout:
     """The tables of each layer, and where they live.
 
-    Layer L is stored under ``<location>/L`` and registered in the database ``<name>_L``.
+    Layer L is stored under ``<location>/L`` and registered in the database ``<name>_L``. With an
+    ``outside_warehouse``, the last layer is loaded into that database instead.
     """
 
     name: str
@@ -91,6 +94,7 @@ class WarehouseLayout:
     outputs: Mapping[str, Output] = field(
         default_factory=lambda: standard_outputs("fact_ledger", "dim_customer", "dim_product")
     )
+    outside_warehouse: RemoteWarehouse | None = None
 
     def check(self) -> None:
         for name, output in self.outputs.items():
@@ -146,11 +150,12 @@ class WarehouseRefresh:
         if through not in LAYERS:
             raise ConfigurationError(f"{through} is none of the layers {LAYERS}")
         layout = self.layout
+        load = self._load_outside if layout.outside_warehouse else self._load
         work = {
             "raw": (layout.extracted_tables, self._extract, self._register_raw),
             "stage": (layout.staged_tables, self._stage, self._register_staged),
             "analytics": (layout.outputs, self._build, self._register_output),
-            "warehouse": (layout.outputs, self._load, None),
+            "warehouse": (layout.outputs, load, None),
         }
         create_database(self.spark, layout.database("warehouse"), layout.folder("warehouse"))
         finished = self._finished_steps()
@@ -198,7 +203,8 @@ class WarehouseRefresh:
         if table in self.calls and self.raw.latest(table):
             latest = self.spark.table(self.layout.table("raw", RESULT_PREFIX + table))
             rows = conform(latest, rows.schema)
-        step.rows_written = replace_folder(rows, child_folder(self.layout.folder("stage"), table))
+        folder = child_folder(self.layout.folder("stage"), table)
+        step.rows_written = replace_and_count(rows, folder)
 
     def _stage_months(self, table: str) -> None:
         """Apply this refresh's snapshots in order; the latest copy has only one run's months."""
@@ -230,7 +236,7 @@ class WarehouseRefresh:
         step.inputs = [f"stage.{table}" for table in output.inputs]
         inputs = (self.spark.table(self.layout.table("stage", table)) for table in output.inputs)
         folder = child_folder(self.layout.folder("analytics"), name)
-        step.rows_written = replace_folder(output.build(*inputs), folder)
+        step.rows_written = replace_and_count(output.build(*inputs), folder)
 
     def _register_output(self, name: str) -> None:
         folder = child_folder(self.layout.folder("analytics"), name)
@@ -243,3 +249,11 @@ class WarehouseRefresh:
             publish_fact(self.spark, self.layout.table("analytics", name), target, month_column)
         else:
             publish_dimension(self.spark, self.layout.database("analytics"), name, target)
+
+    def _load_outside(self, name: str, step: StepRecord) -> None:
+        step.inputs = [f"analytics.{name}"]
+        rows = self.spark.table(self.layout.table("analytics", name))
+        if month_column := self.layout.outputs[name].month_column:
+            step.rows_written = self.layout.outside_warehouse.load_fact(rows, name, month_column)
+        else:
+            step.rows_written = self.layout.outside_warehouse.load_dimension(rows, name)

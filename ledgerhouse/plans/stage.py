@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.sinks.folders import MonthStage, replace_folder
+from ledgerhouse.sinks.folders import replace_folder
+from ledgerhouse.sinks.month_stage import MonthStage
 from ledgerhouse.sources.catalog import full_name
 from ledgerhouse.storage import child_folder
 from ledgerhouse.workspace import distinct_values

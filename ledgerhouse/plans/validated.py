@@ -17,7 +17,7 @@ from ledgerhouse.operators.cleansing import keep_first_of_repeats, trim_columns
 from ledgerhouse.operators.conform import cast_text_columns, conform
 from ledgerhouse.quality.rules import required_values, with_violations
 from ledgerhouse.runlog import RunLog
-from ledgerhouse.sinks.folders import replace_folder, write_split
+from ledgerhouse.sinks.folders import replace_and_count, write_split
 from ledgerhouse.sinks.warehouse import ensure_table, replace_table_partitions
 from ledgerhouse.sources.procedures import ProcedureCall
 from ledgerhouse.workspace import run_concurrently
@@ -74,7 +74,7 @@ class ValidatedLoad:
                 return False
             step.details.update(_column_drift(result.column_names, list(self.column_types)))
             typed = cast_text_columns(text, self.column_types)
-            step.rows_written = replace_folder(typed, self._folder("raw", call.run_id))
+            step.rows_written = replace_and_count(typed, self._folder("raw", call.run_id))
             if step.rows_written != step.rows_read:
                 raise ValidationError(f"run {call.run_id}", ["row_count"])
             return True
@@ -84,7 +84,7 @@ class ValidatedLoad:
         with self.log.step("cleanse", self.target_table, run_id) as step:
             unique = keep_first_of_repeats(self._raw(run_id), self.policy.key, _FETCH_ORDER)
             cleansed = trim_columns(unique.drop(_FETCH_ORDER), self.policy.trim, empty_to_null=True)
-            step.rows_written = replace_folder(cleansed, self._folder("transformed", run_id))
+            step.rows_written = replace_and_count(cleansed, self._folder("transformed", run_id))
 
     def validate(self, run_id: int) -> None:
         """Quarantine bad rows. Refuse the run if they are too many or if rows went astray."""

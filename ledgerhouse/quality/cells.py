@@ -13,13 +13,13 @@ from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.sources.recordings import Recording
 from ledgerhouse.workspace import control_frame
 
-# The shape that a cell needs for each proposed type, in order of preference.
+# The shape that a cell needs for each proposed type. Only the first two overlap; the first wins.
 TYPE_SHAPES = {
-    "boolean": "(?i)true|false",
     "bigint": "[+-]?[0-9]{1,18}",
     "decimal": "[+-]?[0-9]+(?:[.][0-9]+)?",
     "date": DAY_SHAPE,
     "timestamp": DAY_SHAPE + " [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?",
+    "boolean": "(?i)true|false",
 }
 _RUN_POSITION = ["run_id", "position"]
 

@@ -12,7 +12,8 @@ from ledgerhouse.functions.columns import none_null
 from ledgerhouse.functions.months import month_of_date
 from ledgerhouse.ledger import CONTRACT_KEY, distinct_lines, in_valid_months, with_effective_key
 from ledgerhouse.operators.joins import skew_safe_join
-from ledgerhouse.operators.ordered import lower_median, running_min, with_running
+from ledgerhouse.operators.medians import lower_median
+from ledgerhouse.operators.ordered import running_min, with_running
 from ledgerhouse.workspace import materialize
 
 # Lines that agree in all of these look like the same booking.
@@ -90,8 +91,8 @@ def find_amount_outliers(ledger: DataFrame, factor: int = 100, min_lines: int =
     """Lines over ``factor`` times the median size of their transaction type and currency."""
     group = ["transaction_type", "currency_id"]
     rows = ledger.where(none_null(group) & (F.col("amount_tech") != 0))
-    size = F.abs("amount_tech").alias("size")
-    medians = lower_median(distinct_lines(rows, *group, size), group, "size")
+    size = F.abs("amount_tech")
+    medians = lower_median(rows.withColumn("size", size), group, "size", "line_id")
     outliers = skew_safe_join(
         rows, materialize(medians.where(F.col("group_size") >= min_lines)), group
     ).where(size > F.col("median") * factor)

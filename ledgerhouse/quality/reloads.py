@@ -35,7 +35,7 @@ def diff_reloaded_months(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     balance_change = F.zeroifnull("new.amount_balance") - F.zeroifnull("old.amount_balance")
     return (
-        pair_versions(old.distinct(), new.distinct(), _LINE_KEY)
+        pair_versions(old, new, _LINE_KEY)
         .where("NOT (old <=> new)")
         .select(
             *_LINE_KEY,

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import none_null
+from ledgerhouse.functions.columns import names_where, none_null
 from ledgerhouse.functions.months import is_valid_month, month_of_date
 from ledgerhouse.ledger import CONTRACT_KEY, ORIGINAL_KEY, OWN_CONTRACT_NATURES
 
@@ -41,8 +41,7 @@ def required_values(columns: Sequence[str]) -> Rules:
 
 def with_violations(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``violations``: the names of all rules that a row breaks, in the rules' order."""
-    names = F.array(*(F.when(broken, name) for name, broken in rules.items()))
-    return rows.withColumn("violations", F.array_compact(names.cast("array<string>")))
+    return rows.withColumn("violations", names_where(rules))
 
 
 def summarise_violations(

@@ -21,10 +21,11 @@ FREQUENT_COUNTERS = 6000
 def estimate_distinct_values(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Per group and column, the exact ``filled_rows`` and a HyperLogLog ``distinct_estimate``."""
 
-    def measures(column: str, _data_type: str) -> dict[str, str]:
+    def measures(column: str, data_type: str) -> dict[str, str]:
         # Hashing first admits every type, and the empty text, which the sketch would skip.
         hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        sketch = f"hll_sketch_agg({hashed}, {DISTINCT_PRECISION})"
+        value = column if data_type in ("int", "bigint") else hashed
+        sketch = f"hll_sketch_agg({value}, {DISTINCT_PRECISION})"
         return {
             "filled_rows": f"count({column})",
             "distinct_estimate": f"hll_sketch_estimate({sketch})",

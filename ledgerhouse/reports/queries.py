@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.analytics.build import write_output
 from ledgerhouse.analytics.fact import FactSources, ledger_fact
-from ledgerhouse.ledger import REPORTING_PERIOD
+from ledgerhouse.ledger import CONTRACT_KEY, REPORTING_PERIOD
 from ledgerhouse.plans.publish import publish_dimension_rows, publish_fact_rows
 from ledgerhouse.reports import balances, dashboards, portfolio, statements
 from ledgerhouse.sources.catalog import full_name, new_database
@@ -18,6 +18,12 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_fact(FactSources.from_folder(spark, data_dir))
 
 
+def _fact_sums(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The fact's amounts by contract, month and ``columns`` only."""
+    grain = [*CONTRACT_KEY, "process_month", *columns]
+    return ledger_fact(FactSources.from_folder(spark, data_dir), grain=grain)
+
+
 def reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard view over the published fact and product dimension."""
     database = new_database(spark, "warehouse")
@@ -37,12 +43,13 @@ def ledger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's ten largest customers per year."""
-    return dashboards.rank_customers(_fact(spark, data_dir))
+    fact = _fact_sums(spark, data_dir, "transaction_customer_id", "transaction_id")
+    return dashboards.rank_customers(fact)
 
 
 def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly movement and balances per company."""
-    return balances.balance_accounts(_fact(spark, data_dir))
+    return balances.balance_accounts(_fact_sums(spark, data_dir, "account_code"))
 
 
 def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +18,8 @@ from ledgerhouse.errors import LedgerhouseError, ValidationError
 from ledgerhouse.operators.ranking import first_per_key
 from ledgerhouse.storage import Storage
 
+_LOGGER = logging.getLogger(__name__)
+
 RECORD_SCHEMA = """
     record_id string, job_name string, table_name string, run_id bigint, status string,
     started_at timestamp_ntz, finished_at timestamp_ntz, inputs array<string>,
@@ -60,6 +64,7 @@ class RunLog:
         record_id = uuid.uuid4().hex
         content = {"record_id": record_id, **asdict(record), "finished_at": utc_now()}
         self._storage.write_json(f"{self.folder}/{record_id}.json", content)
+        _LOGGER.info(json.dumps(content, default=str))
 
     @contextmanager
     def step(

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from ledgerhouse.errors import ConfigurationError
 from ledgerhouse.plans.refresh import STANDARD_OUTPUTS, Output, WarehouseLayout, WarehouseRefresh
 from ledgerhouse.runlog import utc_now
+from ledgerhouse.sinks.remote import RemoteWarehouse
 from ledgerhouse.sources.catalog import DeclaredSchemas
 from ledgerhouse.sources.procedure_client import DatabaseProcedure
 from ledgerhouse.sources.procedures import ProcedureCall, call_procedure
@@ -32,7 +33,8 @@ class Environment:
     """One installation, such as development or production.
 
     ``connect`` names a function (``module:function``) that opens a DB-API connection to the source.
-    Without it, the calls recorded in ``data_dir`` are played back.
+    Without it, the calls recorded in ``data_dir`` are played back. ``warehouse`` holds the
+    ``connect`` and ``copy_statement`` of a database outside Spark that is to be loaded.
     """
 
     name: str
@@ -41,6 +43,7 @@ class Environment:
     connect: str | None = None
     max_connections: int | None = None
     catalog_database: str | None = None
+    warehouse: Mapping[str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,7 @@ class Settings:
 
     @property
     def layout(self) -> WarehouseLayout:
+        outside = self.environment.warehouse
         return WarehouseLayout(
             self.environment.name,
             self.environment.location,
@@ -97,6 +101,7 @@ class Settings:
             whole_tables=self.stage.whole_tables,
             monthly_tables=self.stage.monthly_tables,
             outputs=self.outputs,
+            outside_warehouse=_section("warehouse", _warehouse, outside) if outside else None,
         )
 
     def schemas(self, spark: SparkSession) -> DeclaredSchemas:
@@ -122,10 +127,7 @@ class Settings:
 
     def _live_call(self, spark: SparkSession, table: str, run_id: int) -> ProcedureCall:
         listing, environment = self.procedures[table], self.environment
-        try:
-            procedure = DatabaseProcedure(resolve_name(environment.connect), listing.statement)
-        except (ImportError, AttributeError, ValueError) as error:
-            raise ConfigurationError(f"cannot find {environment.connect}: {error}") from error
+        procedure = DatabaseProcedure(_function(environment.connect), listing.statement)
         fetch = partial(
             call_procedure, spark, procedure, listing.arguments, environment.max_connections
         )
@@ -139,6 +141,20 @@ def _section(name: str, build: Callable[..., Section], entries: Mapping[str, Any
         raise ConfigurationError(f"settings of {name}: {error}") from error
 
 
+def _function(name: str) -> Callable[[], Any]:
+    try:
+        return resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ConfigurationError(f"cannot find {name}: {error}") from error
+
+
+def _warehouse(connect: str, copy_statement: str) -> RemoteWarehouse:
+    return RemoteWarehouse(
+        lambda: _function(connect)(),
+        lambda table, folder: copy_statement.format(table=table, folder=folder),
+    )
+
+
 def _output(name: str, entries: Mapping[str, Any]) -> Output:
     if entries:
         return _section(name, Output.from_sql, entries)

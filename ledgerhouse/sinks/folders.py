@@ -11,26 +11,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerhouse.errors import SchemaError
-from ledgerhouse.functions.months import is_valid_month, month_digits, year_of
-from ledgerhouse.sources.catalog import register_folder
-from ledgerhouse.storage import Storage, child_folder
-from ledgerhouse.workspace import run_side_by_side
+from ledgerhouse.storage import Storage
+from ledgerhouse.workspace import small_frame
 
 COMPRESSION = "snappy"
-MONTH_FOLDERS = ("year", "month")
 
 
-def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace all that exactly this folder holds, and return the number of rows written."""
+def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace all that exactly this folder holds."""
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, "overwrite", list(partition_by), COMPRESSION)
+
+
+def replace_and_count(rows: DataFrame, folder: str) -> int:
+    """Like :func:`replace_folder`, and count the rows on their way."""
     observation = Observation()
-    (
-        rows.observe(observation, F.count("*").alias("rows"))
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(folder, "overwrite", list(partition_by), COMPRESSION)
-    )
+    replace_folder(rows.observe(observation, F.count("*").alias("rows")), folder)
     return observation.get["rows"]
 
 
@@ -52,67 +50,11 @@ def read_like(written: DataFrame, folder: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(folder)
 
 
-def with_month_folders(rows: DataFrame, month_column: str) -> DataFrame:
-    """Add the folder columns ``year`` and ``month``, which are null for an invalid month."""
-    taken = [name for name in rows.columns if name.lower() in MONTH_FOLDERS]
-    if taken:
-        raise SchemaError("month stage", [f"column {name} would hide a folder" for name in taken])
-    key = F.col(month_column).try_cast("int")
-    month = F.when(is_valid_month(key), key)
-    return rows.withColumns({"year": year_of(month), "month": month_digits(month)})
-
-
-@dataclass(frozen=True)
-class MonthStage:
-    """A table in ``<location>/<name>/year=YYYY/month=MM`` folders.
-
-    Rows without a valid month are kept in ``<location>/rejected/<name>/load=<load>``.
-    """
-
-    spark: SparkSession
-    location: str
-    name: str
-
-    @property
-    def folder(self) -> str:
-        return child_folder(self.location, self.name)
-
-    @property
-    def rejected_folder(self) -> str:
-        return child_folder(f"{self.location}/rejected", self.name)
-
-    def replace_months(self, rows: DataFrame, month_column: str, load: str = "full") -> None:
-        """Replace every month that ``rows`` holds, however few rows it brings, in one write."""
-        placed = with_month_folders(rows, month_column)
-        valid = placed.where("year IS NOT NULL")
-        rejected = placed.where("year IS NULL").drop(*MONTH_FOLDERS).hint("rebalance")
-        run_side_by_side(
-            self.spark,
-            lambda: replace_partitions(valid, self.folder, MONTH_FOLDERS),
-            lambda: replace_folder(rejected, f"{self.rejected_folder}/load={load}"),
-        )
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The staged rows: the columns of ``schema``, then ``year`` and two-digit ``month``."""
-        folders = [StructField("year", IntegerType()), StructField("month", StringType())]
-        return self.spark.read.schema(StructType([*schema, *folders])).parquet(self.folder)
-
-    def register(self, database: str, schema: StructType) -> str:
-        """Register or refresh the stage as a catalog table; ``schema`` serves while it is empty."""
-        has_files = Storage(self.spark, self.folder).glob(f"{self.folder}/year=*")
-        declared = None if has_files else self.read(schema).schema
-        return register_folder(
-            self.spark, database, self.name, self.folder, MONTH_FOLDERS, declared
-        )
-
-    def read_rejected(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.rejected_folder)
-
-    def read_by_folder(self, schema: StructType) -> DataFrame:
-        """All rows, each with a ``folder`` like ``year=2021/month=03`` or ``rejected``."""
-        month_folder = F.concat(F.lit("year="), "year", F.lit("/month="), "month")
-        staged = self.read(schema).select(month_folder.alias("folder"), *schema.names)
-        return staged.union(self.read_rejected(schema).select(F.lit("rejected"), *schema.names))
+def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """A folder to which nothing may have been written yet."""
+    if Storage(spark, folder).exists(folder):
+        return spark.read.schema(schema).parquet(folder)
+    return small_frame(spark, [], schema)
 
 
 @dataclass(frozen=True)

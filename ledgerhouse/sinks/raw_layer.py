@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.runlog import RunLog
-from ledgerhouse.sinks.folders import read_like, replace_folder
+from ledgerhouse.sinks.folders import read_like, replace_and_count
 from ledgerhouse.storage import Storage, child_folder
 
 _MANIFEST = "_manifest.json"
@@ -89,7 +89,7 @@ class RawLayer:
             "table_name": table_name,
             "run_id": run_id,
             "started_at": started_at,
-            "row_count": replace_folder(rows, folder),
+            "row_count": replace_and_count(rows, folder),
         }
         self._storage.write_json(f"{folder}/{_MANIFEST}", facts)
         return StoredRun(**facts, folder=folder)

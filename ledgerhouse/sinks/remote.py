@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from ledgerhouse.errors import ConfigurationError, ValidationError
 from ledgerhouse.sinks.ddl import create_table_statement, identifier
-from ledgerhouse.sinks.folders import read_like, replace_folder
+from ledgerhouse.sinks.folders import read_like, replace_and_count
 from ledgerhouse.sinks.warehouse import with_warehouse_types
 from ledgerhouse.workspace import distinct_values, new_folder
 
@@ -38,7 +38,7 @@ class RemoteWarehouse:
         """Replace all rows of ``table`` and return how many were loaded."""
         typed = with_warehouse_types(rows, decode_binary=True)
         folder = new_folder(rows.sparkSession, "bulk_load")
-        row_count = replace_folder(typed, folder)
+        row_count = replace_and_count(typed, folder)
         self._swap_rows(typed, folder, row_count, table, "TRUE")
         return row_count
 
@@ -46,7 +46,7 @@ class RemoteWarehouse:
         """Replace the months that ``rows`` holds and return how many rows were loaded."""
         typed = with_warehouse_types(rows)
         folder = new_folder(rows.sparkSession, "bulk_load")
-        row_count = replace_folder(typed, folder)
+        row_count = replace_and_count(typed, folder)
         months = distinct_values(read_like(typed, folder), month_column)
         if None in months:
             raise ValidationError(table, ["null_month"])

@@ -105,9 +105,14 @@ class Recording:
         )
 
     def typed_rows(self, table_name: str) -> DataFrame:
-        """:meth:`text_rows` for the declared columns, cast to their declared types."""
+        """:meth:`text_rows` for the declared columns, cast to their declared types.
+
+        The table's run ids reach the scan as a filter, so the results of other tables are skipped.
+        """
         types = self.schemas.result_types(table_name)
-        return cast_text_columns(self.text_rows(table_name, list(types)).drop("cells"), types)
+        runs = control_rows(self.of_tables(table_name).runs.select("run_id"), "procedure runs")
+        own = self.with_rows(self.rows.where(F.col("run_id").isin([run.run_id for run in runs])))
+        return cast_text_columns(own.text_rows(table_name, list(types)).drop("cells"), types)
 
     def calls(self) -> dict[str, list[ProcedureCall]]:
         """Each table's calls in the order they were made, ready to be played back."""

@@ -16,16 +16,16 @@ from ledgerhouse.ledger import (
     rows_of_deliveries,
 )
 from ledgerhouse.operators.conform import conform
-from ledgerhouse.sinks.folders import MONTH_FOLDERS, MonthStage, replace_folder, with_month_folders
+from ledgerhouse.sinks.folders import read_or_empty, replace_folder
+from ledgerhouse.sinks.month_stage import FOLDER_COLUMNS, MonthStage, with_folder_columns
 from ledgerhouse.sinks.warehouse import (
     delete_table_partitions,
     ensure_table,
     replace_table_partitions,
 )
 from ledgerhouse.sources.catalog import list_partitions
-from ledgerhouse.storage import Storage
 from ledgerhouse.streaming.job import StreamJob
-from ledgerhouse.streaming.tables import CopyFreeFolder, KeyedTable, key_spans, read_or_empty
+from ledgerhouse.streaming.tables import KeyedTable, append_unseen
 from ledgerhouse.workspace import run_side_by_side
 
 
@@ -37,22 +37,12 @@ class MonthStaging(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.stage = MonthStage(spark, location, "transaction_data")
-        for folder in (self.stage.folder, self.stage.rejected_folder):
-            Storage(spark, folder).make_folder(folder)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return with_month_folders(arrivals, "process_month")
+        return with_folder_columns(arrivals, "process_month", load="stream")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        spans = key_spans(batch, MONTH_FOLDERS, "line_id")
-        stage = CopyFreeFolder(self.stage.folder, "line_id", MONTH_FOLDERS)
-        rejects = CopyFreeFolder(self.stage.rejected_folder, "line_id")
-        rejected = batch.where("year IS NULL").drop(*MONTH_FOLDERS)
-        run_side_by_side(
-            self.spark,
-            lambda: stage.append(batch.where("year IS NOT NULL"), batch_id, spans),
-            lambda: rejects.append(rejected, batch_id, spans),
-        )
+        append_unseen(batch, batch_id, self.stage.folder, "line_id", FOLDER_COLUMNS)
 
     def read(self) -> DataFrame:
         return self.stage.read_by_folder(StructType.fromDDL(LEDGER_SCHEMA))

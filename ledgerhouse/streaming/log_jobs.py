@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.timestamps import time_slot, timestamp_literal
 from ledgerhouse.monitoring.messages import JOB_LOG_SCHEMA, with_event_fields
 from ledgerhouse.operators.sessions import with_session_start
-from ledgerhouse.sinks.folders import replace_folder
+from ledgerhouse.sinks.folders import read_or_empty, replace_folder
 from ledgerhouse.streaming.job import StreamJob, cached
-from ledgerhouse.streaming.tables import (
-    CopyFreeFolder,
-    KeyedTable,
-    key_spans,
-    read_or_empty,
-    written_ahead,
-)
+from ledgerhouse.streaming.tables import KeyedTable, append_unseen, written_ahead
 
 _SEGMENT_LENGTH = timedelta(days=7)
 
@@ -154,7 +148,7 @@ class FailureIncidents(StreamJob):
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, location)
         self.gap = gap
-        self.failures = CopyFreeFolder(f"{location}/failures", "log_id", ["week"])
+        self.failures = f"{location}/failures"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -169,7 +163,7 @@ class FailureIncidents(StreamJob):
             earliest = batch.select(F.min("logged_at")).first()[0]
             if earliest is None:
                 return
-            self.failures.append(batch, batch_id, key_spans(batch, ["week"], "log_id"))
+            append_unseen(batch, batch_id, self.failures, "log_id", ["week"])
         incidents = written_ahead(
             self.spark,
             f"{self.location}/pending",
@@ -188,7 +182,7 @@ class FailureIncidents(StreamJob):
         stored = self.read()
         reopened_at = stored.where(is_reachable).select(F.min("opened_at")).first()[0]
         since = timestamp_literal(min(earliest, reopened_at or earliest))
-        recent = read_or_empty(self.spark, self.failures.folder, self.failure_schema).where(
+        recent = read_or_empty(self.spark, self.failures, self.failure_schema).where(
             (F.col("week") >= time_slot(since, _SEGMENT_LENGTH)) & (F.col("logged_at") >= since)
         )
         regrouped = (

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators.conform import cast_and_list_failures
 from ledgerhouse.operators.joins import skew_safe_join
-from ledgerhouse.sinks.folders import read_like, replace_partitions
+from ledgerhouse.sinks.folders import read_like, read_or_empty, replace_partitions
 from ledgerhouse.sources.recordings import Recording, is_sound_run
 from ledgerhouse.storage import child_folder
 from ledgerhouse.streaming.job import StreamJob
-from ledgerhouse.streaming.tables import read_or_empty
 from ledgerhouse.workspace import control_rows, run_concurrently
 
 

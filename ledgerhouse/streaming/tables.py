@@ -12,18 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerhouse.sinks.folders import replace_folder, replace_partitions
+from ledgerhouse.sinks.folders import read_or_empty, replace_folder, replace_partitions
 from ledgerhouse.storage import Storage
-from ledgerhouse.workspace import control_rows, distinct_values, small_frame
-
-
-def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A folder that no batch may have written yet."""
-    if Storage(spark, folder).exists(folder):
-        return spark.read.schema(schema).parquet(folder)
-    return small_frame(spark, [], schema)
+from ledgerhouse.workspace import control_rows, distinct_values
 
 
 def written_ahead(
@@ -41,34 +33,23 @@ def written_ahead(
     return spark.read.schema(schema).parquet(folder)
 
 
-def key_spans(batch: DataFrame, partition_by: Sequence[str], key: str) -> list[Row]:
-    """The batch's partitions, each with its ``lowest`` and ``highest`` key."""
-    ends = (F.min(key).alias("lowest"), F.max(key).alias("highest"))
-    spans = batch.groupBy(*partition_by).agg(*ends).where("lowest IS NOT NULL")
-    return control_rows(spans, "partitions in a batch")
-
-
-@dataclass(frozen=True)
-class CopyFreeFolder:
-    """A growing folder that holds each ``key`` once. Rows that share a key must be copies."""
-
-    folder: str
-    key: str
-    partition_by: Sequence[str] = ()
-
-    def append(self, batch: DataFrame, batch_id: int, spans: list[Row]) -> None:
-        """Add the rows that no earlier batch has stored; only the batch's ``spans`` are searched.
+def append_unseen(
+    batch: DataFrame, batch_id: int, folder: str, key: str, partition_by: Sequence[str]
+) -> None:
+    """Add the rows whose ``key`` no earlier batch has stored. Rows that share a key are copies.
 
-        A batch owns the ``batch_id`` subfolders it writes, so a repeated batch replaces itself.
-        """
-        rows = batch.distinct().withColumn("batch_id", F.lit(batch_id))
-        stored = read_or_empty(batch.sparkSession, self.folder, rows.schema).where(
-            (F.col("batch_id") < batch_id) & _within(spans, self.key)
+    A batch owns the ``batch_id`` subfolders that it writes, so a repeated batch replaces itself.
+    """
+    rows = batch.distinct().withColumn("batch_id", F.lit(batch_id))
+    if batch_id > 0:
+        spans = _key_spans(batch, partition_by, key)
+        stored = read_or_empty(batch.sparkSession, folder, rows.schema).where(
+            (F.col("batch_id") < batch_id) & _within(spans, key)
         )
-        for column in self.partition_by:
+        for column in partition_by:
             stored = stored.where(F.col(column).isin(list({span[column] for span in spans})))
-        unseen = rows.join(stored, self.key, "left_anti").select(*rows.columns)
-        replace_partitions(unseen, self.folder, [*self.partition_by, "batch_id"])
+        rows = rows.join(stored, key, "left_anti").select(*rows.columns)
+    replace_partitions(rows, folder, [*partition_by, "batch_id"])
 
 
 @dataclass(frozen=True)
@@ -107,7 +88,7 @@ class KeyedTable:
 
     def _merged_segments(self, batch: DataFrame) -> DataFrame:
         stored, incoming = self._stored(), batch.withColumn("new_segment", self.segment)
-        spans = key_spans(incoming, ["new_segment"], self.keys[0])
+        spans = _key_spans(incoming, ["new_segment"], self.keys[0])
         nearby = stored.where(_within(spans, self.keys[0]))
         matched = nearby.join(batch, list(self.keys), "left_semi")
         touched = {*distinct_values(matched, "segment"), *(span.new_segment for span in spans)}
@@ -134,6 +115,12 @@ class KeyedTable:
         return f"{self.schema}, segment bigint"
 
 
+def _key_spans(batch: DataFrame, partition_by: Sequence[str], key: str) -> list[Row]:
+    """The batch's partitions, each with its ``lowest`` and ``highest`` key."""
+    ends = (F.min(key).alias("lowest"), F.max(key).alias("highest"))
+    return control_rows(batch.groupBy(*partition_by).agg(*ends), "partitions in a batch")
+
+
 def _within(spans: list[Row], key: str) -> Column:
     """A filter to the batch's key range, by which Parquet skips stored row groups."""
     if not spans:

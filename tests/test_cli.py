@@ -22,7 +22,8 @@ def test_ledger_goes_from_raw_to_the_warehouse(spark, database, folder, small_di
         register(table, f"{small_dir}/{table}.parquet")
     place, by_month = f"--database {database} --location {folder}", "--month-column process_month"
     run(f"stage-months {place} --table latest_transaction_data {by_month}")
-    register("transaction_data", f"{folder}/transaction_data --partitions year month")
+    months = f"{folder}/transaction_data/staged_as=valid"
+    register("transaction_data", f"{months} --partitions year month")
     run(f"build-fact {place} --name fact")
     register("fact", f"{folder}/fact")
     publish = f"publish-fact --target {database}.published {by_month} --source {database}"
@@ -53,7 +54,7 @@ def test_queries_are_listed_and_run_by_name(spark, folder, small_dir, capsys):
     listed = [entry.split()[0] for entry in capsys.readouterr().out.splitlines()]
     assert listed == sorted(all_queries())
 
-    run(f"query --name rule_check --data-dir {small_dir} --output {folder}")
-    assert_matches_sql(spark.read.parquet(folder), small_dir, statement("rule_check"))
+    run(f"query --name rule_check --data-dir {small_dir} --output {folder}/new")
+    assert_matches_sql(spark.read.parquet(f"{folder}/new"), small_dir, statement("rule_check"))
     unknown = f"query --name other --data-dir {small_dir}"
     assert main(unknown.split()) == ConfigurationError.exit_code

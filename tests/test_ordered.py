@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import ordered
+from ledgerhouse.operators.medians import lower_median
 from ledgerhouse.operators.sampling import stratified_sample
 from ledgerhouse.operators.sessions import with_session_start
 from tests.rows import assert_rows, frame, minute, values
@@ -53,14 +54,15 @@ def test_row_numbers_have_no_gaps(spark, rows):
     assert_rows(numbered, [(*row, len(rows) - row[1]) for row in rows])
 
 
-def test_lower_median_is_a_value_that_occurs(spark, rows):
-    complete = [row for row in rows if None not in row]
-    complete += [("one", 0, 4), ("two", 0, 9), ("two", 1, 2)]
+@pytest.mark.parametrize("offset", [0, 10**9])
+def test_lower_median_is_exact_whether_values_are_far_apart_or_close(spark, rows, offset):
+    rows += [("one", -1, 4), ("two", -2, 9), ("two", -3, 2)]
+    complete = [(key, at, value + offset) for key, at, value in rows if None not in (key, value)]
     groups = defaultdict(list)
     for key, _, value in complete:
         groups[key].append(value)
     assert_rows(
-        ordered.lower_median(frame(spark, SCHEMA, complete), ["key"], "value"),
+        lower_median(frame(spark, SCHEMA, complete + complete[:50]), ["key"], "value", "at"),
         [(key, median_low(group), len(group)) for key, group in groups.items()],
     )
 

@@ -11,6 +11,7 @@ from ledgerhouse.cli import main
 from ledgerhouse.errors import ConfigurationError, SourceError
 from ledgerhouse.plans.refresh import STANDARD_OUTPUTS, Output
 from ledgerhouse.settings import Settings
+from ledgerhouse.sinks.remote import embedded_warehouse
 from ledgerhouse.workspace import unique_name
 from tests.rows import assert_rows, frame, recording
 
@@ -101,6 +102,23 @@ def test_a_failed_refresh_resumes_without_redoing_finished_steps(spark, site):
     assert_rows(logged, [*steps, ("analytics", "failed")])
 
 
+def test_a_refresh_can_load_a_database_outside_spark(site, tmp_path):
+    module, path = unique_name("outside"), str(tmp_path / "outside.db")
+    access = f"import duckdb\ndef connect(): return duckdb.connect({path!r})"
+    (tmp_path / f"{module}.py").write_text(access)
+    site.settings.write_text(
+        f"""{site.settings.read_text()}
+        [environments.test.warehouse]
+        connect = "{module}:connect"
+        copy_statement = "COPY {{table}} FROM '{{folder}}/part-*' (FORMAT PARQUET)"
+        """
+    )
+    site.offer((202102, 20))
+    assert site.run("refresh --run-id 1") == 0
+    loaded = embedded_warehouse(path).query("SELECT period, amount FROM totals ORDER BY period")
+    assert loaded == [(202101, 1), (202102, 20)]
+
+
 def test_extract_command_tells_a_broken_source_by_its_exit_code(spark, site):
     assert site.run("extract --table t --run-id 1") == SourceError.exit_code
     assert site.run("extract --table other --run-id 2") == ConfigurationError.exit_code
@@ -118,7 +136,7 @@ def test_the_example_settings_are_valid(environment):
 @pytest.mark.parametrize(
     ("old", "new", "complaint"),
     [
-        ("[environments.production]", "[environments.other]", "no environment"),
+        ("[environments.production", "[environments.other", "no environment"),
         ("[stage]", "[staging]", "unknown sections"),
         ("max_connections =", "max_conections =", "max_conections"),
         ("dim_product = {}", "dim_produkt = {}", "not built in"),

@@ -10,7 +10,8 @@ from pyspark import TaskContext
 from ledgerhouse.errors import ConfigurationError, SchemaError, ValidationError
 from ledgerhouse.plans import publish, queries, stage
 from ledgerhouse.sinks.ddl import create_table_statement
-from ledgerhouse.sinks.folders import MonthStage, replace_folder
+from ledgerhouse.sinks.folders import replace_and_count, replace_folder
+from ledgerhouse.sinks.month_stage import MonthStage
 from ledgerhouse.sinks.remote import embedded_warehouse
 from ledgerhouse.sinks.warehouse import replace_table_partitions
 from ledgerhouse.sources.catalog import full_name
@@ -45,7 +46,7 @@ def test_tasks_that_die_halfway_and_are_repeated_double_no_rows(spark, folder):
             raise ConnectionError
 
     rows = spark.range(0, 50_000, 1, 2).mapInArrow(die_once, "id bigint")
-    assert replace_folder(rows, folder) == spark.read.parquet(folder).count() == 50_000
+    assert replace_and_count(rows, folder) == spark.read.parquet(folder).count() == 50_000
 
 
 def test_no_table_name_leads_out_of_its_location():
@@ -58,7 +59,7 @@ def test_no_table_name_leads_out_of_its_location():
 def test_month_stage_replaces_only_delivered_months_and_sets_bad_ones_aside(spark, folder):
     staged = MonthStage(spark, folder, "lines")
     staged.replace_months(frame(spark, LINES, FIRST_LOAD), "period")
-    january = data_files(f"{folder}/lines/year=2021/month=01")
+    january = data_files(f"{staged.table_folder}/year=2021/month=01")
 
     delivery = frame(spark, LINES, [*SECOND_LOAD, (6, None), (7, 202113)])
     for _ in range(2):
@@ -68,7 +69,20 @@ def test_month_stage_replaces_only_delivered_months_and_sets_bad_ones_aside(spar
         [(f"year=2021/month=0{month % 10}", line, month) for line, month in BOTH_LOADS]
         + [("rejected", 6, None), ("rejected", 7, 202113)],
     )
-    assert january and data_files(f"{folder}/lines/year=2021/month=01") == january
+    assert january and data_files(f"{staged.table_folder}/year=2021/month=01") == january
+
+
+def test_rejected_rows_go_once_their_load_is_repeated_without_them(spark, folder):
+    staged, repaired = MonthStage(spark, folder, "lines"), frame(spark, LINES, [(1, 202101)])
+    staged.replace_months(frame(spark, LINES, [(1, None)]), "period", load="first")
+    staged.replace_months(frame(spark, LINES, [(2, None)]), "period", load="second")
+    assert staged.read(repaired.schema).isEmpty()
+
+    staged.replace_months(repaired, "period", load="first")
+    assert_rows(
+        staged.read_by_folder(repaired.schema),
+        [("year=2021/month=01", 1, 202101), ("rejected", 2, None)],
+    )
 
 
 def test_month_stage_refuses_a_column_that_a_folder_would_hide(spark, folder):
