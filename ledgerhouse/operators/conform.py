@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerhouse.functions.casting import can_fail, typed_columns_sql, typed_sql
-from ledgerhouse.functions.columns import quoted, text_literal
+from ledgerhouse.functions.casting import can_fail, typed_sql
+from ledgerhouse.functions.columns import names_where, quoted
 
 
 def cast_text_columns(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
@@ -19,11 +19,13 @@ def cast_text_columns(rows: DataFrame, column_types: Mapping[str, str]) -> DataF
     ones that it lacks are not added. Unreadable values become null.
     """
     declared = {name.lower(): data_type for name, data_type in column_types.items()}
-    wanted = {
-        name: declared.get(name.lower(), "string") if stored_type == "string" else "string"
-        for name, stored_type in rows.dtypes
-    }
-    return rows.selectExpr(*typed_columns_sql(wanted))
+
+    def typed(name: str, stored_type: str) -> str:
+        if stored_type != "string":
+            return quoted(name)
+        return f"{typed_sql(quoted(name), declared.get(name.lower(), 'string'))} AS {quoted(name)}"
+
+    return rows.selectExpr(*(typed(name, stored_type) for name, stored_type in rows.dtypes))
 
 
 def cast_and_list_failures(
@@ -33,14 +35,12 @@ def cast_and_list_failures(
     fallible = {name.lower() for name, data_type in column_types.items() if can_fail(data_type)}
     checked = [name for name in rows.columns if name.lower() in fallible]
     filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in checked)
-    lost = ", ".join(
-        f"if({failures}[{at}] AND {quoted(name)} IS NULL, {text_literal(name)}, NULL)"
+    lost = {
+        name: F.expr(f"{failures}[{at}] AND {quoted(name)} IS NULL")
         for at, name in enumerate(checked)
-    )
+    }
     marked = rows.withColumn(failures, F.expr(f"array({filled})"))
-    return cast_text_columns(marked, column_types).withColumn(
-        failures, F.expr(f"array_compact(CAST(array({lost}) AS array<string>))")
-    )
+    return cast_text_columns(marked, column_types).withColumn(failures, names_where(lost))
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType
 
 from ledgerhouse.functions.columns import quoted
 from ledgerhouse.operators.per_column import measure_columns
@@ -18,51 +19,40 @@ TEXT_WIDTHS = (256, 1024, 4096, 16384, 65535)
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's nulls, distinct values, weight of the commonest value, and numeric range.
 
-    The table is read once. All its values are counted in one grouping, where a common value shrinks
-    to one row per task, and every measure is taken from those counts.
+    Every column is read once. The values of all columns of one type are counted in one grouping,
+    where a common value shrinks to one row per task, and the measures are taken from those counts.
     """
-    kinds = sorted({_kind_of(field) for field in rows.schema})
-    slots = {f"slot_{number}": kind for number, kind in enumerate(kinds)}
-    numbers = [slot for slot, kind in slots.items() if kind.startswith(("bigint", "decimal"))]
-    number = F.coalesce(*(F.expr(slot).cast("decimal(38,2)") for slot in [*numbers, "NULL"]))
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-    measured = (
-        _cells(rows, slots)
-        .groupBy("position", *slots)
-        .count()
-        .groupBy("position")
-        .agg(
-            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.max(F.when(~is_null, F.col("count"))).alias("top_count"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-        )
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        is_integer = isinstance(field.dataType, IntegralType)
+        by_type[LongType() if is_integer else field.dataType].append(field.name)
+    profiles = (_profile_alike(rows, names, data_type) for data_type, names in by_type.items())
+    names = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
+    return names.join(reduce(DataFrame.union, profiles), "column_name", "left").fillna(
+        0, ["null_count", "distinct_count", "top_count"]
     )
-    names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("position", "column_name")
-    return (
-        names.join(measured, "position", "left")
-        .drop("position")
-        .fillna(0, ["null_count", "distinct_count", "top_count"])
-    )
-
-
-def _kind_of(field: StructField) -> str:
-    return "bigint" if isinstance(field.dataType, IntegralType) else field.dataType.simpleString()
 
 
-def _cells(rows: DataFrame, slots: Mapping[str, str]) -> DataFrame:
-    """One row per cell: its column's ``position``, and its value in the slot of its kind."""
-
-    def cell(position: int, field: StructField) -> str:
-        values = (
-            f"CAST({quoted(field.name) if kind == _kind_of(field) else 'NULL'} AS {kind})"
-            for kind in slots.values()
+def _profile_alike(rows: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
+    cells = ", ".join(
+        f"{position}, CAST({quoted(name)} AS {data_type.simpleString()})"
+        for position, name in enumerate(names)
+    )
+    value, count = F.col("value"), F.col("count")
+    number = value if isinstance(data_type, LongType | DecimalType) else F.lit(None)
+    return (
+        rows.selectExpr(f"stack({len(names)}, {cells}) AS (position, value)")
+        .groupBy("position", "value")
+        .count()
+        .groupBy(F.lit(names)[F.col("position")].alias("column_name"))
+        .agg(
+            F.sum(F.when(value.isNull(), count)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.when(value.isNotNull(), count)).alias("top_count"),
+            F.min(number).cast("decimal(38,2)").alias("min_number"),
+            F.max(number).cast("decimal(38,2)").alias("max_number"),
         )
-        return f"{position}, {', '.join(values)}"
-
-    cells = ", ".join(cell(position, field) for position, field in enumerate(rows.schema))
-    return rows.select(F.expr(f"stack({len(rows.columns)}, {cells})").alias("position", *slots))
+    )
 
 
 def measure_text_widths(rows: DataFrame) -> DataFrame:

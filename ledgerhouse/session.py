@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Hot keys in joins and hot months in writes are split at run time.
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark fuses a stage into one generated method. For rows as wide as the ledger's, the JVM needs
+# many seconds to compile that method, and beyond 8000 bytes it only ever interprets it. With these
+# limits, wide steps get many small generated methods instead, and narrow ones stay fused.
+CODE_LIMITS = {
+    "spark.sql.codegen.maxFields": "30",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     app_name: str = "ledgerhouse",
@@ -28,4 +36,12 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a running session those of the ``CODE_LIMITS`` that nobody has set, and return it."""
+    for key, value in CODE_LIMITS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerhouse.session import tuned
 from ledgerhouse.workspace import run_concurrently
 
 
@@ -12,7 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return tuned(spark).read.parquet(table_path(data_dir, name))
 
 
 def read_job_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql.types import StructType
 
 from ledgerhouse.analytics.fact import FactSources, ledger_fact
+from ledgerhouse.ledger import LEDGER_SCHEMA
 from ledgerhouse.registry import all_queries
 
 # For queries that are a single plan: how often they scan the ledger, and how often they shuffle.
@@ -15,7 +17,6 @@ LEDGER_SCANS_AND_SHUFFLES = {
     "rule_check": (1, 1),
     "approx_distinct_profile": (1, 1),
     "approx_amount_quantiles": (1, 1),
-    "column_profile": (1, 2),
     "volume_forecast": (1, 2),
 }
 
@@ -41,6 +42,13 @@ def test_query_scans_and_shuffles_no_more_than_it_must(spark, small_dir, capsys,
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|SinglePartition", plan)
 
 
+def test_column_profile_reads_every_column_once(spark, small_dir, capsys):
+    plan = plan_of(all_queries()["column_profile"](spark, small_dir), capsys)
+    schemas = re.findall(r"ReadSchema: (.*)", "\n".join(scans_of(plan, "transaction_data")))
+    read = [name for schema in schemas for name in StructType.fromDDL(schema).names]
+    assert sorted(read) == sorted(StructType.fromDDL(LEDGER_SCHEMA).names)
+
+
 def test_fact_pushes_filters_down_prunes_columns_and_shuffles_once(spark, small_dir, capsys):
     plan = plan_of(ledger_fact(FactSources.from_folder(spark, small_dir)), capsys)
     [ledger], [accounts] = scans_of(plan, "transaction_data"), scans_of(plan, "account_info")

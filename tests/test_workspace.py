@@ -6,6 +6,7 @@ import pytest
 
 from ledgerhouse import workspace
 from ledgerhouse.errors import ConfigurationError
+from ledgerhouse.session import tuned
 from ledgerhouse.storage import Storage
 
 
@@ -21,6 +22,11 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster_session({}))
 
 
+def test_tuning_leaves_a_setting_of_the_user_alone(spark, configure):
+    configure({"spark.sql.codegen.maxFields": "100"})
+    assert tuned(spark).conf.get("spark.sql.codegen.maxFields") == "100"
+
+
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3))
     shared = workspace.shared_folder(spark).removeprefix("file:")
