@@ -9,7 +9,7 @@ from ledgerhouse.functions.columns import none_null
 from ledgerhouse.ledger import CONTRACT_KEY
 from ledgerhouse.operators.changes import state_stretches
 from ledgerhouse.operators.cleansing import trim_columns
-from ledgerhouse.operators.joins import skew_safe_join
+from ledgerhouse.operators.joins import left_join_to_many, skew_safe_join
 from ledgerhouse.operators.ordered import with_row_numbers
 from ledgerhouse.operators.ranking import first_per_key
 from ledgerhouse.workspace import control_rows, small_frame
@@ -34,11 +34,11 @@ def contracts_with_partners(
 ) -> DataFrame:
     """Every listing once per partner row of its contract, or once with partner 0.
 
-    Nothing is deduplicated. Both lists are combined first, so the partners are joined only once.
+    Nothing is deduplicated. Both lists are combined before they meet the partners.
     """
     shares = partners.select(*CONTRACT_KEY, "partner_id")
     listings = contract_listings(regular, special)
-    return skew_safe_join(listings, shares, CONTRACT_KEY, "left").fillna({"partner_id": 0})
+    return left_join_to_many(listings, shares, CONTRACT_KEY).fillna({"partner_id": 0})
 
 
 def build_contract_dimension(

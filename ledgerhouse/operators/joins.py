@@ -29,3 +29,12 @@ def skew_safe_join(
         .join(right.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
         .drop(_KEY_HASH)
     )
+
+
+def left_join_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on the right side too.
+
+    Only an inner join can be split on both sides, so the unmatched rows are added separately.
+    """
+    unmatched = skew_safe_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return skew_safe_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)

@@ -90,7 +90,7 @@ class KeyedTable:
         stored, incoming = self._stored(), batch.withColumn("new_segment", self.segment)
         spans = _key_spans(incoming, ["new_segment"], self.keys[0])
         nearby = stored.where(_within(spans, self.keys[0]))
-        matched = nearby.join(batch, list(self.keys), "left_semi")
+        matched = nearby.join(batch.select(*self.keys).distinct(), list(self.keys), "left_semi")
         touched = {*distinct_values(matched, "segment"), *(span.new_segment for span in spans)}
         return (
             stored.where(F.col("segment").isin(list(touched)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.changes import merge_rows, state_stretches
 from ledgerhouse.operators.cleansing import cleanse, keep_first_of_repeats
 from ledgerhouse.operators.conform import cast_and_list_failures, cast_text_columns, conform
-from ledgerhouse.operators.joins import skew_safe_join
+from ledgerhouse.operators.joins import left_join_to_many, skew_safe_join
 from ledgerhouse.operators.ranking import commonest_value
 from ledgerhouse.operators.sql_steps import run_sql
 from tests.rows import assert_rows, frame
@@ -14,13 +14,12 @@ from tests.rows import assert_rows, frame
 def test_join_matches_across_integer_widths_but_never_on_null(spark):
     left = frame(spark, "key smallint, a string", [(1, "x"), (2, "y"), (None, "z")])
     right = frame(spark, "key bigint, b string", [(1, "p"), (1, "q"), (None, "r")])
-    assert_rows(
-        skew_safe_join(left, right, ["key"], "left"),
-        [(1, "x", "p"), (1, "x", "q"), (2, "y", None), (None, "z", None)],
-    )
+    expected = [(1, "x", "p"), (1, "x", "q"), (2, "y", None), (None, "z", None)]
+    assert_rows(skew_safe_join(left, right, ["key"], "left"), expected)
+    assert_rows(left_join_to_many(left, right, ["key"]), expected)
 
 
-def test_join_splits_a_hot_key_even_against_a_side_grouped_by_it(spark, configure):
+def test_join_splits_a_hot_key_even_against_a_side_grouped_by_it(spark, configure, capsys):
     configure(
         {
             "spark.sql.shuffle.partitions": "16",
@@ -31,9 +30,12 @@ def test_join_splits_a_hot_key_even_against_a_side_grouped_by_it(spark, configur
     )
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id)")
     totals = spark.range(1000).groupBy(F.col("id").alias("key")).count()
-    joined = skew_safe_join(rows, totals, ["key"], "left")
-    assert len(joined.collect()) == 60_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    hot_on_the_left = skew_safe_join(rows, totals, ["key"], "left")
+    hot_on_the_right = left_join_to_many(totals, rows, ["key"])
+    for joined, size in ((hot_on_the_left, 60_000), (hot_on_the_right, 30_999)):
+        assert len(joined.collect()) == size
+        joined.explain()
+        assert "skew=true" in capsys.readouterr().out
 
 
 def test_casting_keeps_the_sources_columns_order_and_spelling(spark):
