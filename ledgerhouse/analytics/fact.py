@@ -162,9 +162,9 @@ def fact_groups(
     sources: FactSources, rules: FactRules = FactRules(), grain: Sequence[str] = FACT_GRAIN
 ) -> DataFrame:
     """The converted lines summed at the fact's grain, before they meet the contract list."""
-    lines = convert_lines(sources.ledger, sources.accounts, sources.rates, rules)
+    booked = with_effective_key(sources.ledger, rules.own_contract_natures)
     return (
-        with_effective_key(lines, rules.own_contract_natures)
+        convert_lines(booked, sources.accounts, sources.rates, rules)
         .withColumn("transaction_customer_id", F.trim("customer_id"))
         .groupBy(*grain)
         .agg(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerhouse.errors import ValidationError
 from ledgerhouse.functions.columns import none_null
 from ledgerhouse.operators.changes import merge_rows
 from ledgerhouse.sinks.folders import replace_folder
@@ -16,7 +18,7 @@ from ledgerhouse.sinks.warehouse import (
     with_warehouse_types,
 )
 from ledgerhouse.sources.catalog import full_name
-from ledgerhouse.workspace import materialize
+from ledgerhouse.workspace import control_rows, materialize
 
 
 def publish_dimension(
@@ -47,6 +49,21 @@ def publish_fact_rows(rows: DataFrame, target_table: str, month_column: str) ->
     replace_table_months(with_warehouse_types(rows), target_table, month_column)
 
 
+def verify_row_count(rows: DataFrame, target_table: str, month_column: str | None = None) -> int:
+    """Count published rows; raise a ``ValidationError`` unless the target holds just as many.
+
+    With a ``month_column``, each month of ``rows`` is compared and the target's others are ignored.
+    """
+    part = F.col(month_column) if month_column else F.lit("all")
+    sent = dict(control_rows(rows.groupBy(part).count(), "published months"))
+    stored = rows.sparkSession.table(target_table)
+    if month_column:
+        stored = stored.where(part.isin(list(sent)))
+    if dict(control_rows(stored.groupBy(part).count(), "published months")) != sent:
+        raise ValidationError(f"load of {target_table}", ["row_count"])
+    return sum(sent.values())
+
+
 def set_aside_incomplete_keys(rows: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Write the rows that cannot be merged for want of a key to ``folder``; return the others."""
     replace_folder(rows.where(~none_null(keys)), folder)

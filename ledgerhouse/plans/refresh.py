@@ -14,7 +14,7 @@ from ledgerhouse.errors import ConfigurationError
 from ledgerhouse.operators.conform import conform
 from ledgerhouse.operators.sql_steps import run_sql
 from ledgerhouse.plans.extract import extract_procedures
-from ledgerhouse.plans.publish import publish_dimension, publish_fact
+from ledgerhouse.plans.publish import publish_dimension_rows, publish_fact, verify_row_count
 from ledgerhouse.runlog import RunLog, StepRecord
 from ledgerhouse.sinks.folders import replace_and_count
 from ledgerhouse.sinks.month_stage import MonthStage
@@ -207,18 +207,29 @@ class WarehouseRefresh:
         step.rows_written = replace_and_count(rows, folder)
 
     def _stage_months(self, table: str) -> None:
-        """Apply this refresh's snapshots in order; the latest copy has only one run's months."""
-        stage, opening = self._month_stage(table), self.opening_tables[table]
-        month_column = self.layout.monthly_tables[table]
-        openings = self.log.records_of("open").where("status = 'succeeded'")
-        if openings.where(openings.table_name == f"stage.{table}").isEmpty():
-            with self.log.step("open", f"stage.{table}", self.refresh_id):
-                stage.replace_months(opening, month_column, load="opening")
-        run_ids = {call.run_id for call in self.calls.get(table, ())}
-        for snapshot in self.raw.snapshots(table):
-            if snapshot.run_id in run_ids:
-                rows = conform(self.raw.read(snapshot), opening.schema)
-                stage.replace_months(rows, month_column, load=f"run_{snapshot.run_id}")
+        """Apply the opening rows, then all snapshots in order, as far as no refresh has done so.
+
+        The latest copy would not do, since it holds only the months of the last run.
+        """
+        opening, logged_name = self.opening_tables[table], f"stage.{table}"
+        snapshots = {
+            f"run_{snapshot.run_id}_{snapshot.started_at:%Y%m%dT%H%M%S%f}": snapshot
+            for snapshot in self.raw.snapshots(table)
+        }
+        applied = self._applied_loads(logged_name)
+        stage, month_column = self._month_stage(table), self.layout.monthly_tables[table]
+        for load, snapshot in {"opening": None, **snapshots}.items():
+            if load in applied:
+                continue
+            with self.log.step("stage_load", logged_name, self.refresh_id) as step:
+                step.details["load"] = load
+                rows = conform(self.raw.read(snapshot), opening.schema) if snapshot else opening
+                stage.replace_months(rows, month_column, load)
+
+    def _applied_loads(self, logged_name: str) -> set[str]:
+        steps = self.log.records_of("stage_load").where("status = 'succeeded'")
+        loads = steps.where(steps.table_name == logged_name).select("details.load")
+        return {row.load for row in control_rows(loads, "staged loads")}
 
     def _register_staged(self, table: str) -> None:
         database = self.layout.database("stage")
@@ -244,11 +255,13 @@ class WarehouseRefresh:
 
     def _load(self, name: str, step: StepRecord) -> None:
         step.inputs = [f"analytics.{name}"]
+        rows = self.spark.table(self.layout.table("analytics", name))
         target = self.layout.table("warehouse", name)
         if month_column := self.layout.outputs[name].month_column:
-            publish_fact(self.spark, self.layout.table("analytics", name), target, month_column)
+            publish_fact(self.spark, rows, target, month_column)
         else:
-            publish_dimension(self.spark, self.layout.database("analytics"), name, target)
+            publish_dimension_rows(rows, target)
+        step.rows_written = verify_row_count(rows, target, month_column)
 
     def _load_outside(self, name: str, step: StepRecord) -> None:
         step.inputs = [f"analytics.{name}"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.contracts import contract_listings
@@ -13,17 +13,16 @@ from ledgerhouse.functions.months import month_of_date
 from ledgerhouse.ledger import CONTRACT_KEY, distinct_lines, in_valid_months, with_effective_key
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.operators.medians import lower_median
-from ledgerhouse.operators.ordered import running_min, with_running
+from ledgerhouse.operators.ordered import running_count, running_min, with_running
 from ledgerhouse.workspace import materialize
 
-# Lines that agree in all of these look like the same booking.
-ALIKE_COLUMNS = (
+# Lines that agree in all of these and in their amount are alike: they look like the same booking.
+BOOKING_COLUMNS = (
     *CONTRACT_KEY,
     "account_id",
     "account_version",
     "transaction_type",
     "currency_id",
-    "amount_tech",
 )
 
 
@@ -34,7 +33,12 @@ def find_double_postings(ledger: DataFrame, within: timedelta = timedelta(minute
     either it belongs to another transaction and is the answer, or the answer is the line at which
     the transaction next changes. Both are running minima when time is scanned backwards.
     """
-    lines = _lines_sharing_a_booking(ledger)
+    comparable = ledger.where(_is_comparable()).select(
+        F.struct(*BOOKING_COLUMNS, "amount_tech").alias("alike"),
+        F.col("posted_at").alias("moment"),
+        F.struct("posted_at", "line_id", "transaction_id").alias("line"),
+    )
+    lines = _alike_but_for(comparable, "line.transaction_id")
     backwards = [F.desc("moment"), F.desc_nulls_last("line")]
     with_next = with_running(
         lines, ["alike"], backwards, include_current=False, next=running_min("line")
@@ -70,21 +74,50 @@ def find_double_postings(ledger: DataFrame, within: timedelta = timedelta(minute
     )
 
 
-def _lines_sharing_a_booking(ledger: DataFrame) -> DataFrame:
-    """The few lines whose look occurs in several transactions, found by shuffling only its hash."""
-    lines = ledger.where(none_null(ALIKE_COLUMNS) & (F.col("amount_tech") != 0)).select(
-        F.xxhash64(*ALIKE_COLUMNS).alias("look"),
-        F.struct(*ALIKE_COLUMNS).alias("alike"),
-        F.col("posted_at").alias("moment"),
-        F.struct("posted_at", "line_id", "transaction_id").alias("line"),
+def pair_reversals(ledger: DataFrame) -> DataFrame:
+    """Lines that cancel each other: alike but for the sign of ``amount_tech``.
+
+    In posting order, the first debit of a booking is paired with its first credit, the second with
+    the second, and so on, so no line is used twice. The later line of a pair is the reversal.
+    """
+    booking = [*BOOKING_COLUMNS, F.abs("amount_tech").alias("size")]
+    lines = ledger.where(_is_comparable()).select(
+        F.struct(*booking).alias("alike"), "amount_tech", "posted_at", "line_id"
     )
-    shared = (
-        lines.groupBy("look")
-        .agg(F.expr("min(line.transaction_id) < max(line.transaction_id) AS is_shared"))
-        .where("is_shared")
-        .select("look")
+    numbered = with_running(
+        _alike_but_for(lines, "amount_tech"),
+        ["alike", "amount_tech"],
+        ["posted_at", "line_id"],
+        turn=running_count(),
     )
-    return skew_safe_join(lines, materialize(shared), ["look"], "left_semi").drop("look").distinct()
+    line = F.struct("posted_at", "line_id", "amount_tech")
+    return (
+        numbered.groupBy("alike", "turn")
+        .agg(F.min(line).alias("first"), F.max(line).alias("reversal"))
+        .where("first <> reversal")
+        .selectExpr(
+            "first.line_id",
+            "first.posted_at",
+            "first.amount_tech",
+            "reversal.line_id AS reversal_line_id",
+            "reversal.posted_at AS reversed_at",
+        )
+    )
+
+
+def _is_comparable() -> Column:
+    return none_null(BOOKING_COLUMNS) & (F.col("amount_tech") != 0)
+
+
+def _alike_but_for(lines: DataFrame, column: str) -> DataFrame:
+    """Narrow lines down, without copies, to those that have ``alike`` ones differing in ``column``.
+
+    Few lines do, and finding them shuffles only a hash. A chance collision keeps a line too many.
+    """
+    hashed = lines.withColumn("look", F.xxhash64("alike"))
+    mixed = hashed.groupBy("look").agg((F.min(column) < F.max(column)).alias("is_mixed"))
+    looks = materialize(mixed.where("is_mixed").select("look"))
+    return skew_safe_join(hashed, looks, ["look"], "left_semi").drop("look").distinct()
 
 
 def find_amount_outliers(ledger: DataFrame, factor: int = 100, min_lines: int = 10) -> DataFrame:

@@ -23,6 +23,7 @@ from ledgerhouse.quality import (
     rules,
     schemas,
     sketches,
+    terms,
 )
 from ledgerhouse.sinks.folders import write_split
 from ledgerhouse.sources.recordings import Recording
@@ -188,6 +189,11 @@ def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.find_double_postings(_ledger(spark, data_dir))
 
 
+def reversed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of lines that cancel each other, with the time at which the first was reversed."""
+    return postings.pair_reversals(_ledger(spark, data_dir))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts far larger than is usual for their transaction type and currency."""
     return postings.find_amount_outliers(_ledger(spark, data_dir))
@@ -199,6 +205,12 @@ def out_of_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.find_out_of_term_postings(*read_tables(spark, data_dir, *names))
 
 
+def term_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose listed terms overlap or leave a gap."""
+    tables = read_tables(spark, data_dir, "customer_data", "special_customer_data")
+    return terms.find_term_conflicts(*tables)
+
+
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """One line in a hundred from every month and company, the same ones for the same seed."""
     strata = ["process_month", "company_id"]

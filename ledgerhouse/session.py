@@ -18,11 +18,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark fuses a stage into one generated method. For rows as wide as the ledger's, the JVM needs
-# many seconds to compile that method, and beyond 8000 bytes it only ever interprets it. With these
-# limits, wide steps get many small generated methods instead, and narrow ones stay fused.
+# Spark fuses a stage into one generated method. For whole ledger rows, the JVM needs many seconds
+# to compile that method, and beyond 8000 bytes it only ever interprets it. With these limits, such
+# steps get many small generated methods instead. The fact's lookups and sums stay fused.
 CODE_LIMITS = {
-    "spark.sql.codegen.maxFields": "30",
+    "spark.sql.codegen.maxFields": "36",
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

@@ -125,6 +125,7 @@ def _entered_again(lines: list[dict], chance: random.Random) -> list[dict]:
             "line_id": -number,
             "transaction_id": chance.choice([line["transaction_id"], -1, -2]),
             "posted_at": line["posted_at"] + timedelta(minutes=chance.choice([0, 5, 10, 11, 20])),
+            "amount_tech": line["amount_tech"] and line["amount_tech"] * chance.choice([1, 1, -1]),
         }
         for number, line in enumerate(lines * 3, 1)
     ]

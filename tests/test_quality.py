@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.errors import SchemaError
 from ledgerhouse.ledger import CONTRACT_SCHEMA
 from ledgerhouse.quality import cells, postings, profiles, queries, reloads, rules, schemas
+from ledgerhouse.quality.terms import find_term_conflicts
 from ledgerhouse.sinks.folders import write_split
 from ledgerhouse.sqltext import statement
 from tests.comparing import assert_matches_sql
@@ -100,6 +101,27 @@ def test_double_postings_in_one_crowded_group_match_all_pairs(spark):
     assert_rows(found.select("line_id", "earlier_line_id"), expected)
 
 
+def test_each_line_reverses_at_most_one_other(spark):
+    amounts = [10, 10, -10, 10, -10, -7, 7, 7, 0, 0, None]
+    lines = [line(at, amount_tech=a and Decimal(a)) for at, a in enumerate(amounts)]
+    elsewhere = line(20, amount_tech=Decimal(-10), account_id=2)
+    pairs = postings.pair_reversals(ledger(spark, [*lines, *lines, elsewhere]))
+    assert_rows(pairs.select("line_id", "reversal_line_id"), [(0, 2), (1, 4), (5, 6)])
+
+
+def test_terms_conflict_unless_one_starts_the_day_after_all_earlier_ones_end(spark):
+    def day(number):
+        return number and date(2021, 1, number)
+
+    spans = [(1, 10), (2, 3), (11, 12), (14, None), (20, 21), (9, 8), (None, 5)]
+    rows = [contract(1, start_date=day(start), end_date=day(end)) for start, end in spans]
+    listed = frame(spark, CONTRACT_SCHEMA, rows)
+    assert_rows(
+        find_term_conflicts(listed, listed).select("start_date", "covered_until", "conflict"),
+        [(day(2), day(10), "overlap"), (day(14), day(12), "gap"), (day(20), None, "overlap")],
+    )
+
+
 def test_a_term_covers_every_month_that_it_shares_a_day_with(spark):
     terms = [
         contract(1, start_date=date(2021, 2, 28), end_date=date(2021, 3, 1)),

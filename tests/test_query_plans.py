@@ -57,6 +57,15 @@ def test_fact_pushes_filters_down_prunes_columns_and_shuffles_once(spark, small_
     assert len(re.findall(r"hashpartitioning\(account_code", plan)) == 1
 
 
+def test_fact_looks_up_and_sums_in_fused_code(spark, small_dir, capsys, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(ledger_fact(FactSources.from_folder(spark, small_dir)), capsys)
+    steps = re.findall(r"^\(\d+\) (?:\w+Join|HashAggregate).*", plan, re.MULTILINE)
+    lookups, sums = steps[:3], steps[3:5]
+    assert all("Join [codegen id" in step for step in lookups)
+    assert all("HashAggregate [codegen id" in step for step in sums)
+
+
 def test_fact_broadcasts_nothing_that_is_over_the_size_limit(spark, small_dir, capsys, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     plan = plan_of(ledger_fact(FactSources.from_folder(spark, small_dir)), capsys)

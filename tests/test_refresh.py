@@ -9,7 +9,7 @@ import pytest
 
 from ledgerhouse.cli import main
 from ledgerhouse.errors import ConfigurationError, SourceError
-from ledgerhouse.plans.refresh import STANDARD_OUTPUTS, Output
+from ledgerhouse.plans.refresh import LAYERS, STANDARD_OUTPUTS, Output
 from ledgerhouse.settings import Settings
 from ledgerhouse.sinks.remote import embedded_warehouse
 from ledgerhouse.workspace import unique_name
@@ -80,7 +80,15 @@ def test_each_refresh_builds_on_the_months_of_the_earlier_ones(site, folder, cap
     assert_rows(site.totals(), [(202101, 1), (202102, 20), (202103, 30)])
 
     assert main(["status", "--logs", f"{folder}/layers/logs"]) == 0
-    assert "|warehouse|warehouse.totals|2" in capsys.readouterr().out
+    assert "|warehouse|warehouse.totals|2" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_months_that_an_abandoned_refresh_extracted_are_staged_by_the_next(site):
+    site.offer((202102, 20))
+    assert site.run("refresh --run-id 1 --through raw") == 0
+    site.offer((202103, 30))
+    assert site.run("refresh --run-id 2") == 0
+    assert_rows(site.totals(), [(202101, 1), (202102, 20), (202103, 30)])
 
 
 def test_a_failed_refresh_resumes_without_redoing_finished_steps(spark, site):
@@ -97,7 +105,7 @@ def test_a_failed_refresh_resumes_without_redoing_finished_steps(spark, site):
     resumed = settings.refresh(spark, 1)
     resumed.run()
     assert_rows(site.totals(), [(202101, 1), (202102, 20)])
-    steps = [(step, "succeeded") for step in ("raw", "open", "stage", "analytics", "warehouse")]
+    steps = [(step, "succeeded") for step in (*LAYERS, "stage_load", "stage_load")]
     logged = resumed.log.records().select("job_name", "status")
     assert_rows(logged, [*steps, ("analytics", "failed")])
 

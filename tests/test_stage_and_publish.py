@@ -145,6 +145,14 @@ def test_a_null_month_is_refused_before_the_fact_changes(spark, table):
     assert_rows(spark.table(table), FIRST_LOAD)
 
 
+def test_row_counts_are_verified_month_by_month(spark, table):
+    frame(spark, LINES, BOTH_LOADS).write.saveAsTable(table)
+    assert publish.verify_row_count(frame(spark, LINES, SECOND_LOAD), table, "period") == 3
+    for load, month_column in ((FIRST_LOAD, "period"), (SECOND_LOAD, None), ([], None)):
+        with pytest.raises(ValidationError, match="row_count"):
+            publish.verify_row_count(frame(spark, LINES, load), table, month_column)
+
+
 def test_upserting_the_same_source_again_changes_nothing(spark, table):
     frame(spark, LINES, FIRST_LOAD).write.saveAsTable(table)
     source = frame(spark, LINES, [(3, None), (4, 202104)])
