@@ -100,7 +100,7 @@ def publish_fact(spark: SparkSession, *, source: str, target: str, month_column:
 def status(spark: SparkSession, *, logs: str, show: int = 100) -> None:
     """Show the newest record of every job and table in a log folder."""
     columns = ("job_name", "table_name", "run_id", "status", "finished_at", "error_text")
-    RunLog(spark, logs).latest().select(*columns).orderBy(*columns).show(show, truncate=False)
+    RunLog(spark, logs).latest().select(*columns).orderBy(*columns).show(show, truncate=100)
 
 
 def query(

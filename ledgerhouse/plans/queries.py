@@ -169,7 +169,7 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, reloads = read_tables(spark, data_dir, "transaction_data", "transaction_reloads")
     staged = MonthStage(spark, new_folder(spark, "stage"), "transaction_data")
     staged.replace_months(ledger, "process_month")
-    table = staged.register(unique_name("stage"), ledger.schema)
+    table = staged.register(new_database(spark, "stage"), ledger.schema)
     known = [part["year"] * 100 + part["month"] for part in list_partitions(spark, table)]
 
     new_months = newest_deliveries(reloads.where(~F.col("process_month").isin(known)))

@@ -20,6 +20,7 @@ from ledgerhouse.sinks.folders import replace_and_count
 from ledgerhouse.sinks.month_stage import MonthStage
 from ledgerhouse.sinks.raw_layer import RawLayer
 from ledgerhouse.sinks.remote import RemoteWarehouse
+from ledgerhouse.sinks.warehouse import with_warehouse_types
 from ledgerhouse.sources.catalog import (
     RESULT_PREFIX,
     DeclaredSchemas,
@@ -150,16 +151,17 @@ class WarehouseRefresh:
         if through not in LAYERS:
             raise ConfigurationError(f"{through} is none of the layers {LAYERS}")
         layout = self.layout
-        load = self._load_outside if layout.outside_warehouse else self._load
         work = {
             "raw": (layout.extracted_tables, self._extract, self._register_raw),
             "stage": (layout.staged_tables, self._stage, self._register_staged),
             "analytics": (layout.outputs, self._build, self._register_output),
-            "warehouse": (layout.outputs, load, None),
+            "warehouse": (layout.outputs, self._load, self._register_target),
         }
-        create_database(self.spark, layout.database("warehouse"), layout.folder("warehouse"))
+        if layout.outside_warehouse:
+            work["warehouse"] = (layout.outputs, self._load_outside, None)
         finished = self._finished_steps()
         for layer in LAYERS[: LAYERS.index(through) + 1]:
+            create_database(self.spark, layout.database(layer), layout.folder(layer))
             self._run_layer(layer, *work[layer], finished)
 
     def _finished_steps(self) -> set[tuple[str, str]]:
@@ -171,7 +173,7 @@ class WarehouseRefresh:
         layer: str,
         tables: Iterable[str],
         produce: Callable[[str, StepRecord], None],
-        register: Callable[[str], None] | None,
+        register: Callable[[str], object] | None,
         finished: set[tuple[str, str]],
     ) -> None:
         def run_step(table: str) -> None:
@@ -256,13 +258,29 @@ class WarehouseRefresh:
     def _load(self, name: str, step: StepRecord) -> None:
         step.inputs = [f"analytics.{name}"]
         rows = self.spark.table(self.layout.table("analytics", name))
-        target = self.layout.table("warehouse", name)
+        target = self._register_target(name)
         if month_column := self.layout.outputs[name].month_column:
             publish_fact(self.spark, rows, target, month_column)
         else:
             publish_dimension_rows(rows, target)
         step.rows_written = verify_row_count(rows, target, month_column)
 
+    def _register_target(self, name: str) -> str:
+        """Name the warehouse table, with any rows that earlier refreshes left in its folder."""
+        target = self.layout.table("warehouse", name)
+        if self.spark.catalog.tableExists(target):
+            return target
+        month_column = self.layout.outputs[name].month_column
+        rows = self.spark.table(self.layout.table("analytics", name))
+        return register_folder(
+            self.spark,
+            self.layout.database("warehouse"),
+            name,
+            child_folder(self.layout.folder("warehouse"), name),
+            partition_columns=[month_column] if month_column else [],
+            schema=with_warehouse_types(rows, decode_binary=not month_column).schema,
+        )
+
     def _load_outside(self, name: str, step: StepRecord) -> None:
         step.inputs = [f"analytics.{name}"]
         rows = self.spark.table(self.layout.table("analytics", name))

@@ -85,9 +85,8 @@ class MonthStage:
 
     def register(self, database: str, schema: StructType) -> str:
         """Register or refresh the stage as a catalog table; ``schema`` serves while it is empty."""
-        storage = Storage(self.spark, self.table_folder)
-        storage.make_folder(self.table_folder)
-        declared = None if storage.glob(f"{self.table_folder}/year=*") else self.read(schema).schema
+        has_files = Storage(self.spark, self.folder).glob(f"{self.table_folder}/year=*")
+        declared = None if has_files else self.read(schema).schema
         return register_folder(
             self.spark, database, self.name, self.table_folder, ("year", "month"), declared
         )

@@ -63,8 +63,11 @@ class RawLayer:
         )
 
     def latest(self, table_name: str) -> StoredRun | None:
+        """The latest copy. If a job died while replacing it, the newest snapshot stands in."""
         manifest = f"{self._latest_of(table_name)}/{_MANIFEST}"
-        return self._describe(manifest) if self._storage.exists(manifest) else None
+        if self._storage.exists(manifest):
+            return self._describe(manifest)
+        return next(reversed(self.snapshots(table_name)), None)
 
     def snapshots(self, table_name: str | None = None) -> list[StoredRun]:
         """The finished snapshots of one table or of all, oldest first."""

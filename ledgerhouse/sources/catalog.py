@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructType
 
 from ledgerhouse.errors import ConfigurationError
 from ledgerhouse.functions.columns import quoted, text_literal
+from ledgerhouse.storage import Storage
 from ledgerhouse.workspace import control_rows, new_folder, unique_name
 
 # The catalog declares the result of the procedure behind table T as this prefix plus T.
@@ -83,13 +84,16 @@ def register_folder(
 ) -> str:
     """Make a Parquet folder queryable by name, without copying it, and return the full name.
 
-    Columns come from the files unless ``schema`` is given. An entry that exists is refreshed, or
-    written anew if its folder or columns have changed; the files are never touched.
+    Columns come from the files unless ``schema`` is given; the folder may then still be missing. An
+    entry that exists is refreshed, or written anew if its folder or columns have changed. The files
+    are never touched.
     """
     name = full_name(database, table)
-    schema = schema or spark.read.parquet(folder).schema
-    if not spark.catalog.databaseExists(quoted(database)):
-        create_database(spark, database, new_folder(spark, "database"))
+    if schema is None:
+        schema = spark.read.parquet(folder).schema
+    else:
+        Storage(spark, folder).make_folder(folder)
+    create_database(spark, database)
     if spark.catalog.tableExists(name):
         _refresh_or_forget(spark, name, folder, schema)
     spark.sql(

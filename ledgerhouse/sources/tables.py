@@ -13,19 +13,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table. Every ready-made query starts here, so this is where its session is tuned."""
     return tuned(spark).read.parquet(table_path(data_dir, name))
 
 
-def read_job_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job log, shared out among the cores if its files would keep only a few of them busy.
-
-    Log text is tiny on disk but costly to parse. A log with enough files is not shuffled.
-    """
-    log = read_table(spark, data_dir, "job_log")
-    cores = spark.sparkContext.defaultParallelism
-    return log.repartition(cores, "log_id") if log.rdd.getNumPartitions() * 2 < cores else log
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, their files listed and their schemas read side by side."""
     return run_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)

@@ -9,6 +9,7 @@ from ledgerhouse.errors import SchemaError, SourceError
 from ledgerhouse.monitoring.runs import assemble_runs
 from ledgerhouse.plans.archive import restore_as_of, take_inventory
 from ledgerhouse.plans.extract import extract_procedure, extract_procedures
+from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.sinks.raw_layer import RawLayer
 from ledgerhouse.sources.procedures import ProcedureCall
 from tests.rows import assert_rows, minute, recording, values
@@ -107,6 +108,13 @@ def test_a_single_extraction_raises_its_failure_after_logging_it(spark, runs, fo
     assert raw.latest("t") is None
 
 
+def test_the_snapshot_stands_in_for_a_latest_copy_that_was_left_half_written(spark, runs, folder):
+    raw = RawLayer(spark, folder)
+    extract_procedure("t", runs.calls()["t"][1], raw, runs.schemas)
+    replace_folder(spark.range(0), raw.latest("t").folder)
+    assert_rows(raw.read(raw.latest("t")), [(" 5 ", 2)])
+
+
 def test_an_unexpected_error_is_raised_once_all_runs_were_tried(spark, runs, folder):
     def unreachable():
         raise OSError("storage is away")

@@ -83,6 +83,15 @@ def test_each_refresh_builds_on_the_months_of_the_earlier_ones(site, folder, cap
     assert "|warehouse|warehouse.totals|2" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_refresh_finds_the_tables_of_an_application_whose_catalog_is_gone(spark, site):
+    site.offer((202102, 20))
+    assert site.run("refresh --run-id 1") == 0
+    for table in ("raw.latest_t", "stage.t", "analytics.totals", "warehouse.totals"):
+        spark.sql(f"DROP TABLE {site.name}_{table}")
+    assert site.run("refresh --run-id 1") == 0
+    assert_rows(site.totals(), [(202101, 1), (202102, 20)])
+
+
 def test_months_that_an_abandoned_refresh_extracted_are_staged_by_the_next(site):
     site.offer((202102, 20))
     assert site.run("refresh --run-id 1 --through raw") == 0
