@@ -172,7 +172,7 @@ def find_out_of_term_postings(
         .where("placement IS NOT NULL")
     )
     return distinct_lines(
-        skew_safe_join(lines, uncovered, contract_month),
+        skew_safe_join(lines, materialize(uncovered), contract_month),
         "process_month",
         "contract_number",
         "placement",

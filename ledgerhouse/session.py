@@ -18,12 +18,16 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark fuses a stage into one generated method. For whole ledger rows, the JVM needs many seconds
-# to compile that method, and beyond 8000 bytes it only ever interprets it. With these limits, such
-# steps get many small generated methods instead. The fact's lookups and sums stay fused.
-CODE_LIMITS = {
+RUNTIME_SETTINGS = {
+    # Spark fuses a stage into one generated method. For whole ledger rows, the JVM needs many
+    # seconds to compile that method, and beyond 8000 bytes it only ever interprets it. With these
+    # limits such steps get many small methods instead; the fact's lookups and sums stay fused.
     "spark.sql.codegen.maxFields": "36",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Skew is judged by compressed size, and the rows of one contract compress so well that the
+    # defaults can miss a contract with a third of the ledger.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 
@@ -40,8 +44,8 @@ def build_session(
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give a running session those of the ``CODE_LIMITS`` that nobody has set, and return it."""
-    for key, value in CODE_LIMITS.items():
+    """Give a running session those of the ``RUNTIME_SETTINGS`` that nobody has set, and return it."""
+    for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -73,14 +73,18 @@ def replay(rows: DataFrame, job: StreamJob, pieces: int = 3, seed: int = 0) -> D
     """Send a stored table through a new job, and return the job's output.
 
     All rows arrive unchanged but in random pieces, so late rows, parted copies and mixed deliveries
-    all occur. The job stops after each piece and resumes from its saved progress for the next.
+    all occur. The job stops after the first piece and resumes from its saved progress for the rest.
     """
     outbox, inbox = new_folder(job.spark, "outbox"), new_folder(job.spark, "inbox")
     sent = rows.select(*StructType.fromDDL(job.input_schema).names)
     replace_folder(sent.withColumn("piece", F.floor(F.rand(seed) * pieces)), outbox, ["piece"])
+
     storage = Storage(job.spark, inbox)
     storage.make_folder(inbox)
-    for number, piece in enumerate(storage.glob(f"{outbox}/piece=*")):
+    waiting = storage.glob(f"{outbox}/piece=*")
+    for number, piece in enumerate(waiting, 1):
+        file_count = len(storage.glob(f"{piece}/part-*"))
         storage.move(piece, f"{inbox}/{number}")
-        job.start(inbox).awaitTermination()
+        if number in (1, len(waiting)):
+            job.start(inbox, max_files_per_batch=file_count).awaitTermination()
     return job.read()
