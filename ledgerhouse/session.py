@@ -44,7 +44,7 @@ def build_session(
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give a running session those of the ``RUNTIME_SETTINGS`` that nobody has set, and return it."""
+    """Give a session those of the ``RUNTIME_SETTINGS`` that nobody has set, and return it."""
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

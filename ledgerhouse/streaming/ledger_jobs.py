@@ -60,6 +60,7 @@ class FactTotals(StreamJob):
         transaction_type int, balance_currency_id bigint, amount_balance decimal(18,2)
     """
     output_mode = "complete"
+    keeps_state = True
     totals_schema = """
         process_month int, account_code int, row_count bigint, amount_national decimal(38,6),
         last_posted_at timestamp_ntz

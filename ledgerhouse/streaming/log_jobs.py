@@ -26,6 +26,7 @@ class FailureAlarms(StreamJob):
 
     input_schema = JOB_LOG_SCHEMA
     output_mode = "update"
+    keeps_state = True
 
     def __init__(
         self,

@@ -1,6 +1,6 @@
 """The streaming jobs, fed from a folder of stored tables. Each takes ``(spark, data_dir)``.
 
-The table is replayed in several batches with a restart in between, and the final output is returned.
+The table is replayed in several batches with a restart in between, and the output is returned.
 """
 
 from __future__ import annotations

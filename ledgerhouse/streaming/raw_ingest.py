@@ -96,12 +96,12 @@ def _columns_by_table(recording: Recording) -> dict[str, list[str]]:
     """Every column that some run of a table returns, in the order in which they first appear."""
     seen = (
         recording.run_columns()
-        .dropna()
+        .fillna({"column_name": ""})
         .groupBy("table_name", "column_name")
         .agg(F.min("position").alias("position"))
         .select("table_name", "position", "column_name")
     )
     columns = defaultdict(list)
     for table, _, column in sorted(control_rows(seen, "result columns")):
-        columns[table].append(column)
+        columns[table] += [column] if column else []
     return dict(columns)

@@ -116,6 +116,23 @@ def test_a_late_failure_raises_the_alarm_of_its_own_hour(spark, folder):
     assert_rows(job.read().where("is_alarm"), [("load", minute(0), 3, 3, True)])
 
 
+def test_state_has_at_most_one_partition_per_core(spark, folder, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    frame(spark, FailureAlarms.input_schema, [failure(1, 0)]).write.parquet(f"{folder}/inbox")
+    query = FailureAlarms(spark, folder).start(f"{folder}/inbox")
+    query.awaitTermination()
+    partitions = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
+    assert partitions == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+@pytest.mark.parametrize("kind", [FailureAlarms, RunTracking, FailureIncidents])
+def test_a_batch_without_events_leaves_an_empty_result(spark, folder, kind):
+    job = kind(spark, folder)
+    deliver(job, [{**event(1, 0, "start"), "message": None}])
+    assert job.read().isEmpty()
+
+
 def test_runs_are_paired_in_any_order_and_lost_as_time_passes(spark, folder):
     job = RunTracking(spark, folder)
     deliver(job, [event(1, 10, "finish"), event(2, 0, "start"), event(3, 0, "start")])
