@@ -27,6 +27,20 @@ from ledgerhouse.workspace import materialize_and_measure
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(procedure_client)
 
+_LEAST_CELLS_PER_TASK = 250_000
+_CELLS_PER_FILE_SPLIT = 50_000_000
+
+
+def _spread(rows: DataFrame, cell_count: int) -> DataFrame:
+    """Share a result of middle size among the cores; a small or a large one is not shuffled.
+
+    Text compresses so well that such a result fills only a file split or two, yet is slow to type.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, cell_count // _LEAST_CELLS_PER_TASK)
+    splits = 1 + cell_count // _CELLS_PER_FILE_SPLIT
+    return rows.repartition(tasks, "row_id") if tasks >= 2 * splits else rows
+
 
 @dataclass(frozen=True)
 class ProcedureResult:
@@ -50,7 +64,8 @@ class ProcedureResult:
         if repeated:
             raise SchemaError("procedure result", repeated)
         cells = (f"get(cells, {at}) AS {quoted(name)}" for at, name in enumerate(self.column_names))
-        return self.rows.selectExpr(*keep, *cells)
+        rows = _spread(self.rows, self.row_count * len(self.column_names))
+        return rows.selectExpr(*keep, *cells)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.sources.catalog import DeclaredSchemas, list_partitions, register_folder
 from ledgerhouse.sources.delimited import Dialect, read_delimited
 from ledgerhouse.sources.procedure_client import DatabaseProcedure
-from ledgerhouse.sources.procedures import call_procedure
+from ledgerhouse.sources.procedures import ProcedureResult, call_procedure
 from tests.rows import assert_rows, data_files, frame, recording, values
 
 FILE_SCHEMA = "id int, amount decimal(18,2), memo string"
@@ -64,6 +64,14 @@ def test_calls_must_agree_on_their_columns(spark):
         call_procedure(spark, procedure, [["a"], ["b"]])
 
 
+@pytest.mark.parametrize(("row_count", "is_shuffled"), [(9, False), (10**7, True), (10**13, False)])
+def test_only_a_result_of_middle_size_is_shuffled_for_typing(spark, capsys, row_count, is_shuffled):
+    rows = spark.range(3).selectExpr("id AS row_id", "array('x') AS cells")
+    ProcedureResult(["a"], rows, row_count).as_text().explain()
+    has_cores_to_spare = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in capsys.readouterr().out) == (is_shuffled and has_cores_to_spare)
+
+
 def test_recorded_cells_are_found_by_name_in_every_run(spark):
     runs = recording(
         spark,
