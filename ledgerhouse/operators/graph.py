@@ -115,28 +115,41 @@ def dependency_levels(edges: DataFrame) -> DataFrame:
     """``(node, level)``: the length of the longest path of ``(source, target)`` edges into a node.
 
     Left out are nodes without incoming edges, whose level is 0, and nodes on or behind a cycle,
-    which have none. Each pass takes off the edges whose source waits for nothing any more, so the
-    work shrinks as it goes and never exceeds the edge list.
+    which have none. An edge is kept as a bound: its target lies at least ``distance`` above its
+    source, or above 0 once the source is null. Passes end when no more bounds lose their source.
     """
-    waiting = edges.select("source", "target")
-    passes: list[DataFrame] = []
+    bounds, was_open = edges.selectExpr("target", "source", "1 AS distance"), None
     while True:
-        unready = waiting.selectExpr("target AS source", "true AS waits").distinct()
-        marked, progress = materialize_and_measure(
-            skew_safe_join(waiting, unready, ["source"], "left"),
-            still_waiting=F.count("waits"),
-            edges=F.count("*"),
-        )
-        level = F.lit(len(passes) + 1).alias("level")
-        passes.append(marked.where("waits IS NULL").select("target", level))
-        waiting = marked.where("waits").drop("waits")
-        if progress["still_waiting"] in (0, progress["edges"]):
-            break
-    stuck = waiting.selectExpr("target", "CAST(NULL AS int) AS level")
+        bounds, measured = materialize_and_measure(_bypass_sources(bounds), open=F.count("source"))
+        if measured["open"] in (0, was_open):
+            return (
+                bounds.groupBy(F.col("target").alias("node"))
+                .agg(F.max("distance").alias("level"), F.count("source").alias("open"))
+                .where("open = 0")
+                .drop("open")
+            )
+        was_open = measured["open"]
+
+
+def _bypass_sources(bounds: DataFrame) -> DataFrame:
+    """Replace each source that itself waits for at most one node by that source's own bounds.
+
+    That settles a whole level and halves every chain, and it never adds a bound with a source.
+    """
+    sources = bounds.groupBy(F.col("target").alias("node")).agg(
+        F.expr("count(source) > 1 AS is_kept"),
+        F.expr("max(source) AS further"),
+        F.expr("max(distance) FILTER (WHERE source IS NOT NULL) AS above_further"),
+        F.expr("max(distance) FILTER (WHERE source IS NULL) AS above_zero"),
+    )
+    # Distances around a cycle grow without end, but are never used.
+    bypassed = """stack(2,
+        NULL, try_add(distance, coalesce(above_zero, 0)),
+        if(is_kept, source, further), try_add(distance, if(is_kept, 0, above_further))
+    ) AS (source, distance)"""
     return (
-        reduce(DataFrame.union, passes, stuck)
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.max("level").alias("level"), F.every(F.col("level").isNotNull()).alias("is_free"))
-        .where("is_free")
-        .drop("is_free")
+        skew_safe_join(bounds, sources.withColumnRenamed("node", "source"), ["source"], "left")
+        .selectExpr("target", bypassed)
+        .groupBy("target", "source")
+        .agg(F.max("distance").alias("distance"))
     )

@@ -65,6 +65,10 @@ def test_shortest_paths_match_a_breadth_first_search(spark, edges):
 
 
 def test_levels_follow_the_longest_path_and_skip_what_a_cycle_feeds(spark, edges):
+    chance = random.Random(7)
+    for first in range(1000, 1200, 20):
+        tangle = [sorted(chance.sample(range(first, first + 20), 2)) for _ in range(30)]
+        edges += [*map(tuple, tangle), tuple(chance.sample(range(first, first + 20), 2))]
     nodes, levels = {node for edge in edges for node in edge}, {}
     for _, node in product(nodes, nodes):
         inputs = [source for source, target in edges if target == node]
@@ -76,6 +80,12 @@ def test_levels_follow_the_longest_path_and_skip_what_a_cycle_feeds(spark, edges
     )
 
 
+def test_levels_of_a_very_long_chain(spark):
+    chain = [(node - 1, node) for node in range(1, 3000)] + [(-1, node) for node in range(1, 3000)]
+    levels = graph.dependency_levels(frame(spark, EDGES, chain))
+    assert_rows(levels, [(node, node) for node in range(1, 3000)])
+
+
 def test_one_edit_links_connect_the_same_texts_as_comparing_all_pairs(spark):
     chance = random.Random(5)
     texts = ["".join(chance.choices("abé𝔘", k=chance.randint(1, 6))) for _ in range(120)]
