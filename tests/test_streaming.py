@@ -43,6 +43,17 @@ def test_each_line_is_staged_once_however_late_its_copies_come(spark, folder):
     )
 
 
+def test_a_job_with_an_interval_keeps_running(spark, folder):
+    job, inbox = MonthStaging(spark, folder), f"{folder}/inbox"
+    ledger(spark, [line(1)]).write.parquet(inbox)
+    query = job.start(inbox, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and job.read().count() == 1
+    finally:
+        query.stop()
+
+
 def test_totals_are_current_after_each_batch(spark, folder):
     accounts = spark.sql("SELECT 1L AS account_id, 1S AS account_version, 1602 AS account_code")
     rates = spark.range(202102, 202104).selectExpr(
