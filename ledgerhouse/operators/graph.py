@@ -64,8 +64,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         roots = trace_roots(parents).select("node", "root")
         labels = _relabel(labels, "component", roots).unionByName(roots.toDF("node", "component"))
-        contracted = _relabel(_relabel(remaining, "source", roots), "target", roots)
-        remaining, edge_count = _distinct_links(contracted)
+        # A hub's edges now turn into copies, which compress too well to be noticed as skew.
+        half_contracted = _relabel(remaining, "source", roots).distinct()
+        remaining, edge_count = _distinct_links(_relabel(half_contracted, "target", roots))
     return labels
 
 
