@@ -59,10 +59,9 @@ class _Ball:
     """All ``flips`` of up to half the distance, sorted by the ``steps`` that they move a cell."""
 
     def __init__(self, max_distance: int, fingerprint_count: int):
-        flipped_bits = [
-            bits for size in range((max_distance + 1) // 2 + 1) for bits in combinations(range(64), size)
-        ]
-        flips = np.array([sum(1 << bit for bit in bits) for bits in flipped_bits], np.uint64)
+        radius = (max_distance + 1) // 2
+        flipped = [bits for size in range(radius + 1) for bits in combinations(range(64), size)]
+        flips = np.array([sum(1 << bit for bit in bits) for bits in flipped], np.uint64)
         cells_needed = fingerprint_count * len(flips) // _VARIANTS_PER_CELL
         self.max_distance = max_distance
         self.cell_bits = max(_MIN_CELL_BITS, cells_needed.bit_length())

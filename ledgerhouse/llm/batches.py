@@ -44,8 +44,8 @@ def with_text_columns(
 
     def compute_struct(texts: pa.Array) -> pa.Array:
         columns = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-            for values, field in zip(compute(texts), fields, strict=True)
+            found.cast(field.type) if isinstance(found, pa.Array) else pa.array(found, field.type)
+            for found, field in zip(compute(texts), fields, strict=True)
         ]
         return pa.StructArray.from_arrays(columns, fields=fields)
 

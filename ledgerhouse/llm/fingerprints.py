@@ -33,10 +33,8 @@ def weighted_fingerprints(
     texts = docs.select(*map(quoted, keep), text_or_empty()).toDF(*kept, "text")
     least = (F.expr(f"min({_draw(index)}) AS least_{index}") for index in range(samples))
     # The least draw is a function of the picked term and level, so its hash names the pick.
-    digits = (
-        F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(f"least_{index}"), 32)), _DIGITS_PER_SAMPLE, "0")
-        for index in range(samples)
-    )
+    picks = (F.shiftrightunsigned(F.xxhash64(f"least_{index}"), 32) for index in range(samples))
+    digits = (F.lpad(F.hex(pick), _DIGITS_PER_SAMPLE, "0") for pick in picks)
     return (
         _weighted_terms(texts, kept)
         .groupBy(*kept, "text_hash")

@@ -151,7 +151,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, slope: Network | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each target's log probability; with ``slope``, the loss gradients of outputs and states."""
+        """Each target's log probability; with ``slope``, also the output and state gradients."""
         classes = self.class_of[targets]
         order = np.argsort(classes, kind="stable")
         classes, targets = classes[order], targets[order]
@@ -198,9 +198,10 @@ class Trainer:
         """One pass over all of ``stream``, cut into lanes that keep their state between windows."""
         lanes = min(max(len(stream) // (self._window * _MIN_UPDATES), 1), _MAX_LANES)
         windows = math.ceil(len(stream) / (lanes * self._window))
+        shape = lanes, windows, self._window
         # The start of the stream fills up the last lane.
         inputs, targets = (
-            np.resize(symbols, (lanes, windows, self._window)).transpose(1, 2, 0).astype(np.intp, "C")
+            np.resize(symbols, shape).transpose(1, 2, 0).astype(np.intp, "C")
             for symbols in (np.roll(stream, 1), stream)
         )
         state = np.zeros((self.network.hidden, lanes), np.float32)

@@ -145,10 +145,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
     # So far the other words were scored as unseen. The hot words are not among them.
     others = scored.select("row", F.explode("others").alias("word"))
+    gain = F.log10(F.col("count") / SMOOTHING + 1)
     corrections = (
         skew_safe_join(others, model.other_counts, ["word"])
         .groupBy("row")
-        .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
+        .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
     )
     return scored.join(corrections, "row", "left").select(
         "doc_id",
@@ -183,7 +184,8 @@ def _split_counts(counts: DataFrame, training: Training) -> tuple[_Vocabulary, D
     levels = levels.sort_by([("count", "descending")])
     left_out = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) > room]
     is_common = F.col("count") > int(left_out.max(initial=0))
-    common = words.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    common = words.where(is_common).toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
     vocabulary = _Vocabulary(
         words=common["word"].combine_chunks().cast(pa.string()),
         counts=common["count"].to_numpy(),
@@ -219,7 +221,8 @@ def _score(vocabulary: _Vocabulary, network: Network, texts: pa.Array) -> list:
     ranks = vocabulary.ranks(spelled)
     is_other = ranks == len(vocabulary.words)
     other_counts = sum_by_group(is_other, sizes)
-    others = pa.ListArray.from_arrays(np.append(0, np.cumsum(other_counts)), spelled.filter(is_other))
+    offsets = np.append(0, np.cumsum(other_counts))
+    others = pa.ListArray.from_arrays(offsets, spelled.filter(is_other))
 
     log_counts = np.log10(np.append(vocabulary.counts, 0) + SMOOTHING)
     log_frequencies = np.log10(vocabulary.symbol_frequencies())

@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhouse.llm.decontamination import contamination_report
 from ledgerhouse.llm.documents import in_fold
+from ledgerhouse.llm.known_licenses import known_licenses
+from ledgerhouse.llm.language_id import train_language_identifier, with_language
 from ledgerhouse.llm.language_model import score_texts, train_language_model
+from ledgerhouse.llm.licenses import scan_licenses
+from ledgerhouse.llm.mixing import cyclic_weights, mix_sources
+from ledgerhouse.llm.quality import train_quality_model, with_quality
+from ledgerhouse.llm.secret_scan import SHAPE_KINDS, with_secrets
 from ledgerhouse.llm.simhash import near_duplicate_groups
-from ledgerhouse.sources.tables import read_table
+from ledgerhouse.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
+from ledgerhouse.sources.tables import read_table, read_tables
+
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+SOURCE_WEIGHTS = (3, 1, 2)
+QUALITY_THRESHOLD = 0.3
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -18,7 +35,67 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
+    verdicts = judge_urls(read_table(spark, sf_dir, "pages"), url_rules(spark, URL_RULES))
+    return verdicts.drop("url")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of those found by shape, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda found: found.kind.isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    return with_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
+        F.sha2(listed(of_kinds(*SHAPE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 150% of the corpus, in up to two epochs."""
+    docs = read_table(spark, sf_dir, "documents")
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).uptake()
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, as learned from the labels of two thirds of the corpus."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 3)
+    predicted = with_language(docs, train_language_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the lowest id of its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being good, as learned from four fifths of the labels."""
+    docs, labels = read_tables(spark, sf_dir, "documents", "labels")
+    held_out = in_fold(0, 5)
+    return with_quality(docs, train_quality_model(docs.where(~held_out), labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+        "ridge_score",
+    )
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The known licences that each document is or states."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"), known_licenses(spark))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which of them most."""
+    return contamination_report(*read_tables(spark, sf_dir, "documents", "benchmark"))

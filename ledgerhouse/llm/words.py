@@ -68,8 +68,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(texts: pa.Array, separators: bytes = AT_WHITE_SPACE) -> Words:
-    """The words of non-null texts, with A to Z in lower case."""
-    raw, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    """The words of non-null texts after a translation that turns line ends, at least, to spaces."""
+    raw, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
     data = np.frombuffer(raw.tobytes().translate(separators), np.uint8)
     in_word = data != SPACE
     ends_word = np.zeros(len(data), bool)
