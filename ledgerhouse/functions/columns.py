@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """A lower-case name for a working column that no column of the frames has."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_literal(text: str) -> str:
     """``text`` as a string constant in SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

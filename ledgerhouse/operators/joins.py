@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from ledgerhouse.functions.columns import spare_name
 
 
 def skew_safe_join(
@@ -24,10 +24,11 @@ def skew_safe_join(
     """
     key_types = left.select(*keys).union(right.select(*keys)).schema
     key_hash = F.hash(*(F.col(key.name).cast(key.dataType) for key in key_types))
+    hashed = spare_name("_key_hash", left, right)
     return (
-        left.withColumn(_KEY_HASH, key_hash)
-        .join(right.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-        .drop(_KEY_HASH)
+        left.withColumn(hashed, key_hash)
+        .join(right.withColumn(hashed, key_hash), [*keys, hashed], how)
+        .drop(hashed)
     )
 
 
