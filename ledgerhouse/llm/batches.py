@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgerhouse.llm.documents import spare_name, text_or_empty
+from ledgerhouse.functions.columns import spare_name
+from ledgerhouse.llm.documents import text_or_empty
 
 PIECE_BYTES = 1 << 20
 # What a row counts beside its text, so that a piece of tiny texts has a bounded number of rows.
@@ -56,7 +57,7 @@ def with_text_columns(
 
     # Without this mark, a later filter on a new column would compute everything a second time.
     result = by_pieces.asNondeterministic()(text_or_empty())
-    name = spare_name(docs, "_result")
+    name = spare_name("_result", docs)
     unpacked = {field.name: F.col(name)[field.name] for field in fields}
     return docs.withColumn(name, result).withColumns(unpacked).drop(name)
 

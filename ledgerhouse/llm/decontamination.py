@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.errors import ConfigurationError
+from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.batches import with_text_columns
 from ledgerhouse.llm.containment import ContainmentIndex
-from ledgerhouse.llm.documents import document_key, spare_name, text_or_empty
+from ledgerhouse.llm.documents import document_key, text_or_empty
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.operators.ordered import running_sum, with_running
 from ledgerhouse.workspace import distinct_values, materialize
@@ -75,7 +76,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, search: Search = Sea
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """All rows, repeats included, in which :func:`find_contamination` finds nothing."""
-    key = spare_name(docs, "_key")
+    key = spare_name("_key", docs)
     found = materialize(_matches(docs, items, search).select(F.col("key").alias(key)).distinct())
     return skew_safe_join(docs.withColumn(key, document_key()), found, [key], "left_anti").drop(key)
 

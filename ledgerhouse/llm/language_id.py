@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.batches import with_text_columns
-from ledgerhouse.llm.documents import spare_name, text_or_empty
+from ledgerhouse.llm.documents import text_or_empty
 from ledgerhouse.llm.svm import fit_calibrated_svm, logistic
 from ledgerhouse.llm.words import SPACE, owners, split_words
 from ledgerhouse.operators.joins import skew_safe_join
@@ -162,7 +163,7 @@ def keep_identified(
         is_sure = identifier.predict(texts)[1] >= (min_score if identifier.languages else 0)
         return [is_sure & _has_letter(texts)]
 
-    name = spare_name(docs, "_accepted")
+    name = spare_name("_accepted", docs)
     return with_text_columns(docs, accepts, f"{name} boolean").where(name).drop(name)
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.errors import ConfigurationError
-from ledgerhouse.llm.documents import WORD_PATTERN, document_key, spare_name, text_or_empty
+from ledgerhouse.functions.columns import spare_name
+from ledgerhouse.llm.documents import WORD_PATTERN, document_key, text_or_empty
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.operators.ordered import running_sum, with_row_numbers, with_running
 from ledgerhouse.workspace import materialize
@@ -59,7 +60,7 @@ class Mix:
         It gains ``epoch``, from 1, and ``position``, the words before it in the stream. Earlier
         columns of those names are replaced.
         """
-        identity, turn = spare_name(self.docs, "_identity"), spare_name(self.docs, "_turn")
+        identity, turn = spare_name("_identity", self.docs), spare_name("_turn", self.docs)
         turns = self.stream.select(
             F.struct("key", "queue").alias(identity), F.struct("epoch", "position").alias(turn)
         )

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.assignments import Assignment, lex_assignments
 from ledgerhouse.llm.batches import with_text_columns
 from ledgerhouse.llm.documents import spare_name
@@ -87,7 +88,7 @@ def redact_secrets(
 
     Every row stays. Texts without findings, null ones too, and all other columns are unchanged.
     """
-    name = spare_name(docs, "_redacted")
+    name = spare_name("_redacted", docs)
     redact = partial(_redacted, min_score=min_score, replacement=replacement)
     changes = {"text": F.coalesce(name, "text")}
     if "n_chars" in docs.columns:

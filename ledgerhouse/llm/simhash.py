@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.ball_hashing import close_links
 from ledgerhouse.llm.batches import with_text_columns
-from ledgerhouse.llm.documents import document_key, spare_name
+from ledgerhouse.llm.documents import document_key
 from ledgerhouse.llm.words import owners, ranges, split_words
 from ledgerhouse.operators.graph import connected_components
 from ledgerhouse.operators.joins import skew_safe_join
@@ -56,7 +57,7 @@ def drop_near_duplicates(
 
     The lowest id stays, null last. A hash of the text decides between rows that share that id.
     """
-    key = spare_name(docs, "_key")
+    key = spare_name("_key", docs)
     keepers = _keepers(_fingerprinted(docs, shingle_words), max_distance).where("key = keeper")
     return (
         docs.withColumn(key, document_key())

@@ -54,9 +54,10 @@ class Words:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         values = eight_bytes_at[np.repeat(self.starts[:-1], pieces) + skipped]
-        beyond_word = np.maximum(skipped + 8 - np.repeat(lengths, pieces), 0)
-        values <<= (beyond_word << 3).astype(np.uint64)
-        return sum_by_group(scramble(values + skipped.astype(np.uint64) * _GOLDEN_RATIO), pieces)
+        kept = np.minimum(np.repeat(lengths, pieces) - skipped, 8)
+        values <<= (64 - 8 * kept).view(np.uint64)
+        values += (skipped + kept).view(np.uint64) * _GOLDEN_RATIO
+        return sum_by_group(scramble(values), pieces)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
