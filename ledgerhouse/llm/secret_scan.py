@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.assignments import Assignment, lex_assignments
 from ledgerhouse.llm.batches import with_text_columns
-from ledgerhouse.llm.documents import spare_name
 
 MIN_SCORE = 0.5
 REPLACEMENT = "[REDACTED]"
