@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,15 @@ from ledgerhouse.functions.columns import none_null
 from ledgerhouse.operators.changes import merge_rows
 from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.sinks.warehouse import (
+    delete_table_partitions,
     reload_table,
     replace_table_months,
     require_months,
+    rewrite_table,
     with_warehouse_types,
 )
 from ledgerhouse.sources.catalog import full_name
-from ledgerhouse.workspace import control_rows, materialize
+from ledgerhouse.workspace import control_rows, distinct_values, materialize
 
 
 def publish_dimension(
@@ -49,6 +51,15 @@ def publish_fact_rows(rows: DataFrame, target_table: str, month_column: str) ->
     replace_table_months(with_warehouse_types(rows), target_table, month_column)
 
 
+def retire_empty_months(
+    rows: DataFrame, target_table: str, month_column: str, rebuilt: Iterable[int]
+) -> None:
+    """Delete the ``rebuilt`` months for which ``rows`` has nothing, since no load replaces them."""
+    emptied = set(rebuilt) - set(distinct_values(rows, month_column))
+    partitions = [{month_column: month} for month in emptied]
+    delete_table_partitions(rows.sparkSession, target_table, partitions)
+
+
 def verify_row_count(rows: DataFrame, target_table: str, month_column: str | None = None) -> int:
     """Count published rows; raise a ``ValidationError`` unless the target holds just as many.
 
@@ -73,8 +84,8 @@ def set_aside_incomplete_keys(rows: DataFrame, keys: Sequence[str], folder: str)
 def upsert_table(source: DataFrame, target_table: str, keys: Sequence[str]) -> DataFrame:
     """Merge ``source`` into a table by unique ``keys``; return its rows with each ``merge_action``.
 
-    The merged rows are complete in shared storage before the table is touched.
+    The table keeps its old rows until the merged ones are complete.
     """
     merged = materialize(merge_rows(source.sparkSession.table(target_table), source, keys))
-    reload_table(merged.drop("merge_action"), target_table)
+    rewrite_table(merged.drop("merge_action"), target_table)
     return merged

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.errors import LedgerhouseError, ValidationError
 from ledgerhouse.operators.ranking import first_per_key
+from ledgerhouse.sinks.folders import replace_partitions
 from ledgerhouse.storage import Storage
+from ledgerhouse.workspace import small_frame
 
 _LOGGER = logging.getLogger(__name__)
+# How long after midnight some machine may still be writing a record of the day before.
+_CLOCK_TOLERANCE = timedelta(hours=1)
 
 RECORD_SCHEMA = """
     record_id string, job_name string, table_name string, run_id bigint, status string,
@@ -52,20 +56,33 @@ class StepRecord:
 
 
 class RunLog:
-    """A folder of JSON records. Each is a file of its own, so concurrent jobs never collide."""
+    """Records by the day on which they were written::
+
+        recent/day=2022-08-19/<record id>.json    a file each, so concurrent jobs never collide
+        compacted/day=2022-08-18/                 Parquet, once the day is over
+
+    A compacted day's small files are never listed or read again, and may be left to expire.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._storage = Storage(spark, folder)
-        self._storage.make_folder(folder)
 
     def append(self, record: StepRecord) -> None:
-        record_id = uuid.uuid4().hex
-        content = {"record_id": record_id, **asdict(record), "finished_at": utc_now()}
-        self._storage.write_json(f"{self.folder}/{record_id}.json", content)
+        record_id, now = uuid.uuid4().hex, utc_now()
+        content = {"record_id": record_id, **asdict(record), "finished_at": now}
+        self._storage.write_json(f"{self.folder}/recent/day={now.date()}/{record_id}.json", content)
         _LOGGER.info(json.dumps(content, default=str))
 
+    def compact(self) -> None:
+        """Merge the records of each day that is over, unless that has been done."""
+        first_open_day = (utc_now() - _CLOCK_TOLERANCE).date()
+        if days := {day for day in self._recent_days() if day < str(first_open_day)}:
+            day = F.substring(F.col("finished_at").cast("string"), 1, 10)
+            closed = self._read("recent", days).withColumn("day", day)
+            replace_partitions(closed, f"{self.folder}/compacted", ["day"])
+
     @contextmanager
     def step(
         self, job_name: str, table_name: str, run_id: int | None = None
@@ -84,7 +101,9 @@ class RunLog:
             self.append(record)
 
     def records(self) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).json(self.folder, mode="FAILFAST")
+        recent = self._recent_days()
+        compacted = self._read("compacted", self._days("compacted") - recent)
+        return compacted.union(self._read("recent", recent))
 
     def records_of(self, job_name: str) -> DataFrame:
         return self.records().where(F.col("job_name") == job_name)
@@ -124,3 +143,17 @@ class RunLog:
                 "message",
             )
         )
+
+    def _days(self, part: str) -> set[str]:
+        folders = self._storage.glob(f"{self.folder}/{part}/day=*")
+        return {folder.rpartition("=")[2] for folder in folders}
+
+    def _recent_days(self) -> set[str]:
+        return self._days("recent") - self._days("compacted")
+
+    def _read(self, part: str, days: set[str]) -> DataFrame:
+        if not days:
+            return small_frame(self.spark, [], RECORD_SCHEMA)
+        reader = self.spark.read.schema(RECORD_SCHEMA).option("mode", "FAILFAST")
+        folders = [f"{self.folder}/{part}/day={day}" for day in days]
+        return reader.load(folders, "json" if part == "recent" else "parquet")

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit the library's jobs.
 
-No job depends on these settings for its result; any session will do.
+No job depends on these settings for its result, and no job changes a setting; any session will do.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to any value that the cluster or the caller has set.
 RUNTIME_SETTINGS = {
     # Spark fuses a stage into one generated method. For whole ledger rows, the JVM needs many
     # seconds to compile that method, and beyond 8000 bytes it only ever interprets it. With these
@@ -40,11 +41,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return tuned(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session those of the ``RUNTIME_SETTINGS`` that nobody has set, and return it."""
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,12 @@ def with_folder_columns(rows: DataFrame, month_column: str, load: str) -> DataFr
     )
 
 
+def folder_name() -> Column:
+    """A row's ``FOLDER_COLUMNS`` as a name like ``year=2021/month=03`` or ``rejected``."""
+    month_folder = F.concat(F.lit("year="), "year", F.lit("/month="), "month")
+    return F.when(F.col("staged_as") == _VALID, month_folder).otherwise("rejected")
+
+
 @dataclass(frozen=True)
 class MonthStage:
     """Folders under ``<location>/<name>``::
@@ -76,17 +82,19 @@ class MonthStage:
         return read_or_empty(self.spark, self.table_folder, StructType([*schema, *folders]))
 
     def read_by_folder(self, schema: StructType) -> DataFrame:
-        """All rows, each with a ``folder`` like ``year=2021/month=03`` or ``rejected``."""
+        """All rows, the rejected too, each with the name of its ``folder``."""
         folders = StructType.fromDDL(", ".join(f"{name} string" for name in FOLDER_COLUMNS))
-        month_folder = F.concat(F.lit("year="), "year", F.lit("/month="), "month")
-        folder = F.when(F.col("staged_as") == _VALID, month_folder).otherwise("rejected")
         stored = read_or_empty(self.spark, self.folder, StructType([*schema, *folders]))
-        return stored.select(folder.alias("folder"), *map(quoted, schema.names))
+        return stored.select(folder_name().alias("folder"), *map(quoted, schema.names))
+
+    def months(self) -> list[int]:
+        """The months that have a folder."""
+        folders = Storage(self.spark, self.folder).glob(f"{self.table_folder}/year=*/month=*")
+        return [int(re.sub(r".*year=(\d+)/month=", r"\1", folder)) for folder in folders]
 
     def register(self, database: str, schema: StructType) -> str:
         """Register or refresh the stage as a catalog table; ``schema`` serves while it is empty."""
-        has_files = Storage(self.spark, self.folder).glob(f"{self.table_folder}/year=*")
-        declared = None if has_files else self.read(schema).schema
+        declared = None if self.months() else self.read(schema).schema
         return register_folder(
             self.spark, database, self.name, self.table_folder, ("year", "month"), declared
         )

@@ -7,7 +7,7 @@ the table if it is missing, delete what is replaced, copy. Readers see the old r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
@@ -19,7 +19,7 @@ from ledgerhouse.errors import ConfigurationError, ValidationError
 from ledgerhouse.sinks.ddl import create_table_statement, identifier
 from ledgerhouse.sinks.folders import read_like, replace_and_count
 from ledgerhouse.sinks.warehouse import with_warehouse_types
-from ledgerhouse.workspace import distinct_values, new_folder
+from ledgerhouse.workspace import MAX_CONTROL_ROWS, distinct_values, new_folder
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,14 @@ class RemoteWarehouse:
         self._swap_rows(typed, folder, row_count, table, "TRUE")
         return row_count
 
-    def load_fact(self, rows: DataFrame, table: str, month_column: str) -> int:
-        """Replace the months that ``rows`` holds and return how many rows were loaded."""
+    def load_fact(
+        self, rows: DataFrame, table: str, month_column: str, rebuilt: Iterable[int] = ()
+    ) -> int:
+        """Replace the months of ``rows`` and the ``rebuilt`` ones; return the rows loaded."""
         typed = with_warehouse_types(rows)
         folder = new_folder(rows.sparkSession, "bulk_load")
         row_count = replace_and_count(typed, folder)
-        months = distinct_values(read_like(typed, folder), month_column)
+        months = {*rebuilt, *distinct_values(read_like(typed, folder), month_column)}
         if None in months:
             raise ValidationError(table, ["null_month"])
         listed = ", ".join(str(int(month)) for month in months)
@@ -55,12 +57,19 @@ class RemoteWarehouse:
         self._swap_rows(typed, folder, row_count, table, replaced)
         return row_count
 
-    def query(self, sql: str) -> Sequence[Sequence[Any]]:
-        """The answer to a control query, such as counts per month."""
+    def execute(self, sql: str) -> None:
+        with closing(self.connect()) as connection:
+            connection.cursor().execute(sql)
+
+    def query(self, sql: str, limit: int = MAX_CONTROL_ROWS) -> Sequence[Sequence[Any]]:
+        """The answer to a control query, such as counts per month; a longer one is an error."""
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
             cursor.execute(sql)
-            return cursor.fetchall()
+            answer = cursor.fetchmany(limit + 1)
+        if len(answer) > limit:
+            raise ConfigurationError(f"a control query returned more than {limit} rows")
+        return answer
 
     def _swap_rows(
         self, rows: DataFrame, folder: str, row_count: int, table: str, replaced: str

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, ShortType, StructField, StructType
 
 from ledgerhouse.errors import SchemaError, ValidationError
-from ledgerhouse.functions.columns import quoted
-from ledgerhouse.sources.catalog import is_partitioned_by, table_definition
-from ledgerhouse.workspace import distinct_values, materialize
+from ledgerhouse.functions.columns import quoted, text_literal
+from ledgerhouse.sinks.versions import write_then_switch
+from ledgerhouse.sources.catalog import partition_columns, table_definition, table_location
+from ledgerhouse.workspace import distinct_values
+
+# No table can have a hyphen in its name, so no table is stored in a folder that ends like this.
+_SPARE = "-spare-version"
 
 
 def with_warehouse_types(rows: DataFrame, decode_binary: bool = False) -> DataFrame:
@@ -49,17 +53,37 @@ def ensure_table(
     """Create the table if it is missing; if it exists, check that it is partitioned as required."""
     if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {table_definition(schema, partition_by)}")
-    elif partition_by and not is_partitioned_by(spark, table, partition_by):
-        # Overwriting a table that is partitioned otherwise would take away rows that should stay.
-        raise SchemaError(table, [f"is not partitioned by {', '.join(partition_by)}"])
+    elif partition_by:
+        _require_layout(table, partition_columns(spark, table), partition_by)
 
 
 def reload_table(rows: DataFrame, table: str) -> None:
-    """Create the table if it is missing, then empty it and load all ``rows``, matched by name."""
+    """Create the table if it is missing, then empty it and load all ``rows``, matched by name.
+
+    A rerun repairs an interrupted load, provided that ``rows`` do not come from the table itself.
+    """
     ensure_table(rows.sparkSession, table, rows.schema)
     _overwrite(rows, table, "static")
 
 
+def rewrite_table(rows: DataFrame, table: str) -> None:
+    """Give an unpartitioned Parquet table new content, which may be computed from its old one.
+
+    The table alternates between its folder and one beside it, so it must be read by name.
+    """
+    spark = rows.sparkSession
+    if partition_columns(spark, table):
+        raise SchemaError(table, ["is partitioned, so it cannot be switched in one step"])
+    current = table_location(spark, table)
+    spare = current.removesuffix(_SPARE) if current.endswith(_SPARE) else current + _SPARE
+    stored = spark.table(table)
+    write_then_switch(
+        stored.limit(0).unionByName(rows).to(stored.schema),
+        spare,
+        lambda: spark.sql(f"ALTER TABLE {table} SET LOCATION {text_literal(spare)}"),
+    )
+
+
 def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Create the table if it is missing, then replace exactly the partitions found in ``rows``.
 
@@ -72,15 +96,17 @@ def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence
 def replace_table_months(rows: DataFrame, table: str, month_column: str) -> None:
     """Replace the months that occur in ``rows``. A missing table is created partitioned by month.
 
-    A table that was laid out otherwise has to be rewritten whole; its new content is complete in
-    shared storage before the table is touched.
+    An unpartitioned table has to be rewritten whole, and one partitioned otherwise is refused.
     """
     spark = rows.sparkSession
-    if not spark.catalog.tableExists(table) or is_partitioned_by(spark, table, [month_column]):
+    if not spark.catalog.tableExists(table):
         replace_table_partitions(rows, table, [month_column])
+    elif layout := partition_columns(spark, table):
+        _require_layout(table, layout, [month_column])
+        _overwrite(rows.hint("rebalance", month_column), table, "dynamic")
     elif months := distinct_values(rows, month_column):
         kept = spark.table(table).where(~F.col(month_column).isin(months).eqNullSafe(True))
-        reload_table(materialize(kept.unionByName(rows)), table)
+        rewrite_table(kept.unionByName(rows), table)
 
 
 def delete_table_partitions(
@@ -99,6 +125,12 @@ def delete_table_partitions(
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {listed}")
 
 
+def _require_layout(table: str, actual: Sequence[str], wanted: Sequence[str]) -> None:
+    """Overwriting a table that is partitioned otherwise would take away rows that should stay."""
+    if [name.lower() for name in actual] != [name.lower() for name in wanted]:
+        raise SchemaError(table, [f"is not partitioned by {', '.join(wanted)}"])
+
+
 def _overwrite(rows: DataFrame, table: str, mode: str) -> None:
     # DataFrameWriter.insertInto ignores this option and would follow the session's setting.
     rows.sparkSession.sql(

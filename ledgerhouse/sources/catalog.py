@@ -79,7 +79,7 @@ def register_folder(
     database: str,
     table: str,
     folder: str,
-    partition_columns: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
     schema: StructType | None = None,
 ) -> str:
     """Make a Parquet folder queryable by name, without copying it, and return the full name.
@@ -95,28 +95,37 @@ def register_folder(
         Storage(spark, folder).make_folder(folder)
     create_database(spark, database)
     if spark.catalog.tableExists(name):
-        _refresh_or_forget(spark, name, folder, schema)
+        types = {field.name: field.dataType.simpleString() for field in schema}
+        order = [*(column for column in types if column not in partition_by), *partition_by]
+        _refresh_or_forget(spark, name, folder, [(column, types.get(column)) for column in order])
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} {table_definition(schema, partition_columns)}
+        f"""CREATE TABLE IF NOT EXISTS {name} {table_definition(schema, partition_by)}
             LOCATION {text_literal(folder)}
             TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {text_literal(folder)})"""
     )
-    if partition_columns:
+    if partition_by:
         refresh_partitions(spark, name)
     return name
 
 
-def _refresh_or_forget(spark: SparkSession, table: str, folder: str, schema: StructType) -> None:
+def _refresh_or_forget(
+    spark: SparkSession, table: str, folder: str, columns: list[tuple[str, str]]
+) -> None:
     entry = _describe(spark, table)
     if entry["type"] != "EXTERNAL":
         raise ConfigurationError(f"{table} holds data of its own and cannot name a folder")
     is_same_folder = entry.get("table_properties", {}).get(_FOLDER_PROPERTY) == folder
-    if is_same_folder and spark.table(table).schema.simpleString() == schema.simpleString():
+    if is_same_folder and spark.table(table).dtypes == columns:
         spark.catalog.refreshTable(table)
     else:
         spark.sql(f"DROP TABLE {table}")
 
 
+def define_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create or change a view. Unlike ``CREATE OR REPLACE``, that never takes its name away."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+
 def _describe(spark: SparkSession, table: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
 
@@ -127,14 +136,17 @@ def table_definition(schema: StructType, partition_by: Sequence[str] = ()) -> st
     return f"({schema.toNullable().toDDL()}) USING parquet {layout}"
 
 
-def is_partitioned_by(spark: SparkSession, table: str, columns: Sequence[str]) -> bool:
-    actual = _describe(spark, table).get("partition_columns", [])
-    return [name.lower() for name in actual] == [name.lower() for name in columns]
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return _describe(spark, table).get("partition_columns", [])
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    return _describe(spark, table)["location"].rstrip("/")
 
 
 def refresh_partitions(spark: SparkSession, table: str) -> None:
-    """Pick up partition folders and files that were written without the catalog's knowledge."""
-    spark.catalog.recoverPartitions(table)
+    """Bring the catalog in line with partition folders that came or went without its knowledge."""
+    spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def list_partitions(spark: SparkSession, table: str) -> list[dict[str, int | None]]:

@@ -33,6 +33,9 @@ class Storage:
         matches = self._files.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._path(pattern)))
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
@@ -43,6 +46,10 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder. Jobs go through ``workspace.discard``, which checks whose it is."""
+        self._files.delete(self._path(path), True)
+
     def read_json(self, path: str) -> Any:
         stream = self._files.open(self._path(path))
         try:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerhouse.errors import ConfigurationError
+from ledgerhouse.storage import Storage
 
 MAX_CONTROL_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 8
@@ -22,6 +24,8 @@ MAX_CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_own_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, named by ``spark.checkpoint.dir``.
@@ -46,7 +50,28 @@ def unique_name(label: str) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder in shared storage, grouped by application for clean-up."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/ledgerhouse/{application}/{unique_name(label)}"
+    folder = f"{shared_folder(spark)}/ledgerhouse/{application}/{unique_name(label)}"
+    _own_folders.append(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str, within: str = "") -> None:
+    """Delete a folder that :func:`new_folder` gave to this run, or only a subfolder ``within``."""
+    if folder not in _own_folders or ".." in within.split("/"):
+        raise ConfigurationError(f"{folder}/{within} was not made by this run")
+    Storage(spark, folder).remove(f"{folder}/{within}")
+
+
+@contextmanager
+def working_folders(spark: SparkSession) -> Iterator[None]:
+    """Discard, on leaving, the folders that this process has taken meanwhile, in any thread."""
+    taken_before = len(_own_folders)
+    try:
+        yield
+    finally:
+        for folder in _own_folders[taken_before:]:
+            discard(spark, folder)
+        del _own_folders[taken_before:]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,9 +94,10 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
 
 
 def control_rows(rows: DataFrame, what: str, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
-    """Fetch the few rows that steer a job, such as its months or deliveries.
+    """Fetch the few rows that steer a job, such as its months or pending loads.
 
-    More than ``limit`` rows is an error: the result is never cut short.
+    It is not for lists that grow with history. More than ``limit`` rows is an error: the result is
+    never cut short.
     """
     fetched = rows.limit(limit + 1).collect()
     if len(fetched) > limit:

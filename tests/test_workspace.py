@@ -6,7 +6,8 @@ import pytest
 
 from ledgerhouse import workspace
 from ledgerhouse.errors import ConfigurationError
-from ledgerhouse.session import tuned
+from ledgerhouse.registry import all_queries
+from ledgerhouse.session import RUNTIME_SETTINGS, build_session
 from ledgerhouse.storage import Storage
 
 
@@ -22,9 +23,26 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster_session({}))
 
 
-def test_tuning_leaves_a_setting_of_the_user_alone(spark, configure):
-    configure({"spark.sql.codegen.maxFields": "100"})
-    assert tuned(spark).conf.get("spark.sql.codegen.maxFields") == "100"
+def test_building_a_session_leaves_a_setting_of_the_user_alone(spark, configure):
+    configure({"spark.sql.codegen.hugeMethodLimit": "9000"})
+    assert build_session().conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"
+
+
+def test_a_query_leaves_the_settings_of_its_session_alone(spark, small_dir):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    all_queries()["rule_check"](plain, small_dir).collect()
+    assert plain.conf.getAll == before and not set(RUNTIME_SETTINGS) & set(before)
+
+
+def test_only_folders_of_this_run_are_discarded(spark, folder):
+    kept = workspace.materialize(spark.range(1))
+    with workspace.working_folders(spark):
+        [released, *_] = workspace.materialize(spark.range(1)).inputFiles()
+    assert kept.count() == 1 and not Storage(spark, released).exists(released)
+    for foreign in ((folder,), (workspace.new_folder(spark, "own"), "../other")):
+        with pytest.raises(ConfigurationError):
+            workspace.discard(spark, *foreign)
 
 
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
