@@ -8,6 +8,7 @@ integers   optional sign and ASCII digits; a fraction is cut off (``185.22`` is
 decimals   point or exponent notation without commas, halves going away from zero
 dates      a real ``yyyy-MM-dd`` day; a time after it is ignored
 timestamps such a day, optionally with a space, a real ``HH:mm:ss`` and a fraction; no zone
+binary     ``0x`` and pairs of hex digits; any other text is taken as its UTF-8 bytes
 booleans   1, t, true, y, yes or 0, f, false, n, no, in any case
 =========  =====================================================================================
 
@@ -75,8 +76,14 @@ def _boolean(text: str, _data_type: str) -> str:
     END"""
 
 
+def _binary(text: str) -> str:
+    is_hex = rf"{text} RLIKE '^0x[0-9A-Fa-f]*\\z' AND length({text}) % 2 = 0"
+    return f"if({is_hex}, unhex(substring({text}, 3)), CAST({text} AS binary))"
+
+
+_INTEGER_TYPES = "tinyint|smallint|short|int|integer|bigint|long"
 _READERS = {
-    "tinyint|smallint|short|int|integer|bigint|long": _integer,
+    _INTEGER_TYPES: _integer,
     r"decimal(\( *\d+ *(, *\d+ *)?\))?": _decimal,
     "float|double": _floating,
     "date": _date,
@@ -93,12 +100,18 @@ def can_fail(data_type: str) -> bool:
 def typed_sql(text: str, data_type: str) -> str:
     """SQL that reads a value of the declared ``data_type`` from the SQL expression ``text``.
 
-    Binary takes the text's UTF-8 bytes. For strings and nested types, the text stays.
+    For strings and nested types, the text stays.
     """
     for names, reader in _READERS.items():
         if re.fullmatch(names, data_type, re.IGNORECASE):
             return reader(text, data_type)
-    return f"CAST({text} AS binary)" if data_type.lower() == "binary" else text
+    return _binary(text) if data_type.lower() == "binary" else text
+
+
+def cuts_fraction_sql(text: str, data_type: str) -> str:
+    """SQL that tells whether typing would cut a fraction other than zero off an integer."""
+    is_integer = re.fullmatch(_INTEGER_TYPES, data_type, re.IGNORECASE)
+    return f"contains({text}, '.') AND {text} RLIKE '[.]0*[1-9]'" if is_integer else "false"
 
 
 def unreadable_sql(text: str, type_column: str, data_types: Iterable[str]) -> str:

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-def with_parsed_object(rows: DataFrame, message: str, name: str) -> DataFrame:
-    """Add a column for the field functions; it is null unless the message is one JSON object.
+def with_parsed_object(
+    rows: DataFrame, message: str, name: str, fields: Iterable[str]
+) -> DataFrame:
+    """Add a column from which ``fields`` can be read; null unless the message is one JSON object.
 
     Spark's parser stops after the first value and ignores the rest. The message is therefore parsed
     as the head of a list that ends in the message's own hash: only if that hash comes out as the
-    second element did the message hold exactly one value.
+    second element did the message hold exactly one value. That parser also refuses objects that
+    repeat a key, so those are read field by field; the last value of a key counts.
     """
     seal = F.xxhash64(message)
     sealed = F.concat(F.lit("["), message, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(F.col(message).rlike(r"^\s*\{"), F.try_parse_json(sealed))
+    alone = (F.from_json(message, f"{key} variant", _STRICT)[key].alias(key) for key in fields)
+    rebuilt = F.array(F.to_variant_object(F.struct(*alone)), seal.cast("variant"))
+    is_sealed = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal.cast("string")
+    parsed = F.when(
+        F.col(message).rlike(r"^\s*\{"),
+        F.coalesce(F.try_parse_json(sealed), F.when(is_sealed, F.to_variant_object(rebuilt))),
+    )
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     # The generator keeps the optimizer from copying the parser into every later filter and field.
     return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(

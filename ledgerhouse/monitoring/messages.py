@@ -21,9 +21,14 @@ JOB_LOG_SCHEMA = """
 _LINE_HEAD = rf"^({DAY_SHAPE} {CLOCK_SHAPE},[0-9]{{3}}): ([A-Z]+): "
 
 
+def _with_object(job_log: DataFrame) -> DataFrame:
+    fields = ("level", "event", "status", "error", "attempt", "workers", "rows", "inputs")
+    return with_parsed_object(job_log, "message", "object", fields)
+
+
 def with_event_fields(job_log: DataFrame) -> DataFrame:
     """Every log row with the fields of its event, all null if it is none. Works on streams too."""
-    return with_parsed_object(job_log, "message", "object").select(
+    return _with_object(job_log).select(
         "log_id",
         "job_run_id",
         "job_name",
@@ -40,7 +45,7 @@ def parse_messages(job_log: DataFrame) -> DataFrame:
     stamp = F.translate(F.regexp_extract("message", _LINE_HEAD, 1), ",", ".")
     is_json, is_text = F.col("object").isNotNull(), F.col("written_at").isNotNull()
     return (
-        with_parsed_object(job_log.select("log_id", "message").distinct(), "message", "object")
+        _with_object(job_log.select("log_id", "message").distinct())
         .withColumn("written_at", F.when(stamp != "", stamp.try_cast("timestamp_ntz")))
         .select(
             "log_id",

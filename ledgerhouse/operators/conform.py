@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerhouse.functions.casting import can_fail, typed_sql
+from ledgerhouse.functions.casting import can_fail, cuts_fraction_sql, typed_sql
 from ledgerhouse.functions.columns import names_where, quoted
 
 
@@ -29,18 +29,25 @@ def cast_text_columns(rows: DataFrame, column_types: Mapping[str, str]) -> DataF
 
 
 def cast_and_list_failures(
-    rows: DataFrame, column_types: Mapping[str, str], failures: str
+    rows: DataFrame, column_types: Mapping[str, str], failures: str, whole_integers: bool = False
 ) -> DataFrame:
-    """Like :func:`cast_text_columns`, and name in ``failures`` the columns whose text was lost."""
-    fallible = {name.lower() for name, data_type in column_types.items() if can_fail(data_type)}
-    checked = [name for name in rows.columns if name.lower() in fallible]
+    """Like :func:`cast_text_columns`, and name in ``failures`` the columns whose text was lost.
+
+    With ``whole_integers``, an integer with a fraction other than zero is unreadable too.
+    """
+    declared = {name.lower(): data_type for name, data_type in column_types.items()}
+    checked = [name for name in rows.columns if can_fail(declared.get(name.lower(), "string"))]
     filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in checked)
     lost = {
         name: F.expr(f"{failures}[{at}] AND {quoted(name)} IS NULL")
         for at, name in enumerate(checked)
     }
-    marked = rows.withColumn(failures, F.expr(f"array({filled})"))
-    return cast_text_columns(marked, column_types).withColumn(failures, names_where(lost))
+    marked = {failures: F.expr(f"array({filled})")}
+    for name in checked if whole_integers else ():
+        is_cut = cuts_fraction_sql(quoted(name), declared[name.lower()])
+        marked[name] = F.expr(f"if({is_cut}, NULL, {quoted(name)})")
+    typed = cast_text_columns(rows.withColumns(marked), column_types)
+    return typed.withColumn(failures, names_where(lost))
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.casting import DAY_SHAPE, can_fail, unreadable_sql
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.sources.recordings import Recording
-from ledgerhouse.workspace import control_frame
+from ledgerhouse.workspace import materialize
 
 # The shape that a cell needs for each proposed type. Only the first two overlap; the first wins.
 TYPE_SHAPES = {
@@ -68,15 +68,18 @@ def infer_types(recording: Recording, required_percent: int = 95) -> DataFrame:
 
 
 def count_cast_failures(recording: Recording) -> DataFrame:
-    """Per good run and typed column, the cells that arrived null and those lost in typing."""
-    data_types = sorted(filter(can_fail, recording.schemas.data_types()))
-    columns = control_frame(
+    """Per good run and typed column, the cells that arrived null and those lost in typing.
+
+    Floating-point columns are left out, as their values are approximate anyway.
+    """
+    fallible = filter(can_fail, recording.schemas.data_types())
+    data_types = sorted(name for name in fallible if name.lower() not in ("float", "double"))
+    columns = materialize(
         recording.sound()
         .run_columns()
         .join(recording.declared_columns(), ["table_name", "column_name"])
         .where(F.col("data_type").isin(data_types))
-        .select(*_RUN_POSITION, "column_name", "data_type"),
-        "typed result columns",
+        .select(*_RUN_POSITION, "column_name", "data_type")
     )
     cells = recording.rows.select(
         "run_id", "row_id", F.posexplode("cells").alias("position", "text")
@@ -92,7 +95,7 @@ def count_cast_failures(recording: Recording) -> DataFrame:
         )
     )
     # Carrying text through the aggregate would force a sort of all cells; it is fetched by row id.
-    counts = control_frame(counts, "typed result columns")
+    counts = materialize(counts)
     examples = recording.rows.join(counts, ["run_id", "row_id"]).selectExpr(
         *_RUN_POSITION, "cells[position] AS first_failed_text"
     )

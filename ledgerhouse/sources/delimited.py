@@ -1,13 +1,12 @@
 """Delimited text files (RFC 4180) with a declared schema.
 
-A field without any characters is null, while ``""`` is empty text. Fields may hold line breaks, so
-a file is read by one task: deliver a large table as many files.
+A field without any characters is null, while ``""`` is empty text.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +20,21 @@ _MALFORMED = "_malformed_record"
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a sender writes its files. A named line end keeps line breaks in fields intact."""
+    """How a sender writes its files.
+
+    Without a ``line_end``, the first header tells whether it is CRLF or LF. A file whose fields may
+    hold line breaks is read by one task; without ``breaks_in_fields``, large files are split.
+    """
 
     separator: str = ","
-    line_end: str = "\n"
+    line_end: str | None = None
+    breaks_in_fields: bool = True
 
     def options(self) -> dict[str, str]:
         """Options under which Spark reads or writes such records without altering a value."""
         return {
             "sep": self.separator,
-            "lineSep": self.line_end,
+            "lineSep": self.line_end or "\n",
             "escape": '"',
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
@@ -47,13 +51,17 @@ def read_delimited(
     the library's rules, since Spark's CSV reader would take ``12,50`` for 1250. A header that
     differs from the schema fails the read.
     """
+    if dialect.line_end is None:
+        # Spark's own detection would also rewrite the line breaks within fields.
+        header = spark.read.text(path, lineSep="\n").first()
+        dialect = replace(dialect, line_end="\r\n" if header and header[0].endswith("\r") else "\n")
     text_schema = StructType([StructField(name, StringType()) for name in schema.names])
     records = spark.read.options(**dialect.options()).csv(
         path,
         schema=text_schema.add(_MALFORMED, StringType()),
         header=True,
         enforceSchema=False,
-        multiLine=True,
+        multiLine=dialect.breaks_in_fields,
         columnNameOfCorruptRecord=_MALFORMED,
         # With the default, the empty text, Spark would read a quoted empty field as null too.
         nullValue=uuid.uuid4().hex,
@@ -68,7 +76,7 @@ def read_delimited(
     )
     record_text = F.coalesce(_MALFORMED, F.to_csv("_text", dialect.options()))
     is_bad = F.size(violations) > 0
-    return cast_and_list_failures(traced, types, "violations").select(
+    return cast_and_list_failures(traced, types, "violations", whole_integers=True).select(
         *names,
         violations.alias("violations"),
         F.when(is_bad, record_text).alias("record_text"),

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from typing import Any
 
@@ -17,7 +17,8 @@ Procedure = Callable[..., pa.RecordBatchReader]
 
 FETCHED_SCHEMA = "is_header boolean, row_id bigint, cells array<string>"
 # A row's id is its call's number followed by this many bits for its place in the call's result.
-_PLACE_BITS = 40
+PLACE_BITS = 40
+_PLAIN_TYPES = {str, bool, int, float, Decimal, date, datetime}
 
 
 def fetch_results(
@@ -26,7 +27,7 @@ def fetch_results(
     """Make the numbered calls. Each yields a header row with its column names, then its rows."""
     for call_no, arguments in calls:
         result = procedure(*arguments)
-        row_id = call_no << _PLACE_BITS
+        row_id = call_no << PLACE_BITS
         header = [pa.array([name], pa.string()) for name in result.schema.names]
         yield _as_cells(header, 1, row_id, is_header=True)
         for batch in result:
@@ -70,11 +71,23 @@ class DatabaseProcedure:
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
             cursor.execute(self.statement, arguments)
+            # A procedure may report the row counts of its inner statements before its result.
+            while cursor.description is None and hasattr(cursor, "nextset") and cursor.nextset():
+                pass
             schema = pa.schema([(column[0], pa.string()) for column in cursor.description or ()])
             yield schema
             while schema.names and (rows := cursor.fetchmany(self.fetch_size)):
-                columns = [[_as_text(value) for value in column] for column in zip(*rows)]
-                yield pa.record_batch(columns, schema=schema)
+                yield pa.record_batch(list(map(_text_column, zip(*rows))), schema=schema)
+
+
+def _text_column(values: tuple[Any, ...]) -> pa.Array:
+    """Arrow converts a column of one plain type at once; any other goes value by value."""
+    kinds = set(map(type, values)) - {type(None)}
+    if len(kinds) <= 1 and kinds <= _PLAIN_TYPES:
+        with suppress(pa.ArrowException, OverflowError, TypeError):
+            column = pa.array(values)
+            return (column.cast(pa.int8()) if kinds == {bool} else column).cast(pa.string())
+    return pa.array(map(_as_text, values), pa.string())
 
 
 def _as_text(value: Any) -> str | None:
@@ -87,5 +100,5 @@ def _as_text(value: Any) -> str | None:
     if isinstance(value, Decimal):
         return format(value, "f")
     if isinstance(value, bytes | bytearray | memoryview):
-        return value.hex().upper()
+        return f"0x{value.hex().upper()}"
     return str(value)

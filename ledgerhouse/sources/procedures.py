@@ -21,26 +21,17 @@ from pyspark.sql import functions as F
 from ledgerhouse.errors import ConfigurationError, SchemaError, SourceError
 from ledgerhouse.functions.columns import quoted
 from ledgerhouse.sources import procedure_client
-from ledgerhouse.sources.procedure_client import FETCHED_SCHEMA, Procedure, fetch_results
-from ledgerhouse.workspace import materialize_and_measure
+from ledgerhouse.sources.procedure_client import (
+    FETCHED_SCHEMA,
+    PLACE_BITS,
+    Procedure,
+    fetch_results,
+)
+from ledgerhouse.workspace import control_rows, materialize_and_measure
 
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(procedure_client)
 
-_LEAST_CELLS_PER_TASK = 250_000
-_CELLS_PER_FILE_SPLIT = 50_000_000
-
-
-def _spread(rows: DataFrame, cell_count: int) -> DataFrame:
-    """Share a result of middle size among the cores; a small or a large one is not shuffled.
-
-    Text compresses so well that such a result fills only a file split or two, yet is slow to type.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, cell_count // _LEAST_CELLS_PER_TASK)
-    splits = 1 + cell_count // _CELLS_PER_FILE_SPLIT
-    return rows.repartition(tasks, "row_id") if tasks >= 2 * splits else rows
-
 
 @dataclass(frozen=True)
 class ProcedureResult:
@@ -64,8 +55,12 @@ class ProcedureResult:
         if repeated:
             raise SchemaError("procedure result", repeated)
         cells = (f"get(cells, {at}) AS {quoted(name)}" for at, name in enumerate(self.column_names))
-        rows = _spread(self.rows, self.row_count * len(self.column_names))
-        return rows.selectExpr(*keep, *cells)
+        return self.rows.selectExpr(*keep, *cells)
+
+    def rows_by_call(self) -> dict[int, int]:
+        """The row counts of the calls that returned any, by their place in the argument lists."""
+        calls = self.rows.groupBy(F.shiftright("row_id", PLACE_BITS)).count()
+        return dict(control_rows(calls, "calls"))
 
 
 @dataclass(frozen=True)
@@ -89,11 +84,12 @@ def call_procedure(
     Rows stream in batches from the source to shared storage, so no result has to fit in memory and
     later steps never call the source again. The read fails as a whole if a call fails or if calls
     return different columns. A lost task repeats its calls, so the procedure must only read.
+    Each call is a task of its own, unless ``max_connections`` makes calls share fewer tasks.
     """
     if not argument_lists:
         raise ConfigurationError("a procedure must be called at least once")
     calls = [tuple(arguments) for arguments in argument_lists]
-    tasks = min(len(calls), max_connections or spark.sparkContext.defaultParallelism)
+    tasks = min(len(calls), max_connections or len(calls))
 
     def fetch(task_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in task_numbers:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.sources.catalog import RESULT_PREFIX, DeclaredSchemas
 from ledgerhouse.sources.procedures import ProcedureCall, ProcedureResult
 from ledgerhouse.sources.tables import read_tables
-from ledgerhouse.workspace import control_rows
 
 
 def is_sound_run() -> Column:
@@ -59,6 +59,10 @@ class Recording:
     def of_tables(self, *table_names: str) -> Recording:
         return replace(self, runs=self.runs.where(F.col("table_name").isin(*table_names)))
 
+    def without(self, done: DataFrame) -> Recording:
+        """Only the runs whose ``run_id`` is not among the ``done``."""
+        return replace(self, runs=self.runs.join(done.select("run_id"), "run_id", "left_anti"))
+
     def with_rows(self, rows: DataFrame) -> Recording:
         return replace(self, rows=rows)
 
@@ -69,7 +73,7 @@ class Recording:
     def counted_runs(self) -> DataFrame:
         """The runs with their ``row_count``."""
         counts = self.rows.groupBy("run_id").agg(F.count("*").alias("row_count"))
-        return self.runs.join(counts, "run_id", "left").fillna({"row_count": 0})
+        return self.runs.drop("row_count").join(counts, "run_id", "left").fillna({"row_count": 0})
 
     def good(self) -> Recording:
         """Only the good runs, each with its ``row_count``."""
@@ -87,9 +91,10 @@ class Recording:
             "table_name", F.substr("table_name", F.lit(len(RESULT_PREFIX) + 1))
         )
 
-    def text_rows(self, table_name: str, columns: Sequence[str]) -> DataFrame:
-        """The rows of all runs of a table, with the lower-case ``columns`` taken from their cells.
+    def text_rows(self, table_name: str, columns: Mapping[str, str], prefix: str = "") -> DataFrame:
+        """The rows of all runs of a table, with lower-case ``columns`` taken from their cells.
 
+        ``columns`` maps those names to the result's, and the rows' own columns get the ``prefix``.
         Runs may order and spell their columns differently, so each run's positions are looked up
         once and travel to its rows. A repeated name counts where it first occurs, and an absent
         column is null.
@@ -99,31 +104,28 @@ class Recording:
             wanted -> int(array_position(transform(column_names, name -> lower(name)), wanted)) - 1
         ) AS positions"""
         layouts = self.of_tables(table_name).runs.selectExpr("run_id", positions)
+        names = map(quoted, columns.values())
         return skew_safe_join(self.rows, layouts, ["run_id"]).selectExpr(
-            *self.rows.columns,
-            *(f"get(cells, positions[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)),
+            *(f"{name} AS {prefix}{name}" for name in self.rows.columns),
+            *(f"get(cells, positions[{at}]) AS {name}" for at, name in enumerate(names)),
         )
 
     def typed_rows(self, table_name: str) -> DataFrame:
-        """:meth:`text_rows` for the declared columns, cast to their declared types.
-
-        The table's run ids reach the scan as a filter, so the results of other tables are skipped.
-        """
+        """:meth:`text_rows` for the declared columns, cast to their declared types."""
         types = self.schemas.result_types(table_name)
-        runs = control_rows(self.of_tables(table_name).runs.select("run_id"), "procedure runs")
-        own = self.with_rows(self.rows.where(F.col("run_id").isin([run.run_id for run in runs])))
-        return cast_text_columns(own.text_rows(table_name, list(types)).drop("cells"), types)
+        text = self.text_rows(table_name, {name: name for name in types})
+        return cast_text_columns(text.drop("cells"), types)
 
     def calls(self) -> dict[str, list[ProcedureCall]]:
-        """Each table's calls in the order they were made, ready to be played back."""
+        """Each table's calls in the order they were made, ready to be played back one by one."""
         calls = defaultdict(list)
-        runs = control_rows(self.counted_runs(), "procedure runs")
-        for run in sorted(runs, key=lambda run: (run.started_at, run.run_id)):
+        for run in self.counted_runs().toLocalIterator():
             fetch = partial(self._play_back, run)
             calls[run.table_name].append(
                 ProcedureCall(run.run_id, run.call_text, run.started_at, fetch)
             )
-        return dict(calls)
+        made = attrgetter("started_at", "run_id")
+        return {table_name: sorted(listed, key=made) for table_name, listed in calls.items()}
 
     def _play_back(self, run: Row) -> ProcedureResult:
         if run.error_text is not None:

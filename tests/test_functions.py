@@ -118,10 +118,14 @@ def test_json_fields_need_one_whole_object_and_the_right_type(spark):
         '{"s":5,"n":"12","l":"a"}': (True, None, None, None),
         '{"s":{"s":"a"},"n":1.0,"l":[]}': (True, None, None, []),
         '{"S":"a","n":99999999999999999999}': (True, None, None, None),
+        '{"s":"a","n":1,"s":"b","x":{"k":1,"k":2},"l":["c"]}': (True, "b", 1, ["c"]),
+        '{"s":{"k":1,"k":2},"n":2}': (True, None, 2, None),
+        '{"n":1,"n":2} x': (False, None, None, None),
+        '{"n":NaN}': (False, None, None, None),
         **dict.fromkeys(broken, (False, None, None, None)),
     }
     messages = frame(spark, "message string", [(message,) for message in expected])
-    fields = json_fields.with_parsed_object(messages, "message", "parsed").select(
+    fields = json_fields.with_parsed_object(messages, "message", "parsed", "snl").select(
         "message",
         F.col("parsed").isNotNull(),
         json_fields.text_field("parsed", "s"),

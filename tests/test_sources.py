@@ -2,14 +2,17 @@
 
 import sqlite3
 from contextlib import closing
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
 from ledgerhouse.errors import ConfigurationError, SchemaError, SourceError
+from ledgerhouse.operators.conform import conform
 from ledgerhouse.plans.extract import ingest_files
 from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.sources.catalog import DeclaredSchemas, list_partitions, register_folder
@@ -38,7 +41,7 @@ def test_calls_are_gathered_as_text_in_fetch_order(spark, source, max_connection
     result = call_procedure(spark, procedure, [[1], [9], [2], [None]], max_connections)
     assert (result.column_names, result.row_count) == (["Line_ID", "Memo"], 5)
     fetched = [row[1:] for row in sorted(values(result.as_text("row_id")))]
-    assert fetched == [("1", " a "), ("2", ""), ("3", None), ("4", "0F"), ("5", "1.5")]
+    assert fetched == [("1", " a "), ("2", ""), ("3", None), ("4", "0x0F"), ("5", "1.5")]
 
 
 def test_a_result_without_rows_still_names_its_columns(spark, source):
@@ -64,12 +67,25 @@ def test_calls_must_agree_on_their_columns(spark):
         call_procedure(spark, procedure, [["a"], ["b"]])
 
 
-@pytest.mark.parametrize(("row_count", "is_shuffled"), [(9, False), (10**7, True), (10**13, False)])
-def test_only_a_result_of_middle_size_is_shuffled_for_typing(spark, capsys, row_count, is_shuffled):
+def test_typing_shuffles_at_no_size(spark, capsys):
     rows = spark.range(3).selectExpr("id AS row_id", "array('x') AS cells")
-    ProcedureResult(["a"], rows, row_count).as_text().explain()
-    has_cores_to_spare = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in capsys.readouterr().out) == (is_shuffled and has_cores_to_spare)
+    for row_count in (9, 10**7, 10**13):
+        ProcedureResult(["a"], rows, row_count).as_text().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_leading_row_counts_are_skipped_and_values_survive_a_round_trip(spark):
+    schema = "a binary, b boolean, c decimal(20,8), d timestamp_ntz, e date, f double, g bigint"
+    moment = datetime(2021, 3, 14, 2, 30, 0, 5)
+    sent = [
+        (b"terms\xff", True, Decimal("1E-8"), moment, moment.date(), 1e-7, -(2**63)),
+        (b"", False, Decimal("-12.5"), None, None, 0.1, None),
+    ]
+    descriptions = iter([None, [(name,) for name in "abcdefg"]])
+    cursor = Mock(description=None, fetchmany=Mock(side_effect=[sent, []]))
+    cursor.nextset = lambda: cursor.configure_mock(description=next(descriptions)) or True
+    text = DatabaseProcedure(lambda: Mock(cursor=lambda: cursor), "EXEC t")().read_all()
+    assert_rows(conform(spark.createDataFrame(text), schema), sent)
 
 
 def test_recorded_cells_are_found_by_name_in_every_run(spark):
@@ -113,6 +129,26 @@ def test_unreadable_records_are_quarantined_with_their_text_and_file(spark, tmp_
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_both_line_ends_are_read_and_integers_must_be_whole(spark, tmp_path, line_end):
+    records = ["id,amount,memo", '7.00,1,"a\r\nb\n"', "185.22,2,x", "3,,", ""]
+    (tmp_path / "sent.csv").write_bytes(line_end.join(records).encode())
+    found = read_delimited(spark, str(tmp_path), StructType.fromDDL(FILE_SCHEMA))
+    assert_rows(
+        found.drop("record_text", "file_name"),
+        [(7, 1, "a\r\nb\n", []), (None, 2, "x", ["id"]), (3, None, None, [])],
+    )
+
+
+def test_a_file_without_breaks_in_its_fields_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "sent.csv").write_text("id,amount,memo\n" + "1,2,x\n" * 1000)
+    schema, dialect = StructType.fromDDL(FILE_SCHEMA), Dialect(breaks_in_fields=False)
+    found = read_delimited(spark, str(tmp_path), schema, dialect)
+    tasks = values(found.where("size(violations) = 0"), "spark_partition_id()")
+    assert len(tasks) == 1000 and len(set(tasks)) > 2
+
+
 def test_a_header_that_differs_from_the_schema_fails_the_read(spark, tmp_path):
     (tmp_path / "sent.csv").write_text("amount,id,memo\n1,2,swapped\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
