@@ -87,10 +87,14 @@ def newest_deliveries(deliveries: DataFrame) -> dict[int, int]:
     return dict(control_rows(newest, "delivered months"))
 
 
-def delivery_for_month(chosen: Mapping[int, int]) -> Column:
-    """The ``delivery_id`` chosen for a row's month, or null."""
+def delivery_for_month_sql(chosen: Mapping[int, int]) -> str:
+    """SQL for the ``delivery_id`` chosen for a row's month, or null."""
     pairs = ", ".join(f"{month}, {delivery_id}L" for month, delivery_id in chosen.items())
-    return F.expr(f"CAST(map({pairs}) AS map<int, bigint>)[process_month]")
+    return f"CAST(map({pairs}) AS map<int, bigint>)[process_month]"
+
+
+def delivery_for_month(chosen: Mapping[int, int]) -> Column:
+    return F.expr(delivery_for_month_sql(chosen))
 
 
 def rows_of_deliveries(deliveries: DataFrame, chosen: Mapping[int, int]) -> DataFrame:

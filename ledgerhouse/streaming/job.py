@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-from threading import Lock
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,6 @@ from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.storage import Storage
 from ledgerhouse.workspace import new_folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
-
 
 class StreamJob(ABC):
     """Follows Parquet files that arrive in an inbox. Output and progress live under ``location``.
@@ -29,7 +25,6 @@ class StreamJob(ABC):
 
     input_schema: str
     output_mode = "append"
-    keeps_state = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -50,35 +45,22 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, interval: str | None = None, max_files_per_batch: int = 10_000
     ) -> StreamingQuery:
-        """Resume from saved progress: every ``interval``, or else until the inbox is done."""
+        """Resume from saved progress: every ``interval``, or else until the inbox is done.
+
+        A job with state keeps for good the ``spark.sql.shuffle.partitions`` of its first start.
+        """
         arrivals = self.spark.readStream.schema(self.input_schema).options(
             maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.transform(arrivals.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/progress")
             .trigger(**trigger)
             .foreachBatch(self.store)
+            .start()
         )
-        with _one_partition_per_core(self.spark) if self.keeps_state else nullcontext():
-            return writer.start()
-
-
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Lower the shuffle partitions while a stream starts and copies the session's settings.
-
-    It opens a state store for each partition in every batch, and Spark cannot coalesce those.
-    """
-    with _STARTING:
-        partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(partitions, spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,21 +13,19 @@ from ledgerhouse.functions.months import is_valid_month
 from ledgerhouse.ledger import (
     DELIVERY_SCHEMA,
     LEDGER_SCHEMA,
+    delivery_for_month_sql,
     in_valid_months,
     newest_deliveries,
     rows_of_deliveries,
 )
 from ledgerhouse.operators.conform import conform
+from ledgerhouse.operators.ranking import first_per_key
 from ledgerhouse.sinks.folders import read_or_empty, replace_folder
-from ledgerhouse.sinks.month_stage import FOLDER_COLUMNS, MonthStage, with_folder_columns
-from ledgerhouse.sinks.warehouse import (
-    delete_table_partitions,
-    ensure_table,
-    replace_table_partitions,
-)
-from ledgerhouse.sources.catalog import list_partitions
+from ledgerhouse.sinks.month_stage import FOLDER_COLUMNS, folder_name, with_folder_columns
+from ledgerhouse.sinks.versions import VersionedFolder
+from ledgerhouse.sources.catalog import define_view, full_name, register_folder
 from ledgerhouse.streaming.job import StreamJob
-from ledgerhouse.streaming.tables import KeyedTable, append_unseen
+from ledgerhouse.streaming.tables import LayeredTable
 from ledgerhouse.workspace import run_side_by_side
 
 
@@ -36,23 +36,24 @@ class MonthStaging(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.stage = MonthStage(spark, location, "transaction_data")
+        schema = ", ".join([LEDGER_SCHEMA, *(f"{name} string" for name in FOLDER_COLUMNS)])
+        self.stage = LayeredTable(spark, f"{location}/transaction_data", schema, FOLDER_COLUMNS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return with_folder_columns(arrivals, "process_month", load="stream")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(batch, batch_id, self.stage.folder, "line_id", FOLDER_COLUMNS)
+        self.stage.add_unseen(batch, batch_id, "line_id")
 
     def read(self) -> DataFrame:
-        return self.stage.read_by_folder(StructType.fromDDL(LEDGER_SCHEMA))
+        return self.stage.read().select(folder_name().alias("folder"), "*").drop(*FOLDER_COLUMNS)
 
 
 class FactTotals(StreamJob):
     """Keeps national totals per month and account code current.
 
     The state is one row per month and code, so it needs no watermark, and a line of any age still
-    reaches its month.
+    reaches its month. The old totals stay readable while a batch is computed.
     """
 
     input_schema = """
@@ -60,7 +61,6 @@ class FactTotals(StreamJob):
         transaction_type int, balance_currency_id bigint, amount_balance decimal(18,2)
     """
     output_mode = "complete"
-    keeps_state = True
     totals_schema = """
         process_month int, account_code int, row_count bigint, amount_national decimal(38,6),
         last_posted_at timestamp_ntz
@@ -76,6 +76,7 @@ class FactTotals(StreamJob):
     ):
         super().__init__(spark, location)
         self.accounts, self.rates, self.rules = accounts, rates, rules
+        self.totals = VersionedFolder(spark, f"{location}/totals", self.totals_schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -89,91 +90,107 @@ class FactTotals(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        replace_folder(batch, f"{self.location}/totals")
+        self.totals.replace(batch)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.location}/totals", self.totals_schema)
+        return self.totals.read()
 
 
 class LineUpsert(StreamJob):
-    """Keeps one current row per line: that of its latest delivery."""
+    """Keeps one current row per line: that of its latest delivery.
+
+    Delivered rows are stored apart from the opening ones, which they hide on reading. So a batch
+    writes its own rows, and the opening ledger is never rewritten.
+    """
 
     input_schema = DELIVERY_SCHEMA
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        values = [name for name in StructType.fromDDL(DELIVERY_SCHEMA).names if name != "line_id"]
-        self.table = KeyedTable(
+        self.opening = f"{location}/opening"
+        self.delivered = LayeredTable(
             spark,
-            f"{location}/lines",
+            f"{location}/delivered",
             DELIVERY_SCHEMA,
-            keys=["line_id"],
-            segment=F.when(is_valid_month("process_month"), F.col("process_month")).otherwise(0),
-            # Inside a struct, the null delivery of an opening row sorts below every delivery.
-            combine=F.max_by(F.struct(*values), F.struct("delivery_id")),
+            condense=lambda rows: first_per_key(rows, ["line_id"], [F.desc("delivery_id")]),
         )
 
     def open_with(self, ledger: DataFrame) -> None:
         """Load the lines that exist before any delivery."""
-        self.table.load(conform(ledger.distinct(), DELIVERY_SCHEMA))
+        replace_folder(conform(ledger.distinct(), DELIVERY_SCHEMA), self.opening)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, batch_id)
+        self.delivered.add(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        delivered = self.delivered.read()
+        opening = read_or_empty(self.spark, self.opening, DELIVERY_SCHEMA)
+        return delivered.unionByName(opening.join(delivered, "line_id", "left_anti"))
 
 
 class MonthPublishing(StreamJob):
     """Keeps each month of a warehouse table at its newest delivery, which may arrive in pieces.
 
-    The table is partitioned by month, delivery and batch. A piece of the newest delivery becomes a
-    partition of its own and outdated partitions are dropped, so no stored row is ever rewritten,
-    and a repeated batch replaces itself.
+    The pieces lie in the table ``<table>_pieces``, partitioned by layer, month and delivery, and
+    ``table`` is a view that picks the partitions in force. Redefining the view publishes a whole
+    batch in one step, so no reader sees a month twice or not at all. Outdated pieces are dropped
+    when their layers merge.
     """
 
     input_schema = DELIVERY_SCHEMA
-    _PARTITIONS = ("process_month", "delivery_id", "batch_id")
-    _OPENING_BATCH = -1
+    _PARTITIONS = ("process_month", "delivery_id")
+    _OPENING_LAYER = "opening"
 
-    def __init__(self, spark: SparkSession, location: str, table: str):
+    def __init__(self, spark: SparkSession, location: str, database: str, table: str):
         super().__init__(spark, location)
-        self.table = table
-        schema = StructType.fromDDL(f"{DELIVERY_SCHEMA}, batch_id bigint")
-        ensure_table(spark, table, schema, self._PARTITIONS)
+        self.database, self.table = database, table
+        self.pieces = LayeredTable(spark, f"{location}/pieces", DELIVERY_SCHEMA, self._PARTITIONS)
+        self.rejected = LayeredTable(spark, f"{location}/rejected", DELIVERY_SCHEMA)
+        self._expose()
 
     def open_with(self, ledger: DataFrame) -> None:
         """Load the rows that exist before any delivery."""
-        self._insert(conform(in_valid_months(ledger), DELIVERY_SCHEMA), self._OPENING_BATCH)
+        rows = conform(in_valid_months(ledger), DELIVERY_SCHEMA).hint("rebalance", "process_month")
+        replace_folder(rows, f"{self.pieces.folder}/layer={self._OPENING_LAYER}", self._PARTITIONS)
+        self._expose()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(~is_valid_month("process_month"))
         run_side_by_side(
             self.spark,
             lambda: self._publish(batch, batch_id),
-            lambda: replace_folder(rejected, f"{self.location}/rejected/batch_id={batch_id}"),
+            lambda: self.rejected.add(rejected, batch_id),
         )
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.table).drop("batch_id")
+        return self.spark.table(full_name(self.database, self.table))
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        stored = list_partitions(self.spark, self.table)
-        newest = newest_deliveries(batch)
-        for partition in stored:
-            month, delivery_id = partition["process_month"], partition["delivery_id"]
-            if delivery_id is not None:
-                newest[month] = max(delivery_id, newest.get(month, delivery_id))
-
-        self._insert(rows_of_deliveries(batch, newest), batch_id)
-        outdated = [
-            partition
-            for partition in stored
-            if partition["delivery_id"] != newest.get(partition["process_month"])
-        ]
-        delete_table_partitions(self.spark, self.table, outdated)
-        self.spark.catalog.refreshTable(self.table)
-
-    def _insert(self, rows: DataFrame, batch_id: int) -> None:
-        tagged = rows.withColumn("batch_id", F.lit(batch_id))
-        replace_table_partitions(tagged, self.table, self._PARTITIONS)
+        newest = self._newest()
+        for month, delivery_id in newest_deliveries(batch).items():
+            newest[month] = max(delivery_id, newest.get(month, delivery_id))
+        in_force = replace(self.pieces, condense=lambda rows: rows_of_deliveries(rows, newest))
+        in_force.add(batch, batch_id, newest=list(newest.items()))
+        self._expose()
+
+    def _newest(self) -> dict[int, int]:
+        """The highest delivery that has arrived for each month."""
+        return dict(self.pieces.notes().get("newest", ()))
+
+    def _expose(self) -> None:
+        pieces = register_folder(
+            self.spark,
+            self.database,
+            f"{self.table}_pieces",
+            self.pieces.folder,
+            ("layer", *self._PARTITIONS),
+            StructType.fromDDL(f"{DELIVERY_SCHEMA}, layer string"),
+        )
+        layers = ", ".join(f"'{layer}'" for layer in (self._OPENING_LAYER, *self.pieces.layers()))
+        define_view(
+            self.spark,
+            full_name(self.database, self.table),
+            f"""SELECT {", ".join(StructType.fromDDL(DELIVERY_SCHEMA).names)} FROM {pieces}
+                WHERE layer IN ({layers})
+                  AND delivery_id <=> {delivery_for_month_sql(self._newest())}""",
+        )

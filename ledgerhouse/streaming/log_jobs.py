@@ -10,23 +10,22 @@ from pyspark.sql import functions as F
 from ledgerhouse.functions.timestamps import time_slot, timestamp_literal
 from ledgerhouse.monitoring.messages import JOB_LOG_SCHEMA, with_event_fields
 from ledgerhouse.operators.sessions import with_session_start
-from ledgerhouse.sinks.folders import read_or_empty, replace_folder
+from ledgerhouse.sinks.versions import VersionedFolder
 from ledgerhouse.streaming.job import StreamJob, cached
-from ledgerhouse.streaming.tables import KeyedTable, append_unseen, written_ahead
+from ledgerhouse.streaming.tables import LayeredTable
 
-_SEGMENT_LENGTH = timedelta(days=7)
+_WEEK = timedelta(days=7)
 
 
 class FailureAlarms(StreamJob):
     """Counts each job's finishes and failures in sliding windows, and flags the alarming ones.
 
     Spark's state holds the ids of finish events and the open counts. Late events must count, so
-    there is no watermark; each batch rewrites only the weeks whose windows changed.
+    there is no watermark; each batch writes only the windows that it changed.
     """
 
     input_schema = JOB_LOG_SCHEMA
     output_mode = "update"
-    keeps_state = True
 
     def __init__(
         self,
@@ -42,14 +41,12 @@ class FailureAlarms(StreamJob):
         # A window's counts only grow, so its newest version is the greatest.
         finishes, failures = F.max("finish_count"), F.max("failed_count")
         is_alarm = (failures >= min_failures) & (failures >= finishes * min_failure_share)
-        self.table = KeyedTable(
+        self.table = LayeredTable(
             spark,
             f"{location}/alarms",
             """job_name string, window_start timestamp_ntz, finish_count bigint,
                failed_count bigint, is_alarm boolean""",
-            keys=["job_name", "window_start"],
-            segment=time_slot("window_start", _SEGMENT_LENGTH),
-            combine=F.struct(
+            condense=lambda rows: rows.groupBy("job_name", "window_start").agg(
                 finishes.alias("finish_count"),
                 failures.alias("failed_count"),
                 is_alarm.alias("is_alarm"),
@@ -69,9 +66,9 @@ class FailureAlarms(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Spark saves its state only if the batch is computed, which a repeated merge skips.
+            # Spark saves its state only if the batch is computed, which a repeated add skips.
             batch.count()
-            self.table.merge(batch, batch_id)
+            self.table.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -87,14 +84,12 @@ class RunTracking(StreamJob):
     ):
         super().__init__(spark, location)
         self.allowed = allowed
-        self.table = KeyedTable(
+        self.table = LayeredTable(
             spark,
             f"{location}/runs",
             """job_run_id bigint, started_at timestamp_ntz, finished_at timestamp_ntz,
                heard_at timestamp_ntz""",
-            keys=["job_run_id"],
-            segment=time_slot("heard_at", _SEGMENT_LENGTH),
-            combine=F.struct(
+            condense=lambda rows: rows.groupBy("job_run_id").agg(
                 F.min("started_at").alias("started_at"),
                 F.max("finished_at").alias("finished_at"),
                 F.max("heard_at").alias("heard_at"),
@@ -110,8 +105,7 @@ class RunTracking(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.table.merge(batch, batch_id)
+        self.table.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         """Each run's state, judged on reading: a run is lost by time passing, not by a new row."""
@@ -149,14 +143,15 @@ class FailureIncidents(StreamJob):
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, location)
         self.gap = gap
-        self.failures = f"{location}/failures"
+        self.failures = LayeredTable(spark, f"{location}/failures", self.failure_schema, ["week"])
+        self.incidents = VersionedFolder(spark, f"{location}/incidents", self.incident_schema)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
             with_event_fields(arrivals)
             .where("event = 'finish' AND status = 'failed'")
             .select("log_id", "job_name", "table_name", "logged_at")
-            .withColumn("week", time_slot("logged_at", _SEGMENT_LENGTH))
+            .withColumn("week", time_slot("logged_at", _WEEK))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -164,18 +159,11 @@ class FailureIncidents(StreamJob):
             earliest = batch.select(F.min("logged_at")).first()[0]
             if earliest is None:
                 return
-            append_unseen(batch, batch_id, self.failures, "log_id", ["week"])
-        incidents = written_ahead(
-            self.spark,
-            f"{self.location}/pending",
-            self.incident_schema,
-            batch_id,
-            lambda: self._regrouped_from(earliest),
-        )
-        replace_folder(incidents, f"{self.location}/incidents")
+            self.failures.add_unseen(batch, batch_id, "log_id")
+        self.incidents.replace(self._regrouped_from(earliest))
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.location}/incidents", self.incident_schema)
+        return self.incidents.read()
 
     def _regrouped_from(self, earliest: datetime) -> DataFrame:
         """All incidents, of which those that a failure at ``earliest`` cannot reach are copied."""
@@ -183,8 +171,8 @@ class FailureIncidents(StreamJob):
         stored = self.read()
         reopened_at = stored.where(is_reachable).select(F.min("opened_at")).first()[0]
         since = timestamp_literal(min(earliest, reopened_at or earliest))
-        recent = read_or_empty(self.spark, self.failures, self.failure_schema).where(
-            (F.col("week") >= time_slot(since, _SEGMENT_LENGTH)) & (F.col("logged_at") >= since)
+        recent = self.failures.read().where(
+            (F.col("week") >= time_slot(since, _WEEK)) & (F.col("logged_at") >= since)
         )
         regrouped = (
             with_session_start(recent, ["job_name"], "logged_at", self.gap, "opened_at")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.sources.catalog import full_name, new_database
+from ledgerhouse.sources.catalog import new_database
 from ledgerhouse.sources.recordings import Recording
 from ledgerhouse.sources.tables import read_table, read_tables
 from ledgerhouse.streaming.job import replay
@@ -35,8 +35,8 @@ def stream_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse ledger with each reloaded month at its newest delivery."""
     ledger, reloads = read_tables(spark, data_dir, "transaction_data", "transaction_reloads")
-    table = full_name(new_database(spark, "warehouse"), "ledger")
-    job = MonthPublishing(spark, new_folder(spark, "publish"), table)
+    database = new_database(spark, "warehouse")
+    job = MonthPublishing(spark, new_folder(spark, "publish"), database, "ledger")
     job.open_with(ledger)
     return replay(reloads, job).select(
         "process_month", "delivery_id", "line_id", "account_id", "amount_balance"

@@ -10,23 +10,29 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators.conform import cast_and_list_failures
 from ledgerhouse.operators.joins import skew_safe_join
-from ledgerhouse.sinks.folders import read_like, read_or_empty, replace_partitions
+from ledgerhouse.sinks.folders import read_like, replace_partitions
 from ledgerhouse.sources.recordings import Recording, is_sound_run
 from ledgerhouse.storage import child_folder
 from ledgerhouse.streaming.job import StreamJob
+from ledgerhouse.streaming.tables import LayeredTable
 from ledgerhouse.workspace import control_rows, run_concurrently
 
+_OWN = "ingest__"
+
 
 class RawIngest(StreamJob):
     """Sends each row to its table's raw folder, to quarantine, or nowhere, and counts them per run.
 
     A row is quarantined if typing would lose any of its cells, and discarded if its run is unknown,
     failed or without sound column names. Of ``recording``, only the runs and the catalog are used.
-    Every output has a folder per batch, so a repeated batch replaces itself::
+    Every table has a folder per batch, so a repeated batch replaces itself::
+
+        tables/<table>/ingest__destination=raw/ingest__batch_id=0/
+        tables/<table>/ingest__destination=quarantine/ingest__batch_id=0/
 
-        tables/<table>/destination=raw/batch_id=0/
-        tables/<table>/destination=quarantine/batch_id=0/    with cells and failed_columns
-        counts/batch_id=0/
+    The job's own columns, such as a quarantined row's ``ingest__cells`` and
+    ``ingest__failed_columns``, have that prefix. A source column that has it too gets it a second
+    time, so the two kinds can never clash.
     """
 
     input_schema = "row_id bigint, run_id bigint, cells array<string>"
@@ -39,6 +45,14 @@ class RawIngest(StreamJob):
         self.recording = recording
         self.schemas = recording.schemas
         self.table_columns = _columns_by_table(recording.sound())
+        self.counts = LayeredTable(
+            spark,
+            f"{location}/counts",
+            self.counts_schema,
+            condense=lambda rows: rows.groupBy("run_id", "destination", "table_name").agg(
+                *(F.sum(name).alias(name) for name in ("row_count", "failed_cells"))
+            ),
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def ingest(table: str) -> DataFrame:
@@ -49,38 +63,38 @@ class RawIngest(StreamJob):
             reduce(DataFrame.union, stored, self._discarded(batch))
             .groupBy("run_id", "destination", "table_name")
             .agg(F.count("*").alias("row_count"), F.sum("failed_cells").alias("failed_cells"))
-            .withColumn("batch_id", F.lit(batch_id))
         )
-        replace_partitions(counts, f"{self.location}/counts", ["batch_id"], rebalance=False)
+        self.counts.add(counts, batch_id)
 
     def read(self) -> DataFrame:
-        return (
-            read_or_empty(self.spark, f"{self.location}/counts", self.counts_schema)
-            .groupBy("run_id", "destination", "table_name")
-            .agg(*(F.sum(name).alias(name) for name in ("row_count", "failed_cells")))
-        )
+        return self.counts.read()
 
     def table_folder(self, table: str) -> str:
         return child_folder(f"{self.location}/tables", table)
 
     def _ingest(self, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
         """Type and store one table's rows in a single pass, and tell where each of them went."""
-        text = self.recording.sound().with_rows(batch).text_rows(table, self.table_columns[table])
-        typed = cast_and_list_failures(text, self.schemas.result_types(table), "failed_columns")
-        is_bad = F.size("failed_columns") > 0
-        routed = typed.withColumns(
+        names = {name: _stored_name(name) for name in self.table_columns[table]}
+        declared = self.schemas.result_types(table)
+        types = {_stored_name(name): data_type for name, data_type in declared.items()}
+        run_id, cells, failures, destination, batch_no = (
+            _OWN + name for name in ("run_id", "cells", "failed_columns", "destination", "batch_id")
+        )
+        text = self.recording.sound().with_rows(batch).text_rows(table, names, _OWN)
+        is_bad = F.size(failures) > 0
+        routed = cast_and_list_failures(text, types, failures).withColumns(
             {
-                "cells": F.when(is_bad, F.col("cells")),
-                "destination": F.when(is_bad, "quarantine").otherwise("raw"),
-                "batch_id": F.lit(batch_id),
+                cells: F.when(is_bad, F.col(cells)),
+                destination: F.when(is_bad, "quarantine").otherwise("raw"),
+                batch_no: F.lit(batch_id),
             }
         )
         folder = self.table_folder(table)
-        replace_partitions(routed, folder, ["destination", "batch_id"], rebalance=False)
+        replace_partitions(routed, folder, [destination, batch_no], rebalance=False)
         return (
             read_like(routed, folder)
-            .where(F.col("batch_id") == batch_id)
-            .select("run_id", "destination", F.lit(table), F.size("failed_columns"))
+            .where(F.col(batch_no) == batch_id)
+            .select(run_id, destination, F.lit(table), F.size(failures))
         )
 
     def _discarded(self, batch: DataFrame) -> DataFrame:
@@ -92,6 +106,10 @@ class RawIngest(StreamJob):
         )
 
 
+def _stored_name(source_column: str) -> str:
+    return _OWN + source_column if source_column.startswith(_OWN) else source_column
+
+
 def _columns_by_table(recording: Recording) -> dict[str, list[str]]:
     """Every column that some run of a table returns, in the order in which they first appear."""
     seen = (

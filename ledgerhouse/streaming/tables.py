@@ -1,128 +1,102 @@
-"""Parquet tables that batches update exactly once.
+"""Parquet tables that batches update exactly once, at a cost that follows the batch.
 
 Copies and corrections may arrive any time later, so what has been seen can never be forgotten. That
-memory is the output table itself, which is pruned by partition and key range when it is consulted,
-rather than a state store that would grow to a second copy of it.
+memory is the output table itself rather than a state store that would grow to a second copy of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.sinks.folders import read_or_empty, replace_folder, replace_partitions
-from ledgerhouse.storage import Storage
-from ledgerhouse.workspace import control_rows, distinct_values
+from ledgerhouse.operators.conform import conform
+from ledgerhouse.sinks.versions import Commits
+from ledgerhouse.workspace import control_rows, small_frame
 
-
-def written_ahead(
-    spark: SparkSession, folder: str, schema: str, batch_id: int, compute: Callable[[], DataFrame]
-) -> DataFrame:
-    """A batch's new version of stored rows, complete in ``folder`` before any old row is replaced.
-
-    A batch that was interrupted while replacing them finds this copy again and does not compute it
-    anew from a half-replaced table.
-    """
-    storage, marker = Storage(spark, folder), f"{folder}/_batch.json"
-    if not (storage.exists(marker) and storage.read_json(marker) == batch_id):
-        replace_folder(compute(), folder)
-        storage.write_json(marker, batch_id)
-    return spark.read.schema(schema).parquet(folder)
-
-
-def append_unseen(
-    batch: DataFrame, batch_id: int, folder: str, key: str, partition_by: Sequence[str]
-) -> None:
-    """Add the rows whose ``key`` no earlier batch has stored. Rows that share a key are copies.
-
-    A batch owns the ``batch_id`` subfolders that it writes, so a repeated batch replaces itself.
-    """
-    rows = batch.distinct().withColumn("batch_id", F.lit(batch_id))
-    if batch_id > 0:
-        spans = _key_spans(batch, partition_by, key)
-        stored = read_or_empty(batch.sparkSession, folder, rows.schema).where(
-            (F.col("batch_id") < batch_id) & _within(spans, key)
-        )
-        for column in partition_by:
-            stored = stored.where(F.col(column).isin(list({span[column] for span in spans})))
-        rows = rows.join(stored, key, "left_anti").select(*rows.columns)
-    replace_partitions(rows, folder, [*partition_by, "batch_id"])
+# This many layers of one level are merged into one of the next. Stored tables depend on it.
+FAN_IN = 4
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, of which a merge rewrites only the segments it touches.
+class LayeredTable:
+    """A table to which each batch adds a folder, its layer. Layers merge like a counter's digits.
 
-    ``segment`` is an integer without nulls, such as a month, that places a new key; a key then
-    stays in its segment. ``combine`` aggregates all rows of a key to a struct of the other columns.
-    It must not depend on their order or repeats.
+    After n batches there are O(log n) layers, and a row has been rewritten O(log n) times. Which
+    layers count follows from n alone, so a merge takes effect with the same switch as its batch.
+    ``condense`` drops or combines superseded rows. It is applied on writing and on reading, and its
+    final result must not depend on how often or to which parts.
     """
 
     spark: SparkSession
-    location: str
+    folder: str
     schema: str
-    keys: Sequence[str]
-    segment: Column
-    combine: Column
+    partition_by: Sequence[str] = ()
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self) -> DataFrame:
-        return self._stored().drop("segment")
-
-    def load(self, rows: DataFrame) -> None:
-        """Start the table anew from rows with unique keys."""
-        placed = rows.withColumn("segment", self.segment).hint("rebalance", "segment")
-        replace_folder(placed, self._folder, ["segment"])
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        merged = written_ahead(
-            self.spark,
-            f"{self.location}/pending",
-            self._stored_schema,
-            batch_id,
-            lambda: self._merged_segments(batch),
+        return self.condense(self._rows_of(self.layers()))
+
+    def layers(self) -> list[str]:
+        """The layers that count; layer L lies in the subfolder ``layer=L``."""
+        return _layers_after(self._commits.last()[0])
+
+    def notes(self) -> dict[str, Any]:
+        """What the last batch was added with, its ``batch_id`` included."""
+        return self._commits.last()[1]
+
+    def add(self, batch: DataFrame, batch_id: int, **notes: Any) -> None:
+        """Store a batch, unless it has been stored before."""
+        count, last = self._commits.last()
+        if last.get("batch_id") == batch_id:
+            return
+        before, after = set(_layers_after(count)), set(_layers_after(count + 1))
+        [layer] = after - before
+        merged = conform(batch, self.schema).unionByName(self._rows_of(sorted(before - after)))
+        notes["batch_id"] = batch_id
+        self._commits.write(
+            count + 1, self.condense(merged), f"layer={layer}", self.partition_by, **notes
         )
-        replace_partitions(merged, self._folder, ["segment"])
-
-    def _merged_segments(self, batch: DataFrame) -> DataFrame:
-        stored, incoming = self._stored(), batch.withColumn("new_segment", self.segment)
-        spans = _key_spans(incoming, ["new_segment"], self.keys[0])
-        nearby = stored.where(_within(spans, self.keys[0]))
-        matched = nearby.join(batch.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        touched = {*distinct_values(matched, "segment"), *(span.new_segment for span in spans)}
-        return (
-            stored.where(F.col("segment").isin(list(touched)))
-            .unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(
-                self.combine.alias("combined"),
-                F.coalesce(F.min("segment"), F.min("new_segment")).alias("segment"),
+
+    def add_unseen(self, batch: DataFrame, batch_id: int, key: str) -> None:
+        """Add the rows whose ``key`` is not stored yet. Rows that share a key must be copies.
+
+        Only the batch's partitions are consulted, each within the range of the batch's keys in it.
+        """
+        ends = F.min(key).alias("lowest"), F.max(key).alias("highest")
+        spans = control_rows(batch.groupBy(*self.partition_by).agg(*ends), "partitions in a batch")
+        in_spans = (
+            reduce(
+                and_,
+                (F.col(name) == span[name] for name in self.partition_by),
+                F.col(key).between(span.lowest, span.highest),
             )
-            .select(*self.keys, "combined.*", "segment")
+            for span in spans
         )
-
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, self._folder, self._stored_schema)
-
-    @property
-    def _folder(self) -> str:
-        return f"{self.location}/rows"
+        nearby = self.read().where(reduce(or_, in_spans, F.lit(False))).select(key)
+        self.add(batch.dropDuplicates([key]).join(nearby, key, "left_anti"), batch_id)
 
     @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, segment bigint"
-
-
-def _key_spans(batch: DataFrame, partition_by: Sequence[str], key: str) -> list[Row]:
-    """The batch's partitions, each with its ``lowest`` and ``highest`` key."""
-    ends = (F.min(key).alias("lowest"), F.max(key).alias("highest"))
-    return control_rows(batch.groupBy(*partition_by).agg(*ends), "partitions in a batch")
-
-
-def _within(spans: list[Row], key: str) -> Column:
-    """A filter to the batch's key range, by which Parquet skips stored row groups."""
-    if not spans:
-        return F.lit(False)
-    return F.col(key).between(min(s.lowest for s in spans), max(s.highest for s in spans))
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.folder)
+
+    def _rows_of(self, layers: Sequence[str]) -> DataFrame:
+        if not layers:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, layer string")
+        folders = (f"{self.folder}/layer={layer}" for layer in layers)
+        return conform(reader.option("basePath", self.folder).parquet(*folders), self.schema)
+
+
+def _layers_after(batches: int) -> list[str]:
+    """Each digit of the number of batches tells how many layers its level has."""
+    return [
+        f"level{level}_{place}"
+        for level in range(batches.bit_length())
+        for place in range(batches // FAN_IN**level % FAN_IN)
+    ]

@@ -66,20 +66,20 @@ def test_totals_are_current_after_each_batch(spark, folder):
     assert_rows(job.read(), [(202103, 1602, 3, 30, minute(9))])
 
 
-def test_newest_delivery_wins_a_month_even_in_mixed_pieces(spark, folder, table):
-    job = MonthPublishing(spark, folder, table)
+def test_newest_delivery_wins_a_month_even_in_mixed_pieces(spark, folder, database):
+    job = MonthPublishing(spark, folder, database, "ledger")
     job.open_with(ledger(spark, [line(1), line(2, process_month=202104)]))
     deliver(job, [line(3, delivery_id=2), line(4, delivery_id=1)])
     invalid = line(6, delivery_id=3, process_month=0)
     deliver(job, [line(3, delivery_id=2), line(5, delivery_id=1), invalid])
     assert_rows(job.read().select("line_id", "delivery_id"), [(2, None), (3, 2), (3, 2)])
-    assert_rows(spark.read.parquet(f"{folder}/rejected").select("line_id"), [(6,)])
+    assert_rows(job.rejected.read().select("line_id"), [(6,)])
 
 
-def test_upsert_replaces_lines_whole_and_leaves_other_segments_alone(spark, folder):
+def test_upsert_replaces_lines_whole_and_writes_only_what_was_delivered(spark, folder):
     job = LineUpsert(spark, folder)
     job.open_with(ledger(spark, [line(1), line(1), line(2, process_month=202001)]))
-    untouched = {file for file in data_files(folder) if "202001" in file.parent.name}
+    untouched = data_files(folder)
     deliver(job, [line(1, delivery_id=2, process_month=202104, amount_tech=None)])
     deliver(job, [line(1, delivery_id=1), line(3, delivery_id=1, process_month=None)])
     assert_rows(
@@ -87,6 +87,20 @@ def test_upsert_replaces_lines_whole_and_leaves_other_segments_alone(spark, fold
         [(1, 2, 202104, None), (2, None, 202001, Decimal(10)), (3, 1, None, Decimal(10))],
     )
     assert untouched and all(map(Path.exists, untouched))
+    assert spark.read.parquet(job.delivered.folder).count() == 3
+
+
+def test_a_crash_before_the_switch_shows_no_month_twice(spark, folder, database):
+    job = MonthPublishing(spark, folder, database, "ledger")
+    job.open_with(ledger(spark, [line(0)]))
+    for number in range(1, 7):
+        batch = frame(spark, job.input_schema, [line(number, delivery_id=number)])
+        with patch.object(job, "_expose", side_effect=InterruptedError):
+            with pytest.raises(InterruptedError):
+                job.store(batch, number)
+        assert_rows(job.read().select("line_id"), [(number - 1,)])
+        job.store(batch, number)
+    assert_rows(job.read().select("line_id"), [(6,)])
 
 
 def test_raw_rows_are_typed_quarantined_or_discarded(spark, folder):
@@ -109,8 +123,9 @@ def test_raw_rows_are_typed_quarantined_or_discarded(spark, folder):
         ],
     )
     stored = spark.read.parquet(job.table_folder("t"))
+    shown = ["ingest__destination", "note", "a", "ingest__cells", "ingest__failed_columns"]
     assert_rows(
-        stored.select("destination", "note", "a", "cells", "failed_columns"),
+        stored.select(*shown),
         [
             ("raw", "x", 1, None, []),
             ("raw", None, None, None, []),
@@ -119,6 +134,14 @@ def test_raw_rows_are_typed_quarantined_or_discarded(spark, folder):
     )
 
 
+def test_source_columns_may_have_the_names_of_the_jobs_own(spark, folder):
+    names = ["Batch_ID", "Row_ID", "cells", "positions", "destination", "ingest__batch_id"]
+    job = RawIngest(spark, folder, recording(spark, {}, {"column_names": names}))
+    job.store(frame(spark, job.input_schema, [(1, 1, list("abcdef"))]), 0)
+    stored = spark.read.parquet(job.table_folder("t"))
+    assert_rows(stored.select(*names[:-1], "ingest__ingest__batch_id"), [tuple("abcdef")])
+
+
 def test_a_late_failure_raises_the_alarm_of_its_own_hour(spark, folder):
     job = FailureAlarms(spark, folder)
     deliver(job, [failure(1, 0), failure(2, 59), failure(3, 60), failure(4, 50_000)])
@@ -127,14 +150,14 @@ def test_a_late_failure_raises_the_alarm_of_its_own_hour(spark, folder):
     assert_rows(job.read().where("is_alarm"), [("load", minute(0), 3, 3, True)])
 
 
-def test_state_has_at_most_one_partition_per_core(spark, folder, configure):
-    configure({"spark.sql.shuffle.partitions": "5000"})
+def test_state_has_the_partitions_that_the_user_asks_for(spark, folder, configure):
+    configure({"spark.sql.shuffle.partitions": "19"})
     frame(spark, FailureAlarms.input_schema, [failure(1, 0)]).write.parquet(f"{folder}/inbox")
     query = FailureAlarms(spark, folder).start(f"{folder}/inbox")
     query.awaitTermination()
     partitions = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
-    assert partitions == {spark.sparkContext.defaultParallelism}
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert partitions == {19}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "19"
 
 
 @pytest.mark.parametrize("kind", [FailureAlarms, RunTracking, FailureIncidents])
