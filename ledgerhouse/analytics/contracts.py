@@ -12,7 +12,6 @@ from ledgerhouse.operators.cleansing import trim_columns
 from ledgerhouse.operators.joins import left_join_to_many, skew_safe_join
 from ledgerhouse.operators.ordered import with_row_numbers
 from ledgerhouse.operators.ranking import first_per_key
-from ledgerhouse.workspace import control_rows, small_frame
 
 REGULAR, SPECIAL = 1, 2
 # What may change about a contract from one extract to the next.
@@ -41,6 +40,32 @@ def contracts_with_partners(
     return left_join_to_many(listings, shares, CONTRACT_KEY).fillna({"partner_id": 0})
 
 
+def contract_terms(regular: DataFrame, special: DataFrame, partners: DataFrame) -> DataFrame:
+    """:func:`contracts_with_partners` as each distinct listing with its number of ``copies``."""
+    listings = contract_listings(regular, special).where(none_null(CONTRACT_KEY))
+    shares = partners.groupBy(*CONTRACT_KEY).agg(F.count("*").alias("partner_rows"))
+    return skew_safe_join(
+        listings.groupBy(*listings.columns).count(), shares, CONTRACT_KEY, "left"
+    ).selectExpr(*listings.columns, "count * coalesce(partner_rows, 1) AS copies")
+
+
+def contract_matches(regular: DataFrame, special: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each contract's rows in the three tables, and in :func:`contracts_with_partners`."""
+    kind = F.col("customer_type")
+    match_count = F.expr("(regular_rows + special_rows) * greatest(partner_rows, 1)")
+    return (
+        contract_listings(regular, special)
+        .unionByName(partners.select(*CONTRACT_KEY), allowMissingColumns=True)
+        .groupBy(*CONTRACT_KEY)
+        .agg(
+            F.count_if(kind == REGULAR).alias("regular_rows"),
+            F.count_if(kind == SPECIAL).alias("special_rows"),
+            F.count_if(kind.isNull()).alias("partner_rows"),
+        )
+        .withColumn("match_count", match_count)
+    )
+
+
 def build_contract_dimension(
     regular: DataFrame, special: DataFrame, partners: DataFrame
 ) -> DataFrame:
@@ -83,12 +108,8 @@ def build_contract_history(extracts: DataFrame, runs: DataFrame) -> DataFrame:
     ``extracts`` holds the runs' typed rows with ``run_id`` and ``row_id``; within a run the last
     row of a key counts. ``ended_by`` is ``changed``, ``removed``, or null for a current version.
     """
-    ordered = sorted(control_rows(runs.select("started_at", "run_id"), "extraction runs"))
-    timeline = small_frame(
-        runs.sparkSession,
-        ({"run_no": number, **run.asDict()} for number, run in enumerate(ordered)),
-        "run_no int, run_id bigint, started_at timestamp_ntz",
-    )
+    made = ["started_at", "run_id"]
+    timeline = with_row_numbers(runs.select(*made), made, "run_no")
     listed = trim_columns(extracts.where(none_null(CONTRACT_KEY)), ["customer_id"])
     states = first_per_key(
         skew_safe_join(listed, timeline, ["run_id"]), [*CONTRACT_KEY, "run_no"], [F.desc("row_id")]

@@ -3,21 +3,21 @@
 The ledger is shuffled once, for a grouping that includes the transaction and so has no hot key.
 Accounts and rates are joined as they are stored, which lets Spark see how small they are and
 broadcast them. The contract list grows with the business; it is joined after the grouping, in a way
-that splits a hot contract.
+that splits a hot contract on either side, and repeated listings and partners are multiplied last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.analytics.contracts import contracts_with_partners
+from ledgerhouse.analytics.contracts import contract_matches, contract_terms
 from ledgerhouse.functions.months import is_valid_month, previous_month
 from ledgerhouse.ledger import CONTRACT_KEY, OWN_CONTRACT_NATURES, with_effective_key
-from ledgerhouse.operators.joins import skew_safe_join
+from ledgerhouse.operators.joins import left_join_in_parts, repeat_rows, skew_safe_join
 from ledgerhouse.sources.catalog import full_name
 from ledgerhouse.sources.tables import read_tables
 
@@ -113,6 +113,10 @@ class FactSources:
     special_contracts: DataFrame
     partners: DataFrame
 
+    @property
+    def contract_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.regular_contracts, self.special_contracts, self.partners
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> FactSources:
         return cls(*read_tables(spark, data_dir, *FACT_TABLES))
@@ -121,6 +125,10 @@ class FactSources:
     def from_database(cls, spark: SparkSession, database: str) -> FactSources:
         return cls(*(spark.table(full_name(database, table)) for table in FACT_TABLES))
 
+    def fact_of(self, ledger: DataFrame) -> DataFrame:
+        """The fact of other ledger rows, with these accounts, rates and contracts."""
+        return ledger_fact(replace(self, ledger=ledger))
+
 
 def convert_lines(
     ledger: DataFrame, accounts: DataFrame, rates: DataFrame, rules: FactRules = FactRules()
@@ -179,11 +187,26 @@ def ledger_fact(
 ) -> DataFrame:
     """The fact: each group once per listing and partner of its contract, or once if unlisted.
 
-    Any ``grain`` that includes the contract key gives the same sums. A coarser one spares a report
-    most of the shuffle, and a finer one can build the facts of several deliveries in one pass.
+    Any ``grain`` that includes the contract key gives the same sums. A finer one can build the
+    facts of several deliveries in one pass.
+    """
+    terms = contract_terms(*sources.contract_tables).withColumnRenamed(
+        "customer_type", "contract_type"
+    )
+    counted = left_join_in_parts(fact_groups(sources, rules, grain), terms, CONTRACT_KEY)
+    return repeat_rows(counted, "copies").select(*grain, *FACT_VALUES)
+
+
+def counted_fact(
+    sources: FactSources, rules: FactRules = FactRules(), grain: Sequence[str] = FACT_GRAIN
+) -> DataFrame:
+    """Each group once, with the ``fact_rows`` that :func:`ledger_fact` makes of it.
+
+    A report multiplies by that number instead of forming the rows. A coarser ``grain`` that still
+    includes the contract key spares it most of the shuffle as well.
     """
-    terms = contracts_with_partners(
-        sources.regular_contracts, sources.special_contracts, sources.partners
-    ).select(*CONTRACT_KEY, F.col("customer_type").alias("contract_type"), "start_date", "end_date")
+    matches = contract_matches(*sources.contract_tables).where("match_count > 1")
     groups = fact_groups(sources, rules, grain)
-    return skew_safe_join(groups, terms, CONTRACT_KEY, "left").select(*grain, *FACT_VALUES)
+    return skew_safe_join(groups, matches, CONTRACT_KEY, "left").selectExpr(
+        *groups.columns, "coalesce(match_count, 1) AS fact_rows"
+    )

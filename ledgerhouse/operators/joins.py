@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.functions.columns import spare_name
+from ledgerhouse.functions.columns import quoted, spare_name
+
+_CROWDED_KEYS = 1000
+_COPIES_PER_BLOCK = 1 << 16
 
 
 def skew_safe_join(
@@ -39,3 +42,50 @@ def left_join_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     """
     unmatched = skew_safe_join(left, right.select(*keys).distinct(), keys, "left_anti")
     return skew_safe_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
+def left_join_in_parts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int = 1000
+) -> DataFrame:
+    """Like :func:`left_join_to_many`, for distinct right rows and a left side too dear to repeat.
+
+    A crowded key's right rows are dealt into parts, and its left rows go to every part. That is
+    done for the thousand most crowded keys, a list that Spark knows to be small. Any other key
+    holds less than a thousandth of the right rows, and is joined in one part.
+    """
+    parts, part, found = (spare_name(name, left, right) for name in ("_parts", "_part", "_found"))
+    crowded = (
+        right.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_part).alias(parts))
+        .where(F.col(parts) > 1)
+        .orderBy(F.desc(parts), *keys)
+        .limit(_CROWDED_KEYS)
+    )
+    part_count = F.coalesce(parts, F.lit(1))
+    repeated = skew_safe_join(left, crowded, keys, "left").withColumn(
+        part, F.explode(F.sequence(F.lit(0), part_count - 1))
+    )
+    dealt = skew_safe_join(right, crowded, keys, "left").withColumns(
+        {part: F.pmod(F.xxhash64(*map(quoted, right.columns)), part_count), found: F.lit(True)}
+    )
+    return (
+        skew_safe_join(repeated, dealt.drop(parts), [*keys, part], "left")
+        .where(F.col(found) | F.isnull(parts))
+        .drop(parts, part, found)
+    )
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Every row as often as its column ``copies``, which is dropped, says; at least once.
+
+    Copies are made in two steps, so no list is longer than a small part of their number.
+    """
+    block, copy = spare_name("_block", rows), spare_name("_copy", rows)
+    count = F.greatest(F.col(copies), F.lit(1))
+    last_in_block = F.least(F.col(block) + _COPIES_PER_BLOCK - 1, count)
+    return (
+        rows.withColumn(block, F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_BLOCK))))
+        .withColumn(copy, F.explode(F.sequence(block, last_in_block)))
+        .drop(copies, block, copy)
+    )

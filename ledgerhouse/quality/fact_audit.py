@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhouse.analytics.contracts import REGULAR, SPECIAL, contract_listings
+from ledgerhouse.analytics.contracts import contract_matches
 from ledgerhouse.analytics.fact import ACCOUNT_KEY, FactRules, FactSources, fact_groups
 from ledgerhouse.analytics.rates import CURRENCY_MONTH
 from ledgerhouse.functions.months import is_valid_month, next_month
@@ -94,21 +94,7 @@ def audit_fanout(sources: FactSources, rules: FactRules = FactRules()) -> DataFr
 
     The multiplication is worked out from counts; the multiplied rows are never formed.
     """
-    kind = F.col("customer_type")
-    matches = (
-        contract_listings(sources.regular_contracts, sources.special_contracts)
-        .unionByName(sources.partners.select(*CONTRACT_KEY), allowMissingColumns=True)
-        .groupBy(*CONTRACT_KEY)
-        .agg(
-            F.count_if(kind == REGULAR).alias("regular_rows"),
-            F.count_if(kind == SPECIAL).alias("special_rows"),
-            F.count_if(kind.isNull()).alias("partner_rows"),
-        )
-        .withColumn(
-            "match_count", F.expr("(regular_rows + special_rows) * greatest(partner_rows, 1)")
-        )
-        .where("match_count > 1")
-    )
+    matches = contract_matches(*sources.contract_tables).where("match_count > 1")
     amounts = (
         fact_groups(sources, rules)
         .groupBy(*CONTRACT_KEY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.months import year_of
@@ -29,17 +29,23 @@ def create_risk_view(spark: SparkSession, view: str, fact_table: str, product_ta
     )
 
 
-def roll_up(fact: DataFrame) -> DataFrame:
+def total_national() -> Column:
+    """The national amount of all ``fact_rows`` that a counted row stands for."""
+    return (F.col("amount_national") * F.col("fact_rows")).cast("decimal(38,6)")
+
+
+def roll_up(counted: DataFrame) -> DataFrame:
     """Debit, credit and net with subtotals; ``depth`` counts the levels that a row is grouped by.
 
-    Subtotals are taken from the finest groups, so fact rows are not copied once per level.
+    Each row of ``counted`` stands for its ``fact_rows``. Subtotals are taken from the finest
+    groups, so rows are not copied once per level.
     """
-    amount = F.col("amount_national")
+    amount = total_national()
     finest = (
-        fact.withColumn("process_year", year_of("process_month"))
+        counted.withColumn("process_year", year_of("process_month"))
         .groupBy(*ROLLUP_LEVELS)
         .agg(
-            F.count("*").alias("fact_rows"),
+            F.sum("fact_rows").alias("fact_rows"),
             F.sum(F.greatest(amount, F.lit(0))).alias("debit"),
             F.sum(F.least(amount, F.lit(0))).alias("credit"),
         )

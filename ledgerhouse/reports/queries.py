@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.analytics.build import write_output
-from ledgerhouse.analytics.fact import FactSources, ledger_fact
+from ledgerhouse.analytics.fact import FactSources, counted_fact, ledger_fact
 from ledgerhouse.ledger import CONTRACT_KEY, REPORTING_PERIOD
 from ledgerhouse.plans.publish import publish_dimension_rows, publish_fact_rows
 from ledgerhouse.reports import balances, dashboards, portfolio, statements
@@ -14,14 +14,11 @@ from ledgerhouse.sources.tables import read_table, read_tables
 from ledgerhouse.workspace import new_folder
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger_fact(FactSources.from_folder(spark, data_dir))
-
-
 def _fact_sums(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The fact's amounts by contract, month and ``columns`` only."""
+    """The fact's national amounts by contract, month and ``columns`` only."""
     grain = [*CONTRACT_KEY, "process_month", *columns]
-    return ledger_fact(FactSources.from_folder(spark, data_dir), grain=grain)
+    counted = counted_fact(FactSources.from_folder(spark, data_dir), grain=grain)
+    return counted.withColumn("amount_national", dashboards.total_national())
 
 
 def reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +27,7 @@ def reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, products, view = (
         full_name(database, name) for name in ("fact_ledger", "dim_product", "business_by_risk")
     )
-    publish_fact_rows(_fact(spark, data_dir), fact, "process_month")
+    publish_fact_rows(ledger_fact(FactSources.from_folder(spark, data_dir)), fact, "process_month")
     publish_dimension_rows(read_table(spark, data_dir, "product_info"), products)
     dashboards.create_risk_view(spark, view, fact, products)
     return spark.table(view)
@@ -38,7 +35,7 @@ def reporting_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """National amounts with subtotals by year, company, branch and account code."""
-    return dashboards.roll_up(_fact(spark, data_dir))
+    return dashboards.roll_up(counted_fact(FactSources.from_folder(spark, data_dir)))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:

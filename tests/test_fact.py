@@ -7,7 +7,13 @@ from decimal import Decimal
 import pytest
 
 from ledgerhouse.analytics.contracts import contracts_with_partners
-from ledgerhouse.analytics.fact import FactRules, FactSources, convert_lines, ledger_fact
+from ledgerhouse.analytics.fact import (
+    FactRules,
+    FactSources,
+    convert_lines,
+    counted_fact,
+    ledger_fact,
+)
 from ledgerhouse.ledger import CONTRACT_KEY_SCHEMA, CONTRACT_SCHEMA
 from ledgerhouse.plans.backfill import backfill_rates
 from ledgerhouse.plans.publish import publish_fact_rows
@@ -145,3 +151,15 @@ def test_backfill_rebuilds_the_corrected_month_and_the_next_only(spark, sources,
     rebuilt = ledger_fact(replace(tables, rates=rates))
     assert_rows(spark.table(table).select(*rebuilt.columns), rebuilt.collect())
     assert march and set(march) <= set(spark.table(table).inputFiles())
+
+
+def test_a_contract_that_is_hot_on_both_sides_is_split_and_reports_only_count_it(spark, sources):
+    terms = [contract(1, start_date=date.fromordinal(730_000 + day)) for day in range(8000)]
+    hot = replace(
+        sources(*map(line, range(20))),
+        regular_contracts=frame(spark, CONTRACT_SCHEMA, terms),
+        partners=frame(spark, CONTRACT_KEY_SCHEMA, [contract(1)] * 3),
+    )
+    assert_rows(counted_fact(hot).select("fact_rows"), [(24_000,)] * 20)
+    per_term = ledger_fact(hot).groupBy("start_date").count()
+    assert_rows(per_term.groupBy("count").agg({"*": "count"}), [(60, 8000)])

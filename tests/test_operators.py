@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators.changes import merge_rows, state_stretches
 from ledgerhouse.operators.cleansing import cleanse, keep_first_of_repeats
 from ledgerhouse.operators.conform import cast_and_list_failures, cast_text_columns, conform
-from ledgerhouse.operators.joins import left_join_to_many, skew_safe_join
+from ledgerhouse.operators.joins import (
+    left_join_in_parts,
+    left_join_to_many,
+    repeat_rows,
+    skew_safe_join,
+)
 from ledgerhouse.operators.ranking import commonest_value
 from ledgerhouse.operators.sql_steps import run_sql
 from tests.rows import assert_rows, frame
@@ -17,6 +22,21 @@ def test_join_matches_across_integer_widths_but_never_on_null(spark):
     expected = [(1, "x", "p"), (1, "x", "q"), (2, "y", None), (None, "z", None)]
     assert_rows(skew_safe_join(left, right, ["key"], "left"), expected)
     assert_rows(left_join_to_many(left, right, ["key"]), expected)
+    assert_rows(left_join_in_parts(left, right, ["key"], rows_per_part=1), expected)
+
+
+def test_a_key_that_is_crowded_on_the_right_is_joined_by_several_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    right = spark.range(2000).selectExpr("0L AS key", "id AS term")
+    joined = left_join_in_parts(spark.range(2).toDF("key"), right, ["key"], rows_per_part=50)
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2001 and max(sizes) < 700
+
+
+def test_rows_are_repeated_any_number_of_times(spark):
+    rows = frame(spark, "id int, copies bigint", [(1, None), (2, 2), (3, 65_536), (4, 140_000)])
+    counted = repeat_rows(rows, "copies").groupBy("id").count()
+    assert_rows(counted, [(1, 1), (2, 2), (3, 65_536), (4, 140_000)])
 
 
 def test_join_splits_a_hot_key_even_against_a_side_grouped_by_it(spark, configure, capsys):

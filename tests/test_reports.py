@@ -27,13 +27,14 @@ def test_balances_fill_gaps_and_restart_the_year(spark):
 
 def test_rollup_tells_a_null_company_from_a_subtotal(spark):
     fact = frame(spark, FACT_SCHEMA, [(202101, 5, 1), (202102, -2, None), (202103, None, None)])
+    counted = fact.selectExpr("*", "if(company_id = 1, 3, 1) AS fact_rows")
     assert_rows(
-        dashboards.roll_up(fact).where("depth <= 2").drop("branch_id", "account_code"),
+        dashboards.roll_up(counted).where("depth <= 2").drop("branch_id", "account_code"),
         [
-            (0, None, None, 3, 5, -2, 3),
-            (1, 2021, None, 3, 5, -2, 3),
+            (0, None, None, 5, 15, -2, 13),
+            (1, 2021, None, 5, 15, -2, 13),
             (2, 2021, None, 2, 0, -2, -2),
-            (2, 2021, 1, 1, 5, 0, 5),
+            (2, 2021, 1, 3, 15, 0, 15),
         ],
     )
 
