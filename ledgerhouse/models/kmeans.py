@@ -8,6 +8,7 @@ is then refined on all rows, one aggregation per pass, until hardly any row chan
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,19 +16,30 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.workspace import control_rows
 
-GRID_CELLS = 32_768
-STARTS = 24
-SETTLED_SHARE = 0.995
 
+@dataclass(frozen=True)
+class Effort:
+    """How hard k-means tries; more of each gives a lower cost at best and takes longer.
 
-def cluster_labels(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> Column:
+    It makes ``starts`` starts on a summary of at most ``grid_cells`` cells, and stops refining once
+    the share ``settled_share`` of all rows keeps its cluster. A share of 1 asks for convergence.
+    """
+
+    grid_cells: int = 32_768
+    starts: int = 24
+    settled_share: float = 0.995
+
+
+def cluster_labels(
+    rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, effort: Effort = Effort()
+) -> Column:
     """Fit ``k`` clusters to stored, non-empty ``rows`` and return each row's cluster, from 0.
 
     Fewer clusters are used only if there are fewer distinct points.
     """
-    points, weights = _grid_summary(rows, features)
+    points, weights = _grid_summary(rows, features, effort.grid_cells)
     generator = np.random.default_rng(seed)
-    starts = (_fit_weighted(points, weights, k, generator) for _ in range(STARTS))
+    starts = (_fit_weighted(points, weights, k, generator) for _ in range(effort.starts))
     _, centres = min(starts, key=lambda start: start[0])
 
     labels = F.lit(-1)
@@ -42,7 +54,7 @@ def cluster_labels(rows: DataFrame, features: Sequence[str], k: int, seed: int =
             "clusters",
         )
         stayed, members = (sum(row[name] for row in clusters) for name in ("stayed", "members"))
-        if stayed >= SETTLED_SHARE * members and len(clusters) == len(centres):
+        if stayed >= effort.settled_share * members and len(clusters) == len(centres):
             return labels
         labels, centres = relabelled, [row.mean for row in sorted(clusters)]
 
@@ -73,9 +85,11 @@ def _topped_up(
     return centres
 
 
-def _grid_summary(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the row count of each occupied cell of a grid with at most ``GRID_CELLS``."""
-    steps = int(GRID_CELLS ** (1 / len(features)))
+def _grid_summary(
+    rows: DataFrame, features: Sequence[str], max_cells: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the row count of each occupied cell of a grid with at most ``max_cells``."""
+    steps = int(max_cells ** (1 / len(features)))
     extremes = (F.array(*map(extreme, features)) for extreme in (F.min, F.max))
     lows, highs = rows.select(*extremes).first()
     cell = (
@@ -85,7 +99,7 @@ def _grid_summary(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray,
     summary = rows.groupBy(*cell).agg(
         F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("weight")
     )
-    cells = sorted(control_rows(summary, "grid cells", GRID_CELLS))
+    cells = sorted(control_rows(summary, "grid cells", max_cells))
     return np.array([row.mean for row in cells]), np.array([row.weight for row in cells], float)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.analytics.customers import with_clean_customer_id
 from ledgerhouse.ledger import distinct_lines
-from ledgerhouse.models.kmeans import cluster_labels
+from ledgerhouse.models.kmeans import Effort, cluster_labels
 from ledgerhouse.workspace import materialize_and_measure
 
 FEATURES = ("activity", "magnitude", "claim_share")
@@ -28,7 +28,9 @@ def customer_behaviour(ledger: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(ledger: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+def segment_customers(
+    ledger: DataFrame, segments: int = 4, seed: int = 0, effort: Effort = Effort()
+) -> DataFrame:
     """Each customer's behaviour and its k-means ``segment``, all features weighing the same."""
     customers, measured = materialize_and_measure(
         customer_behaviour(ledger),
@@ -45,5 +47,5 @@ def segment_customers(ledger: DataFrame, segments: int = 4, seed: int = 0) -> Da
         is_constant = spread <= _NO_SPREAD
         scores[f"{name}_score"] = F.lit(0.0) if is_constant else (F.col(name) - mean) / spread
     standardised = customers.withColumns(scores)
-    labels = cluster_labels(standardised, list(scores), segments, seed)
+    labels = cluster_labels(standardised, list(scores), segments, seed, effort)
     return standardised.select(*customers.columns, labels.alias("segment"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.joins import skew_safe_join
+from ledgerhouse.operators.ordered import with_row_numbers
 from ledgerhouse.workspace import materialize, materialize_and_measure
 
 
@@ -92,26 +93,62 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every node and each other node that its edges lead to.
 
-    With all paths of up to n hops known, any shortest path of up to 2n hops is one of exactly n
-    followed by a known one. So each pass doubles the reach and extends only the longest paths.
+    With all paths of up to n hops known, any shortest path of up to 2n hops is a known one followed
+    by one of exactly n. So each pass doubles the reach, and it stores only the pairs that are new.
+    A target's sources are kept as bit sets of 64, which pass through an intermediate node together.
     """
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
+    numbers = with_row_numbers(nodes, ["node"], "number")
+
+    def translated(rows: DataFrame, known_as: str, wanted: str) -> DataFrame:
+        for end in ("source", "target"):
+            lookup = numbers.select(F.col(known_as).alias(end), wanted)
+            rows = skew_safe_join(rows, lookup, [end]).drop(end).withColumnRenamed(wanted, end)
+        return rows
+
+    def as_sets(source: str, target: str, hops: int) -> list[str]:
+        members = f"shiftleft(1L, int({source} % 64)) AS members"
+        return [f"{target} AS target", f"{source} DIV 64 AS block", f"{hops} AS hops", members]
+
     reach = 1
-    paths = edges.selectExpr("source", "target", "1 AS hops")
+    known = numbers.selectExpr(*as_sets("number", "number", 0))
+    found = translated(edges, "node", "number").selectExpr(*as_sets("source", "target", 1))
     while True:
-        known, measured = materialize_and_measure(
-            paths.where("source <> target")
-            .groupBy("source", "target")
-            .agg(F.min("hops").alias("hops")),
+        new, measured = materialize_and_measure(
+            _nearest_only(known.union(found)).where(F.col("hops") > reach // 2),
             at_reach=F.count_if(F.col("hops") == reach),
         )
+        known = known.union(new)
+        paths = known.where("hops > 0")
         if not measured["at_reach"]:
-            return known
-        longest = known.where(F.col("hops") == reach).selectExpr("source", "target AS via")
-        extended = skew_safe_join(longest, known.withColumnRenamed("source", "via"), ["via"])
-        paths = known.union(extended.select("source", "target", F.col("hops") + reach))
+            return translated(_as_pairs(paths), "number", "node").select("source", "target", "hops")
+        longest = _as_pairs(new.where(F.col("hops") == reach)).selectExpr("source AS via", "target")
+        found = skew_safe_join(paths.withColumnRenamed("target", "via"), longest, ["via"]).select(
+            "target", "block", F.col("hops") + reach, "members"
+        )
         reach *= 2
 
 
+def _nearest_only(sets: DataFrame) -> DataFrame:
+    """Keep each source of a target only in the set with the fewest hops."""
+    by_hops = Window.partitionBy("target", "block").orderBy("hops")
+    nearer = F.bit_or("members").over(by_hops.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        sets.groupBy("target", "block", "hops")
+        .agg(F.bit_or("members").alias("members"))
+        .withColumn("members", F.col("members").bitwiseAND(F.bitwise_not(F.zeroifnull(nearer))))
+        .where("members <> 0")
+    )
+
+
+def _as_pairs(sets: DataFrame) -> DataFrame:
+    return (
+        sets.withColumn("bit", F.explode(F.lit(list(range(64)))))
+        .where("bit_get(members, bit) = 1")
+        .selectExpr("block * 64 + bit AS source", "target", "hops")
+    )
+
+
 def dependency_levels(edges: DataFrame) -> DataFrame:
     """``(node, level)``: the length of the longest path of ``(source, target)`` edges into a node.
 

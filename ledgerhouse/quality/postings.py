@@ -13,7 +13,7 @@ from ledgerhouse.functions.months import month_of_date
 from ledgerhouse.ledger import CONTRACT_KEY, distinct_lines, in_valid_months, with_effective_key
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.operators.medians import lower_median
-from ledgerhouse.operators.ordered import running_count, running_min, with_running
+from ledgerhouse.operators.ordered import running_count, running_min, running_sum, with_running
 from ledgerhouse.workspace import materialize
 
 # Lines that agree in all of these and in their amount are alike: they look like the same booking.
@@ -77,22 +77,22 @@ def find_double_postings(ledger: DataFrame, within: timedelta = timedelta(minute
 def pair_reversals(ledger: DataFrame) -> DataFrame:
     """Lines that cancel each other: alike but for the sign of ``amount_tech``.
 
-    In posting order, the first debit of a booking is paired with its first credit, the second with
-    the second, and so on, so no line is used twice. The later line of a pair is the reversal.
+    A line reverses the nearest earlier line of the other sign that is still open, so no line is
+    used twice. Count a booking's debits up and its credits down: a line and its reversal are then
+    successive crossings of the same step, the first away from zero and the second back.
     """
     booking = [*BOOKING_COLUMNS, F.abs("amount_tech").alias("size")]
     lines = ledger.where(_is_comparable()).select(
         F.struct(*booking).alias("alike"), "amount_tech", "posted_at", "line_id"
     )
-    numbered = with_running(
-        _alike_but_for(lines, "amount_tech"),
-        ["alike", "amount_tech"],
-        ["posted_at", "line_id"],
-        turn=running_count(),
-    )
+    posted, sign = ["posted_at", "line_id"], F.signum("amount_tech").cast("int")
+    stepped = with_running(
+        _alike_but_for(lines, "amount_tech"), ["alike"], posted, height=running_sum(sign)
+    ).withColumn("step", F.greatest("height", F.col("height") - sign))
+    numbered = with_running(stepped, ["alike", "step"], posted, crossing=running_count())
     line = F.struct("posted_at", "line_id", "amount_tech")
     return (
-        numbered.groupBy("alike", "turn")
+        numbered.groupBy("alike", "step", F.expr("(crossing + 1) DIV 2"))
         .agg(F.min(line).alias("first"), F.max(line).alias("reversal"))
         .where("first <> reversal")
         .selectExpr(

@@ -1,7 +1,8 @@
--- The n-th debit of each booking with its n-th credit.
-WITH numbered AS (
+-- Each line that adds to a booking's open lines, with the first later line that takes it back.
+WITH counted AS (
     SELECT line_id, posted_at, amount_tech, booking,
-           row_number() OVER (PARTITION BY booking, amount_tech ORDER BY posted_at, line_id) AS turn
+           sum(sign(amount_tech))
+               OVER (PARTITION BY booking, abs(amount_tech) ORDER BY posted_at, line_id) AS open
     FROM (
         SELECT *, [company_id, company_version, branch_id, branch_version, contract_number,
                    contract_year, account_id, account_version, transaction_type, currency_id]
@@ -12,6 +13,8 @@ WITH numbered AS (
 )
 SELECT a.line_id, a.posted_at, a.amount_tech,
        b.line_id AS reversal_line_id, b.posted_at AS reversed_at
-FROM numbered a
-JOIN numbered b ON a.booking = b.booking AND a.turn = b.turn AND a.amount_tech = -b.amount_tech
-WHERE (a.posted_at, a.line_id) < (b.posted_at, b.line_id)
+FROM counted a
+JOIN counted b ON a.booking = b.booking AND a.amount_tech = -b.amount_tech
+              AND b.open = a.open - sign(a.amount_tech)
+WHERE sign(a.open) = sign(a.amount_tech) AND (a.posted_at, a.line_id) < (b.posted_at, b.line_id)
+QUALIFY row_number() OVER (PARTITION BY a.line_id ORDER BY b.posted_at, b.line_id) = 1

@@ -64,6 +64,17 @@ def test_shortest_paths_match_a_breadth_first_search(spark, edges):
     assert_rows(graph.shortest_paths(frame(spark, EDGES, edges)), expected)
 
 
+def test_shortest_paths_through_dense_layers(spark):
+    layers, width = 12, 100
+    edges = spark.range((layers - 1) * width**2).selectExpr(
+        f"id DIV {width} AS source", f"(id DIV {width**2} + 1) * {width} + id % {width} AS target"
+    )
+    layers_apart = f"target DIV {width} - source DIV {width}"
+    paths = graph.shortest_paths(edges).selectExpr(layers_apart, "hops")
+    expected = [(hops, hops, (layers - hops) * width**2) for hops in range(1, layers)]
+    assert_rows(paths.groupBy(1, 2).count(), expected)
+
+
 def test_levels_follow_the_longest_path_and_skip_what_a_cycle_feeds(spark, edges):
     chance = random.Random(7)
     for first in range(1000, 1200, 20):

@@ -70,7 +70,7 @@ def test_a_type_needs_ninety_five_percent_of_the_filled_cells(spark):
 
 def test_cast_failures_tell_lost_values_from_missing_ones(spark):
     rows = [["1.9"], [None], [], [" x "], [""]]
-    runs = recording(spark, {"a": "int"}, {"column_names": ["A"], "rows": rows})
+    runs = recording(spark, {"a": "int", "b": "float"}, {"column_names": ["A", "B"], "rows": rows})
     assert_rows(cells.count_cast_failures(runs), [(1, "a", "int", 5, 2, 2, " x ")])
 
 
@@ -101,12 +101,12 @@ def test_double_postings_in_one_crowded_group_match_all_pairs(spark):
     assert_rows(found.select("line_id", "earlier_line_id"), expected)
 
 
-def test_each_line_reverses_at_most_one_other(spark):
-    amounts = [10, 10, -10, 10, -10, -7, 7, 7, 0, 0, None]
+def test_each_line_reverses_the_nearest_open_one_before_it(spark):
+    amounts = [10, 10, -10, 10, -10, -7, 7, 7, 0, 0, None, -10, -10]
     lines = [line(at, amount_tech=a and Decimal(a)) for at, a in enumerate(amounts)]
     elsewhere = line(20, amount_tech=Decimal(-10), account_id=2)
     pairs = postings.pair_reversals(ledger(spark, [*lines, *lines, elsewhere]))
-    assert_rows(pairs.select("line_id", "reversal_line_id"), [(0, 2), (1, 4), (5, 6)])
+    assert_rows(pairs.select("line_id", "reversal_line_id"), [(1, 2), (3, 4), (5, 6), (0, 11)])
 
 
 def test_terms_conflict_unless_one_starts_the_day_after_all_earlier_ones_end(spark):
