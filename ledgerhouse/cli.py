@@ -8,44 +8,101 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from ledgerhouse.analytics import build
-from ledgerhouse.analytics.fact import FactSources
+from ledgerhouse.analytics.fact import FACT_TABLES, FactSources, ledger_fact
 from ledgerhouse.errors import ConfigurationError, LedgerhouseError
 from ledgerhouse.plans import publish, stage
 from ledgerhouse.plans.extract import extract_procedures
+from ledgerhouse.plans.incremental import IncrementalRefresh
 from ledgerhouse.plans.refresh import LAYERS
 from ledgerhouse.registry import all_queries
 from ledgerhouse.runlog import RunLog
 from ledgerhouse.session import build_session
-from ledgerhouse.settings import Settings
-from ledgerhouse.sources.catalog import register_folder
+from ledgerhouse.settings import Settings, named_function, outside_warehouse
+from ledgerhouse.sinks.compaction import compact_table, superseded_folders
+from ledgerhouse.sources.catalog import full_name, register_folder
+from ledgerhouse.sources.procedure_client import DatabaseProcedure
+from ledgerhouse.sources.procedures import call_procedure
+from ledgerhouse.workspace import working_folders
+
+COPY_STATEMENT = "COPY {table} FROM '{folder}/part-' FORMAT AS PARQUET"
 
 
 def refresh(
-    spark: SparkSession, *, settings: str, environment: str, run_id: int, through: str = LAYERS[-1]
+    spark: SparkSession,
+    *,
+    settings: str,
+    environment: str,
+    run_id: int,
+    calls: Sequence[str] = (),
+    through: str = LAYERS[-1],
 ) -> None:
-    """Refresh the warehouse layer by layer; the same run id resumes a stopped refresh."""
-    Settings.load(settings, environment).refresh(spark, run_id).run(through)
+    """Refresh the warehouse layer by layer; the same run id resumes a stopped refresh.
+
+    Calls such as ``transaction_data=202207`` replace the table's argument lists in the settings.
+    """
+    if not all("=" in call for call in calls):
+        raise ConfigurationError("calls must be given as table=arguments")
+    loaded, named = Settings.load(settings, environment), [call.split("=", 1) for call in calls]
+    for table in dict(named):
+        loaded = loaded.with_call(table, [_arguments(text) for own, text in named if own == table])
+    loaded.refresh(spark, run_id).run(through)
 
 
 def extract(
-    spark: SparkSession, *, settings: str, environment: str, table: str, run_id: int
+    spark: SparkSession,
+    *,
+    settings: str,
+    environment: str,
+    table: str,
+    run_id: int,
+    statement: str | None = None,
+    calls: Sequence[str] = (),
 ) -> None:
-    """Call a table's procedure, archive the typed result and make it the latest copy."""
-    loaded = Settings.load(settings, environment)
-    if table not in loaded.procedures:
-        raise ConfigurationError(f"{settings} has no procedure for {table}")
-    calls = {table: loaded.calls(spark, run_id)[table]}
-    failures = extract_procedures(calls, loaded.layout.raw_layer(spark), loaded.schemas(spark))
+    """Call a table's procedure, archive the typed result and make it the latest copy.
+
+    The statement and the calls' arguments replace those in the settings.
+    """
+    arguments = list(map(_arguments, calls))
+    loaded = Settings.load(settings, environment).with_call(table, arguments, statement)
+    runs = {table: loaded.calls(spark, run_id)[table]}
+    failures = extract_procedures(runs, loaded.layout.raw_layer(spark), loaded.schemas(spark))
     for error in failures.values():
         raise error
 
 
+def refresh_months(
+    spark: SparkSession,
+    *,
+    connect: str,
+    statement: str,
+    sizes_statement: str,
+    database: str,
+    location: str,
+    target: str,
+    run_id: int,
+    table: str = "transaction_data",
+) -> None:
+    """Fetch, stage and publish only the ledger months whose size has changed at the source.
+
+    The statement lists one month, and the sizes statement all months with their row counts. The
+    fact's other tables are read from the database.
+    """
+    open_source = named_function(connect)
+    sizes = call_procedure(spark, DatabaseProcedure(open_source, sizes_statement)).as_text()
+    lookups = [spark.table(full_name(database, name)) for name in FACT_TABLES[1:]]
+    job = IncrementalRefresh(
+        spark, table, location, target, lambda rows: ledger_fact(FactSources(rows, *lookups))
+    )
+    job.run(run_id, DatabaseProcedure(open_source, statement), sizes)
+
+
 def register(
     spark: SparkSession, *, database: str, table: str, folder: str, partitions: Sequence[str] = ()
 ) -> None:
@@ -87,14 +144,46 @@ def build_fact(spark: SparkSession, *, database: str, location: str, name: str)
     build.build_fact(FactSources.from_database(spark, database), location, name)
 
 
-def publish_dimension(spark: SparkSession, *, database: str, table: str, target: str) -> None:
-    """Reload a warehouse dimension whole."""
-    publish.publish_dimension(spark, database, table, target)
+def publish_dimension(
+    spark: SparkSession,
+    *,
+    database: str,
+    table: str,
+    target: str,
+    connect: str | None = None,
+    copy_statement: str = COPY_STATEMENT,
+) -> None:
+    """Reload a warehouse dimension whole, in Spark's catalog or through a connection."""
+    if connect:
+        rows = spark.table(full_name(database, table))
+        outside_warehouse(connect, copy_statement).load_dimension(rows, target)
+    else:
+        publish.publish_dimension(spark, database, table, target)
 
 
-def publish_fact(spark: SparkSession, *, source: str, target: str, month_column: str) -> None:
-    """Replace, in a warehouse fact, the months that the source table holds."""
-    publish.publish_fact(spark, source, target, month_column)
+def publish_fact(
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    month_column: str,
+    connect: str | None = None,
+    copy_statement: str = COPY_STATEMENT,
+) -> None:
+    """Replace the source table's months in a fact, in Spark's catalog or through a connection."""
+    if connect:
+        warehouse = outside_warehouse(connect, copy_statement)
+        warehouse.load_fact(spark.table(source), target, month_column)
+    else:
+        publish.publish_fact(spark, source, target, month_column)
+
+
+def compact(
+    spark: SparkSession, *, table: str, file_megabytes: int = 128, partitions: str = "true"
+) -> None:
+    """Merge a partitioned table's small files, and list the folders that it no longer uses."""
+    compact_table(spark, table, file_megabytes << 20, partitions)
+    print("\n".join(superseded_folders(spark, table)))
 
 
 def status(spark: SparkSession, *, logs: str, show: int = 100) -> None:
@@ -119,6 +208,7 @@ def query(
 
 JOBS = (
     refresh,
+    refresh_months,
     extract,
     register,
     stage_table,
@@ -127,11 +217,18 @@ JOBS = (
     build_fact,
     publish_dimension,
     publish_fact,
+    compact,
     status,
     query,
 )
 
 
+def _arguments(call: str) -> list[int | str]:
+    """A call's comma-separated arguments, of which those written as plain integers are numbers."""
+    parts = call.split(",")
+    return [int(part) if re.fullmatch("0|-?[1-9][0-9]*", part) else part for part in parts]
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -142,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(job=None)
     for job in JOBS:
         name, summary = job.__name__.replace("_", "-"), _summary(job)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for option in inspect.signature(job, eval_str=True).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
@@ -166,7 +263,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        job(build_session(f"ledgerhouse {job.__name__}"), **options)
+        spark = build_session(f"ledgerhouse {job.__name__}")
+        with working_folders(spark):
+            job(spark, **options)
     except LedgerhouseError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return error.exit_code

@@ -6,36 +6,49 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import quoted
 from ledgerhouse.functions.timestamps import timestamp_literal
 from ledgerhouse.operators.conform import conform
-from ledgerhouse.sinks.raw_layer import RawLayer, StoredRun
-from ledgerhouse.workspace import run_concurrently, small_frame
+from ledgerhouse.sinks.raw_layer import RawLayer
+from ledgerhouse.workspace import control_rows, run_concurrently, small_frame
 
 _INVENTORY_SCHEMA = """
     table_name string, snapshot_at timestamp_ntz, row_count bigint, column_list string,
     null_cells bigint
 """
+_SNAPSHOT = "(year=[^/]*/month=[^/]*/day=[^/]*/time=[^/]*)/[^/]*$"
 
 
 def take_inventory(raw: RawLayer) -> DataFrame:
-    """Every snapshot's rows, columns and null cells, measured on its files rather than trusted."""
+    """Every snapshot's rows, columns and null cells, measured on its files rather than trusted.
 
-    def measure(snapshot: StoredRun) -> DataFrame:
-        rows = raw.read(snapshot)
+    All snapshots of a table that have the same columns are one scan.
+    """
+
+    def measure(layout: Row) -> DataFrame:
+        reader = raw.spark.read.schema(layout.columns).option("recursiveFileLookup", True)
+        rows = reader.parquet(*layout.folders)
+        folder = F.regexp_extract(rows.metadataColumn("_metadata")["file_path"], _SNAPSHOT, 1)
+        digits = F.left(F.regexp_replace("folder", "[^0-9]", ""), F.lit(14))
         filled_cells = " + ".join(f"count({quoted(name)})" for name in rows.columns)
-        return rows.select(
-            F.lit(snapshot.table_name),
-            timestamp_literal(snapshot.started_at.replace(microsecond=0)),
-            F.count("*"),
-            F.lit(",".join(rows.columns)),
-            F.expr(f"count(*) * {len(rows.columns)} - ({filled_cells})"),
+        return (
+            rows.groupBy(folder.alias("folder"))
+            .agg(F.count("*").alias("row_count"), F.expr(filled_cells).alias("filled_cells"))
+            .select(
+                F.lit(layout.table_name),
+                F.to_timestamp_ntz(digits, F.lit("yyyyMMddHHmmss")),
+                "row_count",
+                F.lit(",".join(rows.columns)),
+                F.col("row_count") * len(rows.columns) - F.col("filled_cells"),
+            )
         )
 
-    measured = run_concurrently(raw.spark, measure, raw.snapshots())
+    folders = F.collect_list("folder").alias("folders")
+    layouts = control_rows(raw.snapshots().groupBy("table_name", "columns").agg(folders), "layouts")
+    measured = run_concurrently(raw.spark, measure, layouts)
     return reduce(DataFrame.union, measured, small_frame(raw.spark, [], _INVENTORY_SCHEMA))
 
 
@@ -47,12 +60,11 @@ def restore_as_of(
     Only the last snapshot up to a moment is read, and a column that it lacks is null. A moment
     before the first snapshot gives no rows.
     """
-    snapshots = raw.snapshots(table_name)
     restored = small_frame(raw.spark, [], f"as_of timestamp_ntz, run_id bigint, {schema}")
     for moment in moments:
-        if earlier := [snapshot for snapshot in snapshots if snapshot.started_at <= moment]:
-            rows = conform(raw.read(earlier[-1]), schema)
+        if snapshot := raw.last_snapshot(table_name, until=moment):
+            rows = conform(raw.read(snapshot), schema)
             restored = restored.union(
-                rows.select(timestamp_literal(moment), F.lit(earlier[-1].run_id), "*")
+                rows.select(timestamp_literal(moment), F.lit(snapshot.run_id), "*")
             )
     return restored

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerhouse.errors import ValidationError
+from ledgerhouse.operators.ranking import first_per_key
 from ledgerhouse.quality.completeness import measure_deliveries
 from ledgerhouse.runlog import RunLog, StepRecord
 from ledgerhouse.sinks.folders import replace_and_count
@@ -37,7 +38,7 @@ def gate_deliveries(
     """Write the deliveries that pass their checks to the validated folder, and log each decision.
 
     All deliveries are measured in one pass, and a refused one does not hold up the others. Returns
-    the decisions as they were logged.
+    each delivery's newest decision as it was logged.
     """
 
     def decide(measures: Row) -> None:
@@ -52,7 +53,8 @@ def gate_deliveries(
 
     measured = control_rows(measure_deliveries(ledger, deliveries), "deliveries")
     run_concurrently(log.spark, decide, measured)
-    return log.records_of("gate").selectExpr(
+    decisions = log.records_of("gate").where(F.col("table_name") == validated_folder)
+    return first_per_key(decisions, ["run_id"], [F.desc("finished_at")]).selectExpr(
         "run_id AS delivery_id",
         "rows_read AS row_count",
         "bigint(details.bad_month_rows) AS bad_month_rows",

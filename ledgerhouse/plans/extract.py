@@ -20,7 +20,7 @@ from ledgerhouse.workspace import run_concurrently
 def extract_procedure(
     table_name: str, call: ProcedureCall, output: RawLayer, schemas: DeclaredSchemas
 ) -> StoredRun | None:
-    """Type one procedure result, archive it, and make it the table's latest copy.
+    """Type one procedure result, archive it, and make it the latest copy unless a newer one is.
 
     Nothing is written before the result is complete, so a failed or empty run leaves the latest
     copy as it was. Every outcome is logged; a failure is then raised, and an empty run gives None.
@@ -43,8 +43,10 @@ def extract_procedure(
             return None
         typed = cast_text_columns(text, schemas.result_types(table_name))
         snapshot = output.archive(table_name, typed, call.run_id, call.started_at)
-        latest = output.make_latest(snapshot, typed)
-        step.status, step.rows_written = "written", snapshot.row_count
+        latest = output.update_latest(table_name)
+        is_kept = snapshot.run_id == call.run_id
+        step.status = "written" if is_kept else "superseded"
+        step.rows_written = snapshot.row_count if is_kept else 0
         step.details.update(
             latest_run_id=latest.run_id, snapshot_path=snapshot.folder, latest_path=latest.folder
         )

@@ -6,28 +6,43 @@ read back from there.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.analytics.contracts import current_contracts
-from ledgerhouse.analytics.fact import FACT_COLUMNS, FACT_GRAIN, FactSources, ledger_fact
+from ledgerhouse.analytics.contracts import build_contract_dimension, current_contracts
+from ledgerhouse.analytics.fact import (
+    FACT_COLUMNS,
+    FACT_GRAIN,
+    FACT_TABLES,
+    FactSources,
+    ledger_fact,
+)
+from ledgerhouse.errors import SchemaError, SourceError, ValidationError
+from ledgerhouse.functions.months import year_of
 from ledgerhouse.ledger import (
     CONTRACT_KEY,
     CONTRACT_SCHEMA,
     LEDGER_SCHEMA,
+    in_valid_months,
     newest_deliveries,
     rows_of_deliveries,
 )
 from ledgerhouse.operators.conform import conform
+from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.plans import archive, deliveries, publish, stage
+from ledgerhouse.plans.checks import Checks
 from ledgerhouse.plans.extract import extract_procedures
-from ledgerhouse.plans.refresh import WarehouseLayout, WarehouseRefresh
+from ledgerhouse.plans.layout import WarehouseLayout, standard_outputs
+from ledgerhouse.plans.refresh import WarehouseRefresh
+from ledgerhouse.plans.star import StarSchema, set_aside_invalid_months
 from ledgerhouse.plans.validated import ValidatedLoad
 from ledgerhouse.runlog import RunLog
+from ledgerhouse.sinks.compaction import compact_table, partition_sizes, superseded_folders
 from ledgerhouse.sinks.ddl import create_table_statements
 from ledgerhouse.sinks.folders import read_like, replace_folder
 from ledgerhouse.sinks.month_stage import MonthStage
@@ -46,7 +61,9 @@ from ledgerhouse.sources.recordings import Recording
 from ledgerhouse.sources.tables import read_table, read_tables, read_tables_by_name, table_path
 from ledgerhouse.storage import Storage
 from ledgerhouse.workspace import (
+    discard,
     distinct_values,
+    materialize,
     new_folder,
     run_side_by_side,
     small_frame,
@@ -221,8 +238,10 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = WarehouseRefresh(
         spark, layout, 1, opening_tables, recording.calls(), recording.schemas
     )
-    refresh.run(through="raw")
-    refresh.run()
+    for through in ("raw", "warehouse"):
+        # The recorded calls include failed ones, which the refresh reports once it is through.
+        with suppress(SourceError):
+            refresh.run(through)
     return (
         spark.table(layout.table("warehouse", "fact_ledger"))
         .groupBy("process_month", "account_code", "contract_type")
@@ -234,6 +253,102 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def checked_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each day's refresh behind checks, and the fact's totals after it.
+
+    A day is published whole, or refused whole if a run's columns differ from its table's or over
+    a tenth of its rows are bad.
+    """
+    contract_checks = Checks(same_columns=True, required=CONTRACT_KEY, max_bad_percent=10)
+    layout = WarehouseLayout(
+        unique_name("refresh"),
+        new_folder(spark, "refresh"),
+        whole_tables=FACT_TABLES[1:],
+        outputs=standard_outputs("fact_ledger"),
+        checks={
+            **dict.fromkeys(WarehouseLayout.extracted_tables, contract_checks),
+            "transaction_data": Checks(same_columns=True, ledger_rules=True, max_bad_percent=10),
+        },
+        views={
+            "fact_totals": """SELECT count(*) AS fact_rows, sum(amount_national) AS amount_national
+                              FROM {fact_ledger}"""
+        },
+    )
+    recording = Recording.read(spark, data_dir).of_tables(*layout.extracted_tables).good()
+    opening_tables = read_tables_by_name(spark, data_dir, *layout.staged_tables)
+    WarehouseRefresh(spark, layout, 0, opening_tables, {}, recording.schemas).run()
+
+    calls_by_day = defaultdict(lambda: defaultdict(list))
+    for table, calls in recording.calls().items():
+        for call in calls:
+            calls_by_day[call.started_at.date()][table].append(call)
+    totals = []
+    for number, (day, calls) in enumerate(sorted(calls_by_day.items()), 1):
+        with suppress(SchemaError, ValidationError):
+            WarehouseRefresh(spark, layout, number, opening_tables, calls, recording.schemas).run()
+        shown = spark.table(layout.table("warehouse", "fact_totals")).first()
+        totals.append({"run_id": number, "refresh_date": day, **shown.asDict()})
+    schema = "run_id bigint, refresh_date date, fact_rows bigint, amount_national decimal(38,6)"
+    return (
+        layout.log(spark)
+        .records_of("gate")
+        .join(small_frame(spark, totals, schema), "run_id")
+        .selectExpr(
+            "refresh_date",
+            "coalesce(error_type, 'published') AS outcome",
+            "rows_read AS fetched_rows",
+            "bigint(details.bad_rows) AS bad_rows",
+            "fact_rows",
+            "amount_national",
+        )
+    )
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its contract's member, after the ledger was loaded year by year."""
+    names = ("transaction_data", "customer_data", "special_customer_data", "partner_info")
+    ledger, *contract_tables = read_tables(spark, data_dir, *names)
+    database = new_database(spark, "warehouse")
+    star = StarSchema(spark, full_name(database, "dim_contract"), full_name(database, "lines"))
+    star.open_with(build_contract_dimension(*contract_tables))
+    set_aside_invalid_months(ledger, new_folder(spark, "rejected"))
+    years = in_valid_months(ledger).select(year_of("process_month").alias("year"))
+    # An empty ledger still takes one load, which creates the table.
+    for year in distinct_values(years, "year") or [0]:
+        star.load(ledger.where(F.col("process_month").between(year * 100, year * 100 + 99)))
+    return star.joined().select(
+        "line_id", "process_month", "amount_balance", "contract_sk", "member_kind", *CONTRACT_KEY
+    )
+
+
+def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job log with the files of each day, after a compaction that was stopped and restarted."""
+    folder = new_folder(spark, "log")
+    log = read_table(spark, data_dir, "job_log")
+    dated = log.withColumn("log_date", F.col("logged_at").cast("date"))
+    # Each job appends its own files, as it would while running.
+    for job_name in distinct_values(dated, "job_name"):
+        own = dated.where(F.col("job_name").eqNullSafe(job_name))
+        own.write.parquet(folder, "append", ["log_date"])
+    database = new_database(spark, "logs")
+    table = register_folder(spark, database, "job_log", folder, ["log_date"], dated.schema)
+    days = distinct_values(spark.table(table), "log_date")
+
+    def stop_halfway(partition: Row) -> None:
+        if partition.log_date == str(days[len(days) // 2]):
+            raise DrillStop(f"stopped before switching {partition.log_date}")
+
+    with suppress(DrillStop):
+        compact_table(spark, table, before_switch=stop_halfway)
+    compact_table(spark, table)
+    for superseded in superseded_folders(spark, table):
+        discard(spark, folder, within=superseded)
+
+    sizes = partition_sizes(spark.table(table), ["log_date"])
+    files = materialize(sizes.selectExpr("date(partition.log_date) log_date", "files day_files"))
+    return skew_safe_join(spark.table(table), files, ["log_date"], "left")
+
+
 def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger lines published from the extracts that passed validation."""
     recording = Recording.read(spark, data_dir).of_tables("transaction_data")

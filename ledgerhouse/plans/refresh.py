@@ -2,123 +2,43 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerhouse.analytics.contracts import build_contract_dimension
-from ledgerhouse.analytics.customers import build_customer_dimension
-from ledgerhouse.analytics.fact import FACT_TABLES, FactSources, ledger_fact
-from ledgerhouse.errors import ConfigurationError
+from ledgerhouse.errors import ConfigurationError, SchemaError, SourceError, ValidationError
 from ledgerhouse.operators.conform import conform
-from ledgerhouse.operators.sql_steps import run_sql
+from ledgerhouse.plans.checks import CheckedRun, check_run, require_passed
 from ledgerhouse.plans.extract import extract_procedures
-from ledgerhouse.plans.publish import publish_dimension_rows, publish_fact, verify_row_count
-from ledgerhouse.runlog import RunLog, StepRecord
+from ledgerhouse.plans.layout import WarehouseLayout
+from ledgerhouse.plans.publish import (
+    publish_dimension_rows,
+    publish_fact,
+    retire_empty_months,
+    verify_row_count,
+)
+from ledgerhouse.runlog import StepRecord
 from ledgerhouse.sinks.folders import replace_and_count
 from ledgerhouse.sinks.month_stage import MonthStage
-from ledgerhouse.sinks.raw_layer import RawLayer
-from ledgerhouse.sinks.remote import RemoteWarehouse
+from ledgerhouse.sinks.raw_layer import StoredRun
 from ledgerhouse.sinks.warehouse import with_warehouse_types
 from ledgerhouse.sources.catalog import (
     RESULT_PREFIX,
     DeclaredSchemas,
     create_database,
-    full_name,
+    define_view,
     register_folder,
 )
 from ledgerhouse.sources.procedures import ProcedureCall
 from ledgerhouse.storage import child_folder
-from ledgerhouse.workspace import control_rows, run_concurrently
+from ledgerhouse.workspace import control_rows, distinct_values, run_concurrently
 
 LAYERS = ("raw", "stage", "analytics", "warehouse")
 
 
-@dataclass(frozen=True)
-class Output:
-    """A table of the analytics layer: ``build`` gets the staged ``inputs`` in this order.
-
-    With a ``month_column`` it is a fact and is published by month; otherwise it is reloaded whole.
-    """
-
-    inputs: Sequence[str]
-    build: Callable[..., DataFrame]
-    month_column: str | None = None
-
-    @classmethod
-    def from_sql(cls, sql: str, inputs: Sequence[str], month_column: str | None = None) -> Output:
-        def build(*frames: DataFrame) -> DataFrame:
-            return run_sql(frames[0].sparkSession, sql, dict(zip(inputs, frames)))
-
-        return cls(inputs, build, month_column)
-
-
-STANDARD_OUTPUTS = {
-    "fact_ledger": Output(
-        FACT_TABLES, lambda *tables: ledger_fact(FactSources(*tables)), "process_month"
-    ),
-    "dim_customer": Output(("customer_data", "transaction_data"), build_customer_dimension),
-    "dim_product": Output(
-        ("product_info",), lambda rows: rows.withColumnRenamed("product_year", "product_annum")
-    ),
-    "dim_contract": Output(
-        ("customer_data", "special_customer_data", "partner_info"), build_contract_dimension
-    ),
-}
-
-
-def standard_outputs(*names: str) -> dict[str, Output]:
-    return {name: STANDARD_OUTPUTS[name] for name in names}
-
-
-@dataclass(frozen=True)
-class WarehouseLayout:
-    """The tables of each layer, and where they live.
-
-    Layer L is stored under ``<location>/L`` and registered in the database ``<name>_L``. With an
-    ``outside_warehouse``, the last layer is loaded into that database instead.
-    """
-
-    name: str
-    location: str
-    extracted_tables: Sequence[str] = (
-        "customer_data",
-        "special_customer_data",
-        "partner_info",
-        "transaction_data",
-    )
-    whole_tables: Sequence[str] = (*FACT_TABLES[1:], "product_info")
-    monthly_tables: Mapping[str, str] = field(
-        default_factory=lambda: {"transaction_data": "process_month"}
-    )
-    outputs: Mapping[str, Output] = field(
-        default_factory=lambda: standard_outputs("fact_ledger", "dim_customer", "dim_product")
-    )
-    outside_warehouse: RemoteWarehouse | None = None
-
-    def check(self) -> None:
-        for name, output in self.outputs.items():
-            if not output.inputs or not set(output.inputs) <= set(self.staged_tables):
-                raise ConfigurationError(f"the inputs of {name} must be staged tables")
-
-    @property
-    def staged_tables(self) -> list[str]:
-        return [*self.monthly_tables, *self.whole_tables]
-
-    def folder(self, layer: str) -> str:
-        return f"{self.location}/{layer}"
-
-    def database(self, layer: str) -> str:
-        return f"{self.name}_{layer}"
-
-    def table(self, layer: str, table: str) -> str:
-        return full_name(self.database(layer), table)
-
-    def raw_layer(self, spark: SparkSession) -> RawLayer:
-        return RawLayer(spark, self.folder("raw"), keep_every_run=True)
-
-
 class WarehouseRefresh:
     """One refresh, identified by ``refresh_id``. Running it again continues where it stopped.
 
@@ -143,30 +63,75 @@ class WarehouseRefresh:
         self.opening_tables = opening_tables
         self.calls = {table: calls.get(table, ()) for table in layout.extracted_tables}
         self.schemas = schemas
-        self.log = RunLog(spark, f"{layout.location}/logs")
+        self.log = layout.log(spark)
         self.raw = layout.raw_layer(spark)
+        self._earlier_steps: dict[tuple[str, str], Row] = {}
 
     def run(self, through: str = LAYERS[-1]) -> None:
-        """Bring all layers up to and including ``through`` up to date."""
+        """Bring all layers up to and including ``through`` up to date.
+
+        If a call fails, the refresh goes on with what it has and raises a ``SourceError`` at the
+        end; running it again repeats that call and all that depends on it. If a new run fails its
+        checks, a ``SchemaError`` or ``ValidationError`` is raised before anything is staged, and
+        no other refresh will apply any of the new runs.
+        """
         if through not in LAYERS:
             raise ConfigurationError(f"{through} is none of the layers {LAYERS}")
-        layout = self.layout
-        work = {
-            "raw": (layout.extracted_tables, self._extract, self._register_raw),
-            "stage": (layout.staged_tables, self._stage, self._register_staged),
-            "analytics": (layout.outputs, self._build, self._register_output),
-            "warehouse": (layout.outputs, self._load, self._register_target),
-        }
-        if layout.outside_warehouse:
-            work["warehouse"] = (layout.outputs, self._load_outside, None)
-        finished = self._finished_steps()
-        for layer in LAYERS[: LAYERS.index(through) + 1]:
-            create_database(self.spark, layout.database(layer), layout.folder(layer))
-            self._run_layer(layer, *work[layer], finished)
-
-    def _finished_steps(self) -> set[tuple[str, str]]:
-        steps = self.log.records().where(f"run_id = {self.refresh_id} AND status = 'succeeded'")
-        return set(map(tuple, control_rows(steps.select("job_name", "table_name"), "steps")))
+        self.log.compact()
+        self.raw.log.compact()
+        self._earlier_steps = self._read_earlier_steps()
+        source_error = None
+        try:
+            self._run_layer("raw", self.calls, self._extract, self._register_raw)
+        except SourceError as error:
+            source_error = error
+        later_layers = self._run_stage, self._run_analytics, self._run_load
+        for run_layer in later_layers[: LAYERS.index(through)]:
+            run_layer()
+        if source_error:
+            raise source_error
+
+    def _run_stage(self) -> None:
+        loads = self._admitted(self._pending_runs())
+        opened = distinct_values(self._stage_loads(), "table_name")
+        if loads:
+            self._earlier_steps = {}
+
+        def stage(table: str, step: StepRecord) -> None:
+            step.inputs = [f"raw.{table}"] if table in self.calls else []
+            own = {run: rows for run, rows in loads.items() if run.table_name == table}
+            is_copied_anew = table not in self.calls and table in self.layout.whole_tables
+            if is_copied_anew or f"stage.{table}" not in opened:
+                own = {None: self.opening_tables[table], **own}
+            self._apply(table, own)
+
+        self._run_layer("stage", self.layout.staged_tables, stage, self._register_staged)
+
+    def _run_analytics(self) -> None:
+        self._run_layer("analytics", self.layout.outputs, self._build, self._register_output)
+
+    def _run_load(self) -> None:
+        layout, outside = self.layout, self.layout.outside_warehouse
+        if outside:
+            self._run_layer("warehouse", layout.outputs, self._load_outside, None)
+        else:
+            self._run_layer("warehouse", layout.outputs, self._load, self._register_target)
+        for name in layout.views:
+            with self.log.step("view", f"warehouse.{name}", self.refresh_id):
+                if outside:
+                    outside.execute(f"CREATE OR REPLACE VIEW {name} AS {layout.view_sql(name)}")
+                else:
+                    define_view(self.spark, layout.table("warehouse", name), layout.view_sql(name))
+
+    def _read_earlier_steps(self) -> dict[tuple[str, str], Row]:
+        """Each step's last record, except for outputs that were built before the stage changed."""
+        own = self.log.records().where(F.col("run_id") == self.refresh_id)
+        steps = {}
+        for step in sorted(control_rows(own, "steps"), key=lambda step: step.finished_at):
+            if step.job_name == "stage_load":
+                steps = {key: kept for key, kept in steps.items() if key[0] in ("raw", "stage")}
+            steps[step.job_name, step.table_name] = step
+        return steps
 
     def _run_layer(
         self,
@@ -174,64 +139,107 @@ class WarehouseRefresh:
         tables: Iterable[str],
         produce: Callable[[str, StepRecord], None],
         register: Callable[[str], object] | None,
-        finished: set[tuple[str, str]],
     ) -> None:
-        def run_step(table: str) -> None:
-            logged_name = f"{layer}.{table}"
-            if (layer, logged_name) not in finished:
-                with self.log.step(layer, logged_name, self.refresh_id) as step:
-                    produce(table, step)
+        """Run all steps. A ``SourceError`` is raised only if nothing graver has happened."""
+
+        def run_step(table: str) -> SourceError | None:
+            source_error, earlier = None, self._earlier_steps.get((layer, f"{layer}.{table}"))
+            if not (earlier and earlier.status == "succeeded"):
+                try:
+                    with self.log.step(layer, f"{layer}.{table}", self.refresh_id) as step:
+                        produce(table, step)
+                except SourceError as error:
+                    source_error = error
             # Also for a finished step: the catalog may not have outlived the stopped application.
             if register:
                 register(table)
+            return source_error
 
-        run_concurrently(self.spark, run_step, tables)
+        create_database(self.spark, self.layout.database(layer), self.layout.folder(layer))
+        if errors := list(filter(None, run_concurrently(self.spark, run_step, tables))):
+            raise SourceError("; ".join(map(str, errors)))
 
     def _extract(self, table: str, step: StepRecord) -> None:
-        failures = extract_procedures({table: self.calls[table]}, self.raw, self.schemas)
+        calls, earlier = self.calls[table], self._earlier_steps.get(("raw", step.table_name))
+        if earlier and "failed_runs" in earlier.details:
+            failed_before = json.loads(earlier.details["failed_runs"])
+            calls = [call for call in calls if call.run_id in failed_before]
+        failures = extract_procedures({table: calls}, self.raw, self.schemas)
         step.details["failed_runs"] = sorted(failures)
+        if failures:
+            described = (f"run {run_id} of {table}: {error}" for run_id, error in failures.items())
+            raise SourceError("; ".join(described))
 
     def _register_raw(self, table: str) -> None:
         if latest := self.raw.latest(table):
             database = self.layout.database("raw")
             register_folder(self.spark, database, RESULT_PREFIX + table, latest.folder)
 
-    def _stage(self, table: str, step: StepRecord) -> None:
-        step.inputs = [f"raw.{table}"] if table in self.calls else []
-        if table in self.layout.monthly_tables:
-            self._stage_months(table)
-            return
-        rows = self.opening_tables[table]
-        if table in self.calls and self.raw.latest(table):
-            latest = self.spark.table(self.layout.table("raw", RESULT_PREFIX + table))
-            rows = conform(latest, rows.schema)
-        folder = child_folder(self.layout.folder("stage"), table)
-        step.rows_written = replace_and_count(rows, folder)
-
-    def _stage_months(self, table: str) -> None:
-        """Apply the opening rows, then all snapshots in order, as far as no refresh has done so.
+    def _stage_loads(self) -> DataFrame:
+        return self.log.records_of("stage_load").where("status = 'succeeded'")
+
+    def _pending_runs(self) -> list[StoredRun]:
+        """The snapshots, oldest first, that no refresh has staged and no other has refused.
 
         The latest copy would not do, since it holds only the months of the last run.
         """
-        opening, logged_name = self.opening_tables[table], f"stage.{table}"
-        snapshots = {
-            f"run_{snapshot.run_id}_{snapshot.started_at:%Y%m%dT%H%M%S%f}": snapshot
-            for snapshot in self.raw.snapshots(table)
+        refusals = self.log.records_of("gate").where(
+            F.col("status").isin(SchemaError.status, ValidationError.status)
+            & (F.col("run_id") != self.refresh_id)
+        )
+        names = F.explode(F.from_json("details.snapshots", "array<string>"))
+        decided = self._stage_loads().union(refusals).select(names.alias("name"))
+        pending = (
+            self.raw.snapshots()
+            .where(F.col("table_name").isin(self.layout.staged_tables))
+            .join(decided, F.col("folder") == F.concat(F.lit(self.raw.location), "name"), "anti")
+        )
+        runs = (StoredRun(**run.asDict()) for run in control_rows(pending, "pending runs"))
+        return sorted(runs, key=lambda run: run.order)
+
+    def _snapshot_names(self, runs: Iterable[StoredRun | None]) -> list[str]:
+        return [run.folder.removeprefix(self.raw.location) for run in runs if run]
+
+    def _admitted(self, runs: Sequence[StoredRun]) -> dict[StoredRun, DataFrame]:
+        """The rows to stage of each run, once all runs have passed their tables' checks."""
+        valid = {}
+        if guarded := [run for run in runs if run.table_name in self.layout.checks]:
+            with self.log.step("gate", "stage", self.refresh_id) as step:
+                step.details["snapshots"] = self._snapshot_names(runs)
+                checked = run_concurrently(self.spark, self._check, guarded)
+                step.rows_read = sum(run.row_count for run in guarded)
+                step.details["bad_rows"] = sum(one.bad_rows for one in checked)
+                require_passed(checked, f"refresh {self.refresh_id}")
+                valid = {one.run: one.valid for one in checked}
+        return {
+            run: valid[run] if run in valid else conform(self.raw.read(run), self._schema_of(run))
+            for run in runs
         }
-        applied = self._applied_loads(logged_name)
-        stage, month_column = self._month_stage(table), self.layout.monthly_tables[table]
-        for load, snapshot in {"opening": None, **snapshots}.items():
-            if load in applied:
-                continue
-            with self.log.step("stage_load", logged_name, self.refresh_id) as step:
-                step.details["load"] = load
-                rows = conform(self.raw.read(snapshot), opening.schema) if snapshot else opening
-                stage.replace_months(rows, month_column, load)
-
-    def _applied_loads(self, logged_name: str) -> set[str]:
-        steps = self.log.records_of("stage_load").where("status = 'succeeded'")
-        loads = steps.where(steps.table_name == logged_name).select("details.load")
-        return {row.load for row in control_rows(loads, "staged loads")}
+
+    def _check(self, run: StoredRun) -> CheckedRun:
+        checks, location = self.layout.checks[run.table_name], self.layout.folder("checked")
+        with self.log.step("check", f"raw.{run.table_name}", self.refresh_id) as step:
+            checked = check_run(self.raw, run, self._schema_of(run), checks, location)
+            step.rows_read, step.rows_written = run.row_count, run.row_count - checked.bad_rows
+            step.details.update(run=run.run_id, column_findings=checked.column_findings)
+            return checked
+
+    def _schema_of(self, run: StoredRun) -> StructType:
+        return self.opening_tables[run.table_name].schema
+
+    def _apply(self, table: str, loads: Mapping[StoredRun | None, DataFrame]) -> None:
+        """Stage runs in order; None stands for the opening rows. A whole table takes the last."""
+        month_column = self.layout.monthly_tables.get(table)
+        for runs in [[run] for run in loads] if month_column else filter(None, [list(loads)]):
+            with self.log.step("stage_load", f"stage.{table}", self.refresh_id) as step:
+                step.details["snapshots"] = self._snapshot_names(runs)
+                run = runs[-1]
+                if month_column:
+                    load = f"run_{run.run_id}_{run.stamp}" if run else "opening"
+                    self._month_stage(table).replace_months(loads[run], month_column, load)
+                else:
+                    folder = child_folder(self.layout.folder("stage"), table)
+                    step.rows_written = replace_and_count(loads[run], folder)
 
     def _register_staged(self, table: str) -> None:
         database = self.layout.database("stage")
@@ -261,10 +269,17 @@ class WarehouseRefresh:
         target = self._register_target(name)
         if month_column := self.layout.outputs[name].month_column:
             publish_fact(self.spark, rows, target, month_column)
+            retire_empty_months(rows, target, month_column, self._staged_months(name))
         else:
             publish_dimension_rows(rows, target)
         step.rows_written = verify_row_count(rows, target, month_column)
 
+    def _staged_months(self, name: str) -> list[int]:
+        """The months for which an output was built, whether or not they yielded rows."""
+        output, monthly = self.layout.outputs[name], self.layout.monthly_tables
+        tables = (table for table in output.inputs if monthly.get(table) == output.month_column)
+        return [month for table in tables for month in self._month_stage(table).months()]
+
     def _register_target(self, name: str) -> str:
         """Name the warehouse table, with any rows that earlier refreshes left in its folder."""
         target = self.layout.table("warehouse", name)
@@ -277,14 +292,16 @@ class WarehouseRefresh:
             self.layout.database("warehouse"),
             name,
             child_folder(self.layout.folder("warehouse"), name),
-            partition_columns=[month_column] if month_column else [],
+            partition_by=[month_column] if month_column else [],
             schema=with_warehouse_types(rows, decode_binary=not month_column).schema,
         )
 
     def _load_outside(self, name: str, step: StepRecord) -> None:
         step.inputs = [f"analytics.{name}"]
         rows = self.spark.table(self.layout.table("analytics", name))
+        outside = self.layout.outside_warehouse
         if month_column := self.layout.outputs[name].month_column:
-            step.rows_written = self.layout.outside_warehouse.load_fact(rows, name, month_column)
+            months = self._staged_months(name)
+            step.rows_written = outside.load_fact(rows, name, month_column, months)
         else:
-            step.rows_written = self.layout.outside_warehouse.load_dimension(rows, name)
+            step.rows_written = outside.load_dimension(rows, name)

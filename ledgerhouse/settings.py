@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from pathlib import Path
 from pkgutil import resolve_name
@@ -16,7 +16,9 @@ from typing import Any, TypeVar
 from pyspark.sql import SparkSession
 
 from ledgerhouse.errors import ConfigurationError
-from ledgerhouse.plans.refresh import STANDARD_OUTPUTS, Output, WarehouseLayout, WarehouseRefresh
+from ledgerhouse.plans.checks import Checks
+from ledgerhouse.plans.layout import STANDARD_OUTPUTS, Output, WarehouseLayout
+from ledgerhouse.plans.refresh import WarehouseRefresh
 from ledgerhouse.runlog import utc_now
 from ledgerhouse.sinks.remote import RemoteWarehouse
 from ledgerhouse.sources.catalog import DeclaredSchemas
@@ -26,6 +28,7 @@ from ledgerhouse.sources.recordings import Recording
 from ledgerhouse.sources.tables import read_table, read_tables_by_name
 
 Section = TypeVar("Section")
+_SECTIONS = {"environments", "procedures", "checks", "stage", "outputs", "views"}
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,8 @@ class Settings:
     procedures: Mapping[str, ProcedureSettings]
     stage: StageSettings
     outputs: Mapping[str, Output]
+    checks: Mapping[str, Checks] = field(default_factory=dict)
+    views: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.layout.check()
@@ -77,7 +82,7 @@ class Settings:
             document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         except (OSError, tomllib.TOMLDecodeError) as error:
             raise ConfigurationError(f"cannot read {path}: {error}") from error
-        if unknown := set(document) - {"environments", "procedures", "stage", "outputs"}:
+        if unknown := set(document) - _SECTIONS:
             raise ConfigurationError(f"{path} has unknown sections: {', '.join(sorted(unknown))}")
         if environment not in document.get("environments", {}):
             raise ConfigurationError(f"{path} has no environment {environment}")
@@ -89,8 +94,23 @@ class Settings:
             },
             _section("stage", StageSettings, document.get("stage", {})),
             {name: _output(name, entries) for name, entries in document.get("outputs", {}).items()},
+            {
+                table: _section(table, Checks, entries)
+                for table, entries in document.get("checks", {}).items()
+            },
+            document.get("views", {}),
         )
 
+    def with_call(
+        self, table: str, arguments: Sequence[Sequence[Any]] = (), statement: str | None = None
+    ) -> Settings:
+        """The same settings with other argument lists or another statement for one table."""
+        listing = self.procedures.get(table) or statement and ProcedureSettings(statement)
+        if not listing:
+            raise ConfigurationError(f"the settings have no procedure for {table}")
+        changed = ProcedureSettings(statement or listing.statement, arguments or listing.arguments)
+        return replace(self, procedures={**self.procedures, table: changed})
+
     @property
     def layout(self) -> WarehouseLayout:
         outside = self.environment.warehouse
@@ -101,7 +121,9 @@ class Settings:
             whole_tables=self.stage.whole_tables,
             monthly_tables=self.stage.monthly_tables,
             outputs=self.outputs,
-            outside_warehouse=_section("warehouse", _warehouse, outside) if outside else None,
+            checks=self.checks,
+            views=self.views,
+            outside_warehouse=outside and _section("warehouse", outside_warehouse, outside),
         )
 
     def schemas(self, spark: SparkSession) -> DeclaredSchemas:
@@ -111,12 +133,14 @@ class Settings:
         return DeclaredSchemas.from_rows(declared)
 
     def calls(self, spark: SparkSession, run_id: int) -> dict[str, list[ProcedureCall]]:
-        """Each table's calls: a live one numbered ``run_id``, or else the recorded ones."""
+        """Each table's calls: a live one numbered ``run_id``, or else the new recorded ones."""
         if not self.procedures:
             return {}
         if self.environment.connect:
             return {table: [self._live_call(spark, table, run_id)] for table in self.procedures}
-        recorded = Recording.read(spark, self.environment.data_dir).calls()
+        outcomes = self.layout.raw_layer(spark).log.records_of("extract")
+        done = outcomes.where("error_type IS NULL OR error_type IN ('SourceError', 'SchemaError')")
+        recorded = Recording.read(spark, self.environment.data_dir).without(done).calls()
         return {table: recorded.get(table, []) for table in self.procedures}
 
     def refresh(self, spark: SparkSession, refresh_id: int) -> WarehouseRefresh:
@@ -127,7 +151,7 @@ class Settings:
 
     def _live_call(self, spark: SparkSession, table: str, run_id: int) -> ProcedureCall:
         listing, environment = self.procedures[table], self.environment
-        procedure = DatabaseProcedure(_function(environment.connect), listing.statement)
+        procedure = DatabaseProcedure(named_function(environment.connect), listing.statement)
         fetch = partial(
             call_procedure, spark, procedure, listing.arguments, environment.max_connections
         )
@@ -141,16 +165,17 @@ def _section(name: str, build: Callable[..., Section], entries: Mapping[str, Any
         raise ConfigurationError(f"settings of {name}: {error}") from error
 
 
-def _function(name: str) -> Callable[[], Any]:
+def named_function(name: str) -> Callable[[], Any]:
+    """The function that ``module:function`` names."""
     try:
         return resolve_name(name)
     except (ImportError, AttributeError, ValueError) as error:
         raise ConfigurationError(f"cannot find {name}: {error}") from error
 
 
-def _warehouse(connect: str, copy_statement: str) -> RemoteWarehouse:
+def outside_warehouse(connect: str, copy_statement: str) -> RemoteWarehouse:
     return RemoteWarehouse(
-        lambda: _function(connect)(),
+        lambda: named_function(connect)(),
         lambda table, folder: copy_statement.format(table=table, folder=folder),
     )
 

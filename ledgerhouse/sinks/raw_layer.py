@@ -6,24 +6,43 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.runlog import RunLog
-from ledgerhouse.sinks.folders import read_like, replace_and_count
+from ledgerhouse.sinks.folders import replace_and_count
 from ledgerhouse.storage import Storage, child_folder
+from ledgerhouse.workspace import small_frame
 
-_MANIFEST = "_manifest.json"
+# Readers of a folder's rows skip a subfolder with such a name.
+_MANIFEST = "_manifest/run.json"
+_MANIFEST_SCHEMA = """
+    table_name string, run_id bigint, started_at timestamp_ntz, row_count bigint, columns string,
+    folder string
+"""
+_DAY_FOLDERS = "year=*/month=*/day=*"
 
 
 @dataclass(frozen=True)
 class StoredRun:
-    """A folder that holds the whole result of one run."""
+    """A folder that holds the whole result of one run, with its ``columns`` as DDL."""
 
     table_name: str
     run_id: int
     started_at: datetime
     row_count: int
+    columns: str
     folder: str
 
+    @property
+    def order(self) -> tuple[datetime, int]:
+        """Of two runs, the one with the greater order is the newer."""
+        return self.started_at, self.run_id
+
+    @property
+    def stamp(self) -> str:
+        """The start in a form that can name a folder."""
+        return f"{self.started_at:%Y%m%dT%H%M%S%f}"
+
 
 class RawLayer:
     """Folders under ``location``::
@@ -32,52 +51,59 @@ class RawLayer:
         snapshots/<table>/year=2022/month=08/day=19/time=140509/
         logs/
 
-    A manifest is written after a folder's data, and a folder without one does not count. Of runs
-    that start in the same second, the archive keeps the last stored, unless ``keep_every_run``
-    adds the microseconds to the time folder.
+    A manifest is written after a folder's data, and a folder without one does not count. A folder
+    is replaced only by a newer run, so repeating a run changes nothing. Of runs that start in the
+    same second, the archive keeps the newest, unless ``keep_every_run`` adds the microseconds and
+    the run's id to the time folder.
     """
 
     def __init__(self, spark: SparkSession, location: str, keep_every_run: bool = False):
         self.spark = spark
         self.location = location.rstrip("/")
         self.log = RunLog(spark, f"{self.location}/logs")
-        self._time_format = "%H%M%S.%f" if keep_every_run else "%H%M%S"
+        self._keep_every_run = keep_every_run
         self._storage = Storage(spark, location)
 
     def archive(
         self, table_name: str, rows: DataFrame, run_id: int, started_at: datetime
     ) -> StoredRun:
-        """Write a run's snapshot. No other snapshot is touched."""
-        moment = started_at.strftime(f"year=%Y/month=%m/day=%d/time={self._time_format}")
+        """Write a run's snapshot, and return the run that its folder holds afterwards."""
+        time = f"%H%M%S.%f-run{run_id}" if self._keep_every_run else "%H%M%S"
+        moment = f"{_day_folder(started_at)}/time={started_at:{time}}"
         folder = f"{self._archive_of(table_name)}/{moment}"
         return self._store(rows, folder, table_name, run_id, started_at)
 
-    def make_latest(self, snapshot: StoredRun, rows: DataFrame) -> StoredRun:
-        """Replace the latest copy by a finished snapshot, to which ``rows`` were written."""
-        return self._store(
-            read_like(rows, snapshot.folder),
-            self._latest_of(snapshot.table_name),
-            snapshot.table_name,
-            snapshot.run_id,
-            snapshot.started_at,
-        )
+    def update_latest(self, table_name: str) -> StoredRun:
+        """Make the newest snapshot, of which there must be one, the table's latest copy."""
+        newest, folder = self.last_snapshot(table_name), self._latest_of(table_name)
+        return self._store(self.read(newest), folder, table_name, newest.run_id, newest.started_at)
 
     def latest(self, table_name: str) -> StoredRun | None:
         """The latest copy. If a job died while replacing it, the newest snapshot stands in."""
-        manifest = f"{self._latest_of(table_name)}/{_MANIFEST}"
-        if self._storage.exists(manifest):
-            return self._describe(manifest)
-        return next(reversed(self.snapshots(table_name)), None)
-
-    def snapshots(self, table_name: str | None = None) -> list[StoredRun]:
-        """The finished snapshots of one table or of all, oldest first."""
+        return self._stored_in(self._latest_of(table_name)) or self.last_snapshot(table_name)
+
+    def last_snapshot(self, table_name: str, until: datetime = datetime.max) -> StoredRun | None:
+        """The newest snapshot up to a moment. Only the manifests of its day are read."""
+        days = self._storage.glob(f"{self._archive_of(table_name)}/{_DAY_FOLDERS}")
+        for day in reversed(days):
+            if day[day.rindex("year=") :] <= _day_folder(until):
+                runs = map(self._describe, self._storage.glob(f"{day}/time=*/{_MANIFEST}"))
+                if earlier := [run for run in runs if run.started_at <= until]:
+                    return max(earlier, key=lambda run: run.order)
+        return None
+
+    def snapshots(self, table_name: str | None = None) -> DataFrame:
+        """The finished snapshots of one table or of all, with the fields of ``StoredRun``."""
         archive = self._archive_of(table_name) if table_name else f"{self.location}/snapshots/*"
-        manifests = self._storage.glob(f"{archive}/year=*/month=*/day=*/time=*/{_MANIFEST}")
-        return sorted(map(self._describe, manifests), key=lambda run: (run.started_at, run.run_id))
+        manifests = f"{archive}/{_DAY_FOLDERS}/time=*/{_MANIFEST}"
+        if not self._storage.has_match(manifests):
+            return small_frame(self.spark, [], _MANIFEST_SCHEMA)
+        listed = self.spark.read.schema(_MANIFEST_SCHEMA).json(manifests, mode="FAILFAST")
+        return listed.withColumn("folder", F.concat(F.lit(self.location), "folder"))
 
     def read(self, stored: StoredRun) -> DataFrame:
         """A snapshot or latest copy with its own columns, which may differ from run to run."""
-        return self.spark.read.parquet(stored.folder)
+        return self.spark.read.schema(stored.columns).parquet(stored.folder)
 
     def _latest_of(self, table_name: str) -> str:
         return child_folder(f"{self.location}/latest", table_name)
@@ -88,16 +114,30 @@ class RawLayer:
     def _store(
         self, rows: DataFrame, folder: str, table_name: str, run_id: int, started_at: datetime
     ) -> StoredRun:
+        stored = self._stored_in(folder)
+        if stored and stored.order >= (started_at, run_id):
+            return stored
         facts = {
             "table_name": table_name,
             "run_id": run_id,
             "started_at": started_at,
             "row_count": replace_and_count(rows, folder),
+            "columns": rows.schema.toNullable().toDDL(),
         }
-        self._storage.write_json(f"{folder}/{_MANIFEST}", facts)
+        place = {"folder": folder.removeprefix(self.location)}
+        self._storage.write_json(f"{folder}/{_MANIFEST}", facts | place)
         return StoredRun(**facts, folder=folder)
 
+    def _stored_in(self, folder: str) -> StoredRun | None:
+        manifest = f"{folder}/{_MANIFEST}"
+        return self._describe(manifest) if self._storage.exists(manifest) else None
+
     def _describe(self, manifest: str) -> StoredRun:
         facts = self._storage.read_json(manifest)
         facts["started_at"] = datetime.fromisoformat(facts["started_at"])
-        return StoredRun(**facts, folder=manifest.removesuffix(f"/{_MANIFEST}"))
+        facts["folder"] = self.location + facts["folder"]
+        return StoredRun(**facts)
+
+
+def _day_folder(moment: datetime) -> str:
+    return f"year={moment.year:04}/month={moment:%m}/day={moment:%d}"

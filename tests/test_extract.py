@@ -12,7 +12,7 @@ from ledgerhouse.plans.extract import extract_procedure, extract_procedures
 from ledgerhouse.sinks.folders import replace_folder
 from ledgerhouse.sinks.raw_layer import RawLayer
 from ledgerhouse.sources.procedures import ProcedureCall
-from tests.rows import assert_rows, minute, recording, values
+from tests.rows import assert_rows, data_files, minute, recording, values
 
 RUNS = (
     {"column_names": ["ID", "Name"], "rows": [["1", "a"], ["1", "a"], ["x", None]]},
@@ -91,12 +91,26 @@ def test_restoring_never_fills_a_column_from_another_snapshot(raw):
 
 
 @pytest.mark.parametrize(("keep_every_run", "kept"), [(False, [2]), (True, [1, 2])])
-def test_runs_within_one_second(spark, folder, keep_every_run, kept):
-    later = {**RUNS[1], "started_at": minute(1) + timedelta(milliseconds=750)}
+@pytest.mark.parametrize("milliseconds", [0, 750])
+def test_runs_within_one_second_and_repeated(spark, folder, keep_every_run, kept, milliseconds):
+    later = {**RUNS[1], "started_at": minute(1) + timedelta(milliseconds=milliseconds)}
     runs = recording(spark, {}, RUNS[0], later)
-    raw = RawLayer(spark, folder, keep_every_run)
+    raw, calls = RawLayer(spark, folder, keep_every_run), runs.calls()
+    extract_procedures(calls, raw, runs.schemas)
+    files = data_files(folder)
+    extract_procedures({"t": calls["t"][::-1]}, raw, runs.schemas)
+    assert_rows(raw.snapshots("t").select("run_id"), zip(kept))
+    assert raw.latest("t").run_id == 2 and data_files(folder) == files
+
+
+def test_snapshots_with_the_same_columns_are_one_scan(spark, folder, capsys):
+    runs = recording(spark, {}, *[{"column_names": ["Year", "folder"], "rows": [["1"]]}] * 3)
+    raw = RawLayer(spark, folder)
     extract_procedures(runs.calls(), raw, runs.schemas)
-    assert [snapshot.run_id for snapshot in raw.snapshots("t")] == kept
+    inventory = take_inventory(raw)
+    inventory.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_rows(inventory, [("t", minute(number), 1, "Year,folder", 1) for number in (1, 2, 3)])
 
 
 def test_a_single_extraction_raises_its_failure_after_logging_it(spark, runs, folder):

@@ -79,6 +79,7 @@ def test_gate_passes_deliveries_at_the_limits_and_names_every_failed_check(spark
     stored = ledger(spark, map(line, range(200)))
     arrived = [*delivery(1, 179, 10), line(0, delivery_id=1, process_month=0), *delivery(2, 180, 9)]
     log = RunLog(spark, f"{folder}/logs")
+    gate_deliveries(stored, deliveries(spark, delivery(2, 1, 1)), f"{folder}/validated", log)
     assert_rows(
         gate_deliveries(stored, deliveries(spark, arrived), f"{folder}/validated", log),
         [

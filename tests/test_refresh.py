@@ -7,11 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from ledgerhouse.analytics.fact import FACT_TABLES
 from ledgerhouse.cli import main
-from ledgerhouse.errors import ConfigurationError, SourceError
-from ledgerhouse.plans.refresh import LAYERS, STANDARD_OUTPUTS, Output
+from ledgerhouse.errors import ConfigurationError, SchemaError, SourceError, ValidationError
+from ledgerhouse.plans.layout import STANDARD_OUTPUTS, Output
+from ledgerhouse.plans.refresh import LAYERS
 from ledgerhouse.settings import Settings
 from ledgerhouse.sinks.remote import embedded_warehouse
+from ledgerhouse.sources.catalog import register_folder
 from ledgerhouse.workspace import unique_name
 from tests.rows import assert_rows, frame, recording
 
@@ -119,6 +122,45 @@ def test_a_failed_refresh_resumes_without_redoing_finished_steps(spark, site):
     assert_rows(logged, [*steps, ("analytics", "failed")])
 
 
+def test_a_source_that_is_down_is_reported_and_tried_again_under_the_same_id(spark, site):
+    assert site.run("refresh --run-id 1") == SourceError.exit_code
+    assert_rows(site.totals(), [(202101, 1), (202102, 2)])
+    site.offer((202102, 20))
+    assert site.run("refresh --run-id 1") == 0
+    assert_rows(site.totals(), [(202101, 1), (202102, 20)])
+    raw_steps = Settings.load(site.settings, "test").layout.log(spark).records_of("raw")
+    assert_rows(raw_steps.select("status"), [("failed",), ("succeeded",)])
+
+
+def test_a_refused_refresh_changes_nothing_and_its_runs_are_never_applied(spark, site, folder):
+    site.settings.write_text(
+        f"""{site.settings.read_text()}
+        [checks.t]
+        same_columns = true
+        required = ["amount"]
+        rules = {{ negative = "amount < 0" }}
+        max_bad_percent = 50
+
+        [views]
+        overall = "SELECT sum(amount) AS amount FROM {{totals}}"
+        """
+    )
+    site.offer((202102, 20), (202102, -1), (202103, 30), (202103, "n/a"), (202103, -3), (202104, 4))
+    outcomes = []
+    for run_id, month in enumerate((202102, 202103, 202104), 1):
+        exit_code = site.run(f"refresh --run-id {run_id} --calls t={month}")
+        outcomes.append((exit_code, spark.table(f"{site.name}_warehouse.overall").first().amount))
+    assert outcomes == [(0, 21), (ValidationError.exit_code, 21), (0, 25)]
+    checked = spark.read.parquet(f"{folder}/layers/checked/t").where("destination = 'quarantine'")
+    assert_rows(
+        checked.select("run_id", "violations"),
+        [(1, ["negative"]), (2, ["missing_amount"]), (2, ["negative"])],
+    )
+
+    site.settings.write_text(site.settings.read_text().replace("Amount, Period", "Period"))
+    assert site.run("refresh --run-id 4") == SchemaError.exit_code
+
+
 def test_a_refresh_can_load_a_database_outside_spark(site, tmp_path):
     module, path = unique_name("outside"), str(tmp_path / "outside.db")
     access = f"import duckdb\ndef connect(): return duckdb.connect({path!r})"
@@ -135,12 +177,31 @@ def test_a_refresh_can_load_a_database_outside_spark(site, tmp_path):
     loaded = embedded_warehouse(path).query("SELECT period, amount FROM totals ORDER BY period")
     assert loaded == [(202101, 1), (202102, 20)]
 
+    command = f"publish-dimension --database {site.name}_analytics --table totals --target copied"
+    copy = "COPY {table} FROM '{folder}/part-*' (FORMAT PARQUET)"
+    assert main([*command.split(), "--connect", f"{module}:connect", "--copy-statement", copy]) == 0
+    assert embedded_warehouse(path).query("SELECT count(*) FROM copied") == [(2,)]
+
+
+def test_months_command_asks_the_source_which_months_changed(spark, site, database, small_dir):
+    for table in FACT_TABLES[1:]:
+        register_folder(spark, database, table, f"{small_dir}/{table}.parquet")
+    site.offer((202102, 20), (202113, 5))
+    location = site.settings.parent / "months"
+    options = f"--connect {site.name}:connect --database {database} --location {location}"
+    command = f"refresh-months {options} --target {database}.fact --run-id 1".split()
+    listing = "SELECT Period AS process_month, Amount AS amount_tech FROM t WHERE Period = ?"
+    sizes = "SELECT Period, count(*) FROM t GROUP BY Period"
+    assert main([*command, "--statement", listing, "--sizes-statement", sizes]) == 0
+    staged = spark.read.parquet(f"{location}/stage/transaction_data")
+    assert_rows(staged.select("process_month", "amount_tech"), [(202102, 20)])
+
 
 def test_extract_command_tells_a_broken_source_by_its_exit_code(spark, site):
     assert site.run("extract --table t --run-id 1") == SourceError.exit_code
     assert site.run("extract --table other --run-id 2") == ConfigurationError.exit_code
-    site.offer((202103, 5))
-    assert site.run("extract --table t --run-id 3") == 0
+    site.offer((202103, 5), (202102, 6))
+    assert site.run("extract --table t --run-id 3 --calls 202103 202104") == 0
     raw = Settings.load(site.settings, "test").layout.raw_layer(spark)
     assert_rows(raw.read(raw.latest("t")), [(5, 202103)])
 
