@@ -6,6 +6,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.llm.decontamination import drop_contaminated
@@ -14,8 +16,9 @@ from ledgerhouse.llm.mixing import cyclic_weights, mix_sources
 from ledgerhouse.llm.queries import SOURCE_WEIGHTS
 from ledgerhouse.llm.secret_scan import redact_secrets
 from ledgerhouse.llm.simhash import drop_near_duplicates
+from ledgerhouse.session import build_session
 from ledgerhouse.sources.tables import read_table
-from ledgerhouse.workspace import materialize
+from ledgerhouse.workspace import materialize, working_folders
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean and mix a corpus for training.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the stream, sorted by position")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with working_folders(spark):
+        run(spark, options.data_dir).orderBy("position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
