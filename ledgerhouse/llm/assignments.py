@@ -76,7 +76,7 @@ def _add_expression(
             assignment.uses += [constants[name] for name in word.split("+")]
         elif not (_PLAIN_WORD.fullmatch(word) and text[position - 1].isspace()):
             _add_string(assignment, text, operand.span(kind), constants)
-        if not (joiner := _JOINER.match(text, operand.end())):
+        if word.endswith("=") or not (joiner := _JOINER.match(text, operand.end())):
             return
         position = joiner.end()
 

@@ -27,15 +27,15 @@ class Search:
     """When a document contains an item, and how the search runs.
 
     It must hold the share ``threshold`` of the item's distinct shingles of ``shingle_words``
-    words, anywhere and ignoring case and punctuation. Items of fewer than ``min_words`` words prove
-    nothing and match nothing; lower it to search for such items as whole phrases. A match is missed
+    words, anywhere and ignoring case and punctuation. An item shorter than a shingle must occur as
+    a whole; raise ``min_words`` to ignore items too short to prove anything. A match is missed
     with a probability of at most ``miss_rate``. Tasks get the benchmark's index in blocks of about
     ``block_bytes``, and the corpus is scanned, never shuffled, once for each block.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    min_words: int = 5
+    min_words: int = 1
     miss_rate: float = 1e-9
     block_bytes: int = 128 << 20
 
@@ -47,9 +47,9 @@ class Search:
 def find_contamination(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """``(doc_id, item_id, containment)`` for every ``(item_id, text)`` that a document contains.
 
-    Null and empty texts contain nothing and are contained in nothing. Rows that are equal in id
-    and text count once on either side, and ids may be null. Other columns are ignored, and an
-    empty table on either side gives no rows.
+    Texts of any length are searched whole. Null texts and those without words contain nothing and
+    are contained in nothing. Rows that are equal in id and text count once on either side, and ids
+    may be null. Other columns are ignored, and an empty table on either side gives no rows.
     """
     return _matches(docs, items, search).select("key.doc_id", "item_id", "containment")
 

@@ -25,8 +25,10 @@ def weighted_fingerprints(
 ) -> DataFrame:
     """The columns ``keep`` and a ``fingerprint`` of eight hex digits per sample, for every row.
 
-    Equal texts have equal fingerprints. Null texts and texts without words share one that is like
-    no other. Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
+    Equal texts have equal fingerprints, to which all words of even the longest contribute. Null
+    texts and texts without words share one that is like no other. Repeated rows stay repeated, null
+    ids are kept, other columns are ignored, and no rows give no rows.
+
     A text's terms are reduced in the task that reads it, so one row per text is shuffled.
     """
     kept = [f"kept_{index}" for index in range(len(keep))]

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhouse.errors import ConfigurationError
 from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.batches import with_text_columns
 from ledgerhouse.llm.documents import text_or_empty
@@ -31,8 +32,8 @@ from ledgerhouse.workspace import control_rows, small_frame
 UNDETERMINED = "und"
 EXAMPLES_PER_SIDE = 1000
 MIN_SCORE = 0.4
-# More values than this in ``lang`` are taken for a wrong column and refused.
-MAX_LANGUAGES = 300
+# Every task holds all machines, at 32 KB each. A training that needs more is refused.
+MAX_MACHINES = 10_000
 
 # ISO 639 codes by language family. A language that is not listed forms a family of its own.
 FAMILIES = {
@@ -113,10 +114,13 @@ def train_language_identifier(
         text_or_empty().alias("text"),
         F.xxhash64("doc_id", "text").alias("lot"),
     ).where(F.isnotnull("lang") & F.col("text").rlike(_HAS_LETTER))
-    counts = dict(control_rows(labelled.groupBy("lang").count(), "languages", MAX_LANGUAGES))
+    counts = dict(control_rows(labelled.groupBy("lang").count(), "languages", MAX_MACHINES))
     languages = _by_family(counts)
     # An entrant is a list of languages: a whole family, or one language within its family.
     tournaments = [languages, *([[language] for language in family] for family in languages)]
+    sizes = [math.comb(len(entrants), 2) for entrants in tournaments]
+    if sum(sizes) > MAX_MACHINES:
+        raise ConfigurationError(f"{len(counts)} values of lang need {sum(sizes)} machines")
     duels = [duel for entrants in tournaments for duel in combinations(entrants, 2)]
     roles = (
         {"duel": number, "lang": lang, "sign": sign, "quota": examples_per_side // len(side) or 1}
@@ -135,8 +139,7 @@ def train_language_identifier(
     machines = np.zeros((len(duels), 1 << _FEATURE_BITS), np.float32)
     for duel, machine in zip(*fitted.columns):
         machines[duel.as_py()] = machine.values
-    ends = np.cumsum([math.comb(len(entrants), 2) for entrants in tournaments])
-    played = list(map(_Tournament, map(len, tournaments), np.split(machines, ends)))
+    played = list(map(_Tournament, map(len, tournaments), np.split(machines, np.cumsum(sizes))))
     return LanguageIdentifier(languages, played[0], played[1:])
 
 

@@ -91,8 +91,9 @@ def mix_sources(
     give the same stream on any partitioning; ties in finish time go by source.
 
     Null is a source like any other, and one without a positive weight gets nothing. Null and empty
-    texts have size 0 and are never taken. Every row counts as a document, whether or not its id is
-    null or repeats. Other columns play no part, and no rows give an empty mix.
+    texts have size 0 and are never taken. Long ones are never cut, so a source can miss its target
+    by about a document. Every row counts as a document, whether or not its id is null or repeats.
+    Other columns play no part, and no rows give an empty mix.
     """
     if budget < 0 or max_epochs < 1:
         raise ConfigurationError("a mix needs a budget of 0 or more and at least one epoch")

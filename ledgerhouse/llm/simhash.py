@@ -29,7 +29,8 @@ def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """Add ``fingerprint``: the 64 bits, as a long, that are set in over half the shingle hashes.
 
     Shingles are runs of words with A to Z in lower case, repeats included, hashed with XXH64. A
-    shorter text is one shingle. A null text or one without words has the fingerprint 0.
+    shorter text is one shingle, and a long one counts whole. A null text or one without words has
+    the fingerprint 0. All rows and other columns stay; an earlier ``fingerprint`` is replaced.
     """
     return with_text_columns(docs, partial(_fingerprints, width=shingle_words), "fingerprint long")
 

@@ -58,15 +58,15 @@ def test_the_index_finds_exactly_the_contained_items(threshold, min_words):
 def test_a_benchmark_in_several_blocks_gives_the_same_pairs(spark):
     texts, items = list(leaking_texts()), frame(spark, ITEM_SCHEMA, enumerate(ITEMS))
     found = find_contamination(numbered(spark, texts), items, Search(block_bytes=20_000))
-    assert_rows(found, plain_matches(texts, 0.8, 5))
+    assert_rows(found, plain_matches(texts, 0.8, 1))
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaked = [(2, prose(6, 20)), (1, prose(6, 30)), (1, prose(6, 30)), (None, prose(8, 20))]
     items = with_clashes(frame(spark, ITEM_SCHEMA, [*leaked, (3, None), (4, ""), (5, "one")]))
     docs = with_clashes(documents(spark, ODD_ROWS))
-    clean = [row for row in ODD_ROWS if row[1] not in (prose(6), prose(8))]
-    flagged = [(6, True, 2, 1, 1), (6, True, 2, 1, 1), (None, True, 1, 1, None)]
+    clean = [row for row in ODD_ROWS if row[1] not in (prose(6), prose(8), "one")]
+    flagged = [*[(6, True, 2, 1, 1)] * 2, (None, True, 1, 1, None), (4, True, 1, 1, 5)]
     assert_rows(
         contamination_report(docs, items),
         [*flagged, *((doc_id, False, 0, 0, None) for doc_id, _ in clean)],
