@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the tables. All stages but the last keep the columns of ``documents``.
+
+Every stage judges whole texts of any length and accepts nulls in any column. Further columns pass
+through, whatever their names, and no rows give no rows. Repeated rows are judged alike, except
+where near duplicates are removed.
 """
 
 from __future__ import annotations
@@ -47,7 +51,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights; wordless texts go.
 
-    There is a row for each use of a document, with its ``epoch`` and ``position`` in the stream.
+    There is a row for each use of a document, with its ``epoch`` and ``position`` in the stream,
+    which replace earlier columns of those names. Null is a source like any other.
     """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 
