@@ -91,10 +91,12 @@ class JournaledPublisher:
     before_insert: Callable[[int], None] | None = None
 
     def publish(self, deliveries: DataFrame) -> None:
-        entries = control_rows(self._entries(), "journal entries")
+        delivered = months_by_delivery(deliveries, self.month_column)
+        at_hand = self._entries().where(F.col("run_id").isin(list(delivered)))
+        entries = control_rows(at_hand, "journal entries")
         decided = {entry.run_id for entry in entries if entry.status in ("published", "refused")}
         begun = {entry.run_id: entry.details for entry in entries if entry.status == "begun"}
-        for delivery_id, months in months_by_delivery(deliveries, self.month_column).items():
+        for delivery_id, months in delivered.items():
             if delivery_id not in decided:
                 rows = deliveries.where(F.col("delivery_id") == delivery_id).drop("delivery_id")
                 with suppress(ValidationError):
