@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -26,6 +26,14 @@ def document_key() -> Column:
     )
 
 
+def join_once(docs: DataFrame, identity: Column, chosen: DataFrame, how: str) -> DataFrame:
+    """Join one row of each ``identity`` with the first column of ``chosen``, in one shuffle."""
+    key = chosen.schema[0]
+    # Types that differ even in nullability would make the join shuffle the texts again.
+    keyed = docs.withColumn(key.name, identity.cast(key.dataType))
+    return keyed.dropDuplicates([key.name]).join(chosen, key.name, how).drop(key.name)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id's text leaves the remainder ``fold``; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -197,10 +197,11 @@ def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame
 
 
 def _fit_duel(examples: pa.Table, cost: float) -> pa.Table:
-    examples = examples.sort_by([("rank", "ascending"), ("lang", "ascending")])
-    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float16)
-    features = features.reshape(examples.num_rows, -1).astype(np.float32)
-    machine = fit_calibrated_svm(features, examples["sign"].to_numpy(), cost)
+    order = pc.sort_indices(examples, [("rank", "ascending"), ("lang", "ascending")]).to_numpy()
+    features = np.empty((len(order), 1 << _FEATURE_BITS), np.float32)
+    for row, example in zip(features, order):
+        row[:] = np.frombuffer(examples["features"][example].as_buffer(), np.float16)
+    machine = fit_calibrated_svm(features, examples["sign"].to_numpy()[order], cost)
     return pa.table({"duel": examples["duel"][:1], "machine": [machine.astype(np.float32)]})
 
 

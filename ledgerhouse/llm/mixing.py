@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.errors import ConfigurationError
 from ledgerhouse.functions.columns import spare_name
-from ledgerhouse.llm.documents import WORD_PATTERN, document_key, text_or_empty
+from ledgerhouse.llm.documents import WORD_PATTERN, document_key, join_once, text_or_empty
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.operators.ordered import running_sum, with_row_numbers, with_running
 from ledgerhouse.workspace import materialize
@@ -64,13 +64,9 @@ class Mix:
         turns = self.stream.select(
             F.struct("key", "queue").alias(identity), F.struct("epoch", "position").alias(turn)
         )
-        return (
-            self.docs.withColumn(identity, F.struct(*_identity()))
-            .dropDuplicates([identity])
-            .join(turns, identity)
-            .withColumns({name: F.col(turn)[name] for name in ("epoch", "position")})
-            .drop(identity, turn)
-        )
+        taken = join_once(self.docs, F.struct(*_identity()), turns, "inner")
+        added = {name: F.col(turn)[name] for name in ("epoch", "position")}
+        return taken.withColumns(added).drop(turn)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

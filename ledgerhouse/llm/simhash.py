@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.ball_hashing import close_links
 from ledgerhouse.llm.batches import with_text_columns
-from ledgerhouse.llm.documents import document_key
+from ledgerhouse.llm.documents import document_key, join_once
 from ledgerhouse.llm.words import owners, ranges, split_words
 from ledgerhouse.operators.graph import connected_components
 from ledgerhouse.operators.joins import skew_safe_join
@@ -58,14 +58,9 @@ def drop_near_duplicates(
 
     The lowest id stays, null last. A hash of the text decides between rows that share that id.
     """
-    key = spare_name("_key", docs)
     keepers = _keepers(_fingerprinted(docs, shingle_words), max_distance).where("key = keeper")
-    return (
-        docs.withColumn(key, document_key())
-        .dropDuplicates([key])
-        .join(keepers.select(F.col("key").alias(key)), key, "left_semi")
-        .drop(key)
-    )
+    chosen = keepers.select(F.col("key").alias(spare_name("_key", docs)))
+    return join_once(docs, document_key(), chosen, "left_semi")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
