@@ -18,7 +18,7 @@ from ledgerhouse.errors import SchemaError, ValidationError
 from ledgerhouse.functions.columns import quoted, spare_name, text_literal
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.sinks.folders import replace_folder
-from ledgerhouse.sources.catalog import partition_columns, table_location
+from ledgerhouse.sources.catalog import is_plain_parquet, partition_columns, table_location
 from ledgerhouse.storage import Storage
 from ledgerhouse.workspace import materialize, unique_name
 
@@ -39,8 +39,8 @@ def compact_table(
     written to must be left out. ``before_switch`` gets each partition's values, for drills.
     """
     keys = partition_columns(spark, table)
-    if not keys:
-        raise SchemaError(table, ["is not partitioned"])
+    if not (keys and is_plain_parquet(spark, table)):
+        raise SchemaError(table, ["is not a partitioned table of plain Parquet files"])
     rewritten = set()
     # Merged files compress better, so one pass can leave them too small still.
     while True:

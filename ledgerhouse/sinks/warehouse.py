@@ -11,7 +11,12 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, ShortType, StructF
 from ledgerhouse.errors import SchemaError, ValidationError
 from ledgerhouse.functions.columns import quoted, text_literal
 from ledgerhouse.sinks.versions import write_then_switch
-from ledgerhouse.sources.catalog import partition_columns, table_definition, table_location
+from ledgerhouse.sources.catalog import (
+    is_plain_parquet,
+    partition_columns,
+    table_definition,
+    table_location,
+)
 from ledgerhouse.workspace import distinct_values
 
 # No table can have a hyphen in its name, so no table is stored in a folder that ends like this.
@@ -72,8 +77,8 @@ def rewrite_table(rows: DataFrame, table: str) -> None:
     The table alternates between its folder and one beside it, so it must be read by name.
     """
     spark = rows.sparkSession
-    if partition_columns(spark, table):
-        raise SchemaError(table, ["is partitioned, so it cannot be switched in one step"])
+    if partition_columns(spark, table) or not is_plain_parquet(spark, table):
+        raise SchemaError(table, ["is partitioned or not plain Parquet, so it cannot be switched"])
     current = table_location(spark, table)
     spare = current.removesuffix(_SPARE) if current.endswith(_SPARE) else current + _SPARE
     stored = spark.table(table)

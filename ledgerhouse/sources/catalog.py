@@ -140,6 +140,12 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return _describe(spark, table).get("partition_columns", [])
 
 
+def is_plain_parquet(spark: SparkSession, table: str) -> bool:
+    """Whether any Parquet files with the table's columns may stand in for its own."""
+    entry = _describe(spark, table)
+    return entry.get("provider", "").lower() == "parquet" and "num_buckets" not in entry
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     return _describe(spark, table)["location"].rstrip("/")
 

@@ -48,13 +48,16 @@ def test_kept_rows_survive_a_write_that_dies(spark, table, load):
         assert_rows(spark.table(table), [(1, 202101), (line_id, 202102)])
 
 
-def test_a_table_that_cannot_be_switched_is_refused(spark, table):
+def test_a_table_that_cannot_be_switched_is_refused(spark, database, table):
     rows = frame(spark, LINES, [(1, 202101)])
     rows.write.partitionBy("id").saveAsTable(table)
     with pytest.raises(SchemaError, match="not partitioned by period"):
         publish.publish_fact(spark, rows, table, "period")
-    with pytest.raises(SchemaError, match="is partitioned"):
-        publish.upsert_table(rows, table, ["id"])
+    rows.write.format("json").saveAsTable(f"{database}.text")
+    rows.write.bucketBy(2, "id").saveAsTable(f"{database}.bucketed")
+    for target in (table, f"{database}.text", f"{database}.bucketed"):
+        with pytest.raises(SchemaError, match="cannot be switched"):
+            publish.upsert_table(rows, target, ["id"])
 
 
 def test_a_version_stays_readable_while_the_next_is_written(spark, folder):
