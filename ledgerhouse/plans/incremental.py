@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerhouse.functions.months import is_valid_month
@@ -14,7 +13,7 @@ from ledgerhouse.ledger import LEDGER_SCHEMA
 from ledgerhouse.operators.conform import conform
 from ledgerhouse.plans.publish import publish_fact_rows, retire_empty_months
 from ledgerhouse.runlog import RunLog, StepRecord
-from ledgerhouse.sinks.month_stage import MonthStage
+from ledgerhouse.sinks.month_stage import MonthStage, in_month_folders
 from ledgerhouse.sinks.versions import VersionedFolder
 from ledgerhouse.sources.procedure_client import Procedure
 from ledgerhouse.sources.procedures import call_procedure
@@ -84,7 +83,7 @@ class IncrementalRefresh:
         return result.row_count
 
     def _publish(self, months: list[int]) -> None:
-        fetched = self.staged().where(F.expr("year * 100 + int(month)").isin(months))
+        fetched = self.staged().where(in_month_folders(months))
         fact = materialize(self.build(fetched.drop("year", "month")))
         publish_fact_rows(fact, self.target_table, self.month_column)
         retire_empty_months(fact, self.target_table, self.month_column, months)

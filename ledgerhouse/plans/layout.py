@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhouse.analytics.contracts import build_contract_dimension
 from ledgerhouse.analytics.customers import build_customer_dimension
-from ledgerhouse.analytics.fact import FACT_TABLES, FactSources, ledger_fact
+from ledgerhouse.analytics.fact import FACT_TABLES, FactRules, FactSources, ledger_fact
 from ledgerhouse.errors import ConfigurationError
 from ledgerhouse.operators.sql_steps import run_sql
 from ledgerhouse.plans.checks import Checks
 from ledgerhouse.runlog import RunLog
+from ledgerhouse.sinks.month_stage import MonthStage
 from ledgerhouse.sinks.raw_layer import RawLayer
 from ledgerhouse.sinks.remote import RemoteWarehouse
 from ledgerhouse.sources.catalog import full_name
+from ledgerhouse.storage import child_folder
 
 _TABLE_IN_VIEW = re.compile(r"\{([A-Za-z_]\w*)\}")
 
@@ -27,23 +29,37 @@ class Output:
     """A table of the analytics layer: ``build`` gets the staged ``inputs`` in this order.
 
     With a ``month_column`` it is a fact and is published by month; otherwise it is reloaded whole.
+    A fact is ``monthwise`` if each month needs only that month's rows of its monthly inputs. While
+    its other inputs and its ``definition`` stay the same, only changed months are then rebuilt.
     """
 
     inputs: Sequence[str]
     build: Callable[..., DataFrame]
     month_column: str | None = None
+    monthwise: bool = False
+    definition: str = ""
 
     @classmethod
-    def from_sql(cls, sql: str, inputs: Sequence[str], month_column: str | None = None) -> Output:
+    def from_sql(
+        cls,
+        sql: str,
+        inputs: Sequence[str],
+        month_column: str | None = None,
+        monthwise: bool = False,
+    ) -> Output:
         def build(*frames: DataFrame) -> DataFrame:
             return run_sql(frames[0].sparkSession, sql, dict(zip(inputs, frames)))
 
-        return cls(inputs, build, month_column)
+        return cls(inputs, build, month_column, monthwise, sql)
 
 
 STANDARD_OUTPUTS = {
     "fact_ledger": Output(
-        FACT_TABLES, lambda *tables: ledger_fact(FactSources(*tables)), "process_month"
+        FACT_TABLES,
+        lambda *tables: ledger_fact(FactSources(*tables)),
+        "process_month",
+        monthwise=True,
+        definition=repr(FactRules()),
     ),
     "dim_customer": Output(("customer_data", "transaction_data"), build_customer_dimension),
     "dim_product": Output(
@@ -91,6 +107,8 @@ class WarehouseLayout:
         for name, output in self.outputs.items():
             if not output.inputs or not set(output.inputs) <= set(self.staged_tables):
                 raise ConfigurationError(f"the inputs of {name} must be staged tables")
+            if output.monthwise and not output.month_column:
+                raise ConfigurationError(f"{name} is monthwise, so it needs a month_column")
         for table in self.checks:
             if table not in self.extracted_tables or table not in self.staged_tables:
                 raise ConfigurationError(f"{table} has checks, so it must be extracted and staged")
@@ -113,6 +131,9 @@ class WarehouseLayout:
     def folder(self, layer: str) -> str:
         return f"{self.location}/{layer}"
 
+    def table_folder(self, layer: str, table: str) -> str:
+        return child_folder(self.folder(layer), table)
+
     def database(self, layer: str) -> str:
         return f"{self.name}_{layer}"
 
@@ -122,5 +143,8 @@ class WarehouseLayout:
     def raw_layer(self, spark: SparkSession) -> RawLayer:
         return RawLayer(spark, self.folder("raw"), keep_every_run=True)
 
+    def month_stage(self, spark: SparkSession, table: str) -> MonthStage:
+        return MonthStage(spark, self.folder("stage"), table)
+
     def log(self, spark: SparkSession) -> RunLog:
         return RunLog(spark, self.folder("logs"))

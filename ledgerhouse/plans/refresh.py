@@ -11,20 +11,15 @@ from pyspark.sql.types import StructType
 
 from ledgerhouse.errors import ConfigurationError, SchemaError, SourceError, ValidationError
 from ledgerhouse.operators.conform import conform
+from ledgerhouse.plans.changes import have_same_rows
 from ledgerhouse.plans.checks import CheckedRun, check_run, require_passed
 from ledgerhouse.plans.extract import extract_procedures
 from ledgerhouse.plans.layout import WarehouseLayout
-from ledgerhouse.plans.publish import (
-    publish_dimension_rows,
-    publish_fact,
-    retire_empty_months,
-    verify_row_count,
-)
+from ledgerhouse.plans.outputs import OutputSteps
 from ledgerhouse.runlog import StepRecord
 from ledgerhouse.sinks.folders import replace_and_count
-from ledgerhouse.sinks.month_stage import MonthStage
+from ledgerhouse.sinks.month_stage import valid_months
 from ledgerhouse.sinks.raw_layer import StoredRun
-from ledgerhouse.sinks.warehouse import with_warehouse_types
 from ledgerhouse.sources.catalog import (
     RESULT_PREFIX,
     DeclaredSchemas,
@@ -33,7 +28,7 @@ from ledgerhouse.sources.catalog import (
     register_folder,
 )
 from ledgerhouse.sources.procedures import ProcedureCall
-from ledgerhouse.storage import child_folder
+from ledgerhouse.storage import Storage
 from ledgerhouse.workspace import control_rows, distinct_values, run_concurrently
 
 LAYERS = ("raw", "stage", "analytics", "warehouse")
@@ -100,22 +95,21 @@ class WarehouseRefresh:
         def stage(table: str, step: StepRecord) -> None:
             step.inputs = [f"raw.{table}"] if table in self.calls else []
             own = {run: rows for run, rows in loads.items() if run.table_name == table}
-            is_copied_anew = table not in self.calls and table in self.layout.whole_tables
-            if is_copied_anew or f"stage.{table}" not in opened:
+            if f"stage.{table}" not in opened or self._opening_has_changed(table):
                 own = {None: self.opening_tables[table], **own}
             self._apply(table, own)
 
         self._run_layer("stage", self.layout.staged_tables, stage, self._register_staged)
 
     def _run_analytics(self) -> None:
-        self._run_layer("analytics", self.layout.outputs, self._build, self._register_output)
+        steps = OutputSteps(self.spark, self.layout)
+        self._run_layer("analytics", self.layout.outputs, steps.build, steps.register_built)
 
     def _run_load(self) -> None:
         layout, outside = self.layout, self.layout.outside_warehouse
-        if outside:
-            self._run_layer("warehouse", layout.outputs, self._load_outside, None)
-        else:
-            self._run_layer("warehouse", layout.outputs, self._load, self._register_target)
+        steps = OutputSteps(self.spark, layout)
+        register = None if outside else steps.register_target
+        self._run_layer("warehouse", layout.outputs, steps.load, register)
         for name in layout.views:
             with self.log.step("view", f"warehouse.{name}", self.refresh_id):
                 if outside:
@@ -175,6 +169,14 @@ class WarehouseRefresh:
             database = self.layout.database("raw")
             register_folder(self.spark, database, RESULT_PREFIX + table, latest.folder)
 
+    def _opening_has_changed(self, table: str) -> bool:
+        """A whole table that is never extracted follows its opening table."""
+        if table in self.calls or table not in self.layout.whole_tables:
+            return False
+        opening, folder = self.opening_tables[table], self.layout.table_folder("stage", table)
+        has_files = Storage(self.spark, folder).has_match(f"{folder}/part-*")
+        return not (has_files and have_same_rows(opening, self.spark.read.parquet(folder)))
+
     def _stage_loads(self) -> DataFrame:
         return self.log.records_of("stage_load").where("status = 'succeeded'")
 
@@ -229,79 +231,26 @@ class WarehouseRefresh:
 
     def _apply(self, table: str, loads: Mapping[StoredRun | None, DataFrame]) -> None:
         """Stage runs in order; None stands for the opening rows. A whole table takes the last."""
-        month_column = self.layout.monthly_tables.get(table)
-        for runs in [[run] for run in loads] if month_column else filter(None, [list(loads)]):
-            with self.log.step("stage_load", f"stage.{table}", self.refresh_id) as step:
-                step.details["snapshots"] = self._snapshot_names(runs)
-                run = runs[-1]
-                if month_column:
+        if month_column := self.layout.monthly_tables.get(table):
+            stage = self.layout.month_stage(self.spark, table)
+            for run, rows in loads.items():
+                with self.log.step("stage_load", f"stage.{table}", self.refresh_id) as step:
+                    step.details["snapshots"] = self._snapshot_names([run])
                     load = f"run_{run.run_id}_{run.stamp}" if run else "opening"
-                    self._month_stage(table).replace_months(loads[run], month_column, load)
-                else:
-                    folder = child_folder(self.layout.folder("stage"), table)
-                    step.rows_written = replace_and_count(loads[run], folder)
+                    stage.replace_months(rows, month_column, load)
+                    if run:
+                        step.details["months"] = valid_months(rows, month_column)
+        elif loads:
+            with self.log.step("stage_load", f"stage.{table}", self.refresh_id) as step:
+                step.details["snapshots"] = self._snapshot_names(loads)
+                *_, rows = loads.values()
+                folder = self.layout.table_folder("stage", table)
+                step.rows_written = replace_and_count(rows, folder)
 
     def _register_staged(self, table: str) -> None:
         database = self.layout.database("stage")
         if table in self.layout.monthly_tables:
-            self._month_stage(table).register(database, self.opening_tables[table].schema)
-        else:
-            folder = child_folder(self.layout.folder("stage"), table)
-            register_folder(self.spark, database, table, folder)
-
-    def _month_stage(self, table: str) -> MonthStage:
-        return MonthStage(self.spark, self.layout.folder("stage"), table)
-
-    def _build(self, name: str, step: StepRecord) -> None:
-        output = self.layout.outputs[name]
-        step.inputs = [f"stage.{table}" for table in output.inputs]
-        inputs = (self.spark.table(self.layout.table("stage", table)) for table in output.inputs)
-        folder = child_folder(self.layout.folder("analytics"), name)
-        step.rows_written = replace_and_count(output.build(*inputs), folder)
-
-    def _register_output(self, name: str) -> None:
-        folder = child_folder(self.layout.folder("analytics"), name)
-        register_folder(self.spark, self.layout.database("analytics"), name, folder)
-
-    def _load(self, name: str, step: StepRecord) -> None:
-        step.inputs = [f"analytics.{name}"]
-        rows = self.spark.table(self.layout.table("analytics", name))
-        target = self._register_target(name)
-        if month_column := self.layout.outputs[name].month_column:
-            publish_fact(self.spark, rows, target, month_column)
-            retire_empty_months(rows, target, month_column, self._staged_months(name))
-        else:
-            publish_dimension_rows(rows, target)
-        step.rows_written = verify_row_count(rows, target, month_column)
-
-    def _staged_months(self, name: str) -> list[int]:
-        """The months for which an output was built, whether or not they yielded rows."""
-        output, monthly = self.layout.outputs[name], self.layout.monthly_tables
-        tables = (table for table in output.inputs if monthly.get(table) == output.month_column)
-        return [month for table in tables for month in self._month_stage(table).months()]
-
-    def _register_target(self, name: str) -> str:
-        """Name the warehouse table, with any rows that earlier refreshes left in its folder."""
-        target = self.layout.table("warehouse", name)
-        if self.spark.catalog.tableExists(target):
-            return target
-        month_column = self.layout.outputs[name].month_column
-        rows = self.spark.table(self.layout.table("analytics", name))
-        return register_folder(
-            self.spark,
-            self.layout.database("warehouse"),
-            name,
-            child_folder(self.layout.folder("warehouse"), name),
-            partition_by=[month_column] if month_column else [],
-            schema=with_warehouse_types(rows, decode_binary=not month_column).schema,
-        )
-
-    def _load_outside(self, name: str, step: StepRecord) -> None:
-        step.inputs = [f"analytics.{name}"]
-        rows = self.spark.table(self.layout.table("analytics", name))
-        outside = self.layout.outside_warehouse
-        if month_column := self.layout.outputs[name].month_column:
-            months = self._staged_months(name)
-            step.rows_written = outside.load_fact(rows, name, month_column, months)
+            stage = self.layout.month_stage(self.spark, table)
+            stage.register(database, self.opening_tables[table].schema)
         else:
-            step.rows_written = outside.load_dimension(rows, name)
+            register_folder(self.spark, database, table, self.layout.table_folder("stage", table))

@@ -25,10 +25,11 @@ def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
     writer.parquet(folder, "overwrite", list(partition_by), COMPRESSION)
 
 
-def replace_and_count(rows: DataFrame, folder: str) -> int:
-    """Like :func:`replace_folder`, and count the rows on their way."""
+def replace_and_count(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
+    """Like :func:`replace_folder` with few files per partition, and count the rows on their way."""
     observation = Observation()
-    replace_folder(rows.observe(observation, F.count("*").alias("rows")), folder)
+    placed = rows.hint("rebalance", *partition_by) if partition_by else rows
+    replace_folder(placed.observe(observation, F.count("*").alias("rows")), folder, partition_by)
     return observation.get["rows"]
 
 

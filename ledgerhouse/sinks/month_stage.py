@@ -15,6 +15,7 @@ from ledgerhouse.functions.months import is_valid_month, month_digits, year_of
 from ledgerhouse.sinks.folders import read_or_empty, replace_folder, replace_partitions
 from ledgerhouse.sources.catalog import register_folder
 from ledgerhouse.storage import Storage, child_folder
+from ledgerhouse.workspace import distinct_values
 
 FOLDER_COLUMNS = ("staged_as", "year", "month")
 _VALID, _NONE = "valid", "none"
@@ -37,6 +38,17 @@ def with_folder_columns(rows: DataFrame, month_column: str, load: str) -> DataFr
     )
 
 
+def valid_months(rows: DataFrame, month_column: str) -> list[int]:
+    """The months whose folders a load of ``rows`` replaces."""
+    months = rows.select(F.col(quoted(month_column)).try_cast("int").alias("month"))
+    return distinct_values(months.where(is_valid_month("month")), "month")
+
+
+def in_month_folders(months: list[int]) -> Column:
+    """A filter on staged rows by which the folders of all other months are skipped."""
+    return F.expr("year * 100 + int(month)").isin(months)
+
+
 def folder_name() -> Column:
     """A row's ``FOLDER_COLUMNS`` as a name like ``year=2021/month=03`` or ``rejected``."""
     month_folder = F.concat(F.lit("year="), "year", F.lit("/month="), "month")

@@ -16,7 +16,7 @@ from ledgerhouse.settings import Settings
 from ledgerhouse.sinks.remote import embedded_warehouse
 from ledgerhouse.sources.catalog import register_folder
 from ledgerhouse.workspace import unique_name
-from tests.rows import assert_rows, frame, recording
+from tests.rows import assert_rows, data_files, frame, recording
 
 EXAMPLE = Path(__file__).parents[1] / "config" / "warehouse.toml"
 SETTINGS = """
@@ -36,6 +36,7 @@ monthly_tables = {{ t = "period" }}
 [outputs.totals]
 inputs = ["t"]
 month_column = "period"
+monthwise = true
 sql = "SELECT sum(amount) AS amount, period FROM t GROUP BY ALL"
 """
 
@@ -86,6 +87,32 @@ def test_each_refresh_builds_on_the_months_of_the_earlier_ones(site, folder, cap
     assert "|warehouse|warehouse.totals|2" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_only_changed_months_are_rebuilt_unless_more_has_changed(spark, site, folder):
+    def refresh(run_id, *rows):
+        site.offer(*rows)
+        january = data_files(f"{folder}/layers/warehouse/totals/period=202101")
+        assert site.run(f"refresh --run-id {run_id}") == 0
+        return "kept" if january and all(map(Path.exists, january)) else "rebuilt"
+
+    def edit(old, new):
+        site.settings.write_text(site.settings.read_text().replace(old, new))
+
+    edit("[stage]", '[stage]\nwhole_tables = ["scale"]')
+    edit('["t"]', '["t", "scale"]')
+    edit("sum(amount)", "sum(amount) * (SELECT max(id) FROM scale)")
+    edit("GROUP BY ALL", "WHERE amount > 0 GROUP BY period")
+    spark.range(2).write.parquet(f"{folder}/scale.parquet")
+    assert [refresh(1), refresh(2, (202103, 30))] == ["rebuilt", "kept"]
+    assert_rows(site.totals(), [(202101, 1), (202102, 2), (202103, 30)])
+    refresh(3, (202102, -1))
+    assert_rows(site.totals(), [(202101, 1), (202103, 30)])
+    spark.range(3).write.parquet(f"{folder}/scale.parquet", "overwrite")
+    assert refresh(4) == "rebuilt"
+    edit("amount > 0", "true")
+    assert refresh(5) == "rebuilt"
+    assert_rows(site.totals(), [(202101, 2), (202102, -2), (202103, 60)])
+
+
 def test_a_refresh_finds_the_tables_of_an_application_whose_catalog_is_gone(spark, site):
     site.offer((202102, 20))
     assert site.run("refresh --run-id 1") == 0
