@@ -8,6 +8,7 @@ square root of the vocabulary. Arrays of one time step have a column per sequenc
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -75,27 +76,17 @@ class Network:
     def log_likelihoods(self, stream: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of each sequence of ``stream``; each closes with ``END``.
 
-        All sequences advance side by side, the longest in front. Outputs are evaluated window by
-        window, and the state is carried from each window into the next up to a sequence's end.
+        Sequences of similar length advance side by side. Outputs are evaluated window by window,
+        and the state is carried from each window into the next up to a sequence's end.
         """
-        order = np.argsort(-lengths, kind="stable")
-        starts = (np.cumsum(lengths) - lengths)[order]
-        running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-        inputs = np.roll(stream, 1)
-        drives = self.embedding @ self.from_input.T + self.gate_bias.T
-        state = np.zeros((self.hidden, len(lengths)), np.float32)
+        starts = np.cumsum(lengths) - lengths
+        longest_first = np.argsort(-lengths, kind="stable")
         log_probabilities = np.empty(len(stream), np.float32)
-        positions, states, pending = [], [], 0
-        for time, count in enumerate(running.tolist()):
-            positions.append(starts[:count] + time)
-            state = self._advance(drives[inputs[positions[-1]]].T, state[:, :count]).after
-            states.append(state.T)
-            pending += count
-            if pending >= _SCORING_WINDOW or time == len(running) - 1:
-                window = np.concatenate(positions)
-                log_probabilities[window] = self._predict(np.concatenate(states), stream[window])[0]
-                positions, states, pending = [], [], 0
-        return np.add.reduceat(log_probabilities, np.cumsum(lengths) - lengths, dtype=np.float64)
+        for first in range(0, len(lengths), _MAX_LANES):
+            lanes = longest_first[first : first + _MAX_LANES]
+            for positions, states in self._windows(stream, starts[lanes], lengths[lanes]):
+                log_probabilities[positions] = self._predict(states, stream[positions])[0]
+        return np.add.reduceat(log_probabilities, starts, dtype=np.float64)
 
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -109,9 +100,9 @@ class Network:
         continues = (inputs != END).astype(np.float32)
         steps = []
         for vectors, keeps in zip(embedded, continues):
-            steps.append(self._advance(self.from_input @ vectors.T + self.gate_bias, state * keeps))
+            steps.append(self._advance(vectors, state * keeps))
             state = steps[-1].after
-        states = np.concatenate([step.after.T for step in steps])
+        states = np.concatenate([step.after for step in steps], axis=1)
         output_errors = self._predict(states, targets.ravel(), slope)[1].reshape(*inputs.shape, -1)
 
         error = np.zeros_like(state)
@@ -135,9 +126,28 @@ class Network:
             slope.embedding[:, unit] = np.bincount(inputs.ravel(), errors.ravel(), self.symbols)
         return slope.weights / targets.size, state
 
-    def _advance(self, drive: np.ndarray, state: np.ndarray) -> _Step:
+    def _windows(
+        self, stream: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in sequences of falling ``lengths``, with the states that predict them."""
+        running = np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()
+        inputs = np.full(len(starts), END)
+        state = np.zeros((self.hidden, len(starts)), np.float32)
+        positions, states, pending = [], [], 0
+        for time, count in enumerate(running):
+            state = self._advance(self.embedding.take(inputs[:count], 0), state[:, :count]).after
+            positions.append(starts[:count] + time)
+            states.append(state)
+            inputs = stream.take(positions[-1])
+            pending += count
+            if pending >= _SCORING_WINDOW or time == len(running) - 1:
+                yield np.concatenate(positions), np.concatenate(states, axis=1)
+                positions, states, pending = [], [], 0
+
+    def _advance(self, embedded: np.ndarray, state: np.ndarray) -> _Step:
         size = self.hidden
-        recurrent = self.from_state @ state
+        drive, recurrent = self.from_input @ embedded.T, self.from_state @ state
+        drive += self.gate_bias
         gates, recalled = recurrent[: 2 * size], recurrent[2 * size :]
         # The logistic function, in place and by way of tanh, which cannot overflow.
         gates += drive[: 2 * size]
@@ -150,15 +160,17 @@ class Network:
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, slope: Network | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability; with ``slope``, also the output and state gradients."""
         classes = self.class_of[targets]
         order = np.argsort(classes, kind="stable")
         classes, targets = classes[order], targets[order]
-        features = np.ones((len(states), self.hidden + 1), np.float32)
-        features[:, :-1] = states
+        features = np.ones((len(targets), self.hidden + 1), np.float32)
+        features[:, :-1] = states.T
         features = features.take(order, axis=0)
-        log_probabilities, errors = np.zeros(len(states), np.float32), np.zeros_like(features)
+        log_probabilities, errors = np.zeros(len(targets), np.float32), None
+        if slope:
+            errors = np.zeros_like(features)
 
         def softmax(layer: str, outputs: slice, rows: slice, wanted: np.ndarray) -> None:
             weights = getattr(self, layer)[outputs]
@@ -182,7 +194,7 @@ class Network:
                 softmax("symbol_output", slice(low, high), rows, targets[rows] - low)
         restore = np.empty_like(order)
         restore[order] = np.arange(len(order))
-        return log_probabilities[restore], errors.take(restore, axis=0)
+        return log_probabilities[restore], errors.take(restore, axis=0) if slope else None
 
 
 class Trainer:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerhouse.llm.batches import sum_over_tasks, text_pieces, with_text_columns
 from ledgerhouse.llm.documents import text_or_empty
 from ledgerhouse.llm.gru import END, Network, Trainer
-from ledgerhouse.llm.words import Words, split_words, sum_by_group
+from ledgerhouse.llm.words import split_words, sum_by_group
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.workspace import materialize
 
@@ -31,6 +31,8 @@ _RARE = END + 1
 _FIRST_WORD = _RARE + 1
 # The word under which ends are counted; no real word is empty.
 _END_WORD = ""
+# Longer words, in bytes, are always joined, which bounds the size of what tasks hold.
+_LONGEST_HELD_WORD = 100
 _PIECE_BYTES = 16 << 20
 
 
@@ -78,14 +80,14 @@ class _Vocabulary:
         named = self.words[: self.network_words].to_pylist()
         return replace(self, words=pa.array(named, pa.string()), counts=self.counts[: len(named)])
 
-    def ranks(self, words: pa.Array) -> np.ndarray:
+    def ranks(self, words: pa.ChunkedArray) -> np.ndarray:
         """Each word's place in the list, or the length of the list if it has none."""
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
-    def stream(self, words: Words, ranks: np.ndarray) -> np.ndarray:
-        """The network's symbols for the words, with an end after each text."""
+    def stream(self, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The network's symbols for texts of ``sizes`` words, with an end after each."""
         symbols = np.where(ranks < self.network_words, ranks + _FIRST_WORD, _RARE)
-        return np.insert(symbols, words.first[1:], END)
+        return np.insert(symbols, np.cumsum(sizes), END)
 
 
 @dataclass(frozen=True)
@@ -161,11 +163,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _words_and_sizes(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """All words and each text's count. Splitting takes much memory, so it goes by small pieces."""
+    pieces = [(words.to_arrow(), words.counts) for words in map(split_words, text_pieces(texts))]
+    words, sizes = zip(*pieces)
+    return pa.chunked_array(words), np.concatenate(sizes)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"word": [_END_WORD], "count": [batch.num_rows]})
         for texts in text_pieces(batch["text"], _PIECE_BYTES):
-            counted = split_words(texts).to_arrow().value_counts()
+            counted = _words_and_sizes(texts)[0].value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
@@ -179,11 +188,12 @@ def _split_counts(counts: DataFrame, training: Training) -> tuple[_Vocabulary, D
     ).first()
     words = counts.where(is_word)
     room = max(training.lookup_words, training.network_words)
+    is_short = F.octet_length("word") <= _LONGEST_HELD_WORD
     # N tokens have fewer than sqrt(2N) different counts.
-    levels = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    levels = words.where(is_short).groupBy("count").agg(F.count("*").alias("words")).toArrow()
     levels = levels.sort_by([("count", "descending")])
     left_out = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) > room]
-    is_common = F.col("count") > int(left_out.max(initial=0))
+    is_common = is_short & (F.col("count") > int(left_out.max(initial=0)))
     common = words.where(is_common).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     vocabulary = _Vocabulary(
@@ -208,21 +218,20 @@ def _learn(
     trainer, tokens = Trainer(network, window, learning_rate), 0
     for batch in batches:
         for texts in text_pieces(batch["text"], _PIECE_BYTES):
-            words = split_words(texts)
-            stream = vocabulary.stream(words, vocabulary.ranks(words.to_arrow()))
+            words, sizes = _words_and_sizes(texts)
+            stream = vocabulary.stream(vocabulary.ranks(words), sizes)
             trainer.learn(stream)
             tokens += len(stream)
     return np.append(trainer.network.weights.astype(np.float64), 1) * tokens
 
 
 def _score(vocabulary: _Vocabulary, network: Network, texts: pa.Array) -> list:
-    words = split_words(texts)
-    spelled, sizes = words.to_arrow(), words.counts
-    ranks = vocabulary.ranks(spelled)
+    words, sizes = _words_and_sizes(texts)
+    ranks = vocabulary.ranks(words)
     is_other = ranks == len(vocabulary.words)
     other_counts = sum_by_group(is_other, sizes)
     offsets = np.append(0, np.cumsum(other_counts))
-    others = pa.ListArray.from_arrays(offsets, spelled.filter(is_other))
+    others = pa.ListArray.from_arrays(offsets, words.filter(is_other).combine_chunks())
 
     log_counts = np.log10(np.append(vocabulary.counts, 0) + SMOOTHING)
     log_frequencies = np.log10(vocabulary.symbol_frequencies())
@@ -230,6 +239,6 @@ def _score(vocabulary: _Vocabulary, network: Network, texts: pa.Array) -> list:
     base -= (sizes + 1) * math.log10(vocabulary.smoothed_total)
     among_rare = log_counts - log_frequencies[_RARE]
     among_rare[: vocabulary.network_words] = 0
-    score = network.log_likelihoods(vocabulary.stream(words, ranks), sizes + 1) / math.log(10)
+    score = network.log_likelihoods(vocabulary.stream(ranks, sizes), sizes + 1) / math.log(10)
     score += sum_by_group(among_rare[ranks], sizes)
     return [sizes + 1, sizes - other_counts + (vocabulary.ends > 0), base, score, others]
