@@ -44,9 +44,11 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ball = _Ball(max_distance, fingerprints.count())
     shifted = (F.shiftrightunsigned("fingerprint", by) for by in range(0, 64, ball.cell_bits))
     own_cell = reduce(lambda a, b: a.bitwiseXOR(b), shifted).bitwiseAND((1 << ball.cell_bits) - 1)
+    # A stated number keeps Spark from merging partitions that are small only until they fan out.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         fingerprints.select("fingerprint")
-        .repartition("fingerprint")
+        .repartition(tasks, "fingerprint")
         .withColumn("step", F.explode(F.lit(np.unique(ball.steps).astype(np.int64))))
         .select(own_cell.bitwiseXOR(F.col("step")).alias("cell"), "fingerprint")
         .repartition("cell")
