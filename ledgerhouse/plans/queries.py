@@ -10,6 +10,7 @@ from collections import defaultdict
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -326,10 +327,10 @@ def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "log")
     log = read_table(spark, data_dir, "job_log")
     dated = log.withColumn("log_date", F.col("logged_at").cast("date"))
-    # Each job appends its own files, as it would while running.
-    for job_name in distinct_values(dated, "job_name"):
-        own = dated.where(F.col("job_name").eqNullSafe(job_name))
-        own.write.parquet(folder, "append", ["log_date"])
+    # Each job gets tasks and hence files of its own, as it would while running.
+    jobs = distinct_values(dated, "job_name")
+    by_job = [dated.where(F.col("job_name").eqNullSafe(job)) for job in jobs]
+    replace_folder(reduce(DataFrame.union, by_job or [dated]), folder, ["log_date"])
     database = new_database(spark, "logs")
     table = register_folder(spark, database, "job_log", folder, ["log_date"], dated.schema)
     days = distinct_values(spark.table(table), "log_date")
