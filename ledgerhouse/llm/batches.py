@@ -53,6 +53,7 @@ def with_text_columns(
     @F.arrow_udf(result_type)
     def by_pieces(texts: pa.Array) -> pa.Array:
         parts = [compute_struct(piece) for piece in text_pieces(texts, piece_bytes)]
+        _release_memory()
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     # Without this mark, a later filter on a new column would compute everything a second time.
@@ -69,6 +70,7 @@ def sum_over_tasks(
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = compute(batches).astype(np.float64)
+        _release_memory()
         filled = np.flatnonzero(vector)
         yield pa.record_batch({"index": filled, "value": vector[filled]})
 
@@ -81,3 +83,9 @@ def sum_over_tasks(
     total = np.zeros(size)
     total[summed["index"].to_numpy()] = summed["value"].to_numpy()
     return total
+
+
+def _release_memory() -> None:
+    """Give freed memory back, or every idle worker would keep the peak of its largest task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -89,8 +89,9 @@ def _fingerprints(texts: pa.Array, width: int) -> list[np.ndarray]:
     first_word = ranges(words.first[:-1], shingle_counts)
     starts, ends = words.starts[first_word], words.starts[first_word + widths[owner]] - 1
     data = words.data.tobytes()
-    spans = zip(starts.tolist(), ends.tolist())
-    hashes = np.array([xxh64_intdigest(data[start:end], _HASH_SEED) for start, end in spans], "<u8")
+    spans = zip(memoryview(starts), memoryview(ends))
+    digests = (xxh64_intdigest(data[start:end], _HASH_SEED) for start, end in spans)
+    hashes = np.fromiter(digests, "<u8", len(starts))
     # Counting byte values first takes 8 passes over the hashes instead of 64.
     votes = [
         np.bincount(owner * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
