@@ -3,6 +3,9 @@
 Each step is a tournament of one-versus-one linear support vector machines over hashed byte n-grams
 of the whole text. Close relatives thus get a machine that knows only what tells them apart, and the
 number of machines grows with the squares of the families' sizes, not of all languages.
+
+A machine picks one of its two sides for any text. So the score also falls with the share of a
+text's letters that are in scripts in which none of the learned languages is written.
 """
 
 from __future__ import annotations
@@ -23,11 +26,12 @@ from ledgerhouse.errors import ConfigurationError
 from ledgerhouse.functions.columns import spare_name
 from ledgerhouse.llm.batches import with_text_columns
 from ledgerhouse.llm.documents import text_or_empty
+from ledgerhouse.llm.scripts import SCRIPTS, script_share
 from ledgerhouse.llm.svm import fit_calibrated_svm, logistic
 from ledgerhouse.llm.words import SPACE, owners, split_words
 from ledgerhouse.operators.joins import skew_safe_join
 from ledgerhouse.operators.ranking import top_per_key
-from ledgerhouse.workspace import control_rows, small_frame
+from ledgerhouse.workspace import control_rows, distinct_values, materialize, small_frame
 
 UNDETERMINED = "und"
 EXAMPLES_PER_SIDE = 1000
@@ -56,6 +60,8 @@ FAMILIES = {
 _FEATURE_BITS = 13
 _LONGEST_GRAM = 4
 _HAS_LETTER = r"\p{L}"
+# A language is written in a script that has this share of the letters of its average text.
+_MIN_SCRIPT_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -78,11 +84,12 @@ class _Tournament:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned ``languages`` by family, the tournament of families, and one within each."""
+    """The learned ``languages`` by family, their tournaments, and the scripts that none uses."""
 
     languages: list[list[str]]
     among_families: _Tournament
     within_family: list[_Tournament]
+    foreign_scripts: list[str]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         predicted, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -96,7 +103,7 @@ class LanguageIdentifier:
             winners, chances = self.within_family[family].play(features[members])
             predicted[rows[members]] = np.array(self.languages[family], object)[winners]
             scores[rows[members]] *= chances
-        return predicted, scores
+        return predicted, scores * (1 - script_share(texts, self.foreign_scripts))
 
 
 def train_language_identifier(
@@ -128,8 +135,9 @@ def train_language_identifier(
         for sign, side in zip((1, -1), duel)
         for lang in side
     )
+    sample = materialize(_sample(labelled, counts, examples_per_side))
     fitted = (
-        _sample(labelled, counts, examples_per_side)
+        sample.select("lang", "rank", "features")
         .join(small_frame(spark, roles, "duel int, lang string, sign int, quota int"), "lang")
         .where("rank <= quota")
         .groupBy("duel")
@@ -140,15 +148,16 @@ def train_language_identifier(
     for duel, machine in zip(*fitted.columns):
         machines[duel.as_py()] = machine.values
     played = list(map(_Tournament, map(len, tournaments), np.split(machines, np.cumsum(sizes))))
-    return LanguageIdentifier(languages, played[0], played[1:])
+    return LanguageIdentifier(languages, played[0], played[1:], _unused_scripts(sample))
 
 
 def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, judged from the whole text alone.
 
     A null text, one without a letter, and any text for an identifier that knows no language, get
-    ``und`` and 0. Ties go to the first language by family and name. All rows and other columns
-    stay as they are, except that earlier columns of the two names are replaced.
+    ``und`` and 0. A text wholly in a foreign script gets a learned language, but the score 0. Ties
+    go to the first language by family and name. All rows and other columns stay as they are,
+    except that earlier columns of the two names are replaced.
     """
     return with_text_columns(docs, identifier.predict, "lang_pred string, score double")
 
@@ -159,7 +168,8 @@ def keep_identified(
     """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
 
     Null texts and texts without a letter always go. An identifier that knows no language cannot
-    judge the others, so they stay.
+    judge the others, so they stay. An unlearned language in a learned script may pass for the
+    language that it resembles most.
     """
 
     def accepts(texts: pa.Array) -> list[np.ndarray]:
@@ -180,7 +190,7 @@ def _by_family(languages: dict[str, int]) -> list[list[str]]:
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
-    """``(lang, rank, features)`` of up to ``size`` texts per language.
+    """``(lang, rank, features, script_shares)`` of up to ``size`` texts per language.
 
     A first draw of about twice as many keeps all other texts out of the shuffle.
     """
@@ -189,11 +199,20 @@ def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame
         labelled, small_frame(labelled.sparkSession, shares, "lang string, share double"), ["lang"]
     ).where(F.col("lot") / 2.0**64 + 0.5 <= F.col("share"))
 
-    def packed(texts: pa.Array) -> list[list[bytes]]:
-        return [[row.tobytes() for row in _features(texts).astype(np.float16)]]
+    def measured(texts: pa.Array) -> list[list]:
+        by_script = np.column_stack([script_share(texts, [script]) for script in SCRIPTS])
+        return [[row.tobytes() for row in _features(texts).astype(np.float16)], by_script.tolist()]
 
     chosen = top_per_key(drawn, ["lang"], ["lot"], size, "rank")
-    return with_text_columns(chosen, packed, "features binary").select("lang", "rank", "features")
+    examples = with_text_columns(chosen, measured, "features binary, script_shares array<double>")
+    return examples.select("lang", "rank", "features", "script_shares")
+
+
+def _unused_scripts(sample: DataFrame) -> list[str]:
+    shares = sample.select("lang", F.posexplode("script_shares").alias("script", "share"))
+    means = shares.groupBy("lang", "script").agg(F.avg("share").alias("share"))
+    used = distinct_values(means.where(F.col("share") >= _MIN_SCRIPT_SHARE), "script")
+    return [script for place, script in enumerate(SCRIPTS) if place not in used]
 
 
 def _fit_duel(examples: pa.Table, cost: float) -> pa.Table:

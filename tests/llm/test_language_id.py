@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerhouse.llm.language_id import keep_identified, train_language_identifier, with_language
+from ledgerhouse.llm.scripts import SCRIPTS
 from ledgerhouse.llm.svm import fit_svm
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, numbered, prose, with_clashes
 from tests.rows import assert_rows, values
@@ -54,6 +55,19 @@ def test_only_texts_in_a_learned_language_are_kept(spark, identifier):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [(0,)]
 
 
+def test_foreign_scripts_are_rejected_by_default_but_a_quotation_in_one_is_not(spark, identifier):
+    texts = ["这不是任何一种学过的语言", "это совсем другой язык", f"{prose(1)} «λόγος»"]
+    found = values(with_language(numbered(spark, texts), identifier).orderBy("doc_id"), "score")
+    assert found[:2] == [(0,), (0,)]
+    assert values(keep_identified(numbered(spark, texts), identifier), "doc_id") == [(2,)]
+
+
+def test_a_script_is_learned_from_a_language_but_not_from_a_mislabelled_text(spark):
+    rows = [(at, prose(at), "de") for at in range(200)] + [(200, "语言", "de"), (201, "язык", "ru")]
+    foreign = train_language_identifier(documents(spark, rows)).foreign_scripts
+    assert set(SCRIPTS) - set(foreign) == {"Cyrillic", "Latin"}
+
+
 @pytest.mark.parametrize(("rows", "verdict"), [([], ("und", 0)), ([(1, "a", "xx")], ("xx", 1))])
 def test_with_no_or_one_language_there_is_nothing_to_tell_apart(spark, rows, verdict):
     trivial, docs = train_language_identifier(documents(spark, rows)), numbered(spark, ["b", "1"])
