@@ -1,8 +1,16 @@
 """Lexing the assignments of source and configuration files, wherever they stand in a text.
 
-It reads ``name = value`` with ``=``, ``:``, ``:=``, ``=>`` or ``+=``, quoted, subscripted and
-type-annotated names, ``<name>value</name>``, and the password in ``scheme://user:password@``.
-A value is a quoted string, a bare word, or several joined by ``+``, ``.``, ``..`` or ``||``.
+These give a name a value:
+
+- ``name = value`` with ``=``, ``:``, ``:=``, ``=>`` or ``+=``, also for quoted, subscripted and
+  type-annotated names;
+- entries that spell both out, as in ``key="name" value="..."`` and its YAML and JSON forms;
+- the directives ``#define``, ``ENV`` and ``setenv``;
+- calls that set a value or state its default, such as ``getenv("name", "...")``;
+- ``<name>value</name>``, and the password in ``scheme://user:password@``.
+
+A value is a YAML block, a quoted string, a bare word, or several joined by ``+``, ``.``, ``..`` or
+``||``. Quoted strings may also just follow each other, within parentheses over several lines.
 """
 
 from __future__ import annotations
@@ -10,16 +18,28 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
+# Every assignment holds one of these.
+ASSIGNMENT_TRACE = r"""[:=]|</|#define|ENV|[Ss]et[Ee]nv|\([[:space:]]*["']"""
+
 _TARGET = re.compile(
     r"""
       :// [^\s/:@]*+ : (?P<url_password> [^\s/@]++ ) @
     | < (?P<tag> [A-Za-z_][\w.-]*+ ) > (?= (?P<content> [^<>\n]++ ) </ )
+    | \b (?:
+          (?i: name | key ) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry> [A-Za-z_][\w.-]*+ ) ["']?
+          ,? \s*+ ["']? (?i: value ) ["']? [ \t]*+ [:=] [ \t]*+
+        | (?: (?<=\#) define | ENV | [Ss]et[Ee]nv ) [ \t]++
+          (?P<directive> [A-Za-z_]\w*+ ) [ \t]++ (?! [:=+] )
+        | (?i: define | env | fetch | put | [gs]et\w*+ ) \( \s*+
+          ["'] (?P<argument> [A-Za-z_][\w.-]*+ ) ["'] \s*+ , \s*+
+      )
     | (?<![\w.-]) -{0,2} (?P<name> [A-Za-z_][\w.-]*+ ) ["'\]]{0,2} [ \t]*+
       (?: : [ \t]++ &? [A-Za-z][\w.\[\]<>?]*+ [ \t]++ (?= = ) )?
       (?P<operator> := | => | \+= | =(?!=) | :(?!//|:) ) [ \t]*+
     """,
     re.VERBOSE | re.ASCII,
 )
+_NAME_KINDS = ("name", "entry", "directive", "argument", "tag")
 _OPERAND = re.compile(
     r"""
       [bfruBFRU]{0,2} (?P<long_quote> "{3} | '{3} | ` ) (?P<long> (?s:.*?) ) (?P=long_quote)
@@ -31,7 +51,12 @@ _OPERAND = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _OPERAND_KINDS = ("long", "double", "single", "bare")
+_PARENTHESIS = re.compile(r"\(\s*+")
 _JOINER = re.compile(r"[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*+[\"'$]))\s*+")
+_JOINER_IN_PARENTHESES = re.compile(r"\s*+(?:\+\s*+|(?=[\"']))")
+_GAP_BETWEEN_STRINGS = re.compile(r"(?:[ \t]|\\\r?\n)++(?=[\"'])")
+_BLOCK_HEADER = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?=(?P<indent> ++))")
+_BLOCK = re.compile(r"(?P<indent> ++)(?P<lines>[^\r\n]*+(?:[\r\n]++(?P=indent)[^\r\n]*+)*+)")
 _INTERPOLATION = re.compile(r"[$#]?\{([\w.]++)\}|\$(\w++)|%\(([\w.]++)\)s", re.ASCII)
 _VARIABLE = re.compile(r"[A-Za-z_][\w.]*+(?:\+[A-Za-z_][\w.]*+)*+", re.ASCII)
 _PLAIN_WORD = re.compile(r"[^\W\d]++(?:[.-][^\W\d]++)*+\W*+")
@@ -51,50 +76,76 @@ def lex_assignments(text: str) -> list[Assignment]:
 
     Calls, unknown variables and, as in prose, a lone word after a space have no constant value.
     """
-    assignments, constants = [], {}
-    for target in _TARGET.finditer(text):
-        assignment = Assignment(target["name"] or target["tag"] or "password")
-        if not target["name"]:
-            span = target.span("content" if target["tag"] else "url_password")
-            _add_string(assignment, text, span, constants)
+    return list(map(_Lexer(text).read, _TARGET.finditer(text)))
+
+
+class _Lexer:
+    """Reads the value of each target of a text in turn, and remembers the constants so far."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._constants: dict[str, Assignment] = {}
+        self._block_end = 0
+
+    def read(self, target: re.Match) -> Assignment:
+        assignment = Assignment(next(filter(None, target.group(*_NAME_KINDS)), "password"))
+        if target["operator"] == "+=" and assignment.name in self._constants:
+            assignment.uses.append(self._constants[assignment.name])
+        if target["tag"]:
+            self._add_string(assignment, target.span("content"))
+        elif target["url_password"]:
+            self._add_string(assignment, target.span("url_password"))
+        elif block := self._block_after(target):
+            self._add_string(assignment, block.span("lines"))
+            self._block_end = block.end()
+        elif opening := _PARENTHESIS.match(self._text, target.end()):
+            self._add_expression(assignment, opening.end(), enclosed=True)
         else:
-            if target["operator"] == "+=" and assignment.name in constants:
-                assignment.uses.append(constants[assignment.name])
-            _add_expression(assignment, text, target.end(), constants)
-        constants[assignment.name] = assignment
-        assignments.append(assignment)
-    return assignments
-
-
-def _add_expression(
-    assignment: Assignment, text: str, position: int, constants: dict[str, Assignment]
-) -> None:
-    while (operand := _OPERAND.match(text, position)) and not operand["call"]:
-        kind = next(kind for kind in _OPERAND_KINDS if operand[kind] is not None)
-        word = operand["bare"] or ""
-        if _VARIABLE.fullmatch(word) and all(name in constants for name in word.split("+")):
-            assignment.uses += [constants[name] for name in word.split("+")]
-        elif not (_PLAIN_WORD.fullmatch(word) and text[position - 1].isspace()):
-            _add_string(assignment, text, operand.span(kind), constants)
-        if word.endswith("=") or not (joiner := _JOINER.match(text, operand.end())):
-            return
-        position = joiner.end()
-
-
-def _add_string(
-    assignment: Assignment, text: str, span: tuple[int, int], constants: dict[str, Assignment]
-) -> None:
-    """Add a string's literal stretches and the constants that are interpolated between them."""
-    start, end = span
-    for variable in _INTERPOLATION.finditer(text, start, end):
-        name = variable[variable.lastindex]
-        if name in constants:
-            assignment.uses.append(constants[name])
-        elif variable[2] and variable.span() != span:
-            # A dollar sign within a literal, as in a password.
-            continue
-        if start < variable.start():
-            assignment.literals.append((start, variable.start()))
-        start = variable.end()
-    if start < end:
-        assignment.literals.append((start, end))
+            self._add_expression(assignment, target.end(), enclosed=bool(target["argument"]))
+        # A key that is looked up or set in some table does not hide a variable of the same name.
+        if not (target["argument"] and assignment.name in self._constants):
+            self._constants[assignment.name] = assignment
+        return assignment
+
+    def _block_after(self, target: re.Match) -> re.Match | None:
+        """The lines after ``|`` or ``>`` that are indented beyond the name. Blocks do not nest."""
+        header = _BLOCK_HEADER.match(self._text, target.end())
+        if not header or target.start() < self._block_end:
+            return None
+        column = target.start() - self._text.rfind("\n", 0, target.start()) - 1
+        return _BLOCK.match(self._text, header.end()) if len(header["indent"]) > column else None
+
+    def _add_expression(self, assignment: Assignment, position: int, enclosed: bool) -> None:
+        """What is ``enclosed`` in parentheses is code, where a bare word is never a literal."""
+        text, joiner = self._text, _JOINER_IN_PARENTHESES if enclosed else _JOINER
+        while (operand := _OPERAND.match(text, position)) and not operand["call"]:
+            kind = next(kind for kind in _OPERAND_KINDS if operand[kind] is not None)
+            word = operand["bare"] or ""
+            names = word.split("+")
+            is_prose = _PLAIN_WORD.fullmatch(word) and text[position - 1].isspace()
+            if _VARIABLE.fullmatch(word) and all(name in self._constants for name in names):
+                assignment.uses += [self._constants[name] for name in names]
+            elif not word or word.startswith("$") or not (enclosed or is_prose):
+                self._add_string(assignment, operand.span(kind))
+            gap = joiner.match(text, operand.end())
+            if not (gap or word):
+                gap = _GAP_BETWEEN_STRINGS.match(text, operand.end())
+            if word.endswith("=") or not gap:
+                return
+            position = gap.end()
+
+    def _add_string(self, assignment: Assignment, span: tuple[int, int]) -> None:
+        """Add a string's literal stretches and the constants that are interpolated between them."""
+        start, end = span
+        for variable in _INTERPOLATION.finditer(self._text, start, end):
+            name = variable[variable.lastindex]
+            if name in self._constants:
+                assignment.uses.append(self._constants[name])
+            elif variable[2] and variable.span() != span:
+                # A dollar sign within a literal, as in a password.
+                continue
+            if start < variable.start():
+                assignment.literals.append((start, variable.start()))
+            start = variable.end()
+        if start < end:
+            assignment.literals.append((start, end))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.columns import spare_name
-from ledgerhouse.llm.assignments import Assignment, lex_assignments
+from ledgerhouse.llm.assignments import ASSIGNMENT_TRACE, Assignment, lex_assignments
 from ledgerhouse.llm.batches import with_text_columns
 
 MIN_SCORE = 0.5
@@ -35,7 +35,7 @@ _SHAPES = (
 )
 SHAPE_KINDS = tuple(kind for kind, _, _ in _SHAPES)
 # Every shape and every assignment holds one of these, so other texts need no closer look.
-_TRACE = r"[:=]|</|AKIA|[0-9a-f]{16}"
+_TRACE = ASSIGNMENT_TRACE + "|AKIA|[0-9a-f]{16}"
 
 # How surely a name that ends in these words names a secret. The first that fits counts.
 _SENSITIVE_NAMES = (
