@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhouse.workspace import small_frame
 
@@ -58,6 +59,21 @@ THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING N
 OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY
 OF SUCH DAMAGE."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 
@@ -80,6 +96,7 @@ FULL_TEXTS = {
     "0BSD": f"{_ISC_GRANT}.\n\n{_ISC_DISCLAIMER}",
     "BSD-2-Clause": f"{_BSD_GRANT}\n\n{_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_GRANT}\n\n{_BSD_THIRD_CLAUSE}\n\n{_BSD_DISCLAIMER}",
+    "Zlib": _ZLIB,
 }
 # Licences with versions: the stem of the identifier, the full name, the versions.
 _VERSIONED = (
@@ -101,11 +118,19 @@ _OPENINGS = (
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``(license, text)``; add further wordings, such as long licences in full, with ``union``."""
+    """``(license, text)``; for long licences in full, unite it with :func:`read_license_texts`."""
     records = ({"license": name, "text": text} for name, text in _wordings())
     return small_frame(spark, records, "license string, text string")
 
 
+def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(license, text)`` from files named ``<license>.txt``, as the SPDX list publishes them."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    # Spark gives the name as in a URL's path, where a plus sign stands for itself.
+    name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
+    return files.select(F.regexp_replace(name, r"\.txt$", ""), "value").toDF("license", "text")
+
+
 def _wordings() -> Iterator[tuple[str, str]]:
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
     yield "Apache-2.0", _APACHE_HEADER

@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical form.
 
 Two wordings have the same canonical form if they differ only in case, punctuation, white space,
-comment and list markers, copyright lines or equivalent spellings. Any other change, such as an
-added clause, makes another licence, so a match is never a near miss.
+comment and list markers, copyright lines, equivalent spellings, or the name that is filled in for
+the holder. Any other change, such as an added clause, makes another licence.
 """
 
 from __future__ import annotations
@@ -53,8 +53,21 @@ _SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
-_PHRASES = {"copyright owner": "copyright holder", "per cent": "percent"}
-_RESERVATION = "all rights reserved "
+# A reservation of rights that further terms follow is part of the copyright statement.
+_PHRASES = {
+    "all rights reserved ": "",
+    "copyright owner": "copyright holder",
+    "names of any contributors": "names of its contributors",
+    "per cent": "percent",
+    "the name of the author may not": (
+        "neither the name of the author nor the names of its contributors may"
+    ),
+}
+# The places at which licences with a disclaimer of liability name their holder.
+_HOLDER = re.compile(
+    r"(neither the name of|software is provided by|in no event shall) (?:\w+ ){1,10}?"
+    r"(nor the names|as is|be liable)"
+)
 # A copyright statement runs to the end of its line or to a sentence about rights or licensing.
 _COPYRIGHT = re.compile(
     r"""
@@ -124,11 +137,11 @@ def _canonical_lines(text: str) -> list[str]:
 
 
 def _joined(lines: Iterable[str]) -> str:
-    """Canonical lines as one text. A reservation of rights before it is part of the copyright."""
-    text = " ".join(filter(None, lines)).removeprefix(_RESERVATION)
+    """Canonical lines as one text, with the replacements that may span a line break."""
+    text = " ".join(filter(None, lines))
     for phrase, canonical in _PHRASES.items():
         text = text.replace(phrase, canonical)
-    return text
+    return _HOLDER.sub(r"\1 the holder \2", text) if "be liable" in text else text
 
 
 def _digest(canonical: str) -> bytes:

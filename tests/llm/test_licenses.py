@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from ledgerhouse.llm.known_licenses import FULL_TEXTS, MIT, known_licenses
+from ledgerhouse.llm.known_licenses import FULL_TEXTS, MIT, known_licenses, read_license_texts
 from ledgerhouse.llm.licenses import canonical_form, scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, with_clashes
 from tests.rows import assert_rows, frame, values
@@ -24,6 +24,25 @@ def test_equivalent_wordings_have_one_form(variant):
     assert canonical_form(variant) == "the copyright holder may sub license it and more"
 
 
+def test_the_holder_may_be_named_but_the_terms_may_not_change():
+    template = f"BSD 3-Clause License\n\n{FULL_TEXTS['BSD-3-Clause']}"
+    filled = (
+        template.replace("\n\n", "\n\nCopyright (c) 2020 Nobody\nAll rights reserved.\n\n", 1)
+        .replace("the copyright holder", "Nöbody,\nInc.")
+        .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "THE TRUSTEES")
+    )
+    assert canonical_form(filled) == canonical_form(template)
+    assert canonical_form(filled.replace("are permitted", "are barred")) != canonical_form(template)
+
+
+def test_further_licences_are_read_from_a_folder(spark, tmp_path):
+    for name in ("Made Up-1.0+.txt", "notes.md"):
+        (tmp_path / name).write_text("Do as you like.\n\nBut not on Mondays.\n")
+    known = read_license_texts(spark, str(tmp_path))
+    found = scan_licenses(numbered(spark, ["do as you like, but not on mondays"]), known)
+    assert values(found, "licenses", "is_license_text") == [(["Made Up-1.0+"], True)]
+
+
 def test_no_known_wording_names_two_licences(spark):
     forms = {(canonical_form(text), name) for name, text in values(known_licenses(spark))}
     assert len(forms) == len(dict(forms))
