@@ -54,17 +54,28 @@ class Mix:
             )
         )
 
-    def documents(self) -> DataFrame:
+    def documents(self, turns_per_task: int = 10_000) -> DataFrame:
         """A row with all its columns for every time that it is taken.
 
         It gains ``epoch``, from 1, and ``position``, the words before it in the stream. Earlier
-        columns of those names are replaced.
+        columns of those names are replaced. A document that repeats so often that it is taken more
+        than ``turns_per_task`` times gets its text in a join of its own, which Spark can split.
         """
         identity, turn = spare_name("_identity", self.docs), spare_name("_turn", self.docs)
-        turns = self.stream.select(
-            F.struct("key", "queue").alias(identity), F.struct("epoch", "position").alias(turn)
+        turns = materialize(
+            self.stream.select(
+                F.struct("key", "queue").alias(identity), F.struct("epoch", "position").alias(turn)
+            )
+        )
+        counts = turns.groupBy(identity).count()
+        hot = materialize(counts.where(F.col("count") > turns_per_task).select(identity))
+        identified = self.docs.withColumn(identity, F.struct(*_identity()))
+        hot_docs = skew_safe_join(identified, hot, [identity], "semi").dropDuplicates([identity])
+        hot_turns = skew_safe_join(turns, hot, [identity], "semi")
+        usual_turns = skew_safe_join(turns, hot, [identity], "anti")
+        taken = join_once(self.docs, F.struct(*_identity()), usual_turns, "inner").unionByName(
+            skew_safe_join(hot_turns, hot_docs, [identity]).drop(identity)
         )
-        taken = join_once(self.docs, F.struct(*_identity()), turns, "inner")
         added = {name: F.col(turn)[name] for name in ("epoch", "position")}
         return taken.withColumns(added).drop(turn)
 

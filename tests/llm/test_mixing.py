@@ -4,10 +4,11 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerhouse.llm.mixing import cyclic_weights, mix_sources
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes, words_of
-from tests.rows import assert_rows, frame
+from tests.rows import assert_rows, frame, values
 
 # Documents of 1 to 9 words, 5 on average; "B" sorts before "a".
 DOCUMENT_COUNTS = {"B": 18, "a": 180, "é": 90, None: 252}
@@ -75,6 +76,24 @@ def test_odd_rows_each_count_and_unweighted_sources_get_nothing(spark):
     )
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_tasks(spark, configure):
+    docs = with_clashes(documents(spark, [*ROWS[:60], *[(None, "again", None, "B")] * 30]))
+    mix = mix_sources(docs, cyclic_weights(docs, (1,)), budget=2)
+    expected = values(mix.documents())
+    # With these limits Spark treats the few rows like a table too large to broadcast.
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "24",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        }
+    )
+    spread = mix.documents(turns_per_task=10).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in spread) == Counter(expected)
+    assert len({row.task for row in spread if row.text == "again"}) > 1
+
+
 def test_no_rows_give_an_empty_mix(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, cyclic_weights(docs, (1,))).uptake().isEmpty()
