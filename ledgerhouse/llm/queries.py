@@ -51,7 +51,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
-    return with_secrets(read_table(spark, sf_dir, "documents")).select(
+    return with_secrets(read_table(spark, sf_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
         F.sha2(listed(of_kinds(*SHAPE_KINDS)), 256).alias("base_sha256"),
