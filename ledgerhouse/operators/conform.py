@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from ledgerhouse.functions.casting import can_fail, cuts_fraction_sql, typed_sql
 from ledgerhouse.functions.columns import names_where, quoted
 
+# Spark fuses a stage into one generated method, which the JVM only interprets once it is very long.
+_MAX_FUSED_CASTS = 20
+
 
 def cast_text_columns(rows: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     """Type the text columns that ``column_types`` declares, matching names in any case.
@@ -20,12 +24,11 @@ def cast_text_columns(rows: DataFrame, column_types: Mapping[str, str]) -> DataF
     """
     declared = {name.lower(): data_type for name, data_type in column_types.items()}
 
-    def typed(name: str, stored_type: str) -> str:
-        if stored_type != "string":
-            return quoted(name)
-        return f"{typed_sql(quoted(name), declared.get(name.lower(), 'string'))} AS {quoted(name)}"
+    def typed(name: str, stored_type: str) -> _Selected:
+        data_type = declared.get(name.lower(), "string") if stored_type == "string" else "string"
+        return _Selected(name, typed_sql(quoted(name), data_type), can_fail(data_type))
 
-    return rows.selectExpr(*(typed(name, stored_type) for name, stored_type in rows.dtypes))
+    return _select_typed(rows, [typed(name, stored_type) for name, stored_type in rows.dtypes])
 
 
 def cast_and_list_failures(
@@ -56,17 +59,31 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
         schema = StructType.fromDDL(schema)
     stored = {name.lower(): (quoted(name), data_type) for name, data_type in rows.dtypes}
 
-    def value(name: str, data_type: str) -> str:
+    def value(name: str, data_type: str) -> _Selected:
         source, stored_type = stored.get(name.lower(), ("NULL", "void"))
         if stored_type == data_type:
-            return source
+            return _Selected(name, source, False)
         if stored_type == "string":
             source = typed_sql(source, data_type)
-        return f"try_cast({source} AS {data_type})"
+        reads_text = stored_type == "string" and can_fail(data_type)
+        return _Selected(name, f"try_cast({source} AS {data_type})", reads_text)
+
+    return _select_typed(rows, [value(one.name, one.dataType.simpleString()) for one in schema])
+
+
+class _Selected(NamedTuple):
+    name: str
+    sql: str
+    reads_text: bool
+
 
+def _select_typed(rows: DataFrame, columns: Sequence[_Selected]) -> DataFrame:
+    """Select the columns. If many read text, one gets a lambda, which keeps the step unfused."""
+    values = [column.sql for column in columns]
+    casts = [at for at, column in enumerate(columns) if column.reads_text]
+    if len(casts) > _MAX_FUSED_CASTS:
+        values[casts[0]] = f"transform(array({values[casts[0]]}), value -> value)[0]"
+    names = (quoted(column.name) for column in columns)
     return rows.selectExpr(
-        *(
-            f"{value(field.name, field.dataType.simpleString())} AS {quoted(field.name)}"
-            for field in schema
-        )
+        *(value if value == name else f"{value} AS {name}" for value, name in zip(values, names))
     )

@@ -79,11 +79,18 @@ class IncrementalRefresh:
             record = StepRecord("call", self.table, refresh_id, details={"arguments": [month]})
             record.rows_read = row_counts.get(place, 0)
             log.append(record)
-        self._month_stage.replace_months(conform(result.as_text(), self.schema), self.month_column)
+        typed = conform(result.as_text(), self.schema)
+        # Each call has stored its month in a file of its own.
+        self._month_stage.replace_months(typed, self.month_column, rebalance=False)
         return result.row_count
 
     def _publish(self, months: list[int]) -> None:
         fetched = self.staged().where(in_month_folders(months))
-        fact = materialize(self.build(fetched.drop("year", "month")))
+        fact = self.build(fetched.drop("year", "month"))
+        if not self.spark.catalog.tableExists(self.target_table):
+            # A first load has no months to retire, so the fact is needed only once.
+            publish_fact_rows(fact, self.target_table, self.month_column)
+            return
+        fact = materialize(fact)
         publish_fact_rows(fact, self.target_table, self.month_column)
         retire_empty_months(fact, self.target_table, self.month_column, months)

@@ -77,16 +77,19 @@ class MonthStage:
     def table_folder(self) -> str:
         return f"{self.folder}/staged_as={_VALID}"
 
-    def replace_months(self, rows: DataFrame, month_column: str, load: str = "full") -> None:
+    def replace_months(
+        self, rows: DataFrame, month_column: str, load: str = "full", rebalance: bool = True
+    ) -> None:
         """Replace every month that ``rows`` holds, however few rows it brings.
 
-        The rejected rows replace those of an earlier load of the same name.
+        The rejected rows replace those of an earlier load of the same name. Rows that are already
+        stored month by month can do without the shuffle to ``rebalance`` them.
         """
         placed = with_folder_columns(rows, month_column, load)
         rejected = f"{self.folder}/staged_as=rejected_{load}/year={_NONE}/month={_NONE}"
         if Storage(self.spark, rejected).exists(rejected):
             replace_folder(rows.limit(0), rejected)
-        replace_partitions(placed, self.folder, FOLDER_COLUMNS)
+        replace_partitions(placed, self.folder, FOLDER_COLUMNS, rebalance)
 
     def read(self, schema: StructType) -> DataFrame:
         """The staged rows: the columns of ``schema``, then ``year`` and two-digit ``month``."""

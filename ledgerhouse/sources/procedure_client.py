@@ -56,12 +56,15 @@ def _as_cells(
 class DatabaseProcedure:
     """A stored procedure behind any Python DB-API module, such as ``EXEC feed.list_lines ?``.
 
-    ``connect`` is called inside the task, so it can look up credentials there.
+    ``connect`` is called inside the task, so it can look up credentials there. A ``columnar`` module
+    hands its result over in Arrow batches, by ``fetch_record_batch`` as ADBC does, so that text
+    never becomes Python objects.
     """
 
     connect: Callable[[], Any]
     statement: str
     fetch_size: int = 10_000
+    columnar: bool = False
 
     def __call__(self, *arguments: Any) -> pa.RecordBatchReader:
         stream = self._schema_then_batches(arguments)
@@ -76,8 +79,23 @@ class DatabaseProcedure:
                 pass
             schema = pa.schema([(column[0], pa.string()) for column in cursor.description or ()])
             yield schema
-            while schema.names and (rows := cursor.fetchmany(self.fetch_size)):
-                yield pa.record_batch(list(map(_text_column, zip(*rows))), schema=schema)
+            for columns in self._text_batches(cursor) if schema.names else ():
+                yield pa.record_batch(columns, schema=schema)
+
+    def _text_batches(self, cursor: Any) -> Iterator[list[pa.Array]]:
+        if self.columnar:
+            for batch in cursor.fetch_record_batch():
+                yield list(map(_arrow_text_column, batch.columns))
+        else:
+            while rows := cursor.fetchmany(self.fetch_size):
+                yield list(map(_text_column, zip(*rows)))
+
+
+def _arrow_text_column(column: pa.Array) -> pa.Array:
+    """The same text as if the values had come row by row."""
+    if column.type in (pa.string(), pa.large_string()) or pa.types.is_integer(column.type):
+        return column.cast(pa.string())
+    return _text_column(tuple(column.to_pylist()))
 
 
 def _text_column(values: tuple[Any, ...]) -> pa.Array:

@@ -1,5 +1,7 @@
 """Joining, conforming, cleansing, merging and SQL steps."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators.changes import merge_rows, state_stretches
@@ -130,3 +132,15 @@ def test_sql_aliases_are_private_to_their_step(spark):
 def test_sql_alias_may_name_a_catalog_table(spark, table):
     spark.range(3).write.saveAsTable(table)
     assert_rows(run_sql(spark, "SELECT count(*) FROM t", {"t": table}), [(3,)])
+
+
+def test_wide_text_is_typed_outside_fused_code(spark, capsys, configure):
+    configure({"spark.sql.codegen.maxFields": "100"})
+    types = {f"c{number}": "int" for number in range(40)}
+    text = spark.range(2).selectExpr(*(f"if(id = 0, ' 7.5', 'x') AS {name}" for name in types))
+    schema = ", ".join(f"{name} int" for name in types)
+    for typed in (cast_text_columns(text, types), conform(text, schema)):
+        typed.explain()
+        assert re.search(r"^Project", capsys.readouterr().out, re.MULTILINE)
+        assert typed.dtypes == list(types.items())
+        assert_rows(typed, [(7,) * 40, (None,) * 40])

@@ -88,6 +88,26 @@ def test_leading_row_counts_are_skipped_and_values_survive_a_round_trip(spark):
     assert_rows(conform(spark.createDataFrame(text), schema), sent)
 
 
+def test_a_columnar_source_gives_the_same_text_without_fetching_rows():
+    sent = [
+        (" a ", -(2**63), True, Decimal("1E-8"), b"\x0f", datetime(2021, 3, 14, 2, 30)),
+        ("", None, False, Decimal("-12.50000000"), b"", None),
+        (None, 7, None, None, None, None),
+    ]
+    batch = pa.record_batch(list(map(pa.array, zip(*sent))), names=list("abcdef"))
+
+    def read(columnar, **fetching):
+        cursor = Mock(["execute", *fetching], description=None, **fetching)
+        names = [(name,) for name in batch.schema.names]
+        cursor.nextset = lambda: cursor.configure_mock(description=names) or True
+        connect = partial(Mock, cursor=lambda: cursor)
+        return DatabaseProcedure(connect, "EXEC t", columnar=columnar)().read_all()
+
+    by_rows = read(False, fetchmany=Mock(side_effect=[sent, []]))
+    by_batches = read(True, fetch_record_batch=lambda: [batch[:2], batch[:0], batch[2:]])
+    assert by_batches.equals(by_rows) and by_batches.num_rows == 3
+
+
 def test_recorded_cells_are_found_by_name_in_every_run(spark):
     runs = recording(
         spark,
