@@ -78,7 +78,7 @@ class OutputSteps:
         else:
             target = self.register_target(name)
             if month_column:
-                publish_fact(self.spark, rows, target, month_column)
+                publish_fact(self.spark, rows, target, month_column, rebalance=not output.monthwise)
                 retire_empty_months(rows, target, month_column, months)
             else:
                 publish_dimension_rows(rows, target)

@@ -35,20 +35,27 @@ def publish_dimension_rows(rows: DataFrame, target_table: str) -> None:
 
 
 def publish_fact(
-    spark: SparkSession, source_table: DataFrame | str, target_table: str, month_column: str
+    spark: SparkSession,
+    source_table: DataFrame | str,
+    target_table: str,
+    month_column: str,
+    rebalance: bool = True,
 ) -> None:
     """Replace, in a warehouse fact, the months that a stored table holds. Other months stay.
 
-    A null month raises a ``ValidationError`` before anything is changed.
+    A null month raises a ``ValidationError`` before anything is changed. A source that is
+    partitioned by month can do without the shuffle to ``rebalance`` it.
     """
     rows = spark.table(source_table) if isinstance(source_table, str) else source_table
     require_months(rows, month_column, f"load of {target_table}")
-    publish_fact_rows(rows, target_table, month_column)
+    publish_fact_rows(rows, target_table, month_column, rebalance)
 
 
-def publish_fact_rows(rows: DataFrame, target_table: str, month_column: str) -> None:
+def publish_fact_rows(
+    rows: DataFrame, target_table: str, month_column: str, rebalance: bool = True
+) -> None:
     """Like :func:`publish_fact`, for rows that are known to have a month."""
-    replace_table_months(with_warehouse_types(rows), target_table, month_column)
+    replace_table_months(with_warehouse_types(rows), target_table, month_column, rebalance)
 
 
 def retire_empty_months(

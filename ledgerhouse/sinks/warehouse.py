@@ -98,17 +98,22 @@ def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence
     _overwrite(rows.hint("rebalance", *partition_by), table, "dynamic")
 
 
-def replace_table_months(rows: DataFrame, table: str, month_column: str) -> None:
+def replace_table_months(
+    rows: DataFrame, table: str, month_column: str, rebalance: bool = True
+) -> None:
     """Replace the months that occur in ``rows``. A missing table is created partitioned by month.
 
     An unpartitioned table has to be rewritten whole, and one partitioned otherwise is refused.
+    Rows that are already stored month by month can do without the shuffle to ``rebalance`` them.
     """
     spark = rows.sparkSession
+    placed = rows.hint("rebalance", month_column) if rebalance else rows
     if not spark.catalog.tableExists(table):
-        replace_table_partitions(rows, table, [month_column])
+        ensure_table(spark, table, rows.schema, [month_column])
+        _overwrite(placed, table, "dynamic")
     elif layout := partition_columns(spark, table):
         _require_layout(table, layout, [month_column])
-        _overwrite(rows.hint("rebalance", month_column), table, "dynamic")
+        _overwrite(placed, table, "dynamic")
     elif months := distinct_values(rows, month_column):
         kept = spark.table(table).where(~F.col(month_column).isin(months).eqNullSafe(True))
         rewrite_table(kept.unionByName(rows), table)
