@@ -21,7 +21,8 @@ def results(request, spark, odd_dir, empty_dir):
     def run(name, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    own = (item for item in request.session.items if item.path == request.path)
+    selected = (item for item in own if "results" in item.fixturenames)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(6)
     yield {
