@@ -5,25 +5,35 @@ A field without any characters is null, while ``""`` is empty text.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerhouse.functions.columns import quoted
 from ledgerhouse.operators.conform import cast_and_list_failures
+from ledgerhouse.sources.quoted_lines import join_quoted_lines
 
 _MALFORMED = "_malformed_record"
+# from_csv ends a record at U+FFFF, may stop at LF and drops NUL in quotes, so these pass escaped.
+_RECORD_END = "\uffff"
+_ESCAPES = (
+    ("\ufffe", "\ufffe\ufdd0"),
+    (_RECORD_END, "\ufffe\ufdd1"),
+    ("\n", "\ufffe\ufdd2"),
+    ("\x00", "\ufffe\ufdd3"),
+)
 
 
 @dataclass(frozen=True)
 class Dialect:
     """How a sender writes its files.
 
-    Without a ``line_end``, the first header tells whether it is CRLF or LF. A file whose fields may
-    hold line breaks is read by one task; without ``breaks_in_fields``, large files are split.
+    Without a ``line_end``, the first header tells whether it is CRLF or LF. Large files are split
+    among tasks; with ``breaks_in_fields``, that takes a working copy of their lines.
     """
 
     separator: str = ","
@@ -55,21 +65,9 @@ def read_delimited(
         # Spark's own detection would also rewrite the line breaks within fields.
         header = spark.read.text(path, lineSep="\n").first()
         dialect = replace(dialect, line_end="\r\n" if header and header[0].endswith("\r") else "\n")
-    text_schema = StructType([StructField(name, StringType()) for name in schema.names])
-    records = spark.read.options(**dialect.options()).csv(
-        path,
-        schema=text_schema.add(_MALFORMED, StringType()),
-        header=True,
-        enforceSchema=False,
-        multiLine=dialect.breaks_in_fields,
-        columnNameOfCorruptRecord=_MALFORMED,
-        # With the default, the empty text, Spark would read a quoted empty field as null too.
-        nullValue=uuid.uuid4().hex,
-    )
+    records = _read_fields(spark, path, schema.names, dialect)
     names = [quoted(name) for name in schema.names]
-    traced = records.selectExpr(
-        "*", f"struct({', '.join(names)}) AS _text", "_metadata.file_path AS file_name"
-    )
+    traced = records.selectExpr("*", f"struct({', '.join(names)}) AS _text")
     types = {field.name: field.dataType.simpleString() for field in schema}
     violations = F.when(F.col(_MALFORMED).isNull(), F.col("violations")).otherwise(
         F.array_prepend("violations", "field_count")
@@ -82,3 +80,105 @@ def read_delimited(
         F.when(is_bad, record_text).alias("record_text"),
         F.when(is_bad, F.col("file_name")).alias("file_name"),
     )
+
+
+def _read_fields(spark: SparkSession, path: str, names: list[str], dialect: Dialect) -> DataFrame:
+    """The fields as text, the whole record if their number is wrong, and the ``file_name``."""
+    records = spark.read.options(**_read_options(dialect)).csv(
+        path, schema=_text_schema(names), header=True, enforceSchema=False
+    )
+    columns = ["*", "_metadata.file_path AS file_name"]
+    if not dialect.breaks_in_fields:
+        return records.selectExpr(*columns)
+    # Spark's CSV reader gives each such file to one task, so it only gets those that fit a split.
+    is_large = F.col("_metadata.file_size") > _split_bytes(spark)
+    small = records.where(~is_large).selectExpr(*columns)
+    if spark.read.text(path, lineSep=dialect.line_end).where(is_large).isEmpty():
+        return small
+    return small.unionByName(_read_in_blocks(spark, path, is_large, names, dialect))
+
+
+def _read_in_blocks(
+    spark: SparkSession, path: str, chosen: Column, names: list[str], dialect: Dialect
+) -> DataFrame:
+    """Like :func:`_read_fields` for the ``chosen`` files, each of them shared among many tasks."""
+    # A column that is named by folders such as ``month=202209`` is not in the files.
+    folders = {name.lower() for name in spark.read.text(path).columns[1:]}
+    in_folders = [name for name in names if name.lower() in folders]
+    in_files = [name for name in names if name not in in_folders]
+    line_schema = StructType([StructField(name, StringType()) for name in ["value", *in_folders]])
+    scan = spark.read.schema(line_schema).text(path, lineSep=dialect.line_end)
+    lines = scan.where(chosen).selectExpr(
+        "value AS text",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        f"CAST(array({', '.join(map(quoted, in_folders))}) AS array<string>) AS folder_values",
+    )
+    records = join_quoted_lines(lines, dialect.separator, dialect.line_end)
+    fields = F.from_csv(
+        _escaped(F.col("text")), _text_schema(in_files).toDDL(), _read_options(dialect)
+    )
+    parsed = _without_headers(records, fields, in_files).withColumn("fields", fields)
+    return parsed.select(
+        *(_unescaped(F.col("fields")[name]).alias(name) for name in [*in_files, _MALFORMED]),
+        *(F.col("folder_values")[at].alias(name) for at, name in enumerate(in_folders)),
+        "file_name",
+    )
+
+
+def _without_headers(records: DataFrame, fields: Column, names: list[str]) -> DataFrame:
+    """Leave out each file's first record, and fail unless its ``fields`` are the ``names``."""
+    exact = records.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+
+    def spelling(name: Column) -> Column:
+        return name if exact else F.lower(name)
+
+    def conforms(header: Column) -> Column:
+        found = F.array(*(spelling(header[name]) for name in names))
+        expected = F.array(*(spelling(F.lit(name)) for name in names))
+        return header[_MALFORMED].isNull() & (found == expected)
+
+    message = F.format_string(
+        "CSV header does not conform to the schema. Header: %s, schema: %s, file: %s",
+        "text",
+        F.lit(", ".join(names)),
+        "file_name",
+    )
+    return records.where(
+        F.when(F.col("record_no") > 1, True)
+        .when(F.exists(F.array(fields), conforms), False)
+        .otherwise(F.raise_error(message))
+    )
+
+
+def _text_schema(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in [*names, _MALFORMED]])
+
+
+def _read_options(dialect: Dialect) -> dict[str, str]:
+    return {
+        **dialect.options(),
+        "multiLine": str(dialect.breaks_in_fields).lower(),
+        "columnNameOfCorruptRecord": _MALFORMED,
+        # With the default, the empty text, Spark would read a quoted empty field as null too.
+        "nullValue": uuid.uuid4().hex,
+    }
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    number, unit = re.search(r"(\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def _escaped(text: Column) -> Column:
+    for plain, escape in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escape))
+    return F.concat(text, F.lit(_RECORD_END))
+
+
+def _unescaped(text: Column) -> Column:
+    text = F.replace(text, F.lit(_RECORD_END))
+    for plain, escape in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escape), F.lit(plain))
+    return text

@@ -175,6 +175,72 @@ def test_a_header_that_differs_from_the_schema_fails_the_read(spark, tmp_path):
         read_delimited(spark, str(tmp_path), StructType.fromDDL(FILE_SCHEMA)).collect()
 
 
+@pytest.mark.parametrize("separator, line_end", [(",", "\n"), ("||", "\r\n")])
+def test_a_large_file_with_breaks_in_its_fields_is_split(
+    spark, tmp_path, configure, separator, line_end
+):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "2k",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        }
+    )
+    memos = ["", "NULL", " a ", '"', '\n"\n', 'a,"b"\\', "a\r\n\nb\rc\n", "#𝔘\x00\uffff"] * 120
+    # This field spans several blocks, with lines that look like records.
+    memos.insert(500, f"7{separator}1{separator}x{line_end}" * 1500)
+    fields = ([str(at), "1", '"' + memo.replace('"', '""') + '"'] for at, memo in enumerate(memos))
+    records = map(separator.join, [["id", "amount", "memo"], *fields, ["-1", "1", ""]])
+    (tmp_path / "sent.csv").write_bytes(line_end.join(records).encode())
+    schema = StructType.fromDDL(FILE_SCHEMA)
+    found = read_delimited(spark, str(tmp_path), schema, Dialect(separator))
+    expected = [*enumerate(memos), (-1, None)]
+    assert_rows(found, [(at, 1, memo, [], None, None) for at, memo in expected])
+    tasks = values(found, "spark_partition_id()")
+    assert max(map(tasks.count, set(tasks))) < len(memos) / 3
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_damaged_files_give_the_same_records_split_or_whole(spark, tmp_path, configure, line_end):
+    # The damaged records are made up for the test.
+    damaged = ['1,2,5" pipe', '2,"3"x,"a\nb"', "", "3,1", "4,1,a,b", '5,n/a,"\n"', '6,, "a', "7,,"]
+    records = ["", "ID,amount,memo", *[*damaged, "8,1,a\uffffb\ufffe\ufdd1"] * 30, '9,1,"open']
+    for month, sent in enumerate([records, records[:-1], records[:6]]):
+        (tmp_path / f"month={month}").mkdir()
+        (tmp_path / f"month={month}" / "sent.csv").write_bytes(line_end.join(sent).encode())
+
+    def read():
+        schema = StructType.fromDDL(f"{FILE_SCHEMA}, month int")
+        found = read_delimited(spark, str(tmp_path), schema, Dialect(line_end=line_end))
+        others = found.drop("record_text").columns
+        return found.selectExpr(*others, "trim('\r\n' FROM record_text)")
+
+    whole = [tuple(row) for row in read().collect()]
+    configure({"spark.sql.files.maxPartitionBytes": "301"})
+    split = read()
+    assert_rows(split, whole)
+    assert len(whole) == 484 and len(set(values(split, "spark_partition_id()"))) > 3
+
+
+def test_a_split_file_loses_no_text_after_a_stray_line_feed(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20"})
+    # The damaged records are made up for the test.
+    (tmp_path / "sent.csv").write_bytes(b"id,amount,memo\r\n1,2,a\nb\r\n3,4,\n5,6,c\r\n")
+    found = read_delimited(spark, str(tmp_path), StructType.fromDDL(FILE_SCHEMA))
+    assert_rows(
+        found.select("id", "memo", "violations", "record_text"),
+        [(1, "a\nb", [], None), (3, "\n5", ["field_count"], "3,4,\n5,6,c")],
+    )
+
+
+@pytest.mark.parametrize("header", ["amount,id,memo", "id,amount", "id,amount,memo,more"])
+def test_the_header_of_every_split_file_is_checked(spark, tmp_path, configure, header):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "right.csv").write_text("id,amount,memo\n" + "1,2,x\n" * 1000)
+    (tmp_path / "wrong.csv").write_text(f"{header}\n" + "1,2,x\n" * 500)
+    with pytest.raises(Exception, match="CSV header does not conform.*wrong.csv"):
+        read_delimited(spark, str(tmp_path), StructType.fromDDL(FILE_SCHEMA)).collect()
+
+
 def test_registering_again_picks_up_new_partitions(spark, database, folder):
     replace_folder(spark.range(1), f"{folder}/month=1")
     name = register_folder(spark, database, "lines", folder, ["month"])
